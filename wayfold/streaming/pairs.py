@@ -1,0 +1,116 @@
+"""Streams about two users at once: friend recommendations and alerts on chance meetings."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayfold.functions.geo import is_located
+from wayfold.functions.times import interval_sql, time_slot
+from wayfold.operators import social
+from wayfold.operators.overlap import with_shared_count
+from wayfold.operators.proximity import pairs_within
+from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
+from wayfold.operators.zones import Zones
+from wayfold.plans.incremental.friends import RecommendationStore
+from wayfold.sources.batches import AppendTable
+from wayfold.sources.raw import RawLayer
+from wayfold.sources.workspace import materialize
+from wayfold.streaming.job import StreamJob
+
+ALERT_WINDOW = timedelta(minutes=15)
+
+
+class FriendRecommendations(StreamJob):
+    """Inserts, updates and deletes stored pairs as positions, subscriptions and direct messages arrive."""
+
+    def __init__(self, raw: RawLayer, output: str, radius_km: float = FRIEND_RADIUS_KM) -> None:
+        super().__init__(raw, output)
+        self._store = RecommendationStore(self.spark, output, Zones(raw.cities()), radius_km)
+
+    def select(self, events: DataFrame) -> DataFrame:
+        return events.where("message_from IS NOT NULL OR subscription_user IS NOT NULL").drop(
+            "message_id", "datetime", "reaction_from", "registration_user", "actor"
+        )
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        self._store.apply(batch, rows)
+
+    def result(self) -> DataFrame:
+        return self._store.table.read()
+
+
+def stream_friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into the current friend recommendations."""
+    return FriendRecommendations.run_once(spark, folder)
+
+
+class NearbyAlerts(StreamJob):
+    """Appends an alert for every two messages, close in space and time, whose senders share a channel.
+
+    An alert is raised in the micro-batch that brings the second of its messages, and so exactly once.
+    Subscriptions are those of the whole log when the job is set up.
+    """
+
+    def __init__(
+        self, raw: RawLayer, output: str, radius_km: float = FRIEND_RADIUS_KM, within: timedelta = ALERT_WINDOW
+    ) -> None:
+        super().__init__(raw, output)
+        self._radius_km = radius_km
+        self._within = within
+        self._followed = materialize(social.subscriptions(raw.events()))
+        self._messages = AppendTable(
+            self.spark,
+            f"{output}/messages",
+            "user_id BIGINT, event_id BIGINT, datetime TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE, slot BIGINT",
+        )
+        self._alerts = AppendTable(
+            self.spark,
+            f"{output}/alerts",
+            "left_event_id BIGINT, right_event_id BIGINT, user_left BIGINT, user_right BIGINT,"
+            " alert_at TIMESTAMP_NTZ, distance_km DOUBLE",
+        )
+
+    def select(self, events: DataFrame) -> DataFrame:
+        return (
+            events.where("message_from IS NOT NULL AND datetime IS NOT NULL")
+            .where(is_located())
+            .selectExpr("message_from AS user_id", "event_id", "datetime", "lat", "lon")
+            .dropDuplicates(["event_id"])
+            .withColumn("slot", time_slot("datetime", self._within))
+        )
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        arrived = self._messages.append(batch, rows).withColumn("is_new", F.lit(True))
+        looking = arrived.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
+        earlier = self._messages.read(before=batch).join(looking.select("slot").distinct(), "slot", "left_semi")
+        close = pairs_within(
+            looking,
+            arrived.unionByName(earlier.withColumn("is_new", F.lit(False))),
+            self._radius_km,
+            same=["slot"],
+            different="user_id",
+            where=f"(a.user_id < b.user_id OR NOT b.is_new) AND abs(a.datetime - b.datetime) <= {interval_sql(self._within)}",
+        )
+        meetings = materialize(
+            close.selectExpr(
+                "if(a.user_id < b.user_id, a.event_id, b.event_id) AS left_event_id",
+                "if(a.user_id < b.user_id, b.event_id, a.event_id) AS right_event_id",
+                "least(a.user_id, b.user_id) AS user_left",
+                "greatest(a.user_id, b.user_id) AS user_right",
+                "greatest(a.datetime, b.datetime) AS alert_at",
+                "distance_km",
+            )
+        )
+        sharing = with_shared_count(meetings.select(*PAIR).distinct(), self._followed, "shared").where("shared > 0")
+        self._alerts.append(batch, meetings.join(sharing, PAIR, "left_semi"))
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+
+def stream_nearby_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into alerts on co-subscribers who post within 1 km and 15 minutes of each other."""
+    return NearbyAlerts.run_once(spark, folder)
