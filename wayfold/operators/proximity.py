@@ -11,14 +11,16 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km
-from wayfold.operators.skew import split_join
+from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
+from wayfold.operators.skew import hot_keys, split_join
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
 _MARGIN_KM = 0.001
 
+# While no owner has more points than this in a cell, discarding their pairs is cheaper than avoiding them.
+MAX_OWN_POINTS = 128
+
 
 def pairs_within(
     left: DataFrame,
@@ -40,18 +42,19 @@ def pairs_within(
         raise ValueError(f"the radius must not be negative: {radius_km}")
     grid = _BandGrid(radius_km)
     keys = [*same, "band", "cell"]
-    visitors = grid.touched_cells(left.select(*same, F.struct(*left.columns).alias("a")), "a").select(*keys, "a")
-    residents = grid.own_cell(right.select(*same, F.struct(*right.columns).alias("b")), "b").select(*keys, "b")
+    visitors = grid.touched_cells(left, [*same, f"struct({', '.join(left.columns)}) AS a"])
+    residents = grid.own_cell(right, [*same, f"struct({', '.join(right.columns)}) AS b"])
     if different:
-        residents = residents.withColumn("owner", F.col(f"b.{different}"))
-        owners = residents.select(*keys, "owner").distinct()
-        visitors = split_join(owners, visitors, keys).where(f"a.{different} != owner")
-        keys = [*keys, "owner"]
+        where = f"a.{different} != b.{different} AND ({where})"
+        residents = residents.selectExpr("*", f"b.{different} AS owner")
+        if hot_keys(residents, [*keys, "owner"], MAX_OWN_POINTS) is not None:
+            owners = residents.select(*keys, "owner").distinct()
+            visitors = split_join(owners, visitors, keys).where(f"a.{different} != owner")
+            keys.append("owner")
     return (
         split_join(residents, visitors, keys)
-        .where(f"({where}) AND abs(a.lat - b.lat) <= {grid.reach}D")
-        .select("a", "b", haversine_km("a.lat", "a.lon", "b.lat", "b.lon").alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
+        .selectExpr("a", "b", f"{haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km")
+        .where(f"({where}) AND abs(a.lat - b.lat) <= {grid.reach}D AND distance_km <= {float(radius_km)}D")
     )
 
 
@@ -62,36 +65,31 @@ class _BandGrid:
         self.reach = min(math.degrees((radius_km + _MARGIN_KM) / EARTH_RADIUS_KM), 180.0)
         self.height = 2 * self.reach
 
-    def own_cell(self, rows: DataFrame, point: str) -> DataFrame:
-        return (
-            rows.selectExpr("*", f"{self._band(f'{point}.lat')} AS band")
-            .selectExpr("*", f"{self._cells_in_band()} AS cells")
-            .selectExpr("*", f"pmod({self._cell(f'{point}.lon')}, cells) AS cell")
-        )
+    def own_cell(self, points: DataFrame, kept: Sequence[str]) -> DataFrame:
+        band = self._band("lat")
+        cells = self._cells_in(band)
+        return points.selectExpr(*kept, f"{band} AS band", f"pmod({self._cell('lon', cells)}, {cells}) AS cell")
 
-    def touched_cells(self, rows: DataFrame, point: str) -> DataFrame:
-        lat, lon = f"{point}.lat", f"{point}.lon"
-        south = self._band(f"greatest({lat} - {self.reach}D, -90)")
-        north = self._band(f"least({lat} + {self.reach}D, 90)")
+    def touched_cells(self, points: DataFrame, kept: Sequence[str]) -> DataFrame:
+        south, north = self._band(f"greatest(lat - {self.reach}D, -90)"), self._band(f"least(lat + {self.reach}D, 90)")
         # How far east and west the circle extends; all the way if it holds a pole.
-        sine = f"least({math.sin(math.radians(self.reach))}D / cos(radians({lat})), 1)"
-        sweep = f"if(abs({lat}) + {self.reach}D >= 90, 180, degrees(asin({sine})))"
+        sine = f"least({math.sin(math.radians(self.reach))}D / cos(radians(lat)), 1)"
+        sweep = f"if(abs(lat) + {self.reach}D >= 90, 180, degrees(asin({sine})))"
+        west, east = self._cell("lon - sweep", "cells"), self._cell("lon + sweep", "cells")
         return (
-            rows.selectExpr("*", f"{sweep} AS sweep")
-            .selectExpr("*", f"explode(sequence({south}, {north})) AS band")
-            .selectExpr("*", f"{self._cells_in_band()} AS cells")
-            .selectExpr("*", f"{self._cell(f'{lon} - sweep')} AS west", f"{self._cell(f'{lon} + sweep')} AS east")
-            .selectExpr("*", "explode(sequence(west, least(east, west + cells - 1))) AS unwrapped")
-            .selectExpr("*", "pmod(unwrapped, cells) AS cell")
+            points.selectExpr("*", f"{sweep} AS sweep", f"explode(sequence({south}, {north})) AS band")
+            .selectExpr("*", f"{self._cells_in('band')} AS cells")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + cells - 1))) AS unwrapped")
+            .selectExpr(*kept, "band", "pmod(unwrapped, cells) AS cell")
         )
 
     def _band(self, lat: str) -> str:
         return f"floor({lat} / {self.height}D)"
 
-    def _cells_in_band(self) -> str:
-        poleward_edge = f"least(greatest(abs(band), abs(band + 1)) * {self.height}D, 90)"
+    def _cells_in(self, band: str) -> str:
+        poleward_edge = f"least((abs({band} + 0.5D) + 0.5D) * {self.height}D, 90)"
         return f"greatest(floor({360 / self.height}D * cos(radians({poleward_edge}))), 1)"
 
     @staticmethod
-    def _cell(lon: str) -> str:
-        return f"floor(({lon} + 180) / 360 * cells)"
+    def _cell(lon: str, cells: str) -> str:
+        return f"floor(({lon} + 180) / 360 * {cells})"

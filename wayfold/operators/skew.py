@@ -1,7 +1,7 @@
-"""A join that spreads hot keys by their row counts.
+"""Finding hot keys by their row counts, and a join that spreads them.
 
-Adaptive execution splits a join's partitions by their bytes. That serves lookups, but not joins that multiply
-rows, where a few megabytes under one key can be most of the work.
+Adaptive execution splits a join's partitions by their bytes. That serves lookups, but neither windows nor joins
+that multiply rows, where a few megabytes under one key can be most of the work.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1024
 
-# The list of split keys is broadcast, so its length is bounded. A key that misses the list is joined in one
-# piece, and holds less than this fraction of the rows.
-MAX_SPLIT_KEYS = 100_000
+# Hot keys are broadcast, so only this many are listed. A key that misses the list is handled in one piece like
+# any other, and holds less than one row in this many.
+MAX_HOT_KEYS = 100_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -23,22 +23,28 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The inner join on the keys, with each hot key of `crowded` cut into blocks of about `block_rows` rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than `max_rows` rows and their `key_rows`, ready to broadcast; `None` if there are none.
+
+    This runs a job that reads only the key columns.
+    """
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows")).where(f"key_rows > {max_rows}")
+    hottest = counts.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, counts.schema)) if len(hottest) else None
+
+
+def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join on the keys, with each hot key of `crowded` cut into blocks of about `BLOCK_ROWS` rows.
 
     Rows of `other` are repeated for each block of their key, and blocks go to different tasks. `crowded` is
     read twice, so it should be stored or cheap. Its copies of one row share a block.
     """
-    hot_keys = F.broadcast(
-        crowded.groupBy(*keys)
-        .agg(F.expr(f"CAST(ceil(count(*) / {block_rows}) AS INT) AS blocks"))
-        .where("blocks > 1")
-        .orderBy(F.desc("blocks"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    own_block = F.pmod(F.xxhash64(*crowded.columns), F.expr("coalesce(blocks, 1)")).cast("int")
-    every_block = F.expr("explode(sequence(0, coalesce(blocks, 1) - 1))")
-    cut = crowded.join(hot_keys, list(keys), "left").withColumn("block", own_block).drop("blocks")
-    repeated = other.join(hot_keys, list(keys), "left").withColumn("block", every_block).drop("blocks")
-    salted = [*keys, "block"]
-    return spread(repeated, *salted).join(spread(cut, *salted).hint("merge"), salted).drop("block")
+    keys = list(keys)
+    hot = hot_keys(crowded, keys, BLOCK_ROWS)
+    if hot is not None:
+        blocks = f"coalesce(ceil(key_rows / {BLOCK_ROWS}), 1)"
+        own_block = f"pmod(xxhash64({', '.join(crowded.columns)}), {blocks}) AS block"
+        crowded = crowded.join(hot, keys, "left").selectExpr(*crowded.columns, own_block)
+        other = other.join(hot, keys, "left").selectExpr(*other.columns, f"explode(sequence(0, {blocks} - 1)) AS block")
+        keys.append("block")
+    return spread(other, *keys).join(spread(crowded, *keys).hint("merge"), keys).drop("block")

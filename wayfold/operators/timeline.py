@@ -1,21 +1,27 @@
-"""Ordered operations on each key's rows that never put a whole key into one task.
+"""Ordered operations on each key's rows that never put a hot key into one task.
 
-A key's rows are cut into slices along their order. Windows run within a slice, and only one summary row per
-slice takes part in the window over the whole key. `slice_of` must therefore never fall as the order rises.
+Ordinary keys take one shuffle and plain windows. A hot key's rows are cut into slices along their order: windows
+run within a slice, and only one summary row per slice takes part in a window over the whole key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import time_slot
+from wayfold.operators.skew import hot_keys, spread
+from wayfold.sources.workspace import materialize
 
+MAX_WINDOW_ROWS = 40_000
 SLICE_WIDTH = timedelta(hours=1)
+
 _BEFORE_ALL_TIMES = -(2**63)
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def time_slice(time: str) -> Column:
@@ -23,56 +29,76 @@ def time_slice(time: str) -> Column:
     return F.coalesce(time_slot(time, SLICE_WIDTH), F.lit(_BEFORE_ALL_TIMES))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, value: Column
-) -> DataFrame:
-    """Add `previous`: the last non-null `value` among the key's earlier rows.
+class Timeline:
+    """The order of each key's rows, null first, for keys that fit in a task."""
 
-    With a value on every row this is `lag`. With a value on some rows only, it is an as-of join of the others
-    to those. The order must not tie between rows that have a value, and the keys must not be null.
-    """
-    sliced = rows.withColumns({"slice": slice_of, "offered": value})
-    within = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    position = F.when(F.col("offered").isNotNull(), F.struct(*order))
-    inherited = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.max_by("offered", position).alias("closing"))
-        .select(*keys, "slice", F.last("closing", ignorenulls=True).over(across).alias("inherited"))
-    )
-    return (
-        sliced.withColumn("previous", F.last("offered", ignorenulls=True).over(within))
-        .join(inherited.hint("merge"), [*keys, "slice"])
-        .select(*rows.columns, F.coalesce("previous", "inherited").alias("previous"))
-    )
-
-
-def with_run_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, label: str
+    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._keys, self._order = list(keys), list(order)
+        self._window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+
+    def with_previous(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add `previous`: the last non-null value of the expression among the key's earlier rows.
+
+        With a value on every row this is `lag`. With a value on some rows only, it is an as-of join of the
+        others to those. The order must not tie between rows that have a value.
+        """
+        return rows.selectExpr("*", f"last({value}, true) OVER ({self._window} {_EARLIER_ROWS}) AS previous")
+
+    def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add `run_no`, which starts at 0 for each key and rises by one whenever the non-null label changes."""
+        marked = rows.selectExpr("*", f"{label} != lag({label}) OVER ({self._window}) AS changed")
+        return marked.selectExpr(*rows.columns, f"count_if(changed) OVER ({self._window} {_ROWS_SO_FAR}) AS run_no")
+
+
+class SlicedTimeline(Timeline):
+    """The same for keys of any size. `slice_of` must never fall as the order rises."""
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> None:
+        super().__init__(keys, order)
+        self._slice_of = slice_of
+        self._slice_keys = [*keys, "slice"]
+        self._within = Timeline(self._slice_keys, order)
+        self._across = Timeline(keys, ["slice"])
+
+    def with_previous(self, rows: DataFrame, value: str) -> DataFrame:
+        sliced = materialize(rows.withColumns({"slice": self._slice_of, "offered": F.expr(value)}))
+        closing = f"max_by(offered, struct({', '.join(self._order)})) FILTER (WHERE offered IS NOT NULL) AS closing"
+        summaries = self._across.with_previous(sliced.groupBy(*self._slice_keys).agg(F.expr(closing)), "closing")
+        return (
+            self._within.with_previous(sliced, "offered")
+            .join(summaries.selectExpr(*self._slice_keys, "previous AS inherited"), self._slice_keys)
+            .selectExpr(*rows.columns, "coalesce(previous, inherited) AS previous")
+        )
+
+    def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
+        numbered = materialize(self._within.with_run_number(rows.withColumn("slice", self._slice_of), label))
+        summaries = numbered.groupBy(*self._slice_keys).agg(
+            F.expr(f"min_by({label}, run_no) AS opening"),
+            F.expr(f"max_by({label}, run_no) AS closing"),
+            F.expr("max(run_no) AS changes"),
+        )
+        changes_so_far = f"sum(changes + if(opening != previous, 1, 0)) OVER ({self._across._window} {_ROWS_SO_FAR})"
+        offsets = self._across.with_previous(summaries, "closing").selectExpr(
+            *self._slice_keys, f"{changes_so_far} - changes AS first_run"
+        )
+        return numbered.join(offsets, self._slice_keys).selectExpr(*rows.columns, "first_run + run_no AS run_no")
+
+
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_of: Column,
+    compute: Callable[[DataFrame, Timeline], DataFrame],
 ) -> DataFrame:
-    """Add `run_no`, which starts at 0 for each key and rises by one whenever the label changes.
+    """Run `compute` on the rows of ordinary keys and on those of hot keys, each with the timeline that suits it.
 
-    The order must not tie, and neither keys nor label may be null.
+    The keys must not be null, and `compute` must treat each key on its own. Ordinary keys reach it already
+    partitioned, so whatever it groups by the keys and further columns costs no second shuffle.
     """
-    within = Window.partitionBy(*keys, "slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("slice")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        rows.withColumn("slice", slice_of)
-        .withColumn("changed", F.col(label) != F.lag(label).over(within))
-        .withColumn("run_in_slice", F.count_if("changed").over(within.rowsBetween(*so_far)))
-    )
-    changes_so_far = F.sum(F.expr("changes + if(changed_at_border, 1, 0)")).over(across.rowsBetween(*so_far))
-    offsets = (
-        numbered.groupBy(*keys, "slice")
-        .agg(
-            F.min_by(label, "run_in_slice").alias("opening"),
-            F.max_by(label, "run_in_slice").alias("closing"),
-            F.max("run_in_slice").alias("changes"),
-        )
-        .withColumn("changed_at_border", F.col("opening") != F.lag("closing").over(across))
-        .select(*keys, "slice", (changes_so_far - F.col("changes")).alias("first_run"))
-    )
-    return numbered.join(offsets.hint("merge"), [*keys, "slice"]).selectExpr(
-        *rows.columns, "first_run + run_in_slice AS run_no"
-    )
+    hot = hot_keys(rows, keys, MAX_WINDOW_ROWS)
+    ordinary = rows if hot is None else rows.join(hot, list(keys), "left_anti")
+    result = compute(spread(ordinary, *keys), Timeline(keys, order))
+    if hot is None:
+        return result
+    return result.unionByName(compute(rows.join(hot, list(keys), "left_semi"), SlicedTimeline(keys, order, slice_of)))

@@ -1,18 +1,19 @@
 """From located messages to trails, from trails to stays, and from stays to user profiles.
 
+A trail is a user's messages in time order, with one message per instant: the one closest to its city.
 `keys` names whose trail it is: usually the user alone, but a snapshot day can stand beside the user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import local_time
 from wayfold.operators.ranking import first_per_group, last_per_group
-from wayfold.operators.timeline import time_slice, with_previous, with_run_number
+from wayfold.operators.timeline import Timeline, along_timelines, time_slice
 from wayfold.operators.zones import Zones
 
 # A stay is a home once its last day is this many days after its first.
@@ -29,9 +30,19 @@ def zoned_messages(events: DataFrame, zones: Zones, *carried: str) -> DataFrame:
     return zones.assign(messages).select("user_id", "datetime", "distance_km", "event_id", "date", "city", *carried)
 
 
-def trail(messages: DataFrame, keys: Sequence[str] = BY_USER) -> DataFrame:
-    """One message per user and instant, so that time alone orders them: the one closest to its city."""
-    return first_per_group(messages, [*keys, "datetime"], ["distance_km", "event_id"])
+def _along_trails(
+    messages: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    def on_trail(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return compute(first_per_group(rows, [*keys, "datetime"], ["distance_km", "event_id"]), timeline)
+
+    return along_timelines(messages, keys, ["datetime"], time_slice("datetime"), on_trail)
+
+
+def trail_steps(messages: DataFrame, *remembered: str) -> DataFrame:
+    """The trail's messages with `previous`, a struct of some columns of the one before; null for the first."""
+    before = f"struct({', '.join(remembered)})"
+    return _along_trails(messages, BY_USER, lambda trail, timeline: timeline.with_previous(trail, before))
 
 
 def trail_end(messages: DataFrame) -> DataFrame:
@@ -41,26 +52,28 @@ def trail_end(messages: DataFrame) -> DataFrame:
     return latest.select(*messages.columns)
 
 
-def with_previous_message(trail_rows: DataFrame, *columns: str) -> DataFrame:
-    """Add `previous`, a struct of the given columns of the message before; null for a user's first."""
-    return with_previous(trail_rows, BY_USER, ["datetime"], time_slice("datetime"), F.struct(*columns))
-
-
-def stays(trail_rows: DataFrame, keys: Sequence[str] = BY_USER) -> DataFrame:
-    """Unbroken runs of a trail in one city name, numbered from 0. Silent days don't break a stay.
+def stays(messages: DataFrame, keys: Sequence[str] = BY_USER) -> DataFrame:
+    """Unbroken runs of the trail in one city name, numbered from 0. Silent days don't break a stay.
 
     Gives the keys, `stay_no, city, start_date, end_date, days, messages, last_seen`, and the city's `timezone`
-    if the trail carries it.
+    if the messages carry it.
     """
-    numbered = with_run_number(trail_rows, keys, ["datetime"], time_slice("datetime"), "city")
-    city = [name for name in ("city", "timezone") if name in trail_rows.columns]
-    return numbered.groupBy(*keys, F.col("run_no").alias("stay_no"), *city).agg(
-        F.expr("min(date) AS start_date"),
-        F.expr("max(date) AS end_date"),
-        F.expr("datediff(max(date), min(date)) AS days"),
-        F.expr("count(*) AS messages"),
-        F.expr("max(datetime) AS last_seen"),
-    )
+    city = [name for name in ("city", "timezone") if name in messages.columns]
+
+    def runs(trail: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.with_run_number(trail, "city")
+            .groupBy(*keys, F.expr("run_no AS stay_no"), *city)
+            .agg(
+                F.expr("min(date) AS start_date"),
+                F.expr("max(date) AS end_date"),
+                F.expr("datediff(max(date), min(date)) AS days"),
+                F.expr("count(*) AS messages"),
+                F.expr("max(datetime) AS last_seen"),
+            )
+        )
+
+    return _along_trails(messages, keys, runs)
 
 
 def latest_home(min_days: int = HOME_MIN_DAYS) -> Column:

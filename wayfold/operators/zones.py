@@ -2,85 +2,90 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wayfold.functions.geo import haversine_km, haversine_sql, is_located
+from wayfold.functions.geo import haversine_sql, is_located
 from wayfold.operators.nearest import with_nearest
 
-MAX_BROADCAST_CITIES = 2000
+MAX_LISTED_CITIES = 1000
 _GRID_SIDE = 48
 
 
 class Zones:
-    """The usable cities, prepared for attributing any number of frames.
+    """The usable cities (`zone_id, lat, lon` and any attributes), prepared for attributing any number of frames.
 
-    A directory of up to `max_broadcast` cities becomes a small broadcast grid that lists, for each cell, the
-    cities that can be nearest there. Points then need no shuffle, and most need no distance either. A larger
-    directory goes through the distributed nearest-neighbour search, with the same results.
+    A directory of up to `max_listed` cities becomes a small constant grid that lists, for each cell, the cities
+    that can be nearest there. Points then need no join and no shuffle, and most need no distance either. A
+    larger directory goes through the distributed nearest-neighbour search, with the same results.
     """
 
-    def __init__(self, cities: DataFrame, max_broadcast: int = MAX_BROADCAST_CITIES) -> None:
+    def __init__(self, cities: DataFrame, max_listed: int = MAX_LISTED_CITIES) -> None:
         self.cities = cities
         self._attributes = [name for name in cities.columns if name not in ("lat", "lon")]
-        head = cities.orderBy("zone_id").limit(max_broadcast + 1).collect()
+        head = cities.orderBy("zone_id").limit(max_listed + 1).collect()
         self._is_empty = not head
-        self._grid = _CandidateGrid(cities, head) if 0 < len(head) <= max_broadcast else None
+        self._grid = _CandidateGrid(head, cities.schema) if 0 < len(head) <= max_listed else None
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """The located points with the columns of their nearest city and `distance_km` to it.
+        """The located points with the attributes of their nearest city and `distance_km` to it.
 
         Ties go to the smallest `zone_id` as text. Points that aren't located are left out, and so are all
         points if there is no usable city.
         """
         located = points.where(is_located())
-        matched = self._grid.match(located) if self._grid else self._search(located)
-        return matched.select(*points.columns, *self._attributes, "distance_km")
+        if self._grid is None:
+            found = with_nearest(located, self.cities, "zone_id").selectExpr("*", "nearest[0].site_id AS zone_id")
+            matched = found.join(self.cities.selectExpr("zone_id", "struct(*) AS zone"), "zone_id")
+        else:
+            matched = self._grid.with_zone(located)
+        return matched.selectExpr(
+            *points.columns,
+            *(f"zone.{name}" for name in self._attributes),
+            f"{haversine_sql('lat', 'lon', 'zone.lat', 'zone.lon')} AS distance_km",
+        )
 
     def unassigned(self, points: DataFrame) -> DataFrame:
         """The points that `assign` leaves out."""
         return points if self._is_empty else points.where(~is_located().eqNullSafe(True))
 
-    def _search(self, points: DataFrame) -> DataFrame:
-        return (
-            with_nearest(points, self.cities, "zone_id")
-            .selectExpr("*", "nearest[0].site_id AS zone_id", "nearest[0].distance_km AS distance_km")
-            .join(self.cities.select(*self._attributes), "zone_id")
-        )
-
 
 class _CandidateGrid:
     """A grid over the cities' bounding box, with a rim of large cells that covers the rest of the globe."""
 
-    def __init__(self, cities: DataFrame, rows: list) -> None:
-        spark = cities.sparkSession
-        lats, lons = np.array([(row.lat, row.lon) for row in rows]).T
-        self._lat_edges, self._lon_edges = _edges(lats, 90.0), _edges(lons, 180.0)
-
-        possible = _possible_cities(self._lat_edges, self._lon_edges, _unit_vectors(lats, lons))
-        numbers = np.nonzero(possible)[1]
-        entries = pa.StructArray.from_arrays([numbers, lats[numbers], lons[numbers]], ["city_no", "lat", "lon"])
-        lists = pa.ListArray.from_arrays(np.concatenate([[0], possible.sum(axis=1).cumsum()]), entries)
-        self._cells = spark.createDataFrame(pa.table({"grid_cell": np.arange(len(lists)), "candidates": lists}))
-
-        numbered = pa.Table.from_pylist([{"city_no": number, **row.asDict()} for number, row in enumerate(rows)])
-        self._cities = spark.createDataFrame(numbered.rename_columns({"lat": "city_lat", "lon": "city_lon"}))
-
-    def match(self, points: DataFrame) -> DataFrame:
-        row, column = _bucket_sql("lat", self._lat_edges), _bucket_sql("lon", self._lon_edges)
-        measured = f"struct({haversine_sql('lat', 'lon', 'centre.lat', 'centre.lon')}, centre.city_no AS city_no)"
-        closest = f"array_min(transform(candidates, centre -> {measured})).city_no"
+    def __init__(self, cities: list[Row], schema: StructType) -> None:
+        lats, lons = np.array([(city.lat, city.lon) for city in cities]).T
+        lat_edges, lon_edges = _edges(lats, 90.0), _edges(lons, 180.0)
+        possible = _possible_cities(lat_edges, lon_edges, _unit_vectors(lats, lons))
+        lists, list_of_cell = np.unique(possible, axis=0, return_inverse=True)
+        self._cell = f"{_bucket_sql('lat', lat_edges)} * {_GRID_SIDE + 2} + {_bucket_sql('lon', lon_edges)}"
+        self._constants = [
+            _constant([city.asDict() for city in cities], f"ARRAY<{schema.simpleString()}>").alias("all_cities"),
+            _constant([np.flatnonzero(row).tolist() for row in lists], "ARRAY<ARRAY<INT>>").alias("city_lists"),
+            _constant(list_of_cell.ravel().tolist(), "ARRAY<INT>").alias("list_of_cell"),
+        ]
+
+    def with_zone(self, points: DataFrame) -> DataFrame:
+        """Add `zone`, the row of the nearest city. Cities are numbered in the order of their ids."""
+        distance = haversine_sql("lat", "lon", "all_cities.lat[number]", "all_cities.lon[number]")
+        closest = f"array_min(transform(candidates, number -> struct({distance}, number AS number))).number"
+        candidates = f"city_lists[list_of_cell[CAST({self._cell} AS INT)]]"
         return (
-            points.selectExpr("*", f"{row} * {_GRID_SIDE + 2} + {column} AS grid_cell")
-            .join(F.broadcast(self._cells), "grid_cell", "left")
-            .selectExpr("*", f"if(size(candidates) = 1, candidates[0].city_no, {closest}) AS city_no")
-            .join(F.broadcast(self._cities), "city_no", "left")
-            .withColumn("distance_km", haversine_km("lat", "lon", "city_lat", "city_lon"))
+            points.select("*", *self._constants)
+            .selectExpr("*", f"{candidates} AS candidates")
+            .selectExpr("*", f"all_cities[if(size(candidates) = 1, candidates[0], {closest})] AS zone")
         )
 
 
+def _constant(value: list, data_type: str) -> Column:
+    """A large literal, handed to the JVM in one piece; the optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _edges(degrees: np.ndarray, limit: float) -> np.ndarray:
     inner = np.linspace(max(degrees.min() - 1, -limit), min(degrees.max() + 1, limit), _GRID_SIDE + 1)
     return np.concatenate([[-limit], inner, [limit]])

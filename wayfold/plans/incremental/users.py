@@ -29,7 +29,7 @@ class MessageHistory:
         added = self._messages.append(batch, trails.zoned_messages(events, self._zones, "timezone"))
         senders = materialize(added.select("user_id").distinct())
         earlier = self._messages.read(before=batch).join(senders, "user_id", "left_semi")
-        return senders, trails.stays(trails.trail(earlier.unionByName(added)))
+        return senders, trails.stays(earlier.unionByName(added))
 
 
 class UserMartStore:

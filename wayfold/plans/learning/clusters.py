@@ -59,13 +59,12 @@ _KIND = """CASE WHEN relocated_share >= 0.5 THEN 'movers'
                 ELSE 'occasional travellers' END"""
 
 
-def movement_habits(trail: DataFrame) -> DataFrame:
+def movement_habits(events: DataFrame, zones: Zones) -> DataFrame:
     """`mobility` with, per user: moves per message, the share of messages away from their main city, the share
     of stays that return to a known city, and whether they had homes in two cities.
     """
-    trail = materialize(trail)
     habits = (
-        trails.stays(trail)
+        trails.stays(trails.zoned_messages(events, zones))
         .groupBy("user_id", "city")
         .agg(F.expr("count(*) AS stays"), F.expr("sum(messages) AS messages"), F.expr("max(days) AS longest"))
         .groupBy("user_id")
@@ -76,7 +75,7 @@ def movement_habits(trail: DataFrame) -> DataFrame:
             F.expr(f"count_if(longest >= {HOME_MIN_DAYS}) > 1 AS relocated"),
         )
     )
-    return mobility(trail).fillna(0, ["gyration_km"]).join(habits, "user_id")
+    return mobility(positioned_trail(events, zones)).fillna(0, ["gyration_km"]).join(habits, "user_id")
 
 
 def with_segment(habits: DataFrame, count: int = 5) -> DataFrame:
@@ -116,5 +115,5 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
 def mobility_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """Discover kinds of users from their movement, such as settled people, commuters, travellers and movers."""
     raw = RawLayer.in_folder(spark, folder)
-    habits = movement_habits(positioned_trail(raw.events(), Zones(raw.cities())))
+    habits = movement_habits(raw.events(), Zones(raw.cities()))
     return describe_segments(with_segment(habits, count))

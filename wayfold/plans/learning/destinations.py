@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators import trails
 from wayfold.operators.models import fit_probability
-from wayfold.operators.ranking import first_per_group, last_per_group, top_per_group
+from wayfold.operators.ranking import first_per_group, last_per_group
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.plans.defaults import CUT_DAY
@@ -38,7 +38,7 @@ def destination_options(history: History, zones: Zones) -> DataFrame:
     the current city, whether they just came from it, how lately they were there, and its share of everyone's
     moves out of the current city.
     """
-    stays = materialize(trails.stays(trails.trail(trails.zoned_messages(history.events, zones))))
+    stays = materialize(trails.stays(trails.zoned_messages(history.events, zones)))
     users = materialize(
         stays.groupBy("user_id").agg(
             F.expr("max_by(city, stay_no) AS current_city"),

@@ -19,7 +19,7 @@ from wayfold.sources.workspace import work_folder
 
 def build_user_mart(events: DataFrame, zones: Zones, home_min_days: int = trails.HOME_MIN_DAYS) -> DataFrame:
     """One row per sender of a located message: current city, local time, home city and the cities in order."""
-    stays = trails.stays(trails.trail(trails.zoned_messages(events, zones, "timezone")))
+    stays = trails.stays(trails.zoned_messages(events, zones, "timezone"))
     return trails.profiles(stays, min_days=home_min_days)
 
 
@@ -60,7 +60,7 @@ def build_snapshots(events: DataFrame, zones: Zones, month_ends: Days = ALL_DAYS
         .drop("calendar")
     )
     keys = ("as_of", "user_id")
-    return trails.profiles(trails.stays(trails.trail(messages, keys), keys), keys)
+    return trails.profiles(trails.stays(messages, keys), keys)
 
 
 def write_snapshots(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:

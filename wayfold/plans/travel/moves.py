@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
 from wayfold.functions.times import month_start, seconds_between
 from wayfold.operators import trails
-from wayfold.operators.timeline import time_slice, with_previous
+from wayfold.operators.timeline import Timeline, along_timelines, time_slice
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
@@ -20,15 +20,14 @@ _NEGLIGIBLE_LENGTH = 1e-15
 
 
 def positioned_trail(events: DataFrame, zones: Zones) -> DataFrame:
-    """The trail with each message's own coordinates."""
-    return trails.trail(trails.zoned_messages(events, zones, "lat", "lon"))
+    """The trail with each message's own coordinates, and the city, time and coordinates of the one before."""
+    return trails.trail_steps(trails.zoned_messages(events, zones, "lat", "lon"), "city", "datetime", "lat", "lon")
 
 
 def arrivals(trail: DataFrame) -> DataFrame:
     """The first message of each stay, with where and when the user was seen just before."""
     return (
-        trails.with_previous_message(trail, "city", "datetime", "lat", "lon")
-        .where("city IS DISTINCT FROM previous.city")
+        trail.where("city IS DISTINCT FROM previous.city")
         .selectExpr("*", "previous.city AS prev_city", "previous.datetime AS left_at", "datetime AS arrived_at")
         .withColumn("jump_km", haversine_km("previous.lat", "previous.lon", "lat", "lon"))
         .select("event_id", "user_id", "date", "prev_city", "city", "left_at", "arrived_at", "jump_km")
@@ -63,10 +62,10 @@ def city_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def mobility(trail: DataFrame) -> DataFrame:
     """Per user: messages, cities, path length, radius of gyration and the entropy of their cities."""
-    trail = materialize(trail.select("user_id", "datetime", "city", "lat", "lon"))
+    step = haversine_km("previous.lat", "previous.lon", "lat", "lon").alias("step_km")
+    trail = materialize(trail.select("user_id", "city", "lat", "lon", step))
     per_city = (
-        trails.with_previous_message(trail, "lat", "lon")
-        .withColumns({"step_km": haversine_km("previous.lat", "previous.lon", "lat", "lon"), **unit_vector()})
+        trail.withColumns(unit_vector())
         .groupBy("user_id", "city")
         .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({name}) AS {name}") for name in ("step_km", "x", "y", "z")))
     )
@@ -108,11 +107,13 @@ def impossible_jumps(events: DataFrame, min_km: float = 100.0, max_speed_kmh: fl
         events.where("actor IS NOT NULL AND datetime IS NOT NULL")
         .where(is_located())
         .selectExpr("actor AS user_id", "datetime", "event_id", "lat", "lon")
-        .distinct()
     )
-    fix = F.struct("datetime", "event_id", "lat", "lon")
+
+    def with_previous_fix(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(rows.distinct(), "struct(datetime, event_id, lat, lon)")
+
     return (
-        with_previous(fixes, ["user_id"], ["datetime", "event_id"], time_slice("datetime"), fix)
+        along_timelines(fixes, ["user_id"], ["datetime", "event_id"], time_slice("datetime"), with_previous_fix)
         .select(
             "event_id",
             "user_id",

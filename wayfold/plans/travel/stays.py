@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators import trails
-from wayfold.operators.timeline import with_run_number
+from wayfold.operators.timeline import along_timelines
 from wayfold.operators.trails import HOME_MIN_DAYS
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
@@ -18,7 +18,7 @@ STAYS_PER_SLICE = 1024
 def user_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Cut each user's message trail into stays: unbroken runs in one city, with their dates and length."""
     raw = RawLayer.in_folder(spark, folder)
-    return trails.stays(trails.trail(trails.zoned_messages(raw.events(), Zones(raw.cities())))).drop("last_seen")
+    return trails.stays(trails.zoned_messages(raw.events(), Zones(raw.cities()))).drop("last_seen")
 
 
 def home_city(spark: SparkSession, folder: str, min_days: int = HOME_MIN_DAYS) -> DataFrame:
@@ -56,7 +56,13 @@ def trips(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     users = stays.groupBy("user_id").agg(trails.latest_home(min_days), F.expr("max(stay_no) AS last_stay"))
     settled = materialize(users.where("home_city IS NOT NULL"))
     marked = stays.join(settled, "user_id").selectExpr("*", "city = home_city AS at_home")
-    runs = with_run_number(marked, ["user_id"], ["stay_no"], F.expr(f"stay_no DIV {STAYS_PER_SLICE}"), "at_home")
+    runs = along_timelines(
+        marked,
+        ["user_id"],
+        ["stay_no"],
+        F.expr(f"stay_no DIV {STAYS_PER_SLICE}"),
+        lambda rows, timeline: timeline.with_run_number(rows, "at_home"),
+    )
     # Runs at home and away alternate, so every second run after the first one at home is a trip.
     return (
         runs.where("NOT at_home AND run_no > 0")

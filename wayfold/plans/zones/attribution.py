@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import is_located
 from wayfold.functions.times import local_time, month_start, seconds_between
 from wayfold.operators import activity, social
-from wayfold.operators.timeline import time_slice, with_previous
+from wayfold.operators.timeline import Timeline, along_timelines, time_slice
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize
 
 
 def zoned_events(events: DataFrame, zones: Zones) -> DataFrame:
@@ -65,25 +64,28 @@ def last_location(spark: SparkSession, folder: str) -> DataFrame:
 def with_whereabouts(moments: DataFrame, events: DataFrame, zones: Zones) -> DataFrame:
     """Add `previous`: the `datetime, event_id, zone_id` of the user's last located message up to each moment.
 
-    Moments hold `user_id` and `datetime`; a null time has no such message.
+    Moments hold `user_id, datetime, event_id`, and come back without repeats. A null time has no such message.
     """
     messages = events.where("message_from IS NOT NULL AND datetime IS NOT NULL").selectExpr(
         "message_from AS user_id", "datetime", "event_id", "lat", "lon"
     )
-    sources = zones.assign(messages.distinct()).selectExpr(
-        "user_id", "datetime", "false AS asking", "event_id AS source_id", "zone_id AS source_zone"
-    )
-    merged = materialize(sources.unionByName(moments.withColumn("asking", F.lit(True)), allowMissingColumns=True))
-    source = F.expr("if(asking, NULL, struct(datetime, source_id AS event_id, source_zone AS zone_id))")
+    sources = zones.assign(messages).selectExpr("user_id", "datetime", "false AS asking", "event_id", "zone_id")
+    merged = sources.unionByName(moments.selectExpr("*", "true AS asking"), allowMissingColumns=True)
+
+    def answer(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(rows.distinct(), "if(asking, NULL, struct(datetime, event_id, zone_id))")
+
     # At equal times the messages sort before the questions, and so count as already sent.
-    answered = with_previous(merged, ["user_id"], ["datetime", "asking", "source_id"], time_slice("datetime"), source)
-    return answered.where("asking").select(*moments.columns, "previous")
+    order = ["datetime", "asking", "event_id"]
+    answered = along_timelines(merged.where("datetime IS NOT NULL"), ["user_id"], order, time_slice("datetime"), answer)
+    timeless = moments.where("datetime IS NULL").distinct()
+    return answered.where("asking").select(*moments.columns, "previous").unionByName(timeless, allowMissingColumns=True)
 
 
 def inferred_zones(events: DataFrame, zones: Zones) -> DataFrame:
     """For each event with an actor but no position, the zone and age of the actor's last located message."""
     unlocated = events.where("actor IS NOT NULL").where(~is_located().eqNullSafe(True))
-    moments = unlocated.selectExpr("event_id", "actor AS user_id", "datetime").distinct()
+    moments = unlocated.selectExpr("event_id", "actor AS user_id", "datetime")
     return with_whereabouts(moments, events, zones).select(
         "event_id",
         "user_id",
@@ -104,7 +106,7 @@ def message_flows(events: DataFrame, zones: Zones) -> DataFrame:
     sent = events.where("message_from != message_to AND datetime IS NOT NULL").selectExpr(
         "event_id", "message_from AS sender", "message_to AS user_id", "date", "datetime", "lat", "lon"
     )
-    moments = zones.assign(sent.distinct()).selectExpr("sender", "user_id", "date", "datetime", "zone_id AS from_zone")
+    moments = zones.assign(sent).selectExpr("event_id", "sender", "user_id", "date", "datetime", "zone_id AS from_zone")
     return (
         with_whereabouts(moments, events, zones)
         .where("previous IS NOT NULL")

@@ -44,7 +44,7 @@ def zone_daily_population(spark: SparkSession, folder: str) -> DataFrame:
 def senders_by_home(events: DataFrame, zones: Zones) -> DataFrame:
     """Per month and city name, the senders who live there, live elsewhere or have no known home."""
     messages = materialize(trails.zoned_messages(events, zones).distinct())
-    homes = trails.homes(trails.stays(trails.trail(messages)))
+    homes = trails.homes(trails.stays(messages))
     return (
         messages.groupBy("user_id", month_start().alias("month"), "city")
         .count()
