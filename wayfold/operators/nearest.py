@@ -1,35 +1,35 @@
-"""Exact nearest neighbours between two large sets of points, without a search radius.
-
-The points are grouped into ever finer map cells. Each cell inherits the candidate sites of its parent and
-drops those that can't be nearest to any of its points: if `count` sites lie within a distance of the cell's
-centre, no site beyond that distance plus the cell's diameter matters. A cell stops dividing once its list is
-short, so dense areas go deep while oceans stay coarse. Distances are chords through the sphere, so the poles
-and longitude 180 need no special care. A level's work is linear in the sites and the points.
+"""Exact nearest neighbours between two sets of points of any size, without a search radius.
+
+A task can search a bounded number of sites. If there are no more than that in all, every task gets them and the
+points stay where they are. Otherwise the points are grouped into ever finer map cells. Each cell inherits the
+candidate sites of its parent and drops those that can't be nearest to any of its points: if `count` sites lie within
+a distance of the cell's centre, no site beyond that distance plus the cell's diameter matters. A cell stops dividing
+once a task can search its list, so dense areas go deep while oceans stay coarse. Distances are chords through the
+sphere, so the poles and longitude 180 need no special care.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wayfold.functions.geo import haversine_sql, unit_vector
+from wayfold.functions.batch_geometry import CHORD_SLACK, with_closest_sites
+from wayfold.functions.geo import unit_vector
 from wayfold.operators.ranking import top_per_group
-from wayfold.operators.skew import split_join, spread
+from wayfold.operators.skew import spread
 from wayfold.sources.workspace import materialize
 
-# Cell sides in degrees, from six cells for the globe down to five centimetres.
-_CELL_DEGREES = [128 / 16**level for level in range(8)]
-_ROOT_CORNERS = [(lat, lon) for lat in (-90, 90) for lon in (-180, 0, 180)]
-
-# A cell is settled when comparing its points with its candidates is cheaper than dividing it again.
-SHORT_LIST = 64
-_FEW_POINTS, _LIST_FOR_FEW_POINTS = 64, 1024
+MAX_TASK_SITES = 20_000
+MAX_TASK_POINTS = 200_000
 
-# Allowances for floating-point error, in chord length and in the cosine of the angle.
-_CHORD_SLACK = "1e-12"
-_COSINE_SLACK = "4e-15"
+# Cell sides in degrees, from one cell for the globe down to five centimetres.
+_CELL_DEGREES = [512 / 8**level for level in range(11)]
+_SITE = ["site_id", "lat", "lon"]
 
 
 def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, count: int = 1) -> DataFrame:
@@ -37,40 +37,70 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, count: int =
 
     Both frames hold located `lat` and `lon`. Ties go to the smaller id. Without sites there are no rows.
     """
-    points = materialize(points)
-    sites = sites.selectExpr(f"{site_id} AS site_id", "lat", "lon")
+    found = T.StructType().add("distance_km", T.DoubleType()).add("site_id", sites.schema[site_id].dataType)
+    schema = T.StructType([*points.schema, T.StructField("nearest", T.ArrayType(found))])
     # Of the sites on one spot, only the smallest ids can ever be chosen.
-    sites = top_per_group(sites, ["lat", "lon"], ["site_id"], count).drop("rank").withColumns(unit_vector())
-    roots = ", ".join(_cell_sql(0, lat, lon) for lat, lon in _ROOT_CORNERS)
-    candidates = materialize(spread(sites, "site_id").selectExpr("*", f"explode(array({roots})) AS cell"))
-
-    unsettled, settled_points, settled_candidates = points, [], []
-    for level in range(1, len(_CELL_DEGREES)):
-        cells = materialize(_bounding_balls(unsettled, level))
-        candidates = materialize(_narrow(candidates, cells, count))
-        status = materialize(_status(candidates, finest=level == len(_CELL_DEGREES) - 1))
-        done, pending = status.where("settled"), status.where("NOT settled")
-        placed = points.selectExpr("*", f"{_cell_sql(level)} AS cell")
-        settled_points.append(placed.join(done, "cell", "left_semi"))
-        settled_candidates.append(candidates.join(done, "cell", "left_semi"))
-        if pending.isEmpty():
-            break
-        unsettled = placed.join(pending, "cell", "left_semi")
-        candidates = candidates.join(pending, "cell", "left_semi")
+    sites = top_per_group(sites.withColumnRenamed(site_id, "site_id"), ["lat", "lon"], ["site_id"], count).select(_SITE)
+
+    head = sites.limit(MAX_TASK_SITES + 1).toArrow()
+    if len(head) > MAX_TASK_SITES:
+        return _search_by_cell(materialize(points), sites, count, schema)
+    return _search_in_place(points if len(head) else points.limit(0), head, count, schema)
+
+
+def _search_in_place(points: DataFrame, sites: pa.Table, count: int, schema: T.StructType) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(sites)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from with_closest_sites(pa.table(batch), shared.value, count).to_batches()
+
+    return points.mapInArrow(search, schema)
+
+
+def _search_by_cell(points: DataFrame, sites: DataFrame, count: int, schema: T.StructType) -> DataFrame:
+    """Bring each settled cell's points and candidates together; a crowded cell's points go in several blocks."""
+    point_blocks, site_blocks = [], []
+    for level, cells, candidates in _settled_cells(points, sites, count):
+        cells = cells.selectExpr("cell", f"ceil(points / {MAX_TASK_POINTS}) AS blocks")
+        placed = points.selectExpr("*", "xxhash64(*) AS lot", f"{_cell_sql(level)} AS cell").join(cells, "cell")
+        point_blocks.append(placed.selectExpr(*points.columns, "cell", "pmod(lot, blocks) AS block"))
+        listed = candidates.join(cells, "cell")
+        site_blocks.append(listed.selectExpr(*_SITE, "cell", "explode(sequence(0, blocks - 1)) AS block"))
 
-    lists = (
-        reduce(DataFrame.unionByName, settled_candidates)
-        .groupBy("cell")
-        .agg(F.expr("collect_list(struct(x, y, z, lat, lon, site_id)) AS sites"))
+    def search(block: pa.Table, candidates: pa.Table) -> pa.Table:
+        return with_closest_sites(block.drop_columns(["cell", "block"]), candidates, count)
+
+    left, right = (
+        spread(reduce(DataFrame.unionByName, blocks), "cell", "block").groupBy("cell", "block")
+        for blocks in (point_blocks, site_blocks)
     )
-    matched = split_join(reduce(DataFrame.unionByName, settled_points), lists, ["cell"])
-    return _choose(matched, count).select(*points.columns, "nearest")
+    return left.cogroup(right).applyInArrow(search, schema)
+
+
+def _settled_cells(points: DataFrame, sites: DataFrame, count: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
+    """Level by level: the cells that need no further division, and the candidates of all the level's cells."""
+    candidates = materialize(sites.withColumns({**unit_vector(), "cell": F.expr(_cell_sql(0))}))
+    unsettled, finest = points, len(_CELL_DEGREES) - 1
+    for level in range(1, finest + 1):
+        candidates = materialize(_narrow(candidates, materialize(_bounding_balls(unsettled, level)), count))
+        cells = materialize(
+            candidates.groupBy("cell", "points", "diameter").agg(
+                F.expr(f"count(*) <= {MAX_TASK_SITES} OR diameter = 0 OR {level == finest} AS settled")
+            )
+        )
+        yield level, cells.where("settled"), candidates
+        pending = cells.where("NOT settled")
+        if pending.isEmpty():
+            return
+        unsettled = points.withColumn("cell", F.expr(_cell_sql(level))).join(pending, "cell", "left_semi")
+        candidates = candidates.join(pending, "cell", "left_semi")
 
 
-def _cell_sql(level: int, lat: str | int = "lat", lon: str | int = "lon") -> str:
+def _cell_sql(level: int) -> str:
     """One number for the level, row and column of the cell that holds a point."""
     side = f"{_CELL_DEGREES[level]}D"
-    return f"shiftleft({level}L, 60) + shiftleft(floor(({lat} + 90) / {side}), 30) + floor(({lon} + 180) / {side})"
+    return f"shiftleft({level}L, 59) + shiftleft(floor((lat + 90) / {side}), 30) + floor((lon + 180) / {side})"
 
 
 def _bounding_balls(points: DataFrame, level: int) -> DataFrame:
@@ -88,44 +118,19 @@ def _bounding_balls(points: DataFrame, level: int) -> DataFrame:
 
 
 def _narrow(candidates: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Hand each parent's candidates to its cells and keep those that are still in the running."""
-    site = ["site_id", "lat", "lon", "x", "y", "z"]
-    squares = " + ".join(f"({axis} - centre_{axis}) * ({axis} - centre_{axis})" for axis in "xyz")
-    offered = (
-        candidates.selectExpr(*site, "cell AS parent", f"pmod(xxhash64(site_id), {count}) AS share")
-        .join(cells, "parent")
-        .selectExpr("*", f"sqrt({squares}) AS chord")
-    )
+    """Hand each parent's candidates to its at most 64 cells and keep those that are still in the running."""
+    inherited = candidates.selectExpr(*_SITE, *"xyz", "cell AS parent")
+    chord = f"sqrt({' + '.join(f'pow({axis} - centre_{axis}, 2)' for axis in 'xyz')})"
     # The closest site of each of `count` disjoint shares proves that many sites within reach, without a sort.
     reach = (
-        offered.groupBy("cell", "share")
-        .agg(F.min("chord").alias("closest"))
-        .groupBy("cell")
+        inherited.join(cells, "parent")
+        .groupBy(*cells.columns, F.expr(f"pmod(xxhash64(site_id), {count}) AS share"))
+        .agg(F.expr(f"min({chord}) AS closest"))
+        .groupBy(*cells.columns)
         .agg(F.expr(f"if(count(*) = {count}, max(closest), double('inf')) AS reach"))
     )
-    reaching = materialize(cells.join(reach, "cell"))
-    return (
-        candidates.selectExpr(*site, "cell AS parent")
-        .join(reaching, "parent")
-        .where(f"sqrt({squares}) <= reach + diameter + {_CHORD_SLACK}")
-        .select(*site, "cell", "points", "diameter")
-    )
-
-
-def _status(candidates: DataFrame, finest: bool) -> DataFrame:
-    cheap = f"count <= {SHORT_LIST} OR (points <= {_FEW_POINTS} AND count <= {_LIST_FOR_FEW_POINTS})"
-    sizes = candidates.groupBy("cell", "points", "diameter").count()
-    return sizes.selectExpr("cell", f"{finest} OR diameter = 0 OR {cheap} AS settled")
-
-
-def _choose(matched: DataFrame, count: int) -> DataFrame:
-    """Shortlist by dot product, which is cheap, and let the haversine distance and the id decide."""
-    last_cosine = "array_max(cosines)" if count == 1 else f"array_min(slice(sort_array(cosines, false), 1, {count}))"
-    shortlist = "filter(sites, (site, i) -> cosines[i] >= least_cosine)"
-    measured = f"struct({haversine_sql('lat', 'lon', 'site.lat', 'site.lon')} AS distance_km, site.site_id AS site_id)"
     return (
-        matched.withColumns(unit_vector())
-        .selectExpr("*", "transform(sites, site -> x * site.x + y * site.y + z * site.z) AS cosines")
-        .selectExpr("*", f"{last_cosine} - {_COSINE_SLACK} AS least_cosine")
-        .selectExpr("*", f"slice(sort_array(transform({shortlist}, site -> {measured})), 1, {count}) AS nearest")
+        inherited.join(materialize(reach), "parent")
+        .where(f"{chord} <= reach + diameter + {CHORD_SLACK}D")
+        .select(*_SITE, *"xyz", "cell", "points", "diameter")
     )

@@ -1,7 +1,8 @@
-"""Finding hot keys by their row counts, and a join that spreads them.
+"""Finding hot keys by their row counts, and joins that spread them.
 
-Adaptive execution splits a join's partitions by their bytes. That serves lookups, but neither windows nor joins
-that multiply rows, where a few megabytes under one key can be most of the work.
+Adaptive execution splits a join's partitions by their bytes, and only where the next step doesn't rely on the
+join's partitioning. That serves most lookups. It serves neither a lookup that is then grouped by its own key, nor
+a join that multiplies rows, where a few megabytes under one key can be most of the work.
 """
 
 from __future__ import annotations
@@ -11,16 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1024
+# Rows of one key that a task takes when each meets many partners, and when each meets one.
+PAIRING_BLOCK_ROWS = 1024
+LOOKUP_BLOCK_ROWS = 50_000
 
 # Hot keys are broadcast, so only this many are listed. A key that misses the list is handled in one piece like
 # any other, and holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, and keep them so however few bytes they are."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
@@ -33,18 +40,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame |
     return F.broadcast(rows.sparkSession.createDataFrame(hottest, counts.schema)) if len(hottest) else None
 
 
-def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join on the keys, with each hot key of `crowded` cut into blocks of about `BLOCK_ROWS` rows.
+class Salted:
+    """Rows whose hot keys are cut into blocks of about `block_rows`, ready to be joined any number of times.
 
-    Rows of `other` are repeated for each block of their key, and blocks go to different tasks. `crowded` is
-    read twice, so it should be stored or cheap. Its copies of one row share a block.
+    The other side of a join is repeated for each block of its key, and blocks go to different tasks. The rows are
+    read once more to find the hot keys, so they should be stored or cheap. Copies of one row share a block.
     """
-    keys = list(keys)
-    hot = hot_keys(crowded, keys, BLOCK_ROWS)
-    if hot is not None:
-        blocks = f"coalesce(ceil(key_rows / {BLOCK_ROWS}), 1)"
-        own_block = f"pmod(xxhash64({', '.join(crowded.columns)}), {blocks}) AS block"
-        crowded = crowded.join(hot, keys, "left").selectExpr(*crowded.columns, own_block)
-        other = other.join(hot, keys, "left").selectExpr(*other.columns, f"explode(sequence(0, {blocks} - 1)) AS block")
-        keys.append("block")
-    return spread(other, *keys).join(spread(crowded, *keys).hint("merge"), keys).drop("block")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> None:
+        block_rows = block_rows or LOOKUP_BLOCK_ROWS
+        self._keys = list(keys)
+        self._hot = hot_keys(rows, keys, block_rows)
+        self._blocks = f"coalesce(ceil(key_rows / {block_rows}), 1)"
+        self._join_keys = self._keys if self._hot is None else [*keys, "block"]
+        self._rows = self._with_block(rows, f"pmod(xxhash64({', '.join(rows.columns)}), {self._blocks})")
+
+    def look_up(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join to a table with few rows per key."""
+        return self._rows.join(self._for_all_blocks(table), self._join_keys, how).drop("block")
+
+    def pair_with(self, other: DataFrame) -> DataFrame:
+        """An inner join that multiplies rows, and so gets all shuffle partitions however small its input is."""
+        partners = spread(self._for_all_blocks(other), *self._join_keys)
+        return partners.join(spread(self._rows, *self._join_keys).hint("merge"), self._join_keys).drop("block")
+
+    def _for_all_blocks(self, rows: DataFrame) -> DataFrame:
+        return self._with_block(rows, f"explode(sequence(0, {self._blocks} - 1))")
+
+    def _with_block(self, rows: DataFrame, block: str) -> DataFrame:
+        if self._hot is None:
+            return rows
+        return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{block} AS block")
+
+
+def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The many-to-many inner join on the keys, with the hot keys of `crowded` spread over tasks."""
+    return Salted(crowded, keys, PAIRING_BLOCK_ROWS).pair_with(other)

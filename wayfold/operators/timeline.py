@@ -1,40 +1,29 @@
 """Ordered operations on each key's rows that never put a hot key into one task.
 
-Ordinary keys take one shuffle and plain windows. A hot key's rows are cut into slices along their order: windows
-run within a slice, and only one summary row per slice takes part in a window over the whole key.
+Ordinary keys take one shuffle and plain windows. A hot key's rows are cut into slices of about equal size along
+their order: windows run within a slice, and only one summary row per slice takes part in a window over the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfold.functions.times import time_slot
-from wayfold.operators.skew import hot_keys, spread
+from wayfold.operators.skew import hot_keys, shuffle_partitions, spread
 from wayfold.sources.workspace import materialize
 
 MAX_WINDOW_ROWS = 40_000
-SLICE_WIDTH = timedelta(hours=1)
-
-_BEFORE_ALL_TIMES = -(2**63)
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
-
-def time_slice(time: str) -> Column:
-    """The slice for rows ordered by a time with null first."""
-    return F.coalesce(time_slot(time, SLICE_WIDTH), F.lit(_BEFORE_ALL_TIMES))
 
 
 class Timeline:
     """The order of each key's rows, null first, for keys that fit in a task."""
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
-        self._window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        self.keys, self.order = list(keys), list(order)
+        self.window = Window.partitionBy(*keys).orderBy(*order)
+        self.so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def with_previous(self, rows: DataFrame, value: str) -> DataFrame:
         """Add `previous`: the last non-null value of the expression among the key's earlier rows.
@@ -42,54 +31,56 @@ class Timeline:
         With a value on every row this is `lag`. With a value on some rows only, it is an as-of join of the
         others to those. The order must not tie between rows that have a value.
         """
-        return rows.selectExpr("*", f"last({value}, true) OVER ({self._window} {_EARLIER_ROWS}) AS previous")
+        earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("previous", F.last(F.expr(value), ignorenulls=True).over(earlier))
 
     def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `run_no`, which starts at 0 for each key and rises by one whenever the non-null label changes."""
-        marked = rows.selectExpr("*", f"{label} != lag({label}) OVER ({self._window}) AS changed")
-        return marked.selectExpr(*rows.columns, f"count_if(changed) OVER ({self._window} {_ROWS_SO_FAR}) AS run_no")
+        marked = rows.withColumn("changed", F.col(label) != F.lag(label).over(self.window))
+        return marked.select(*rows.columns, F.count_if("changed").over(self.so_far).alias("run_no"))
 
 
 class SlicedTimeline(Timeline):
-    """The same for keys of any size. `slice_of` must never fall as the order rises."""
+    """The same for hot keys of any size.
+
+    Slices are the partitions of a range shuffle, so they stay even when all rows fall into one minute. There are
+    fewer summaries than hot keys and shuffle partitions together, which makes them safe to broadcast.
+    """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> None:
+    def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
         super().__init__(keys, order)
-        self._slice_of = slice_of
-        self._slice_keys = [*keys, "slice"]
-        self._within = Timeline(self._slice_keys, order)
+        self._within = Timeline([*keys, "slice"], order)
         self._across = Timeline(keys, ["slice"])
 
     def with_previous(self, rows: DataFrame, value: str) -> DataFrame:
-        sliced = materialize(rows.withColumns({"slice": self._slice_of, "offered": F.expr(value)}))
-        closing = f"max_by(offered, struct({', '.join(self._order)})) FILTER (WHERE offered IS NOT NULL) AS closing"
-        summaries = self._across.with_previous(sliced.groupBy(*self._slice_keys).agg(F.expr(closing)), "closing")
-        return (
-            self._within.with_previous(sliced, "offered")
-            .join(summaries.selectExpr(*self._slice_keys, "previous AS inherited"), self._slice_keys)
-            .selectExpr(*rows.columns, "coalesce(previous, inherited) AS previous")
+        sliced = materialize(self._within.with_previous(self._cut(rows), value))
+        summaries = sliced.groupBy(*self._within.keys).agg(
+            F.expr(f"max_by({value}, struct({', '.join(self.order)})) FILTER (WHERE {value} IS NOT NULL) AS closing")
         )
+        inherited = self._across.with_previous(summaries, "closing").withColumnRenamed("previous", "inherited")
+        joined = sliced.join(F.broadcast(inherited), self._within.keys)
+        return joined.selectExpr(*rows.columns, "coalesce(previous, inherited) AS previous")
 
     def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
-        numbered = materialize(self._within.with_run_number(rows.withColumn("slice", self._slice_of), label))
-        summaries = numbered.groupBy(*self._slice_keys).agg(
-            F.expr(f"min_by({label}, run_no) AS opening"),
-            F.expr(f"max_by({label}, run_no) AS closing"),
-            F.expr("max(run_no) AS changes"),
+        sliced = materialize(self._within.with_run_number(self._cut(rows), label))
+        summaries = sliced.groupBy(*self._within.keys).agg(
+            F.min_by(label, "run_no").alias("opening"),
+            F.max_by(label, "run_no").alias("closing"),
+            F.max("run_no").alias("changes"),
         )
-        changes_so_far = f"sum(changes + if(opening != previous, 1, 0)) OVER ({self._across._window} {_ROWS_SO_FAR})"
-        offsets = self._across.with_previous(summaries, "closing").selectExpr(
-            *self._slice_keys, f"{changes_so_far} - changes AS first_run"
-        )
-        return numbered.join(offsets, self._slice_keys).selectExpr(*rows.columns, "first_run + run_no AS run_no")
+        changes_so_far = F.sum(F.expr("changes + if(opening != previous, 1, 0)")).over(self._across.so_far)
+        offsets = self._across.with_previous(summaries, "closing").withColumn("last_run", changes_so_far)
+        joined = sliced.join(F.broadcast(offsets), self._within.keys)
+        return joined.selectExpr(*rows.columns, "last_run - changes + run_no AS run_no")
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        """Add `slice`. Every query draws its own range bounds, so the result must be stored before a second use."""
+        ranged = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
+        return ranged.withColumn("slice", F.spark_partition_id())
 
 
 def along_timelines(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_of: Column,
-    compute: Callable[[DataFrame, Timeline], DataFrame],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
     """Run `compute` on the rows of ordinary keys and on those of hot keys, each with the timeline that suits it.
 
@@ -101,4 +92,4 @@ def along_timelines(
     result = compute(spread(ordinary, *keys), Timeline(keys, order))
     if hot is None:
         return result
-    return result.unionByName(compute(rows.join(hot, list(keys), "left_semi"), SlicedTimeline(keys, order, slice_of)))
+    return result.unionByName(compute(rows.join(hot, list(keys), "left_semi"), SlicedTimeline(keys, order)))

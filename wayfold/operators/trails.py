@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.times import local_time
 from wayfold.operators.ranking import first_per_group, last_per_group
-from wayfold.operators.timeline import Timeline, along_timelines, time_slice
+from wayfold.operators.timeline import Timeline, along_timelines
 from wayfold.operators.zones import Zones
 
 # A stay is a home once its last day is this many days after its first.
@@ -36,7 +36,7 @@ def _along_trails(
     def on_trail(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return compute(first_per_group(rows, [*keys, "datetime"], ["distance_km", "event_id"]), timeline)
 
-    return along_timelines(messages, keys, ["datetime"], time_slice("datetime"), on_trail)
+    return along_timelines(messages, keys, ["datetime"], on_trail)
 
 
 def trail_steps(messages: DataFrame, *remembered: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfold.functions.batch_geometry import unit_vectors
 from wayfold.functions.geo import haversine_sql, is_located
 from wayfold.operators.nearest import with_nearest
 
@@ -60,7 +61,7 @@ class _CandidateGrid:
     def __init__(self, cities: list[Row], schema: StructType) -> None:
         lats, lons = np.array([(city.lat, city.lon) for city in cities]).T
         lat_edges, lon_edges = _edges(lats, 90.0), _edges(lons, 180.0)
-        possible = _possible_cities(lat_edges, lon_edges, _unit_vectors(lats, lons))
+        possible = _possible_cities(lat_edges, lon_edges, unit_vectors(lats, lons))
         lists, list_of_cell = np.unique(possible, axis=0, return_inverse=True)
         self._cell = f"{_bucket_sql('lat', lat_edges)} * {_GRID_SIDE + 2} + {_bucket_sql('lon', lon_edges)}"
         self._constants = [
@@ -95,15 +96,10 @@ def _bucket_sql(column: str, edges: np.ndarray) -> str:
     return f"width_bucket({column}, {edges[1]}D, {edges[-2]}D, {_GRID_SIDE})"
 
 
-def _unit_vectors(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
-    lats, lons = np.radians(lats).ravel(), np.radians(lons).ravel()
-    return np.column_stack([np.cos(lats) * np.cos(lons), np.cos(lats) * np.sin(lons), np.sin(lats)])
-
-
 def _possible_cities(lat_edges: np.ndarray, lon_edges: np.ndarray, cities: np.ndarray) -> np.ndarray:
     """Cells by cities: false where the whole cell lies beyond the bisector towards its centre's nearest city."""
     middles = [(edges[:-1] + edges[1:]) / 2 for edges in (lat_edges, lon_edges)]
-    centres = _unit_vectors(*np.meshgrid(*middles, indexing="ij"))
+    centres = unit_vectors(*np.meshgrid(*middles, indexing="ij"))
     heights, widths = np.meshgrid(np.diff(lat_edges), np.diff(lon_edges), indexing="ij")
     radii = np.radians(np.hypot(heights, widths) / 2).reshape(-1, 1)
 

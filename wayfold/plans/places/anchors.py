@@ -1,8 +1,8 @@
 """Each user's typical position: the geometric median of their events on the sphere.
 
-A user's positions are merged on a grid that is fine around the current estimate and coarser with distance.
-That leaves a few thousand weighted points at most, however many events there are, and they fit in one row.
-The median of that row becomes the next estimate, so each pass zooms in on where precision matters.
+The distinct spots of an ordinary user fit in one row and are solved at once. Those of a hot user are merged on a
+grid that is fine around the current estimate and coarser with distance, which leaves a few thousand weighted points
+however many there were. Their median becomes the next estimate, so each pass zooms in on where precision matters.
 """
 
 from __future__ import annotations
@@ -10,94 +10,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.batch_geometry import geometric_medians
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
-from wayfold.operators.skew import spread
+from wayfold.operators.skew import Salted, hot_keys, spread
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
-_ZOOM_PASSES = 3
-_STARTING_POINTS = 24
-_DESCENT_STEPS = 12
+MAX_LISTED_SPOTS = 10_000
 
-# A cell's side is an eighth of its distance from the estimate, but no less than a metre or than what is
-# negligible beside the user's mean distance.
-_SIDE = f"pow(2, floor(log2(greatest(sqrt({{squared_chord}}) / 8, anchor.mean_arc / 512, {0.001 / EARTH_RADIUS_KM}D))))"
+_ZOOM_PASSES = 3
 
 
-def geometric_medians(positions: DataFrame) -> DataFrame:
+def anchor_points(positions: DataFrame) -> DataFrame:
     """`user_id, events, anchor_lat, anchor_lon, mean_km` from one located row per event."""
     spots = materialize(positions.groupBy("user_id", "lat", "lon").agg(F.expr("count(*) AS weight")))
-    spots = spots.withColumn("spot", F.struct(*(value.alias(axis) for axis, value in unit_vector().items())))
-    centroid = _direction(*(f"sum(weight * spot.{axis})" for axis in "xyz"))
-
-    anchors = spots.groupBy("user_id").agg(F.expr(f"struct(0D AS mean_arc, {centroid} AS at) AS anchor"))
-    for _ in range(_ZOOM_PASSES):
-        anchors = materialize(anchors)
-        merged = (
-            spots.join(anchors, "user_id")
-            .withColumn("side", F.expr(_SIDE.format(squared_chord=_squared_chord("spot", "anchor.at"))))
-            .groupBy("user_id", "side", *(F.expr(f"floor(spot.{axis} / side)") for axis in "xyz"))
-            .agg(F.expr(f"struct(sum(weight) AS weight, {centroid} AS at) AS point"))
-        )
-        summaries = (
-            spread(merged, "user_id")
-            .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(point), false) AS points"), F.expr("sum(point.weight) AS total"))
-        )
-        anchors = _solve(summaries.join(anchors, "user_id"))
-
-    located = materialize(anchors).selectExpr(
-        "user_id",
-        f"{latitude_sql('anchor.at.x', 'anchor.at.y', 'anchor.at.z')} AS anchor_lat",
-        f"{longitude_sql('anchor.at.x', 'anchor.at.y')} AS anchor_lon",
-    )
+    hot = hot_keys(spots, ["user_id"], MAX_LISTED_SPOTS)
+    if hot is None:
+        return _solve(spots)
+    ordinary, heavy = (spots.join(hot, "user_id", how) for how in ("left_anti", "left_semi"))
+    return _solve(ordinary).unionByName(_solve_by_zooming(heavy))
+
+
+def _solve(spots: DataFrame) -> DataFrame:
+    """The result for users with a bounded number of weighted spots."""
+    median = F.arrow_udf(geometric_medians, "lat DOUBLE, lon DOUBLE, mean_km DOUBLE", F.ArrowUDFType.SCALAR)
+    # The hash mixes spots of equal weight, so that the starting points aren't all at one end of the map.
+    heaviest_first = "sort_array(collect_list(struct(weight, hash(lat, lon) AS lot, lat, lon)), false)"
     return (
-        spots.join(located, "user_id")
-        .withColumn("km", haversine_km("lat", "lon", "anchor_lat", "anchor_lon"))
-        .groupBy("user_id", "anchor_lat", "anchor_lon")
-        .agg(F.expr("sum(weight) AS events"), F.expr("sum(weight * km) / sum(weight) AS mean_km"))
-        .select("user_id", "events", "anchor_lat", "anchor_lon", "mean_km")
+        spread(spots, "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sum(weight) AS events"), median(F.expr(heaviest_first)).alias("median"))
+        .selectExpr("user_id", "events", "median.lat AS anchor_lat", "median.lon AS anchor_lon", "median.mean_km")
     )
 
 
-def _solve(summaries: DataFrame) -> DataFrame:
-    """Descend from the best of the heaviest points and the estimate so far, by Weiszfeld's steps on the sphere."""
-    starts = f"array_append(slice(points, 1, {_STARTING_POINTS}).at, anchor.at)"
-    gaps = f"transform(points, p -> struct(p.weight AS weight, p.at AS at, {_squared_chord('p.at', 'here')} / 2 AS gap))"
-    # Each point pulls with its weight over the sine of its distance; `gap` is one minus the cosine.
-    pulls = (
-        f"transform({gaps}, p -> "
-        "struct(p.weight / greatest(sqrt(abs(p.gap * (2 - p.gap))), 1e-7) AS pull, p.at AS at, p.gap AS gap))"
-    )
-    added = ", ".join(f"sum.{axis} + p.pull * (p.at.{axis} + p.gap * here.{axis}) AS {axis}" for axis in "xyz")
-    step = (
-        f"aggregate({pulls}, struct(0D AS x, 0D AS y, 0D AS z), (sum, p) -> struct({added}),"
-        f" sum -> {_direction('sum.x', 'sum.y', 'sum.z')})"
+def _solve_by_zooming(spots: DataFrame) -> DataFrame:
+    salted = Salted(spots, ["user_id"])
+
+    def measured_from(anchors: DataFrame) -> DataFrame:
+        beside = salted.look_up(materialize(anchors))
+        return beside.withColumn("km", haversine_km("lat", "lon", "anchor_lat", "anchor_lon"))
+
+    anchors = _merge(spots.withColumns(unit_vector())).selectExpr(
+        "user_id", "lat AS anchor_lat", "lon AS anchor_lon", "0D AS mean_km"
     )
+    # A cube's side is an eighth of its distance from the estimate, but no less than a metre or than what is
+    # negligible beside the user's mean distance.
+    side = F.expr(f"pow(2, floor(log2(greatest(km / 8, mean_km / 512, 0.001D)))) / {EARTH_RADIUS_KM}D")
+    for _ in range(_ZOOM_PASSES):
+        sized = measured_from(anchors).withColumns({**unit_vector(), "side": side})
+        anchors = _solve(_merge(sized, "side", "floor(x / side)", "floor(y / side)", "floor(z / side)"))
     return (
-        summaries.selectExpr("*", f"array_min(transform({starts}, here -> {_scored('here')})) AS start")
-        .selectExpr("*", f"aggregate(sequence(1, {_DESCENT_STEPS}), start.at, (here, step) -> {step}) AS descended")
-        .selectExpr("user_id", f"least(start, {_scored('descended')}) AS anchor")
+        measured_from(anchors)
+        .groupBy("user_id", "anchor_lat", "anchor_lon")
+        .agg(F.expr("sum(weight) AS events"), F.expr("sum(weight * km) / sum(weight) AS mean_km"))
     )
 
 
-def _scored(at: str) -> str:
-    arc = f"2 * asin(least(sqrt({_squared_chord('p.at', at)}) / 2, 1))"
-    return f"struct(aggregate(points, 0D, (sum, p) -> sum + p.weight * {arc}) / total AS mean_arc, {at} AS at)"
-
-
-def _squared_chord(one: str, other: str) -> str:
-    return "(" + " + ".join(f"pow({one}.{axis} - {other}.{axis}, 2)" for axis in "xyz") + ")"
-
-
-def _direction(x: str, y: str, z: str) -> str:
-    """The unit vector along a vector, or any one where antipodes have cancelled out."""
-    length = f"sqrt({x} * {x} + {y} * {y} + {z} * {z})"
-    scaled = f"struct({x} / {length} AS x, {y} / {length} AS y, {z} / {length} AS z)"
-    return f"if({length} > 0, {scaled}, struct(1D AS x, 0D AS y, 0D AS z))"
+def _merge(spots: DataFrame, *cube: str) -> DataFrame:
+    """Replace each user's spots in one cube by their centre of weight."""
+    x, y, z = (f"sum(weight * {axis})" for axis in "xyz")
+    return spots.groupBy("user_id", *map(F.expr, cube)).agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr(f"{latitude_sql(x, y, z)} AS lat"),
+        F.expr(f"{longitude_sql(x, y)} AS lon"),
+    )
 
 
 def user_anchor_point(spark: SparkSession, folder: str) -> DataFrame:
     """Find each user's typical position, which trips and stray fixes barely move."""
     acted = RawLayer.in_folder(spark, folder).events().where("actor IS NOT NULL").where(is_located())
-    return geometric_medians(acted.selectExpr("event_id", "actor AS user_id", "lat", "lon").distinct())
+    return anchor_points(acted.selectExpr("event_id", "actor AS user_id", "lat", "lon").distinct())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
 from wayfold.functions.times import month_start, seconds_between
 from wayfold.operators import trails
-from wayfold.operators.timeline import Timeline, along_timelines, time_slice
+from wayfold.operators.skew import Salted
+from wayfold.operators.timeline import Timeline, along_timelines
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
@@ -63,7 +64,7 @@ def city_flows(spark: SparkSession, folder: str) -> DataFrame:
 def mobility(trail: DataFrame) -> DataFrame:
     """Per user: messages, cities, path length, radius of gyration and the entropy of their cities."""
     step = haversine_km("previous.lat", "previous.lon", "lat", "lon").alias("step_km")
-    trail = materialize(trail.select("user_id", "city", "lat", "lon", step))
+    trail = materialize(trail.select("user_id", "event_id", "city", "lat", "lon", step))
     per_city = (
         trail.withColumns(unit_vector())
         .groupBy("user_id", "city")
@@ -81,7 +82,8 @@ def mobility(trail: DataFrame) -> DataFrame:
         )
     )
     spreads = (
-        trail.join(per_user.where("has_centre"), "user_id")
+        Salted(trail.select("user_id", "event_id", "lat", "lon"), ["user_id"])
+        .look_up(per_user.where("has_centre"))
         .groupBy("user_id")
         .agg(F.sqrt(F.avg(haversine_km("lat", "lon", "centre_lat", "centre_lon") ** 2)).alias("spread_km"))
     )
@@ -113,7 +115,7 @@ def impossible_jumps(events: DataFrame, min_km: float = 100.0, max_speed_kmh: fl
         return timeline.with_previous(rows.distinct(), "struct(datetime, event_id, lat, lon)")
 
     return (
-        along_timelines(fixes, ["user_id"], ["datetime", "event_id"], time_slice("datetime"), with_previous_fix)
+        along_timelines(fixes, ["user_id"], ["datetime", "event_id"], with_previous_fix)
         .select(
             "event_id",
             "user_id",

@@ -12,8 +12,6 @@ from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
-STAYS_PER_SLICE = 1024
-
 
 def user_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Cut each user's message trail into stays: unbroken runs in one city, with their dates and length."""
@@ -56,13 +54,7 @@ def trips(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     users = stays.groupBy("user_id").agg(trails.latest_home(min_days), F.expr("max(stay_no) AS last_stay"))
     settled = materialize(users.where("home_city IS NOT NULL"))
     marked = stays.join(settled, "user_id").selectExpr("*", "city = home_city AS at_home")
-    runs = along_timelines(
-        marked,
-        ["user_id"],
-        ["stay_no"],
-        F.expr(f"stay_no DIV {STAYS_PER_SLICE}"),
-        lambda rows, timeline: timeline.with_run_number(rows, "at_home"),
-    )
+    runs = along_timelines(marked, ["user_id"], ["stay_no"], lambda rows, line: line.with_run_number(rows, "at_home"))
     # Runs at home and away alternate, so every second run after the first one at home is a trip.
     return (
         runs.where("NOT at_home AND run_no > 0")

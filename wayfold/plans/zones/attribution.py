@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import is_located
 from wayfold.functions.times import local_time, month_start, seconds_between
 from wayfold.operators import activity, social
-from wayfold.operators.timeline import Timeline, along_timelines, time_slice
+from wayfold.operators.timeline import Timeline, along_timelines
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 
@@ -77,7 +77,7 @@ def with_whereabouts(moments: DataFrame, events: DataFrame, zones: Zones) -> Dat
 
     # At equal times the messages sort before the questions, and so count as already sent.
     order = ["datetime", "asking", "event_id"]
-    answered = along_timelines(merged.where("datetime IS NOT NULL"), ["user_id"], order, time_slice("datetime"), answer)
+    answered = along_timelines(merged.where("datetime IS NOT NULL"), ["user_id"], order, answer)
     timeless = moments.where("datetime IS NULL").distinct()
     return answered.where("asking").select(*moments.columns, "previous").unionByName(timeless, allowMissingColumns=True)
 

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds the path, and the path as it takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location).close()

@@ -1,15 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Jobs only ever add uniquely named folders there; clearing out old ones is left to the cluster's retention.
+Jobs only ever add uniquely named folders there. Those written inside a `scratch_space` are removed when it ends;
+the others back frames that the caller still holds, and are left to the cluster's retention.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfold.sources import files
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -25,7 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/wayfold-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or f"{shared_folder(spark)}/wayfold-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders in a new folder of their own, and remove that one when the block ends.
+
+    The block must write its results elsewhere: frames that read its intermediate tables are void afterwards.
+    """
+    own_folder = work_folder(spark, "scratch")
+    token = _scratch_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        system, location = files.resolve(spark, own_folder)
+        system.delete(location, True)
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
