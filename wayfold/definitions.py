@@ -1,7 +1,8 @@
 """The results of the jobs, stated in plain SQL with no regard for scale.
 
 Each `.sql` file beside a job holds one DuckDB query over the raw tables, and the tests compare the job with
-it. A file may build on others by naming them in a line such as `-- uses: flat_events, usable_cities`.
+it. A file may build on others by naming them in a line such as `-- uses: flat_events, parsed_cities`. A name
+such as `user_mart_over_merged_log` stands for the first query with the second in place of the event log.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """The named query, preceded by all that it builds on as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_with_prerequisites(name)))
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _with_prerequisites(name: str) -> list[str]:
+def _steps(name: str) -> dict[str, str]:
+    query, _, log = name.partition("_over_")
+    if log:
+        return {**_steps(log), name: f"WITH geo_events AS (FROM {log})\nFROM ({statement(query)})"}
     used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return [step for other in used for step in _with_prerequisites(other)] + [name]
+    return {**{step: text for other in used for step, text in _steps(other).items()}, name: _texts()[name]}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ from wayfold.functions.geo import EARTH_RADIUS_KM
 # These functions travel with their tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Allowance for floating-point error in the length of a chord through the unit sphere.
+# Allowance for floating-point error in a chord through the unit sphere, and in the cosine of an angle.
 CHORD_SLACK = 1e-12
+_COSINE_SLACK = 1e-14
 
-_MAX_COMPARISONS = 8192
+_MAX_COMPARISONS = 100_000
 _STARTING_POINTS = 24
 _DESCENT_STEPS = 40
 # A point closer than this angle, about half a metre, pulls no harder than one at that distance.
@@ -24,38 +26,49 @@ _MIN_ARC = 1e-7
 
 
 def with_closest_sites(points: pa.Table, sites: pa.Table, count: int) -> pa.Table:
-    """Append `nearest`: each point's `count` closest sites as `distance_km` and `site_id`, ties by id.
-
-    The points are halved until a group is cheap to compare with its candidates. If `count` sites lie within some
-    distance of a group's centre, no site beyond that distance plus the group's diameter stays a candidate.
-    """
+    """Append `nearest`: each point's `count` closest sites as `distance_km` and `site_id`, ties by id."""
     sites, count = sites.sort_by("site_id"), min(count, len(sites))
     here, there = _degrees(points), _degrees(sites)
-    here_xyz, there_xyz = unit_vectors(*here.T), unit_vectors(*there.T)
     chosen, distances = np.empty((len(here), count), np.int64), np.empty((len(here), count))
 
-    pending = [(np.arange(len(here)), np.arange(len(there)))] if len(here) else []
+    for point, site in _shortlists(unit_vectors(*here.T).T.copy(), unit_vectors(*there.T).T.copy(), count):
+        km = _haversine_km(here[point], there[site])
+        order = np.lexsort((site, km, point))
+        group, starts = np.unique(point[order], return_index=True)
+        best = order[starts[:, None] + np.arange(count)]
+        chosen[group], distances[group] = site[best], km[best]
+
+    site_ids = sites["site_id"].take(chosen.ravel()).combine_chunks()
+    found = pa.StructArray.from_arrays([distances.ravel(), site_ids], ["distance_km", "site_id"])
+    return points.append_column("nearest", pa.ListArray.from_arrays(np.arange(len(here) + 1) * count, found))
+
+
+def _shortlists(points: np.ndarray, sites: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one group of points after the other, the pairs of point and site that may be among the closest.
+
+    Both arrays hold one unit vector per column. The points are halved until a group is cheap to compare with its
+    candidates. If `count` sites lie within some distance of a group's centre, no site beyond that distance plus
+    the group's diameter stays a candidate.
+    """
+    pending = [(np.arange(points.shape[1]), np.arange(sites.shape[1]))] if points.size else []
     while pending:
         group, candidates = pending.pop()
-        xyz = here_xyz[group]
-        low, high = xyz.min(axis=0), xyz.max(axis=0)
-        chords = np.linalg.norm(there_xyz[candidates] - (low + high) / 2, axis=1)
+        xyz = points.take(group, axis=1)
+        low, high = xyz.min(axis=1, keepdims=True), xyz.max(axis=1, keepdims=True)
+        chords = np.linalg.norm(sites.take(candidates, axis=1) - (low + high) / 2, axis=0)
         reach = np.partition(chords, count - 1)[count - 1]
         candidates = candidates[chords <= reach + np.linalg.norm(high - low) + CHORD_SLACK]
         if len(group) > 1 and len(group) * len(candidates) > _MAX_COMPARISONS:
-            along_widest_axis = group[np.argsort(xyz[:, np.argmax(high - low)])]
+            along_widest_axis = group[np.argpartition(xyz[np.argmax(high - low)], len(group) // 2)]
             pending += [(half, candidates) for half in np.array_split(along_widest_axis, 2)]
         else:
-            km = _haversine_km(here[group, None], there[None, candidates])
-            best = np.argsort(km, axis=1, kind="stable")[:, :count]
-            chosen[group], distances[group] = candidates[best], np.take_along_axis(km, best, axis=1)
-
-    site_ids = sites["site_id"].take(chosen.ravel()).combine_chunks()
-    found = pa.StructArray.from_arrays([distances.ravel(), site_ids], ["distance_km", "site_id"])
-    return points.append_column("nearest", pa.ListArray.from_arrays(np.arange(len(here) + 1) * count, found))
+            cosines = xyz.T @ sites.take(candidates, axis=1)
+            bar = cosines.max(axis=1) if count == 1 else np.partition(cosines, -count, axis=1)[:, -count]
+            point, site = np.divmod(np.flatnonzero(cosines >= bar[:, None] - _COSINE_SLACK), len(candidates))
+            yield group[point], candidates[site]
 
 
-def geometric_medians(spot_lists: pa.ListArray) -> pa.StructArray:
+def geometric_medians(spot_lists: pa.Array) -> pa.Array:
     """For each list of `weight, lat, lon`, heaviest first: the `lat, lon` of its median and the `mean_km` to it.
 
     Starts from the best of the heaviest spots and takes Weiszfeld's steps on the sphere, for all lists at once.

@@ -12,45 +12,49 @@ from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 
 ZONE_WEEK = ("month", "week", "zone_id")
-EVENT_COUNTS = {"week_message": "is_msg", "week_reaction": "is_react", "week_subscription": "is_sub"}
-WEEK_COUNTS = (*EVENT_COUNTS, "week_user")
+ZONE_MONTH = "PARTITION BY month, zone_id"
+# Each kind flag and the weekly count that it adds to.
+EVENT_COUNTS = {"is_msg": "week_message", "is_react": "week_reaction", "is_sub": "week_subscription"}
+WEEK_COUNTS = (*EVENT_COUNTS.values(), "week_user")
 
 
 def located_activity(events: DataFrame) -> DataFrame:
     """Located events, with or without actor, as `event_id, actor, date, datetime, lat, lon` and kind flags."""
     located = events.where(is_located()).withColumns(kind_flags())
-    return located.select("event_id", "actor", "date", "datetime", "lat", "lon", *EVENT_COUNTS.values())
+    return located.select("event_id", "actor", "date", "datetime", "lat", "lon", *EVENT_COUNTS)
 
 
-def once_per_place_and_day(activity: DataFrame) -> DataFrame:
-    """Of an actor's events on one day at one position, the one with the lowest id."""
-    return first_per_group(activity, ["actor", "date", "lat", "lon"], ["event_id"])
+def once_per_place_and_day(activity: DataFrame, *apart: str) -> DataFrame:
+    """Of an actor's events on one day at one position, the one with the lowest id.
 
+    Here and below, rows that differ in the `apart` columns are treated as separate logs.
+    """
+    return first_per_group(activity, ["actor", "date", "lat", "lon", *apart], ["event_id"])
 
-def first_events(activity: DataFrame) -> DataFrame:
+
+def first_events(activity: DataFrame, *apart: str) -> DataFrame:
     """Each actor's first event, which stands for their registration. Events without actor form one group."""
-    return first_per_group(activity, ["actor"], ["date", "datetime", "event_id"])
+    return first_per_group(activity, ["actor", *apart], ["date", "datetime", "event_id"])
 
 
 def weekly_event_counts(activity: DataFrame, zones: Zones) -> DataFrame:
     """Messages, reactions and subscriptions per month, week and zone, from events without repeats."""
-    return _per_zone_week(_as_counts(activity), zones, list(EVENT_COUNTS))
+    return add_up([_in_zone_weeks(activity.withColumnsRenamed(EVENT_COUNTS), zones, *EVENT_COUNTS.values())], ZONE_WEEK)
 
 
-def weekly_counts(activity: DataFrame, zones: Zones) -> DataFrame:
-    """`weekly_event_counts` with `week_user`, the actors whose first event falls there."""
-    newcomers = first_events(activity.drop(*EVENT_COUNTS.values())).selectExpr(
-        "date", "lat", "lon", "CAST(actor IS NOT NULL AS INT) AS week_user"
+def contributions(activity: DataFrame, zones: Zones, *apart: str) -> DataFrame:
+    """Rows that add up to the `WEEK_COUNTS` of each month, week and zone: one per event and one per actor."""
+    newcomers = first_events(activity.drop(*EVENT_COUNTS), *apart).selectExpr(
+        *apart, "date", "lat", "lon", "CAST(actor IS NOT NULL AS INT) AS week_user"
     )
-    return _per_zone_week(_as_counts(activity).unionByName(newcomers, allowMissingColumns=True), zones, WEEK_COUNTS)
+    counted = activity.withColumnsRenamed(EVENT_COUNTS).unionByName(newcomers, allowMissingColumns=True)
+    return _in_zone_weeks(counted, zones, *WEEK_COUNTS, *apart)
 
 
 def with_month_totals(weekly: DataFrame) -> DataFrame:
     """Set the zone's totals for the month beside each weekly row."""
-    totals = (
-        f"sum({name}) OVER (PARTITION BY month, zone_id) AS {name.replace('week_', 'month_')}" for name in WEEK_COUNTS
-    )
-    return weekly.selectExpr(*ZONE_WEEK, *WEEK_COUNTS, *totals)
+    totals = (f"sum({name}) OVER ({ZONE_MONTH}) AS {name.replace('week_', 'month_')}" for name in WEEK_COUNTS)
+    return weekly.selectExpr("*", *totals)
 
 
 def zone_days(events: DataFrame, zones: Zones) -> DataFrame:
@@ -64,11 +68,7 @@ def daily_active_users(events: DataFrame, zones: Zones) -> DataFrame:
     return zone_days(events, zones).distinct().groupBy("zone_id", "date").count().withColumnRenamed("count", "users")
 
 
-def _as_counts(activity: DataFrame) -> DataFrame:
-    return activity.selectExpr("date", "lat", "lon", *(f"{flag} AS {name}" for name, flag in EVENT_COUNTS.items()))
-
-
-def _per_zone_week(counted: DataFrame, zones: Zones, counts: list[str] | tuple[str, ...]) -> DataFrame:
+def _in_zone_weeks(located: DataFrame, zones: Zones, *kept: str) -> DataFrame:
     """A week that spans a month end gives two rows, each with its own days."""
-    dated = zones.assign(counted).withColumns({"month": month_start(), "week": week_start()})
-    return add_up([dated.select(*ZONE_WEEK, *counts)], ZONE_WEEK)
+    dated = zones.assign(located).withColumns({"month": month_start(), "week": week_start()})
+    return dated.selectExpr(*ZONE_WEEK, *kept)

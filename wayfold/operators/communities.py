@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph import arcs_of, named_groups
-from wayfold.operators.totals import add_up
+from wayfold.operators.skew import Salt
 from wayfold.sources.workspace import materialize
 
 PROPAGATION_STEPS = 5
@@ -26,38 +26,62 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     arcs = materialize(arcs_of(edges))
     arc_count = max(arcs.count(), 1)
-    labels = arcs.groupBy("node").agg(F.expr("count(*) AS degree")).selectExpr("*", "node AS label")
+    degrees = materialize(arcs.groupBy("node").agg(F.expr("count(*) AS degree")))
+    neighbourhoods = _Neighbourhoods(arcs, degrees)
+
+    labels = degrees.selectExpr("*", "node AS label")
     for _ in range(PROPAGATION_STEPS):
-        labels = materialize(_best_option(_options(arcs, labels), "links + own"))
+        labels = _choose(neighbourhoods.options(labels.selectExpr("node", "label")), merit="links + own")
+    labels = materialize(labels)
 
     best, best_modularity = labels, float("-inf")
     for sweep in itertools.count():
         volumes = materialize(labels.groupBy("label").agg(F.expr("sum(degree) AS volume")))
-        options = materialize(_options(arcs, labels).join(volumes, "label"))
-        gain = f"links - degree / {arc_count} * (volume - own * degree)"
-        modularity = _modularity(options, arc_count)
+        options = neighbourhoods.options(labels.selectExpr("node", "label").join(volumes, "label"))
+        # A quarter of the nodes sit each sweep out, or neighbours would swap labels for ever.
+        moved = materialize(
+            _choose(
+                options.where(f"own = 1 OR pmod(xxhash64({sweep}, node), 4) > 0"),
+                "sum(own * links) AS former_links",
+                "sum(own * volume) AS former_volume",
+                merit=f"links - degree / {arc_count} * (volume - own * degree)",
+            )
+        )
+        modularity = _former_modularity(moved, arc_count)
         improvement = modularity - best_modularity
         if improvement > 0:
             best, best_modularity = labels, modularity
         if improvement < min_gain:
-            return named_groups(best)
-        # A quarter of the nodes sit each sweep out, or neighbours would swap labels for ever.
-        labels = materialize(_best_option(options.where(f"own = 1 OR pmod(xxhash64({sweep}, node), 4) > 0"), gain))
+            return named_groups(best.select("node", "degree", "label"))
+        labels = moved
+
+
+class _Neighbourhoods:
+    """Each node's neighbours and itself, stored once for all passes."""
 
+    def __init__(self, arcs: DataFrame, degrees: DataFrame) -> None:
+        loops = degrees.selectExpr("*", "node AS neighbour")
+        self._arcs = materialize(arcs.join(degrees, "node").unionByName(loops))
+        self._salt = Salt(self._arcs, ["neighbour"])
 
-def _options(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per node and label in its reach: `links` to neighbours with it, and whether it is the node's `own`."""
-    nearby = arcs.join(labels.selectExpr("node AS neighbour", "label"), "neighbour")
-    offers = [nearby.selectExpr("node", "label", "1 AS links"), labels.selectExpr("node", "label", "1 AS own")]
-    return add_up(offers, ["node", "label"]).join(labels.select("node", "degree"), "node")
+    def options(self, labels: DataFrame) -> DataFrame:
+        """Per node and label in its reach: `links` to neighbours with it, and whether it is the node's `own`."""
+        of_label = [name for name in labels.columns if name != "node"]
+        return (
+            self._salt.look_up(self._arcs, labels.withColumnRenamed("node", "neighbour"))
+            .groupBy("node", "degree", *of_label)
+            .agg(F.expr("count_if(node != neighbour) AS links"), F.expr("count_if(node = neighbour) AS own"))
+        )
 
 
-def _best_option(options: DataFrame, merit: str) -> DataFrame:
-    return options.groupBy("node", "degree").agg(F.expr(f"min(struct(-({merit}), label)).label AS label"))
+def _choose(options: DataFrame, *sums: str, merit: str) -> DataFrame:
+    """Each node's `label` of the greatest merit, the smallest among equals."""
+    choice = F.expr(f"min(struct(-({merit}), label)).label AS label")
+    return options.groupBy("node", "degree").agg(choice, *map(F.expr, sums))
 
 
-def _modularity(options: DataFrame, arc_count: int) -> float:
-    """The sums are exact, so the result doesn't depend on how the rows are partitioned."""
-    sums = "coalesce(sum(links), 0)", "coalesce(sum(CAST(degree AS DECIMAL(19)) * volume), 0)"
-    inside, expected = options.where("own = 1").selectExpr(*sums).first()
+def _former_modularity(moved: DataFrame, arc_count: int) -> float:
+    """That of the labels before a sweep. The sums are exact, so it doesn't depend on how rows are partitioned."""
+    sums = "coalesce(sum(former_links), 0)", "coalesce(sum(CAST(degree AS DECIMAL(19)) * former_volume), 0)"
+    inside, expected = moved.selectExpr(*sums).first()
     return inside / arc_count - int(expected) / arc_count**2

@@ -14,10 +14,6 @@ def delivery_days(inbox: DataFrame) -> list[date]:
     return sorted(row.delivered_on for row in inbox.select("delivered_on").distinct().collect())
 
 
-def delivery_of(inbox: DataFrame, day: date) -> DataFrame:
-    return inbox.where(f"delivered_on = DATE '{day}'")
-
-
 def unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The earliest dated row of each delivered event whose id isn't known yet.
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import materialize
 
@@ -42,24 +43,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = arcs.selectExpr("node", "explode(array(node, neighbour)) AS choice")
         merged = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label")))
         merges.append(merged)
-        arcs = materialize(relabel(arcs, merged).where("node != neighbour").distinct())
+        arcs = materialize(_contract(arcs, merged))
         if arcs.isEmpty():
             break
 
     labelled = merges.pop()
     for earlier in reversed(merges):
         followed = earlier.join(labelled.toDF("label", "later"), "label", "left")
-        labelled = materialize(followed.selectExpr("node", "coalesce(later, label) AS label"))
-    return named_groups(labelled)
+        labelled = followed.selectExpr("node", "coalesce(later, label) AS label")
+    return named_groups(materialize(labelled))
 
 
-def relabel(arcs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The arcs with both ends replaced by their `label`; further columns stay."""
-    further = [name for name in arcs.columns if name not in ("node", "neighbour")]
+def _contract(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct arcs between different labels."""
     return (
         arcs.join(labels.selectExpr("node", "label AS own_label"), "node")
         .join(labels.selectExpr("node AS neighbour", "label AS other_label"), "neighbour")
-        .selectExpr("own_label AS node", "other_label AS neighbour", *further)
+        .selectExpr("own_label AS node", "other_label AS neighbour")
+        .where("node != neighbour")
+        .distinct()
     )
 
 
@@ -73,21 +75,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     edges = materialize(edges.toDF("node", "target"))
     ends = [edges.selectExpr("node", "1 AS out_degree"), edges.selectExpr("target AS node", "1 AS in_degree")]
     nodes = materialize(add_up(ends, ["node"]))
-    shares = materialize(edges.join(nodes, "node").selectExpr("node", "target", f"{damping}D / out_degree AS share"))
+    passed_on = edges.join(nodes, "node").selectExpr("node", "target", f"{damping}D / out_degree AS share")
+    # An empty share to itself keeps a node in every step's result even if nobody points to it.
+    shares = materialize(passed_on.union(nodes.selectExpr("node", "node", "0D")))
+    salt = Salt(shares, ["node"])
     base = 1 - damping + damping * (nodes.selectExpr("avg(if(out_degree = 0, 1D, 0D))").first()[0] or 0)
 
-    def received(scores: DataFrame) -> DataFrame:
-        return shares.join(scores, "node").selectExpr("target AS node", "score * share AS score")
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            salt.look_up(shares, scores.selectExpr("node", "score"))
+            .groupBy(F.expr("target AS receiver"))
+            .agg(F.expr(f"{base}D + sum(score * share)"), F.expr("max(if(node = target, score, NULL))"))
+            .toDF("node", "score", "former")
+        )
 
-    everyone = nodes.selectExpr("node", f"{base}D AS score")
     scores, settled = nodes.selectExpr("node", "1D AS score"), False
     while not settled:
-        for _ in range(_RANK_STEPS_PER_PASS - 1):
-            scores = add_up([received(scores), everyone], ["node"])
-        stepped = materialize(add_up([received(scores), everyone, scores.toDF("node", "former")], ["node"]))
-        excess = f"former - score + {base}D"
-        settled = stepped.selectExpr(f"count(*) = 0 OR max({excess}) <= {1 + tolerance}D * min({excess})").first()[0]
-        scores = stepped.select("node", "score")
+        for _ in range(_RANK_STEPS_PER_PASS):
+            scores = step(scores)
+        scores, excess = materialize(scores), f"former - score + {base}D"
+        settled = scores.selectExpr(f"count(*) = 0 OR max({excess}) <= {1 + tolerance}D * min({excess})").first()[0]
     normalised = F.col("score") / scores.agg(F.avg("score")).scalar()
     return nodes.join(scores, "node").select("node", normalised.alias("score"), "in_degree")
 

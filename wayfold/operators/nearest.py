@@ -1,17 +1,18 @@
 """Exact nearest neighbours between two sets of points of any size, without a search radius.
 
-A task can search a bounded number of sites. If there are no more than that in all, every task gets them and the
-points stay where they are. Otherwise the points are grouped into ever finer map cells. Each cell inherits the
-candidate sites of its parent and drops those that can't be nearest to any of its points: if `count` sites lie within
-a distance of the cell's centre, no site beyond that distance plus the cell's diameter matters. A cell stops dividing
-once a task can search its list, so dense areas go deep while oceans stay coarse. Distances are chords through the
-sphere, so the poles and longitude 180 need no special care.
+If the sites prove few enough to broadcast, every task gets them and the points stay where they are. Otherwise the
+points are grouped into ever finer map cells. Each cell inherits the candidate sites of its parent and drops those
+that can't be nearest to any of its points: if `count` sites lie within a distance of the cell's centre, no site
+beyond that distance plus the cell's diameter matters. A cell stops dividing once a task can search its list, so
+dense areas go deep while oceans stay coarse. Distances are chords through the sphere, so the poles and longitude
+180 need no special care.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +21,13 @@ from pyspark.sql import types as T
 
 from wayfold.functions.batch_geometry import CHORD_SLACK, with_closest_sites
 from wayfold.functions.geo import unit_vector
+from wayfold.limits import Limit
 from wayfold.operators.ranking import top_per_group
 from wayfold.operators.skew import spread
 from wayfold.sources.workspace import materialize
 
-MAX_TASK_SITES = 20_000
-MAX_TASK_POINTS = 200_000
+# Points share the work of narrowing the sites down, so several Arrow batches are searched at once.
+_BATCHES_PER_SEARCH = 10
 
 # Cell sides in degrees, from one cell for the globe down to five centimetres.
 _CELL_DEGREES = [512 / 8**level for level in range(11)]
@@ -42,8 +44,9 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str, count: int =
     # Of the sites on one spot, only the smallest ids can ever be chosen.
     sites = top_per_group(sites.withColumnRenamed(site_id, "site_id"), ["lat", "lon"], ["site_id"], count).select(_SITE)
 
-    head = sites.limit(MAX_TASK_SITES + 1).toArrow()
-    if len(head) > MAX_TASK_SITES:
+    max_broadcast = Limit.BROADCAST_SITES.of(sites)
+    head = sites.limit(max_broadcast + 1).toArrow()
+    if len(head) > max_broadcast:
         return _search_by_cell(materialize(points), sites, count, schema)
     return _search_in_place(points if len(head) else points.limit(0), head, count, schema)
 
@@ -52,8 +55,8 @@ def _search_in_place(points: DataFrame, sites: pa.Table, count: int, schema: T.S
     shared = points.sparkSession.sparkContext.broadcast(sites)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from with_closest_sites(pa.table(batch), shared.value, count).to_batches()
+        while several := list(islice(batches, _BATCHES_PER_SEARCH)):
+            yield from with_closest_sites(pa.Table.from_batches(several), shared.value, count).to_batches()
 
     return points.mapInArrow(search, schema)
 
@@ -62,7 +65,7 @@ def _search_by_cell(points: DataFrame, sites: DataFrame, count: int, schema: T.S
     """Bring each settled cell's points and candidates together; a crowded cell's points go in several blocks."""
     point_blocks, site_blocks = [], []
     for level, cells, candidates in _settled_cells(points, sites, count):
-        cells = cells.selectExpr("cell", f"ceil(points / {MAX_TASK_POINTS}) AS blocks")
+        cells = cells.selectExpr("cell", f"ceil(points / {Limit.SEARCH_POINTS.of(points)}) AS blocks")
         placed = points.selectExpr("*", "xxhash64(*) AS lot", f"{_cell_sql(level)} AS cell").join(cells, "cell")
         point_blocks.append(placed.selectExpr(*points.columns, "cell", "pmod(lot, blocks) AS block"))
         listed = candidates.join(cells, "cell")
@@ -81,12 +84,12 @@ def _search_by_cell(points: DataFrame, sites: DataFrame, count: int, schema: T.S
 def _settled_cells(points: DataFrame, sites: DataFrame, count: int) -> Iterator[tuple[int, DataFrame, DataFrame]]:
     """Level by level: the cells that need no further division, and the candidates of all the level's cells."""
     candidates = materialize(sites.withColumns({**unit_vector(), "cell": F.expr(_cell_sql(0))}))
-    unsettled, finest = points, len(_CELL_DEGREES) - 1
+    unsettled, finest, max_sites = points, len(_CELL_DEGREES) - 1, Limit.SEARCH_SITES.of(sites)
     for level in range(1, finest + 1):
         candidates = materialize(_narrow(candidates, materialize(_bounding_balls(unsettled, level)), count))
         cells = materialize(
             candidates.groupBy("cell", "points", "diameter").agg(
-                F.expr(f"count(*) <= {MAX_TASK_SITES} OR diameter = 0 OR {level == finest} AS settled")
+                F.expr(f"count(*) <= {max_sites} OR diameter = 0 OR {level == finest} AS settled")
             )
         )
         yield level, cells.where("settled"), candidates

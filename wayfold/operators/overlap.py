@@ -12,13 +12,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.limits import Limit
 from wayfold.operators.skew import split_join
 from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import materialize
 
-# Up to this size, a set is held in one row when partners are counted.
-MAX_LISTED_ITEMS = 256
-
 
 def overlapping_pairs(
     members: DataFrame, min_shared: int = 1, min_jaccard: Fraction = Fraction(0), min_size: int = 1, weight: str = "1"
@@ -125,15 +123,15 @@ def with_shared_count(pairs: DataFrame, members: DataFrame, name: str) -> DataFr
     return pairs.join(shared, [one, other], "left").fillna(0, [name])
 
 
-def partner_counts(members: DataFrame, max_listed: int = MAX_LISTED_ITEMS) -> DataFrame:
+def partner_counts(members: DataFrame) -> DataFrame:
     """`owner, size, partners`: the exact number of other owners who share at least one item.
 
     Two owners are counted at their most popular common item only. At each item, the owners who hold the same
     more popular items are interchangeable, so classes of them are compared and not the owners: the most
-    popular item has one class, the next at most two, and so on. The rare owners with more than `max_listed`
-    items walk their items' owners instead.
+    popular item has one class, the next at most two, and so on. The rare owners with too many items for one row
+    walk their items' owners instead.
     """
-    items = _with_holders(members)
+    items, max_listed = _with_holders(members), Limit.LISTED_ITEMS.of(members)
     sizes = materialize(items.groupBy("owner").agg(F.expr("count(*) AS size")))
     items = materialize(items.where("holders > 1").join(sizes, "owner"))
     return add_up([sizes, _partners_by_class(items, max_listed), _partners_of_large_sets(items, max_listed)], ["owner"])
@@ -163,5 +161,5 @@ def _partners_by_class(items: DataFrame, max_listed: int) -> DataFrame:
 def _partners_of_large_sets(items: DataFrame, max_listed: int) -> DataFrame:
     large = items.where(f"size > {max_listed}").select("owner", "item")
     anyone = items.selectExpr("owner AS partner", "item", f"size <= {max_listed} AS listed")
-    pairs = split_join(anyone, large, ["item"]).select("owner", "partner", "listed").distinct()
+    pairs = split_join(anyone, large, ["item"]).where("owner != partner").drop("item").distinct()
     return pairs.selectExpr("explode(if(listed, array(owner, partner), array(owner))) AS owner", "1 AS partners")

@@ -13,14 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
+from wayfold.limits import Limit
 from wayfold.operators.skew import hot_keys, split_join
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
 _MARGIN_KM = 0.001
 
-# While no owner has more points than this in a cell, discarding their pairs is cheaper than avoiding them.
-MAX_OWN_POINTS = 128
-
 
 def pairs_within(
     left: DataFrame,
@@ -47,7 +45,7 @@ def pairs_within(
     if different:
         where = f"a.{different} != b.{different} AND ({where})"
         residents = residents.selectExpr("*", f"b.{different} AS owner")
-        if hot_keys(residents, [*keys, "owner"], MAX_OWN_POINTS) is not None:
+        if hot_keys(residents, [*keys, "owner"], Limit.OWN_POINTS) is not None:
             owners = residents.select(*keys, "owner").distinct()
             visitors = split_join(owners, visitors, keys).where(f"a.{different} != owner")
             keys.append("owner")

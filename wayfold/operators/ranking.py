@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,14 +40,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `position`, the row's place from 0 in an order without ties, without sorting all rows in one task.
 
-    Rows are cut into ranges and numbered within each; only the ranges' sizes meet in one place.
+    Rows are cut into ranges and numbered within each; only the ranges' sizes, one per partition, are collected.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
-    starts = (
-        ranged.groupBy("range_no")
-        .count()
-        .selectExpr("range_no", "sum(count) OVER (ORDER BY range_no) - count AS range_start")
-    )
-    in_range = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
-    position = (F.col("range_start") + in_range - 1).alias("position")
-    return ranged.join(starts, "range_no").select(*rows.columns, position)
+    sizes = dict(ranged.groupBy("range_no").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    in_range = F.row_number().over(Window.partitionBy("range_no").orderBy(*order)).cast("bigint")
+    return ranged.withColumn("position", F.get(F.lit(starts), "range_no") + in_range - 1).drop("range_no")

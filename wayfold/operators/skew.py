@@ -1,4 +1,4 @@
-"""Finding hot keys by their row counts, and joins that spread them.
+"""Finding hot keys by their row counts, and spreading them over tasks.
 
 Adaptive execution splits a join's partitions by their bytes, and only where the next step doesn't rely on the
 join's partitioning. That serves most lookups. It serves neither a lookup that is then grouped by its own key, nor
@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that a task takes when each meets many partners, and when each meets one.
-PAIRING_BLOCK_ROWS = 1024
-LOOKUP_BLOCK_ROWS = 50_000
+from wayfold.limits import Limit
 
 # Hot keys are broadcast, so only this many are listed. A key that misses the list is handled in one piece like
 # any other, and holds less than one row in this many.
@@ -30,41 +28,47 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys with more than `max_rows` rows and their `key_rows`, ready to broadcast; `None` if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
+    """The keys with more rows than the limit and their `key_rows`, ready to broadcast; `None` if there are none.
 
     This runs a job that reads only the key columns.
     """
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows")).where(f"key_rows > {max_rows}")
-    hottest = counts.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).toArrow()
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows")).where(f"key_rows > {limit.of(rows)}")
+    hottest = counts.orderBy(F.expr("-key_rows")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hottest, counts.schema)) if len(hottest) else None
 
 
-class Salted:
-    """Rows whose hot keys are cut into blocks of about `block_rows`, ready to be joined any number of times.
+class Salt:
+    """Cuts the hot keys of some rows into blocks of about the limit, which go to different tasks.
 
-    The other side of a join is repeated for each block of its key, and blocks go to different tasks. The rows are
-    read once more to find the hot keys, so they should be stored or cheap. Copies of one row share a block.
+    The rows are read once to find their hot keys, so they should be stored or cheap. The salt then serves them,
+    or any part of them, any number of times. The other side of a join is repeated for each block of its key.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], block_rows: int | None = None) -> None:
-        block_rows = block_rows or LOOKUP_BLOCK_ROWS
+    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: Limit = Limit.LOOKUP_ROWS) -> None:
         self._keys = list(keys)
-        self._hot = hot_keys(rows, keys, block_rows)
-        self._blocks = f"coalesce(ceil(key_rows / {block_rows}), 1)"
-        self._join_keys = self._keys if self._hot is None else [*keys, "block"]
-        self._rows = self._with_block(rows, f"pmod(xxhash64({', '.join(rows.columns)}), {self._blocks})")
+        self._hot = hot_keys(rows, keys, limit)
+        self._blocks = f"coalesce(ceil(key_rows / {limit.of(rows)}), 1)"
+        self._salted_keys = self._keys if self._hot is None else [*keys, "block"]
 
-    def look_up(self, table: DataFrame, how: str = "inner") -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The same rows, with each ordinary key and each block of a hot key in one partition."""
+        return spread(self._in_one_block(rows), *self._salted_keys).drop("block")
+
+    def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join to a table with few rows per key."""
-        return self._rows.join(self._for_all_blocks(table), self._join_keys, how).drop("block")
+        return self._in_one_block(rows).join(self._in_all_blocks(table), self._salted_keys, how).drop("block")
 
-    def pair_with(self, other: DataFrame) -> DataFrame:
+    def pair(self, rows: DataFrame, other: DataFrame) -> DataFrame:
         """An inner join that multiplies rows, and so gets all shuffle partitions however small its input is."""
-        partners = spread(self._for_all_blocks(other), *self._join_keys)
-        return partners.join(spread(self._rows, *self._join_keys).hint("merge"), self._join_keys).drop("block")
+        partners = spread(self._in_all_blocks(other), *self._salted_keys)
+        blocks = spread(self._in_one_block(rows), *self._salted_keys)
+        return partners.join(blocks.hint("merge"), self._salted_keys).drop("block")
+
+    def _in_one_block(self, rows: DataFrame) -> DataFrame:
+        return self._with_block(rows, f"pmod(xxhash64(*), {self._blocks})")
 
-    def _for_all_blocks(self, rows: DataFrame) -> DataFrame:
+    def _in_all_blocks(self, rows: DataFrame) -> DataFrame:
         return self._with_block(rows, f"explode(sequence(0, {self._blocks} - 1))")
 
     def _with_block(self, rows: DataFrame, block: str) -> DataFrame:
@@ -75,4 +79,4 @@ class Salted:
 
 def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The many-to-many inner join on the keys, with the hot keys of `crowded` spread over tasks."""
-    return Salted(crowded, keys, PAIRING_BLOCK_ROWS).pair_with(other)
+    return Salt(crowded, keys, Limit.PAIRING_ROWS).pair(crowded, other)

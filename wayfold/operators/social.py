@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import is_located
+from wayfold.functions.geo import haversine_km, is_located
 from wayfold.functions.times import local_time
 from wayfold.operators.proximity import pairs_within
 from wayfold.operators.ranking import last_per_group
+from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.sources.workspace import materialize
 
@@ -16,6 +19,7 @@ FRIEND_RADIUS_KM = 1.0
 
 # An unordered pair of users; the smaller id stands left.
 PAIR = ["user_left", "user_right"]
+POSITION = ["user_id", "lat", "lon"]
 
 
 def subscription_events(events: DataFrame) -> DataFrame:
@@ -94,40 +98,79 @@ def last_positions(events: DataFrame) -> DataFrame:
     return last_sightings(sightings(events)).where(is_located())
 
 
-def nearby_pairs(positions: DataFrame, radius_km: float = FRIEND_RADIUS_KM, *carried: str) -> DataFrame:
-    """The pairs of users within the radius, with `distance_km` and the carried columns of the left user."""
-    spots = materialize(positions.select("user_id", "lat", "lon", *carried))
-    near = pairs_within(spots, spots.drop(*carried), radius_km, where="a.user_id < b.user_id")
-    return near.selectExpr(
-        "a.user_id AS user_left", "b.user_id AS user_right", "distance_km", *(f"a.{name}" for name in carried)
+def nearby_pairs(positions: DataFrame, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
+    """The pairs of users within the radius, with `distance_km`."""
+    users = materialize(positions.select(*POSITION))
+    near = pairs_within(users, users, radius_km, where="a.user_id < b.user_id")
+    return near.selectExpr("a.user_id AS user_left", "b.user_id AS user_right", "distance_km")
+
+
+def nearby_pair_counts(users: DataFrame, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
+    """`zone_id, pairs`: the number of `nearby_pairs` by the zone of their left user, from stored positions.
+
+    The users on one spot count as one weighted point. Their ids are only compared where two spots lie in
+    different zones and it depends on the single users which zone is the left one.
+    """
+    spots = materialize(
+        users.groupBy("lat", "lon", "zone_id").agg(
+            F.expr("count(*) AS users"), F.expr("min(user_id) AS first_id"), F.expr("max(user_id) AS last_id")
+        )
+    )
+    tallies = materialize(
+        pairs_within(spots, spots, radius_km, where="a.first_id <= b.first_id")
+        .groupBy("a.zone_id", F.expr("if(a.zone_id != b.zone_id AND a.last_id > b.first_id, (a, b), NULL) AS mixed"))
+        .agg(F.expr("sum(if(a.first_id = b.first_id, a.users * (a.users - 1) DIV 2, a.users * b.users)) AS pairs"))
+    )
+    user = users.selectExpr("(lat, lon) AS spot", "(user_id, zone_id) AS user")
+    across_borders = (
+        tallies.selectExpr("(mixed.a.lat, mixed.a.lon) AS here", "(mixed.b.lat, mixed.b.lon) AS there")
+        .where("here.lat IS NOT NULL")
+        .join(user.toDF("here", "one"), "here")
+        .join(user.toDF("there", "other"), "there")
+        .selectExpr("least(one, other).zone_id AS zone_id", "1 AS pairs")
     )
+    return add_up([tallies.where("mixed IS NULL").drop("mixed"), across_borders], ["zone_id"])
+
+
+def with_distance(pairs: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add `distance_km` between the stored positions of a pair's users, null if either has none.
+
+    Further columns of the positions come along as those of the left user.
+    """
+    left = positions.withColumnsRenamed({"user_id": "user_left", "lat": "left_lat", "lon": "left_lon"})
+    right = positions.select(*POSITION).toDF("user_right", "right_lat", "right_lon")
+    coordinates = ("left_lat", "left_lon", "right_lat", "right_lon")
+    placed = pairs.join(left, "user_left", "left").join(right, "user_right", "left")
+    return placed.withColumn("distance_km", haversine_km(*coordinates)).drop(*coordinates)
 
 
 def nearby_co_subscribers(
-    positions: DataFrame, followed: DataFrame, radius_km: float = FRIEND_RADIUS_KM, involving: str = "true"
+    positions: DataFrame,
+    followed: DataFrame,
+    radius_km: float = FRIEND_RADIUS_KM,
+    carried: Sequence[str] = (),
+    involving: str = "true",
 ) -> DataFrame:
     """The pairs within the radius who follow a common channel.
 
-    Gives the pair, `distance_km`, `shared_channels` and the left user's `lat, lon, ts`. Channel and map cell
+    Gives the pair, `distance_km`, the left user's `carried` columns and `shared_channels`. Channel and map cell
     are joined together, so neither a huge channel nor a crowded spot pairs up its members on its own.
     `involving` is a condition on positions; a pair is looked for only if one of its users meets it.
     """
-    placed = positions.selectExpr("user_id", "lat", "lon", "ts", f"{involving} AS involved")
+    placed = positions.selectExpr(*POSITION, *carried, f"{involving} AS involved")
     members = materialize(followed.join(placed, "user_id"))
     found_once = "a.user_id < b.user_id OR NOT b.involved"
     return (
         pairs_within(members.where("involved"), members, radius_km, same=["channel_id"], where=found_once)
         .selectExpr(
-            "if(a.user_id < b.user_id, a, b) AS left_user", "greatest(a.user_id, b.user_id) AS user_right", "distance_km"
-        )
-        .groupBy(
-            F.expr("left_user.user_id AS user_left"),
-            "user_right",
+            "least(a.user_id, b.user_id) AS user_left",
+            "greatest(a.user_id, b.user_id) AS user_right",
             "distance_km",
-            "left_user.lat",
-            "left_user.lon",
-            "left_user.ts",
+            *(f"if(a.user_id < b.user_id, a.{name}, b.{name}) AS {name}" for name in carried),
         )
+        # One shuffle by the pair alone serves both this count and a later join with the contacts.
+        .repartition(*PAIR)
+        .groupBy(*PAIR, "distance_km", *carried)
         .agg(F.expr("count(*) AS shared_channels"))
     )
 
@@ -138,7 +181,18 @@ def friend_candidates(events: DataFrame, radius_km: float = FRIEND_RADIUS_KM) ->
     return near.join(contacts(events), PAIR, "left_anti")
 
 
-def localize(candidates: DataFrame, zones: Zones) -> DataFrame:
-    """The pair with the left user's `zone_id` and `local_time`, the latter by the short time zone map."""
-    zoned = zones.assign(candidates.select(*PAIR, "lat", "lon", "ts"))
-    return zoned.select(*PAIR, "zone_id", local_time("ts", "short_timezone").alias("local_time"))
+def recommendations(
+    positions: DataFrame,
+    followed: DataFrame,
+    acquainted: DataFrame,
+    zones: Zones,
+    radius_km: float = FRIEND_RADIUS_KM,
+    involving: str = "true",
+) -> DataFrame:
+    """The `nearby_co_subscribers` who aren't acquainted, with the left user's `zone_id` and `local_time`.
+
+    Both are worked out once per user and not per pair, the time by the short time zone map.
+    """
+    localized = zones.assign(positions).withColumn("local_time", local_time("ts", "short_timezone"))
+    near = nearby_co_subscribers(localized, followed, radius_km, ["zone_id", "local_time"], involving)
+    return near.join(acquainted, PAIR, "left_anti").select(*PAIR, "zone_id", "local_time")

@@ -11,11 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.limits import Limit
 from wayfold.operators.skew import hot_keys, shuffle_partitions, spread
 from wayfold.sources.workspace import materialize
 
-MAX_WINDOW_ROWS = 40_000
-
 
 class Timeline:
     """The order of each key's rows, null first, for keys that fit in a task."""
@@ -75,8 +74,9 @@ class SlicedTimeline(Timeline):
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Add `slice`. Every query draws its own range bounds, so the result must be stored before a second use."""
-        ranged = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *self.order)
-        return ranged.withColumn("slice", F.spark_partition_id())
+        slices = shuffle_partitions(rows)
+        ranged = rows.repartitionByRange(slices, *self.keys, *self.order)
+        return ranged.withColumn("slice", F.spark_partition_id()).repartitionById(slices, "slice")
 
 
 def along_timelines(
@@ -87,7 +87,7 @@ def along_timelines(
     The keys must not be null, and `compute` must treat each key on its own. Ordinary keys reach it already
     partitioned, so whatever it groups by the keys and further columns costs no second shuffle.
     """
-    hot = hot_keys(rows, keys, MAX_WINDOW_ROWS)
+    hot = hot_keys(rows, keys, Limit.WINDOW_ROWS)
     ordinary = rows if hot is None else rows.join(hot, list(keys), "left_anti")
     result = compute(spread(ordinary, *keys), Timeline(keys, order))
     if hot is None:

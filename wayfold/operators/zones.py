@@ -11,21 +11,23 @@ from pyspark.sql.types import StructType
 
 from wayfold.functions.batch_geometry import unit_vectors
 from wayfold.functions.geo import haversine_sql, is_located
+from wayfold.functions.planning import evaluated_once
+from wayfold.limits import Limit
 from wayfold.operators.nearest import with_nearest
 
-MAX_LISTED_CITIES = 1000
 _GRID_SIDE = 48
 
 
 class Zones:
     """The usable cities (`zone_id, lat, lon` and any attributes), prepared for attributing any number of frames.
 
-    A directory of up to `max_listed` cities becomes a small constant grid that lists, for each cell, the cities
+    A directory within `Limit.LISTED_CITIES` becomes a small constant grid that lists, for each cell, the cities
     that can be nearest there. Points then need no join and no shuffle, and most need no distance either. A
     larger directory goes through the distributed nearest-neighbour search, with the same results.
     """
 
-    def __init__(self, cities: DataFrame, max_listed: int = MAX_LISTED_CITIES) -> None:
+    def __init__(self, cities: DataFrame) -> None:
+        max_listed = Limit.LISTED_CITIES.of(cities)
         self.cities = cities
         self._attributes = [name for name in cities.columns if name not in ("lat", "lon")]
         head = cities.orderBy("zone_id").limit(max_listed + 1).collect()
@@ -59,6 +61,9 @@ class _CandidateGrid:
     """A grid over the cities' bounding box, with a rim of large cells that covers the rest of the globe."""
 
     def __init__(self, cities: list[Row], schema: StructType) -> None:
+        # Of the cities on one centre, only the first can ever be chosen.
+        _, firsts = np.unique([(city.lat, city.lon) for city in cities], axis=0, return_index=True)
+        cities = [cities[number] for number in sorted(firsts)]
         lats, lons = np.array([(city.lat, city.lon) for city in cities]).T
         lat_edges, lon_edges = _edges(lats, 90.0), _edges(lons, 180.0)
         possible = _possible_cities(lat_edges, lon_edges, unit_vectors(lats, lons))
@@ -78,7 +83,8 @@ class _CandidateGrid:
         return (
             points.select("*", *self._constants)
             .selectExpr("*", f"{candidates} AS candidates")
-            .selectExpr("*", f"all_cities[if(size(candidates) = 1, candidates[0], {closest})] AS zone")
+            .withColumn("city_number", evaluated_once(F.expr(f"if(size(candidates) = 1, candidates[0], {closest})")))
+            .selectExpr("*", "all_cities[city_number] AS zone")
         )
 
 

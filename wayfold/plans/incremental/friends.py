@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import is_located
 from wayfold.operators import social
 from wayfold.operators.changes import changes_between
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
@@ -49,12 +48,13 @@ class RecommendationStore:
         self.table.merge(batch, self.changes.append(batch, changes_between(old, new, PAIR)))
 
     def _pairs_around(self, users: DataFrame, batch: int) -> DataFrame:
-        positions = self._sightings.read(before=batch + 1).where(is_located())
-        marked = positions.join(users.withColumn("touched", F.lit(True)), "user_id", "left")
-        near = social.nearby_co_subscribers(
-            marked, self._subscriptions.read(before=batch + 1), self._radius_km, involving="touched IS NOT NULL"
+        sightings, followed, acquainted = (
+            table.read(before=batch + 1) for table in (self._sightings, self._subscriptions, self._contacts)
+        )
+        marked = sightings.join(users.withColumn("touched", F.lit(True)), "user_id", "left")
+        return social.recommendations(
+            marked, followed, acquainted, self._zones, self._radius_km, involving="touched IS NOT NULL"
         )
-        return social.localize(near.join(self._contacts.read(before=batch + 1), PAIR, "left_anti"), self._zones)
 
 
 def _append_new(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:

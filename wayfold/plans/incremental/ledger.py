@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from wayfold.sources import files
 from wayfold.sources.batches import AppendTable
 from wayfold.sources.events import Days, flatten
 from wayfold.sources.raw import RawLayer
+from wayfold.sources.workspace import materialize, scratch_space
 
 FIRST_LOAD = 0
 
@@ -55,12 +56,23 @@ class Ledger:
 
         inbox = flatten(self._raw.inbox())
         waiting = [day for day in delivery_days(inbox) if batch_of(day) > max(accepted, default=FIRST_LOAD)]
-        for day in waiting[-1:] if at_once else waiting:
-            # Earlier days are looked at again, so a delivery that came in out of turn joins the next batch.
-            delivered = inbox.where(Days(last=day).condition("delivered_on"))
-            known = self._logged.read().union(self._accepted.read().select("event_id"))
-            self._apply(apply, batch_of(day), self._accepted.append(batch_of(day), unseen(delivered, known)))
+        if waiting:
+            with scratch_space(self._raw.spark):
+                self._accept(apply, inbox, waiting[-1:] if at_once else waiting)
+
+    def _accept(self, apply: ApplyBatch, inbox: DataFrame, days: list[date]) -> None:
+        """Apply one batch for each day, after a single pass over the known ids for all of them.
+
+        The first batch has no lower end, so it also takes a delivery that came in out of turn.
+        """
+        known = self._logged.read().union(self._accepted.read().select("event_id"))
+        fresh, since = materialize(unseen(inbox, known)), None
+        for day in days:
+            events = self._accepted.append(batch_of(day), fresh.where(Days(since, day).condition("delivered_on")))
+            self._apply(apply, batch_of(day), events)
+            since = day + timedelta(days=1)
 
     def _apply(self, apply: ApplyBatch, batch: int, events: DataFrame) -> None:
-        apply(batch, events)
+        with scratch_space(self._raw.spark):
+            apply(batch, events)
         files.touch(self._raw.spark, f"{self._ticks}/{batch}")

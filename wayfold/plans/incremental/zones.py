@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators import activity
-from wayfold.operators.activity import WEEK_COUNTS, ZONE_WEEK
+from wayfold.operators.activity import WEEK_COUNTS, ZONE_MONTH, ZONE_WEEK
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.sources.batches import AppendTable, KeyedTable
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize, work_folder
+from wayfold.sources.workspace import work_folder
 
 
 class ZoneMartStore:
@@ -41,24 +41,39 @@ class ZoneMartStore:
         )
 
     def apply(self, batch: int, events: DataFrame) -> None:
+        """Restate the months and zones that the batch's events change."""
         added = self._activity.append(batch, activity.located_activity(events))
-        affected = materialize(_affected_days(self._activity.read(before=batch), added))
-        withdrawn = self._counts(affected).selectExpr(*ZONE_WEEK, *(f"-{name} AS {name}" for name in WEEK_COUNTS))
-        difference = materialize(add_up([self._counts(affected.unionByName(added)), withdrawn], ZONE_WEEK))
-
-        stored = self.table.read(before=batch, among=difference.select("month", "zone_id"))
-        restated = add_up([stored.select(*ZONE_WEEK, *WEEK_COUNTS), difference], ZONE_WEEK)
-        self.table.upsert(batch, activity.with_month_totals(restated))
+        stored = self.table.read(before=batch).selectExpr(*ZONE_WEEK, *WEEK_COUNTS)
+        difference = self._difference(self._activity.read(before=batch), added).selectExpr("*", "1 AS corrections")
+        restated = (
+            activity.with_month_totals(add_up([stored, difference], ZONE_WEEK))
+            .selectExpr("*", f"sum(corrections) OVER ({ZONE_MONTH}) > 0 AS touched")
+            .where("touched")
+        )
+        self.table.upsert(batch, restated)
 
-    def _counts(self, located: DataFrame) -> DataFrame:
-        return activity.weekly_counts(activity.once_per_place_and_day(located), self._zones)
+    def _difference(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        """What the affected days contribute with the added events, less what they contributed without."""
+        recounted = _affected_days(earlier, added).selectExpr("*", "explode(array(1, -1)) AS sign")
+        signed = recounted.unionByName(added.selectExpr("*", "1 AS sign"))
+        counted = activity.contributions(activity.once_per_place_and_day(signed, "sign"), self._zones, "sign")
+        return counted.selectExpr(*ZONE_WEEK, *(f"sign * {name} AS {name}" for name in WEEK_COUNTS))
 
 
 def _affected_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """The earlier events of the batch's actors on the batch's days and on their own first day."""
-    first_days = earlier.groupBy("actor").agg(F.min("date").alias("date")).join(added, "actor", "left_semi")
-    days = added.select("actor", "date").unionByName(first_days).distinct().toDF("touched_actor", "touched_date")
-    return earlier.join(days, F.expr("actor <=> touched_actor AND date = touched_date"), "left_semi")
+    days = (
+        earlier.selectExpr("actor", "date", "false AS is_new")
+        .union(added.selectExpr("actor", "date", "true"))
+        .groupBy("actor")
+        .agg(
+            F.expr("collect_set(date) FILTER (WHERE is_new) AS new_days"),
+            F.expr("min(date) FILTER (WHERE NOT is_new) AS first_day"),
+        )
+        .where("size(new_days) > 0 AND first_day IS NOT NULL")
+        .selectExpr("actor AS touched_actor", "explode(array_union(new_days, array(first_day))) AS touched_day")
+    )
+    return earlier.join(days, F.expr("actor <=> touched_actor AND date = touched_day"), "left_semi")
 
 
 def update_zone_mart(raw: RawLayer, output: str) -> DataFrame:

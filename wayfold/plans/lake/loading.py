@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
-from wayfold.operators.deliveries import delivery_days, delivery_of, unseen
+from wayfold.limits import Limit
+from wayfold.operators.deliveries import delivery_days, unseen
+from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
 from wayfold.sources import files, schemas
 from wayfold.sources.events import ALL_DAYS, Days, read_log
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.sinks import append_partitions, replace_days, replace_partitions
-from wayfold.sources.workspace import work_folder
+from wayfold.sources.sinks import replace_days, replace_partitions
+from wayfold.sources.workspace import materialize, work_folder
 
 
 def write_lake(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -24,8 +24,9 @@ def write_lake(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """
     raw.check_log()
     log, lake, quarantine = raw.log(days), f"{output}/events", f"{output}/quarantine"
-    replace_days(log.where("event IS NOT NULL").dropDuplicates(["event_id"]), lake, "date", days)
-    replace_days(log.where("event IS NULL").dropDuplicates(["event_id"]), quarantine, "date", days)
+    by_day = Salt(log, ["date"], Limit.FILE_ROWS)
+    for path, condition in ((lake, "event IS NOT NULL"), (quarantine, "event IS NULL")):
+        replace_days(by_day.spread(log.where(condition).dropDuplicates(["event_id"])), path, "date", days)
 
     read = log.groupBy("date", "event_id").count().selectExpr("date", "count AS rows_read", "count - 1 AS repeats")
     set_aside = read_log(raw.spark, quarantine, days).selectExpr("date", "1 AS quarantined")
@@ -56,19 +57,23 @@ class MergedLog:
         marker = f"{self.path}/_STARTED"
         if not files.exists(self.spark, marker):
             once = log.dropDuplicates(["event_id"]).withColumn("delivered_on", F.lit(None).cast("date"))
-            replace_partitions(once, self.path, "date")
+            replace_partitions(Salt(log, ["date"], Limit.FILE_ROWS).spread(once), self.path, "date")
             files.touch(self.spark, marker)
 
-    def append(self, inbox: DataFrame, day: date) -> None:
-        """Add the unseen events of one delivery under their own dates, and quarantine its undated rows.
+    def append(self, inbox: DataFrame) -> None:
+        """Quarantine the undated rows, and add the unseen events under their own dates, one delivery at a time.
 
-        What is unseen is decided against the stored log itself, so a repeated or resumed delivery adds
-        exactly what is still missing.
+        What is unseen is decided against the stored log itself, in one pass for all deliveries. A repeated or
+        resumed delivery thus adds exactly what is still missing.
         """
-        delivery = delivery_of(inbox, day)
-        undated = delivery.where("date IS NULL").dropDuplicates(["event_id"]).drop("delivered_on")
-        undated.write.parquet(f"{self.quarantine_path}/delivered_on={day}", mode="overwrite")
-        append_partitions(unseen(delivery, self.read()), self.path, "date")
+        undated = inbox.where("date IS NULL").dropDuplicates(["event_id", "delivered_on"])
+        replace_partitions(undated, self.quarantine_path, "delivered_on")
+
+        missing = materialize(unseen(inbox, self.read()))
+        by_day = Salt(missing, ["delivered_on", "date"], Limit.FILE_ROWS)
+        for day in delivery_days(missing):
+            delivery = missing.where(Days.only(day).condition("delivered_on"))
+            by_day.spread(delivery).write.parquet(self.path, mode="append", partitionBy="date")
 
     def outcomes(self, inbox: DataFrame) -> DataFrame:
         """What became of each delivered event, beside the date and position that the log holds for it."""
@@ -96,8 +101,7 @@ def append_deliveries(raw: RawLayer, output: str) -> DataFrame:
     """Bring the merged log at the output up to date with the inbox, and return each delivered event's outcome."""
     merged, inbox = MergedLog(raw.spark, output), raw.inbox()
     merged.start_from(raw.log())
-    for day in delivery_days(inbox):
-        merged.append(inbox, day)
+    merged.append(inbox)
     return merged.outcomes(inbox)
 
 

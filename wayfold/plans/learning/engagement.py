@@ -78,7 +78,7 @@ def user_lapse_prediction(spark: SparkSession, folder: str, cut_day: date = CUT_
 
 def described_candidates(history: History) -> DataFrame:
     """The recommended pairs with their common contacts, and both users' habits in `a` and `b`."""
-    pairs = social.friend_candidates(history.events).select(*PAIR, "shared_channels", "distance_km")
+    pairs = social.friend_candidates(history.events)
     habits = materialize(activity_habits(history)).selectExpr("user_id", "struct(active_days, all_days, idle_days)")
     return (
         with_shared_count(pairs, social.both_ways(social.contacts(history.events)), "common_contacts")

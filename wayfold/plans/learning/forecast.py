@@ -60,7 +60,7 @@ def extend_series(values: dict[int, int], horizon: int) -> list[float]:
     return (trend(future).clip(min=0) * factors[future % 7]).tolist()
 
 
-def zone_activity_forecast(spark: SparkSession, folder: str, first_day: date = FORECAST_START) -> DataFrame:
+def zone_activity_forecast(spark: SparkSession, folder: str, cut_day: date = FORECAST_START) -> DataFrame:
     """Forecast each zone's daily active users two weeks ahead."""
     raw = RawLayer.in_folder(spark, folder)
-    return forecast_active_users(History(raw.events(), first_day), Zones(raw.cities()))
+    return forecast_active_users(History(raw.events(), cut_day), Zones(raw.cities()))

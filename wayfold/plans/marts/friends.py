@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.operators.social import FRIEND_RADIUS_KM, friend_candidates, localize
+from wayfold.operators import social
+from wayfold.operators.social import FRIEND_RADIUS_KM
 from wayfold.operators.zones import Zones
 from wayfold.sources.events import ALL_DAYS, Days
 from wayfold.sources.raw import RawLayer
@@ -15,7 +16,8 @@ from wayfold.sources.workspace import work_folder
 
 def build_recommendations(events: DataFrame, zones: Zones, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """One row per recommended pair, with the zone and local time of the user with the smaller id."""
-    return localize(friend_candidates(events, radius_km), zones)
+    positions, followed = social.last_positions(events), social.subscriptions(events)
+    return social.recommendations(positions, followed, social.contacts(events), zones, radius_km)
 
 
 def write_recommendations(

@@ -66,7 +66,7 @@ def build_snapshots(events: DataFrame, zones: Zones, month_ends: Days = ALL_DAYS
 def write_snapshots(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Rebuild the partitions of the month ends among the days, leave the others, and return all."""
     snapshots = build_snapshots(raw.events(), Zones(raw.cities()), days)
-    replace_days(snapshots, output, "as_of", days)
+    replace_days(snapshots.hint("rebalance", "as_of"), output, "as_of", days)
     return read_like(snapshots, output)
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators import activity
+from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.plans.defaults import RUN_DAY
 from wayfold.sources.events import ALL_DAYS, Days
@@ -19,7 +20,7 @@ def build_zone_mart(events: DataFrame, zones: Zones, per_event: bool = False) ->
     """One row per month, week and zone. Unless `per_event`, an actor counts once per position and day."""
     located = activity.located_activity(events)
     counted = located.distinct() if per_event else activity.once_per_place_and_day(located)
-    return activity.with_month_totals(activity.weekly_counts(counted, zones))
+    return activity.with_month_totals(add_up([activity.contributions(counted, zones)], activity.ZONE_WEEK))
 
 
 def write_zone_mart(raw: RawLayer, output: str, days: Days = ALL_DAYS, per_event: bool = False) -> DataFrame:

@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.batch_geometry import geometric_medians
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
-from wayfold.operators.skew import Salted, hot_keys, spread
+from wayfold.limits import Limit
+from wayfold.operators.skew import Salt, hot_keys, spread
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
-MAX_LISTED_SPOTS = 10_000
-
 _ZOOM_PASSES = 3
 
 
 def anchor_points(positions: DataFrame) -> DataFrame:
     """`user_id, events, anchor_lat, anchor_lon, mean_km` from one located row per event."""
     spots = materialize(positions.groupBy("user_id", "lat", "lon").agg(F.expr("count(*) AS weight")))
-    hot = hot_keys(spots, ["user_id"], MAX_LISTED_SPOTS)
+    hot = hot_keys(spots, ["user_id"], Limit.LISTED_SPOTS)
     if hot is None:
         return _solve(spots)
     ordinary, heavy = (spots.join(hot, "user_id", how) for how in ("left_anti", "left_semi"))
@@ -33,7 +32,7 @@ def anchor_points(positions: DataFrame) -> DataFrame:
 
 def _solve(spots: DataFrame) -> DataFrame:
     """The result for users with a bounded number of weighted spots."""
-    median = F.arrow_udf(geometric_medians, "lat DOUBLE, lon DOUBLE, mean_km DOUBLE", F.ArrowUDFType.SCALAR)
+    median = F.arrow_udf(geometric_medians, "lat DOUBLE, lon DOUBLE, mean_km DOUBLE")
     # The hash mixes spots of equal weight, so that the starting points aren't all at one end of the map.
     heaviest_first = "sort_array(collect_list(struct(weight, hash(lat, lon) AS lot, lat, lon)), false)"
     return (
@@ -45,10 +44,10 @@ def _solve(spots: DataFrame) -> DataFrame:
 
 
 def _solve_by_zooming(spots: DataFrame) -> DataFrame:
-    salted = Salted(spots, ["user_id"])
+    salt = Salt(spots, ["user_id"])
 
     def measured_from(anchors: DataFrame) -> DataFrame:
-        beside = salted.look_up(materialize(anchors))
+        beside = salt.look_up(spots, materialize(anchors))
         return beside.withColumn("km", haversine_km("lat", "lon", "anchor_lat", "anchor_lon"))
 
     anchors = _merge(spots.withColumns(unit_vector())).selectExpr(

@@ -1,4 +1,4 @@
-"""Reports on the directory of suburbs and venues, which is too large to broadcast."""
+"""Reports on the directory of suburbs and venues, which is too large to compare with every event."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
+from wayfold.functions.planning import evaluated_once
 from wayfold.functions.times import local_time
 from wayfold.operators.nearest import with_nearest
 from wayfold.operators.zones import Zones
@@ -40,7 +41,7 @@ def usual_places(events: DataFrame, zones: Zones, places: DataFrame) -> DataFram
     occasion = f"CASE WHEN {_NIGHT} THEN 'home' WHEN {_WORKING_HOURS} THEN 'work' END"
     visits = (
         zones.assign(timed)
-        .withColumn("clock", local_time("datetime"))
+        .withColumn("clock", evaluated_once(local_time("datetime")))
         .selectExpr("actor AS user_id", f"{occasion} AS occasion", "CAST(clock AS DATE) AS day", "lat", "lon")
         .where("occasion IS NOT NULL")
         .distinct()

@@ -9,6 +9,7 @@ from wayfold.functions.geo import haversine_km
 from wayfold.functions.times import month_start, week_start
 from wayfold.operators import activity, social
 from wayfold.operators.ranking import with_position
+from wayfold.operators.skew import spread
 from wayfold.operators.zones import Zones
 from wayfold.sources.events import ALL_DAYS, Days
 from wayfold.sources.raw import RawLayer
@@ -26,7 +27,7 @@ def write_daily_sketches(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> D
         .groupBy("zone_id", "date")
         .agg(F.hll_sketch_agg("actor", _LOG_ENTRIES).alias("sketch"))
     )
-    replace_days(sketches, output, "date", days)
+    replace_days(spread(sketches, "date"), output, "date", days)
     return read_like(sketches, output)
 
 

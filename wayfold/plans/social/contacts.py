@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import haversine_km
 from wayfold.operators import social
 from wayfold.operators.overlap import overlapping_pairs, with_shared_count
-from wayfold.operators.social import PAIR
+from wayfold.operators.social import PAIR, POSITION
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
@@ -23,14 +22,12 @@ def contact_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def distance_bands(events: DataFrame) -> DataFrame:
     """Contacts by the distance between their last positions, 'unknown' if either has none."""
-    positions = materialize(social.last_positions(events).select("user_id", "lat", "lon"))
-    bands = " ".join(f"WHEN km <= {limit} THEN 'to_{limit}km'" for limit in _BAND_LIMITS_KM)
+    positions = materialize(social.last_positions(events).select(*POSITION))
+    pairs = with_shared_count(social.contact_counts(events), social.subscriptions(events), "shared_channels")
+    bands = " ".join(f"WHEN distance_km <= {limit} THEN 'to_{limit}km'" for limit in _BAND_LIMITS_KM)
     return (
-        with_shared_count(social.contact_counts(events), social.subscriptions(events), "shared_channels")
-        .join(positions.toDF("user_left", "left_lat", "left_lon"), "user_left", "left")
-        .join(positions.toDF("user_right", "right_lat", "right_lon"), "user_right", "left")
-        .withColumn("km", haversine_km("left_lat", "left_lon", "right_lat", "right_lon"))
-        .groupBy(F.expr(f"CASE WHEN km IS NULL THEN 'unknown' {bands} ELSE 'beyond' END AS band"))
+        social.with_distance(pairs, positions)
+        .groupBy(F.expr(f"CASE WHEN distance_km IS NULL THEN 'unknown' {bands} ELSE 'beyond' END AS band"))
         .agg(
             F.expr("count(*) AS pairs"),
             F.expr("count_if(mutual) AS mutual_pairs"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfold.operators import social
 from wayfold.operators.overlap import with_shared_count
 from wayfold.operators.ranking import top_per_group
-from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
+from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR, POSITION
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.plans.defaults import CUT_DAY
@@ -23,13 +23,12 @@ from wayfold.sources.workspace import materialize
 def near_pairs_sharing_channel(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """The pairs that pass the distance and channel rules, in contact or not, with distance and shared channels."""
     events = RawLayer.in_folder(spark, folder).events()
-    near = social.nearby_co_subscribers(social.last_positions(events), social.subscriptions(events), radius_km)
-    return near.select(*PAIR, "distance_km", "shared_channels")
+    return social.nearby_co_subscribers(social.last_positions(events), social.subscriptions(events), radius_km)
 
 
 def ranked_suggestions(events: DataFrame, count: int = 10, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Each user's best recommendations: most shared channels, then most common contacts, then closest."""
-    pairs = social.friend_candidates(events, radius_km).select(*PAIR, "shared_channels", "distance_km")
+    pairs = social.friend_candidates(events, radius_km)
     reasoned = with_shared_count(pairs, social.both_ways(social.contacts(events)), "common_contacts")
     order = [F.desc("shared_channels"), F.desc("common_contacts"), "distance_km", "candidate_id"]
     best = top_per_group(social.both_ways(reasoned, "user_id", "candidate_id"), ["user_id"], order, count)
@@ -43,19 +42,25 @@ def ranked_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel(events: DataFrame, zones: Zones, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Per zone: its users, their nearby pairs, those left by each further rule, and the users served."""
-    users = materialize(last_zones(events, zones))
-    zone_of = users.select("user_id", "zone_id")
-    sharing = materialize(
+    users = materialize(last_zones(events, zones).select(*POSITION, "zone_id"))
+    sharing = (
         social.nearby_co_subscribers(users, social.subscriptions(events), radius_km)
         .join(social.contacts(events).withColumn("contacted", F.lit(True)), PAIR, "left")
-        .selectExpr(*PAIR, "1 AS sharing_channel", "if(contacted, 0, 1) AS recommended")
+        .selectExpr(*PAIR, "contacted IS NULL AS strangers")
+    )
+    per_user = (
+        social.both_ways(sharing, "user_id", "other")
+        .groupBy("user_id")
+        .agg(
+            F.expr("count_if(user_id < other) AS sharing_channel"),
+            F.expr("count_if(user_id < other AND strangers) AS recommended"),
+            F.expr("CAST(any(strangers) AS INT) AS users_served"),
+        )
     )
-    served = social.both_ways(sharing.where("recommended = 1")).select("user_id").distinct()
     stages = [
         users.selectExpr("zone_id", "1 AS users"),
-        social.nearby_pairs(users, radius_km, "zone_id").selectExpr("zone_id", "1 AS nearby"),
-        sharing.join(zone_of.toDF("user_left", "zone_id"), "user_left").drop(*PAIR),
-        served.join(zone_of, "user_id").selectExpr("zone_id", "1 AS users_served"),
+        social.nearby_pair_counts(users, radius_km).withColumnRenamed("pairs", "nearby"),
+        per_user.join(users, "user_id").drop(*POSITION),
     ]
     return add_up(stages, ["zone_id"])
 
@@ -67,19 +72,30 @@ def recommendation_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest(events: DataFrame, zones: Zones, cut_day: date, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """Of the strangers who were close on the eve of the cut day, recommended or not, how many wrote later."""
-    past, future = events.where(Days.before(cut_day).condition()), events.where(Days(first=cut_day).condition())
-    users = materialize(last_zones(past, zones))
-    sharing = social.nearby_co_subscribers(users, social.subscriptions(past), radius_km)
-    return (
-        social.nearby_pairs(users, radius_km, "zone_id")
-        .join(social.contacts(past), PAIR, "left_anti")
-        .join(sharing.select(*PAIR, "shared_channels"), PAIR, "left")
-        .join(social.contacts(future).withColumn("wrote", F.lit(True)), PAIR, "left")
-        .groupBy("zone_id", F.expr("shared_channels IS NOT NULL AS recommended"))
-        .agg(F.expr("count(*) AS pairs"), F.expr("count(wrote) AS converted"))
-        .selectExpr("*", "converted / pairs AS conversion_rate")
+    """Of the strangers who were close on the eve of the cut day, recommended or not, how many wrote later.
+
+    Most neighbours have nothing to do with each other. They are never listed, only counted as all nearby pairs
+    less those who shared a channel or ever wrote.
+    """
+    past = events.where(Days.before(cut_day).condition())
+    users = materialize(last_zones(past, zones).select(*POSITION, "zone_id"))
+    wrote = social.direct_messages(events).groupBy(*PAIR).agg(F.expr(f"min(date) >= DATE '{cut_day}' AS only_later"))
+    wrote_nearby = social.with_distance(wrote, users).where(f"distance_km <= {float(radius_km)}D")
+    sharing = social.nearby_co_subscribers(users, social.subscriptions(past), radius_km, ["zone_id"])
+    related = (
+        sharing.select(*PAIR, "zone_id", "shared_channels")
+        .join(wrote_nearby.selectExpr(*PAIR, "zone_id AS writers_zone", "only_later"), PAIR, "full")
+        .selectExpr(
+            "coalesce(zone_id, writers_zone) AS zone_id",
+            """stack(2,
+                shared_channels IS NOT NULL, if(NOT only_later, 0, 1), if(only_later, 1, 0),
+                false, -1, 0
+            ) AS (recommended, pairs, converted)""",
+        )
     )
+    nearby = social.nearby_pair_counts(users, radius_km).withColumn("recommended", F.lit(False))
+    counts = add_up([related, nearby], ["zone_id", "recommended"]).where("pairs > 0")
+    return counts.selectExpr("*", "converted / pairs AS conversion_rate")
 
 
 def recommendation_backtest(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:

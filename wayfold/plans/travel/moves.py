@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
 from wayfold.functions.times import month_start, seconds_between
 from wayfold.operators import trails
-from wayfold.operators.skew import Salted
+from wayfold.operators.skew import Salt
 from wayfold.operators.timeline import Timeline, along_timelines
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
@@ -82,8 +82,8 @@ def mobility(trail: DataFrame) -> DataFrame:
         )
     )
     spreads = (
-        Salted(trail.select("user_id", "event_id", "lat", "lon"), ["user_id"])
-        .look_up(per_user.where("has_centre"))
+        Salt(trail, ["user_id"])
+        .look_up(trail.select("user_id", "event_id", "lat", "lon"), per_user.where("has_centre"))
         .groupBy("user_id")
         .agg(F.sqrt(F.avg(haversine_km("lat", "lon", "centre_lat", "centre_lon") ** 2)).alias("spread_km"))
     )

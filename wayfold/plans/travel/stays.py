@@ -19,9 +19,9 @@ def user_stays(spark: SparkSession, folder: str) -> DataFrame:
     return trails.stays(trails.zoned_messages(raw.events(), Zones(raw.cities()))).drop("last_seen")
 
 
-def home_city(spark: SparkSession, folder: str, min_days: int = HOME_MIN_DAYS) -> DataFrame:
-    """The home city of the users who have one: that of their latest stay of at least `min_days`."""
-    return trails.homes(user_stays(spark, folder), min_days)
+def home_city(spark: SparkSession, folder: str, home_min_days: int = HOME_MIN_DAYS) -> DataFrame:
+    """Find the home city of the users who have one: that of their latest long stay."""
+    return trails.homes(user_stays(spark, folder), home_min_days)
 
 
 def relocations(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:

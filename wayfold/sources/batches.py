@@ -28,7 +28,7 @@ class AppendTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those below a number."""
-        markers = files.matching(self.spark, f"{self._folder('*')}/{_COMPLETE}")
+        markers = files.matching(self.spark, self.path, f"batch=*/{_COMPLETE}")
         numbers = sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
@@ -38,7 +38,7 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch unless it is complete already, and return the batch as stored."""
         if not self.has(batch):
-            rows.select(*self.columns).write.parquet(self._folder(batch), mode="overwrite")
+            rows.selectExpr(*self.columns).write.parquet(self._folder(batch), mode="overwrite")
             files.touch(self.spark, f"{self._folder(batch)}/{_COMPLETE}")
         return self.read_batches([batch]).drop("batch")
 
@@ -49,12 +49,12 @@ class AppendTable:
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some complete batches, with their `batch` number."""
         if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
-    def _folder(self, batch: int | str) -> str:
+    def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
@@ -104,4 +104,4 @@ class KeyedTable:
             values = F.struct(*(name for name in self._log.columns if name not in self.keys))
             versions = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("newest"))
             versions = versions.select(*self.keys, "newest.*")
-        return versions.where("NOT deleted").select(*self.columns)
+        return versions.where("NOT deleted").selectExpr(*self.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,9 +24,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = resolve(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below the folder that match a glob pattern."""
+    literal_folder = re.sub(r"([*?{}\[\]\\])", r"\\\1", folder)
+    system, location = resolve(spark, f"{literal_folder}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 

@@ -1,4 +1,7 @@
-"""Writing marts and day-partitioned tables as Parquet."""
+"""Writing marts and partitioned tables as Parquet.
+
+Every task writes one file for each partition that it has rows for, so callers gather a partition's rows first.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from wayfold.sources.events import Days
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:
     """What is stored at the path, in the frame's columns and order. Works for a table without files too."""
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
@@ -21,28 +24,17 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return read_like(frame, path)
 
 
-def append_partitions(frame: DataFrame, path: str, column: str) -> None:
-    """Add rows to a partitioned table."""
-    _by_partition(frame, column).write.parquet(path, mode="append", partitionBy=column)
-
-
 def replace_partitions(frame: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that the frame has rows for, and leave all others."""
-    writer = _by_partition(frame, *columns).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(columns))
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
 def replace_days(frame: DataFrame, path: str, column: str, days: Days) -> None:
     """Make the table hold exactly the frame's rows on the given days, also on days that now have none."""
-    stored = [folder.rpartition("=")[2] for folder in files.matching(frame.sparkSession, f"{path}/{column}=*")]
+    stored = [folder.rpartition("=")[2] for folder in files.matching(frame.sparkSession, path, f"{column}=*")]
     replace_partitions(frame, path, column)
     reloaded = {day for day in map(date.fromisoformat, stored) if day in days}
     if reloaded:
         filled = {row[column] for row in frame.select(column).distinct().collect()}
         for day in sorted(reloaded - filled):
             frame.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
-
-
-def _by_partition(frame: DataFrame, *columns: str) -> DataFrame:
-    """Gather each partition's rows into few files; rebalancing still spreads a huge partition over tasks."""
-    return frame.hint("rebalance", *columns)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.times import local_time
+from wayfold.limits import Limit
+from wayfold.operators.skew import Salt
 from wayfold.operators.zones import Zones
 from wayfold.sources import files
 from wayfold.sources.raw import RawLayer
@@ -32,7 +34,8 @@ class EventEnrichment(StreamJob):
         return events.select("event_id", "date", "actor", "datetime", "lat", "lon").dropDuplicates(["event_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        replace_partitions(enrich(rows, self._zones).withColumn("batch", F.lit(batch)), self._path, "date", "batch")
+        by_day = Salt(rows, ["date"], Limit.FILE_ROWS).spread(enrich(rows, self._zones))
+        replace_partitions(by_day.withColumn("batch", F.lit(batch)), self._path, "date", "batch")
 
     def result(self) -> DataFrame:
         nothing = enrich(self.raw.events().limit(0), self._zones)

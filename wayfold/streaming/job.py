@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.sources.events import flatten, stream_log
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize, work_folder
+from wayfold.sources.workspace import materialize, scratch_space, work_folder
 
 
 class StreamJob(ABC):
@@ -57,4 +57,5 @@ class StreamJob(ABC):
     def _take(self, rows: DataFrame, batch: int) -> None:
         # Storing the batch runs its stateful step exactly once. It is read back in the job's own session,
         # because a stateful stream's session has adaptive execution switched off.
-        self.apply(batch, materialize(rows, reader=self.spark))
+        with scratch_space(self.spark):
+            self.apply(batch, materialize(rows, reader=self.spark))
