@@ -14,6 +14,7 @@ from wayfold.plans.lake.loading import write_lake
 from wayfold.plans.marts.friends import build_recommendations
 from wayfold.plans.marts.users import build_user_mart
 from wayfold.plans.marts.zones import build_zone_mart
+from wayfold.plans.places.directory import coverage_gaps, usual_places
 from wayfold.sources.events import Days
 from wayfold.sources.raw import RawLayer
 
@@ -38,10 +39,16 @@ def zones(raw):
     return Zones(raw.cities())
 
 
-def test_zones_are_assigned_without_join_or_shuffle_and_once_per_row(raw, zones):
-    far = zones.assign(raw.events()).where("distance_km > 50 AND city != 'Sydney'")
-    assert set(operators_in(far)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
-    assert plan_of(far).count("array_min") == 1
+def test_zones_are_assigned_without_join_or_shuffle_and_only_if_they_are_used(raw, zones):
+    zoned = zones.assign(raw.events())
+    assert set(operators_in(zoned)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+    assert plan_of(zoned).count("array_min") == 1
+    assert plan_of(zoned.groupBy("actor").count()).count("array_min") == 0
+
+
+@pytest.mark.parametrize("build", [coverage_gaps, usual_places])
+def test_filters_on_distance_and_local_time_do_not_repeat_the_zone_search(raw, zones, build):
+    assert plan_of(build(raw.events(), zones, raw.places())).count("array_min") == 1
 
 
 def test_the_user_mart_takes_one_scan_and_one_shuffle(raw, zones):

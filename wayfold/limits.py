@@ -15,14 +15,12 @@ class Limit(Enum):
     """The name of each setting below `spark.wayfold`, and its default."""
 
     # Rows of one key that a window puts in order in one task.
-    WINDOW_ROWS = ("windowRows", 40_000)
+    WINDOW_ROWS = ("windowRows", 400_000)
     # Rows of one key that a task joins when each meets one partner, and when each meets many.
-    LOOKUP_ROWS = ("lookupRows", 50_000)
+    LOOKUP_ROWS = ("lookupRows", 100_000)
     PAIRING_ROWS = ("pairingRows", 1024)
     # Rows of one day that go into one file.
     FILE_ROWS = ("fileRows", 500_000)
-    # Points of one owner in one map cell that the distance join may pair with each other and then discard.
-    OWN_POINTS = ("ownPoints", 128)
     # Channels, and distinct positions, of one user that are held in one row.
     LISTED_ITEMS = ("listedItems", 256)
     LISTED_SPOTS = ("listedSpots", 10_000)

@@ -1,87 +1,58 @@
-"""Communities of an undirected graph: label propagation, then moves that raise modularity.
+"""Communities of an undirected graph by label propagation (Raghavan, Albert and Kumara, 2007).
 
-Label propagation (Raghavan, Albert and Kumara, 2007) finds cores quickly, but a hub floods much of the graph
-with one label. Local moves by modularity gain (Blondel et al., 2008) then hand those nodes back to the
-communities that they fit. Nothing is random, so the same graph gives the same division.
+A hub can flood much of a graph with one label, but it can also be what holds a true community together. The labels
+therefore spread in two trials side by side, with and without the votes of hubs, and the division with the higher
+modularity wins. Nothing is random, so the same graph gives the same division.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.graph import arcs_of, named_groups
+from wayfold.operators.graph import arcs_of, commonest_label, named_groups
 from wayfold.operators.skew import Salt
+from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import materialize
 
-PROPAGATION_STEPS = 5
-
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """`node, degree, group_id, group_size`. Moves go on while a sweep adds `min_gain` to the modularity.
-
-    Labels only travel along edges, so no community spans unconnected parts of the graph.
-    """
+def communities(edges: DataFrame, steps: int = 5) -> DataFrame:
+    """`node, degree, group_id, group_size`. Labels only travel along edges, so none spans unconnected parts."""
     arcs = materialize(arcs_of(edges))
-    arc_count = max(arcs.count(), 1)
+    arc_count = arcs.count()
     degrees = materialize(arcs.groupBy("node").agg(F.expr("count(*) AS degree")))
-    neighbourhoods = _Neighbourhoods(arcs, degrees)
-
-    labels = degrees.selectExpr("*", "node AS label")
-    for _ in range(PROPAGATION_STEPS):
-        labels = _choose(neighbourhoods.options(labels.selectExpr("node", "label")), merit="links + own")
-    labels = materialize(labels)
-
-    best, best_modularity = labels, float("-inf")
-    for sweep in itertools.count():
-        volumes = materialize(labels.groupBy("label").agg(F.expr("sum(degree) AS volume")))
-        options = neighbourhoods.options(labels.selectExpr("node", "label").join(volumes, "label"))
-        # A quarter of the nodes sit each sweep out, or neighbours would swap labels for ever.
-        moved = materialize(
-            _choose(
-                options.where(f"own = 1 OR pmod(xxhash64({sweep}, node), 4) > 0"),
-                "sum(own * links) AS former_links",
-                "sum(own * volume) AS former_volume",
-                merit=f"links - degree / {arc_count} * (volume - own * degree)",
-            )
-        )
-        modularity = _former_modularity(moved, arc_count)
-        improvement = modularity - best_modularity
-        if improvement > 0:
-            best, best_modularity = labels, modularity
-        if improvement < min_gain:
-            return named_groups(best.select("node", "degree", "label"))
-        labels = moved
-
-
-class _Neighbourhoods:
-    """Each node's neighbours and itself, stored once for all passes."""
-
-    def __init__(self, arcs: DataFrame, degrees: DataFrame) -> None:
-        loops = degrees.selectExpr("*", "node AS neighbour")
-        self._arcs = materialize(arcs.join(degrees, "node").unionByName(loops))
-        self._salt = Salt(self._arcs, ["neighbour"])
-
-    def options(self, labels: DataFrame) -> DataFrame:
-        """Per node and label in its reach: `links` to neighbours with it, and whether it is the node's `own`."""
-        of_label = [name for name in labels.columns if name != "node"]
-        return (
-            self._salt.look_up(self._arcs, labels.withColumnRenamed("node", "neighbour"))
-            .groupBy("node", "degree", *of_label)
-            .agg(F.expr("count_if(node != neighbour) AS links"), F.expr("count_if(node = neighbour) AS own"))
-        )
-
-
-def _choose(options: DataFrame, *sums: str, merit: str) -> DataFrame:
-    """Each node's `label` of the greatest merit, the smallest among equals."""
-    choice = F.expr(f"min(struct(-({merit}), label)).label AS label")
-    return options.groupBy("node", "degree").agg(choice, *map(F.expr, sums))
-
-
-def _former_modularity(moved: DataFrame, arc_count: int) -> float:
-    """That of the labels before a sweep. The sums are exact, so it doesn't depend on how rows are partitioned."""
-    sums = "coalesce(sum(former_links), 0)", "coalesce(sum(CAST(degree AS DECIMAL(19)) * former_volume), 0)"
-    inside, expected = moved.selectExpr(*sums).first()
-    return inside / arc_count - int(expected) / arc_count**2
+    labels = materialize(_propagate(_voters(arcs, degrees, hub_degree=arc_count**0.5), steps).join(degrees, "node"))
+    better = labels.where(f"hubs_vote = {_better_trial(arcs, labels, arc_count)}")
+    return named_groups(better.select("node", "degree", "label"))
+
+
+def _voters(arcs: DataFrame, degrees: DataFrame, hub_degree: float) -> DataFrame:
+    """`hubs_vote, node, voter`: who votes on each node's label in either trial. Every node votes on its own."""
+    trials = f"if(degree > {hub_degree}D AND node != voter, array(true), array(true, false))"
+    everyone = arcs.union(degrees.selectExpr("node", "node")).toDF("node", "voter")
+    with_degree = everyone.join(degrees.toDF("voter", "degree"), "voter")
+    return materialize(with_degree.selectExpr(f"explode({trials}) AS hubs_vote", "node", "voter"))
+
+
+def _propagate(voters: DataFrame, steps: int) -> DataFrame:
+    salt = Salt(voters, ["hubs_vote", "voter"])
+    # Every node starts with a label of its own, so the first vote is a tie that the smallest voter wins.
+    labels = voters.groupBy("hubs_vote", "node").agg(F.expr("min(voter) AS label"))
+    for _ in range(steps - 1):
+        ballots = salt.look_up(voters, labels.selectExpr("hubs_vote", "node AS voter", "label"))
+        labels = commonest_label(ballots, "hubs_vote")
+    return labels
+
+
+def _better_trial(arcs: DataFrame, labels: DataFrame, arc_count: int) -> bool:
+    """Modularity is compared as a whole number, times the squared arc count, so that no rounding decides."""
+    inside = arcs.join(labels, "node").join(
+        labels.selectExpr("hubs_vote", "node AS neighbour", "label"), ["hubs_vote", "neighbour", "label"], "left_semi"
+    )
+    volumes = labels.groupBy("hubs_vote", "label").agg(F.expr("CAST(sum(degree) AS DECIMAL(18)) AS volume"))
+    terms = [
+        inside.selectExpr("hubs_vote", f"{arc_count} AS modularity"),
+        volumes.selectExpr("hubs_vote", "-volume * volume AS modularity"),
+    ]
+    modularity = dict(add_up(terms, ["hubs_vote"]).collect())
+    return modularity.get(True, 0) >= modularity.get(False, 0)

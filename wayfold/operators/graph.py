@@ -17,7 +17,7 @@ from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import materialize
 
-_RANK_STEPS_PER_PASS = 5
+_RANK_STEPS_PER_PASS = 8
 
 
 def arcs_of(edges: DataFrame) -> DataFrame:
@@ -116,11 +116,11 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         reached.append(frontier)
 
 
-def commonest_label(ballots: DataFrame) -> DataFrame:
-    """Per `node`, the `label` on the most rows, the smallest among equals, and its `votes`."""
-    tallies = ballots.groupBy("node", "label").count()
-    winners = tallies.groupBy("node").agg(F.expr("min(struct(-count AS lack, label)) AS winner"))
-    return winners.selectExpr("node", "winner.label", "-winner.lack AS votes")
+def commonest_label(ballots: DataFrame, *apart: str) -> DataFrame:
+    """Per `node` and value of any further columns, the `label` on most rows, the smallest among equals, and `votes`."""
+    tallies = ballots.groupBy(*apart, "node", "label").count()
+    winners = tallies.groupBy(*apart, "node").agg(F.expr("min(struct(-count AS lack, label)) AS winner"))
+    return winners.selectExpr(*apart, "node", "winner.label", "-winner.lack AS votes")
 
 
 def hop_counts(edges: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:

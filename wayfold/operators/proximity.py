@@ -1,8 +1,11 @@
 """The distance join: pairs of points within a radius, anywhere on Earth, as an equi-join on grid cells.
 
-The globe is cut into latitude bands two radii high, and each band into as many cells as keep them about two
-radii wide. Cells wrap around at longitude 180, and the band at a pole is a single cell. A point of one side
-lies in one cell; a point of the other side visits the cells that its circle touches, usually four.
+The globe is cut into latitude bands, and each band into as many cells as keep them about square. Cells wrap
+around at longitude 180, and the band at a pole is a single cell. A point of one side lies in one cell; a point of
+the other side visits the cells that its circle touches.
+
+Large cells mean few visits and small cells mean few comparisons. The join counts the points first, and takes
+large cells only if none of them would be crowded.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from pyspark.sql import DataFrame
 
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
 from wayfold.limits import Limit
-from wayfold.operators.skew import hot_keys, split_join
+from wayfold.operators.skew import Salt, hot_keys, split_join
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
 _MARGIN_KM = 0.001
 
+# The sides of a cell, in diameters of the circle and in time slots.
+_LARGE_CELLS, _SMALL_CELLS = 4, 1
+
 
 def pairs_within(
     left: DataFrame,
@@ -27,66 +33,100 @@ def pairs_within(
     *,
     same: Sequence[str] = (),
     different: str | None = None,
+    slots_apart: tuple[int, int] | None = None,
     where: str = "true",
 ) -> DataFrame:
     """Pair located rows that are at most the radius apart: `a` and `b` hold the rows, then `distance_km`.
 
-    `same` names columns that must be equal. They join along with the cell, so rows that differ in them are
-    never paired. `different` names a column that must differ, such as the owner of the points; an owner's many
-    points in one cell are then not paired with each other first. `where` is a further condition on `a` and `b`.
-    Crowded cells are split over tasks. `right` is read more than once, so it should be stored or cheap.
+    Crowded cells are split over tasks. `right` is read more than once, so it should be stored or cheap. Three
+    kinds of condition act within the join, so the pairs that fail them are never formed in bulk:
+
+    - `same` names columns that must be equal.
+    - `different` names a column that must differ, such as the owner of the points.
+    - `slots_apart` bounds `b.slot - a.slot` at both ends, where `slot` numbers equal spans of time.
+
+    `where` is any further condition on `a` and `b`.
     """
     if not radius_km >= 0:
         raise ValueError(f"the radius must not be negative: {radius_km}")
-    grid = _BandGrid(radius_km)
-    keys = [*same, "band", "cell"]
-    visitors = grid.touched_cells(left, [*same, f"struct({', '.join(left.columns)}) AS a"])
-    residents = grid.own_cell(right, [*same, f"struct({', '.join(right.columns)}) AS b"])
-    if different:
-        where = f"a.{different} != b.{different} AND ({where})"
-        residents = residents.selectExpr("*", f"b.{different} AS owner")
-        if hot_keys(residents, [*keys, "owner"], Limit.OWN_POINTS) is not None:
-            owners = residents.select(*keys, "owner").distinct()
-            visitors = split_join(owners, visitors, keys).where(f"a.{different} != owner")
-            keys.append("owner")
-    return (
-        split_join(residents, visitors, keys)
-        .selectExpr("a", "b", f"{haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km")
-        .where(f"({where}) AND abs(a.lat - b.lat) <= {grid.reach}D AND distance_km <= {float(radius_km)}D")
-    )
-
-
-class _BandGrid:
-    """The grid for one radius. Angles are in degrees."""
-
-    def __init__(self, radius_km: float) -> None:
+    for cell_size in (_LARGE_CELLS, _SMALL_CELLS):
+        grid = _Grid(radius_km, cell_size, same, slots_apart)
+        residents = grid.own_cell(right)
+        salt = Salt(residents, grid.keys, Limit.PAIRING_ROWS)
+        if not salt.is_needed:
+            break
+
+    visitors = grid.touched_cells(left)
+    if different and salt.is_needed:
+        candidates = _pair_different_owners(residents, visitors, grid.keys, different, salt)
+    else:
+        candidates = salt.pair(residents, visitors)
+    conditions = [
+        f"a.{different} != b.{different}" if different else "true",
+        f"b.slot - a.slot BETWEEN {slots_apart[0]} AND {slots_apart[1]}" if slots_apart else "true",
+        f"({where}) AND abs(a.lat - b.lat) <= {grid.reach}D AND distance_km <= {float(radius_km)}D",
+    ]
+    distance = f"{haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km"
+    return candidates.selectExpr("a", "b", distance).where(" AND ".join(conditions))
+
+
+def _pair_different_owners(
+    residents: DataFrame, visitors: DataFrame, keys: list[str], owner: str, salt: Salt
+) -> DataFrame:
+    """If one owner alone crowds a cell, visitors first meet a cell's owners and only then the others' points."""
+    owned = residents.selectExpr("*", f"b.{owner} AS owner")
+    if hot_keys(owned, [*keys, "owner"], Limit.PAIRING_ROWS) is None:
+        return salt.pair(residents, visitors)
+    calls = split_join(owned.select(*keys, "owner").distinct(), visitors, keys).where(f"a.{owner} != owner")
+    return split_join(owned, calls, [*keys, "owner"])
+
+
+class _Grid:
+    """The join keys for one radius and cell size. Angles are in degrees."""
+
+    def __init__(self, radius_km: float, size: int, same: Sequence[str], slots_apart: tuple[int, int] | None) -> None:
         self.reach = min(math.degrees((radius_km + _MARGIN_KM) / EARTH_RADIUS_KM), 180.0)
-        self.height = 2 * self.reach
+        self.keys = [*same, "band", "cell", *(["period"] if slots_apart else [])]
+        self._height = 2 * self.reach * size
+        self._slots_per_period = size
+        self._slots_apart = slots_apart
 
-    def own_cell(self, points: DataFrame, kept: Sequence[str]) -> DataFrame:
+    def own_cell(self, points: DataFrame) -> DataFrame:
+        """Each row as `b`, with the keys of the cell that holds it."""
         band = self._band("lat")
         cells = self._cells_in(band)
-        return points.selectExpr(*kept, f"{band} AS band", f"pmod({self._cell('lon', cells)}, {cells}) AS cell")
+        placed = points.selectExpr("*", f"{band} AS band", f"pmod({self._cell('lon', cells)}, {cells}) AS cell")
+        if self._slots_apart:
+            placed = placed.selectExpr("*", f"{self._period(0)} AS period")
+        return placed.selectExpr(*self.keys, f"struct({', '.join(points.columns)}) AS b")
 
-    def touched_cells(self, points: DataFrame, kept: Sequence[str]) -> DataFrame:
+    def touched_cells(self, points: DataFrame) -> DataFrame:
+        """Each row as `a`, once with the keys of every cell that can hold a partner."""
         south, north = self._band(f"greatest(lat - {self.reach}D, -90)"), self._band(f"least(lat + {self.reach}D, 90)")
         # How far east and west the circle extends; all the way if it holds a pole.
         sine = f"least({math.sin(math.radians(self.reach))}D / cos(radians(lat)), 1)"
         sweep = f"if(abs(lat) + {self.reach}D >= 90, 180, degrees(asin({sine})))"
         west, east = self._cell("lon - sweep", "cells"), self._cell("lon + sweep", "cells")
-        return (
+        visits = (
             points.selectExpr("*", f"{sweep} AS sweep", f"explode(sequence({south}, {north})) AS band")
             .selectExpr("*", f"{self._cells_in('band')} AS cells")
             .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + cells - 1))) AS unwrapped")
-            .selectExpr(*kept, "band", "pmod(unwrapped, cells) AS cell")
+            .selectExpr("*", "pmod(unwrapped, cells) AS cell")
         )
+        if self._slots_apart:
+            earliest, latest = map(self._period, self._slots_apart)
+            visits = visits.selectExpr("*", f"explode(sequence({earliest}, {latest})) AS period")
+        return visits.selectExpr(*self.keys, f"struct({', '.join(points.columns)}) AS a")
 
     def _band(self, lat: str) -> str:
-        return f"floor({lat} / {self.height}D)"
+        return f"floor({lat} / {self._height}D)"
 
     def _cells_in(self, band: str) -> str:
-        poleward_edge = f"least((abs({band} + 0.5D) + 0.5D) * {self.height}D, 90)"
-        return f"greatest(floor({360 / self.height}D * cos(radians({poleward_edge}))), 1)"
+        poleward_edge = f"least((abs({band} + 0.5D) + 0.5D) * {self._height}D, 90)"
+        return f"greatest(floor({360 / self._height}D * cos(radians({poleward_edge}))), 1)"
+
+    def _period(self, slots_ahead: int) -> str:
+        return f"floor((slot + {slots_ahead}) / {self._slots_per_period})"
 
     @staticmethod
     def _cell(lon: str, cells: str) -> str:

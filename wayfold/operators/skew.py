@@ -49,11 +49,13 @@ class Salt:
         self._keys = list(keys)
         self._hot = hot_keys(rows, keys, limit)
         self._blocks = f"coalesce(ceil(key_rows / {limit.of(rows)}), 1)"
-        self._salted_keys = self._keys if self._hot is None else [*keys, "block"]
+        self.is_needed = self._hot is not None
+        self._salted_keys = [*keys, "block"] if self.is_needed else self._keys
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """The same rows, with each ordinary key and each block of a hot key in one partition."""
-        return spread(self._in_one_block(rows), *self._salted_keys).drop("block")
+    def deal_by_day(self, rows: DataFrame) -> DataFrame:
+        """Deal the days in `date` to the partitions in turn, and scatter a hot day's further blocks among them."""
+        turn = "if(block = 0, unix_date(date), hash(date, block))" if self.is_needed else "unix_date(date)"
+        return self._in_one_block(rows).repartitionById(shuffle_partitions(rows), F.expr(turn)).drop("block")
 
     def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join to a table with few rows per key."""
@@ -72,7 +74,7 @@ class Salt:
         return self._with_block(rows, f"explode(sequence(0, {self._blocks} - 1))")
 
     def _with_block(self, rows: DataFrame, block: str) -> DataFrame:
-        if self._hot is None:
+        if not self.is_needed:
             return rows
         return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{block} AS block")
 

@@ -6,7 +6,7 @@ their order: windows run within a slice, and only one summary row per slice take
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +28,28 @@ class Timeline:
         """Add `previous`: the last non-null value of the expression among the key's earlier rows.
 
         With a value on every row this is `lag`. With a value on some rows only, it is an as-of join of the
-        others to those. The order must not tie between rows that have a value.
+        others to those. A row that has a value must not tie with another in the order.
         """
         earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumn("previous", F.last(F.expr(value), ignorenulls=True).over(earlier))
 
     def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `run_no`, which starts at 0 for each key and rises by one whenever the non-null label changes."""
-        marked = rows.withColumn("changed", F.col(label) != F.lag(label).over(self.window))
-        return marked.select(*rows.columns, F.count_if("changed").over(self.so_far).alias("run_no"))
+        marked = rows.withColumn("label_before", F.lag(label).over(self.window))
+        changes = F.expr(f"count_if({label} != label_before)").over(self.so_far)
+        return marked.withColumn("run_no", changes).drop("label_before")
+
+    def runs(self, rows: DataFrame, labels: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+        """One row per run of the first label: the keys, `run_no`, the labels and the totals.
+
+        Further labels must follow from the first. `totals` maps columns to `min`, `max` or `sum`, all of which
+        can be taken of a run's parts first.
+        """
+        return self._merge_runs(self.with_run_number(rows, labels[0]), labels, totals)
+
+    def _merge_runs(self, parts: DataFrame, labels: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+        merged = (F.expr(f"{function}({name}) AS {name}") for name, function in totals.items())
+        return parts.groupBy(*self.keys, "run_no", *labels).agg(*merged)
 
 
 class SlicedTimeline(Timeline):
@@ -52,25 +65,19 @@ class SlicedTimeline(Timeline):
         self._across = Timeline(keys, ["slice"])
 
     def with_previous(self, rows: DataFrame, value: str) -> DataFrame:
-        sliced = materialize(self._within.with_previous(self._cut(rows), value))
-        summaries = sliced.groupBy(*self._within.keys).agg(
-            F.expr(f"max_by({value}, struct({', '.join(self.order)})) FILTER (WHERE {value} IS NOT NULL) AS closing")
-        )
+        closes_slice = F.lead(F.lit(False), default=True).over(self._within.window)
+        sliced = materialize(self._within.with_previous(self._cut(rows), value).withColumn("closes", closes_slice))
+        summaries = sliced.where("closes").selectExpr(*self._within.keys, f"coalesce({value}, previous) AS closing")
         inherited = self._across.with_previous(summaries, "closing").withColumnRenamed("previous", "inherited")
         joined = sliced.join(F.broadcast(inherited), self._within.keys)
         return joined.selectExpr(*rows.columns, "coalesce(previous, inherited) AS previous")
 
     def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
-        sliced = materialize(self._within.with_run_number(self._cut(rows), label))
-        summaries = sliced.groupBy(*self._within.keys).agg(
-            F.min_by(label, "run_no").alias("opening"),
-            F.max_by(label, "run_no").alias("closing"),
-            F.max("run_no").alias("changes"),
-        )
-        changes_so_far = F.sum(F.expr("changes + if(opening != previous, 1, 0)")).over(self._across.so_far)
-        offsets = self._across.with_previous(summaries, "closing").withColumn("last_run", changes_so_far)
-        joined = sliced.join(F.broadcast(offsets), self._within.keys)
-        return joined.selectExpr(*rows.columns, "last_run - changes + run_no AS run_no")
+        return self._renumber(self._within.with_run_number(self._cut(rows), label), label)
+
+    def runs(self, rows: DataFrame, labels: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+        parts = self._within.runs(self._cut(rows), labels, totals)
+        return self._merge_runs(self._renumber(parts, labels[0]), labels, totals)
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Add `slice`. Every query draws its own range bounds, so the result must be stored before a second use."""
@@ -78,6 +85,25 @@ class SlicedTimeline(Timeline):
         ranged = rows.repartitionByRange(slices, *self.keys, *self.order)
         return ranged.withColumn("slice", F.spark_partition_id()).repartitionById(slices, "slice")
 
+    def _renumber(self, sliced: DataFrame, label: str) -> DataFrame:
+        """Turn the run numbers within slices into those of the whole key."""
+        sliced = materialize(sliced)
+        summaries = (
+            sliced.groupBy(*self._within.keys, label)
+            .agg(F.expr("min(run_no) AS first_run"), F.expr("max(run_no) AS last_run"))
+            .groupBy(*self._within.keys)
+            .agg(
+                F.expr(f"min_by({label}, first_run) AS opening"),
+                F.expr(f"max_by({label}, last_run) AS closing"),
+                F.expr("max(last_run) AS changes"),
+            )
+        )
+        changes_so_far = F.expr("sum(changes + if(opening != previous, 1, 0))").over(self._across.so_far)
+        offsets = self._across.with_previous(summaries, "closing").withColumn("last_run", changes_so_far)
+        kept = [name for name in sliced.columns if name not in ("slice", "run_no")]
+        joined = sliced.join(F.broadcast(offsets), self._within.keys)
+        return joined.selectExpr(*kept, "last_run - changes + run_no AS run_no")
+
 
 def along_timelines(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]

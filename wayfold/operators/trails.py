@@ -52,28 +52,23 @@ def trail_end(messages: DataFrame) -> DataFrame:
     return latest.select(*messages.columns)
 
 
-def stays(messages: DataFrame, keys: Sequence[str] = BY_USER) -> DataFrame:
+def stays(messages: DataFrame, keys: Sequence[str] = BY_USER, summed: Sequence[str] = ()) -> DataFrame:
     """Unbroken runs of the trail in one city name, numbered from 0. Silent days don't break a stay.
 
-    Gives the keys, `stay_no, city, start_date, end_date, days, messages, last_seen`, and the city's `timezone`
-    if the messages carry it.
+    Gives the keys, `stay_no, city, start_date, end_date, days, messages, last_seen`, the sums of the `summed`
+    columns, and the city's `timezone` if the messages carry it.
     """
     city = [name for name in ("city", "timezone") if name in messages.columns]
+    totals = {"start_date": "min", "end_date": "max", "last_seen": "max", **dict.fromkeys(["messages", *summed], "sum")}
 
     def runs(trail: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            timeline.with_run_number(trail, "city")
-            .groupBy(*keys, F.expr("run_no AS stay_no"), *city)
-            .agg(
-                F.expr("min(date) AS start_date"),
-                F.expr("max(date) AS end_date"),
-                F.expr("datediff(max(date), min(date)) AS days"),
-                F.expr("count(*) AS messages"),
-                F.expr("max(datetime) AS last_seen"),
-            )
-        )
+        visits = trail.selectExpr("*", "date AS start_date", "date AS end_date", "datetime AS last_seen", "1 AS messages")
+        return timeline.runs(visits, city, totals)
 
-    return _along_trails(messages, keys, runs)
+    length = "datediff(end_date, start_date) AS days"
+    return _along_trails(messages, keys, runs).selectExpr(
+        *keys, "run_no AS stay_no", *city, "start_date", "end_date", length, "messages", "last_seen", *summed
+    )
 
 
 def latest_home(min_days: int = HOME_MIN_DAYS) -> Column:

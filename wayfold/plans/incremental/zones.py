@@ -17,7 +17,7 @@ from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.sources.batches import AppendTable, KeyedTable
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import work_folder
+from wayfold.sources.workspace import materialize, work_folder
 
 
 class ZoneMartStore:
@@ -73,7 +73,7 @@ def _affected_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
         .where("size(new_days) > 0 AND first_day IS NOT NULL")
         .selectExpr("actor AS touched_actor", "explode(array_union(new_days, array(first_day))) AS touched_day")
     )
-    return earlier.join(days, F.expr("actor <=> touched_actor AND date = touched_day"), "left_semi")
+    return earlier.join(materialize(days), F.expr("actor <=> touched_actor AND date = touched_day"), "left_semi")
 
 
 def update_zone_mart(raw: RawLayer, output: str) -> DataFrame:

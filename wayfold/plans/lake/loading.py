@@ -24,9 +24,9 @@ def write_lake(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """
     raw.check_log()
     log, lake, quarantine = raw.log(days), f"{output}/events", f"{output}/quarantine"
-    by_day = Salt(log, ["date"], Limit.FILE_ROWS)
+    salt = Salt(log, ["date"], Limit.FILE_ROWS)
     for path, condition in ((lake, "event IS NOT NULL"), (quarantine, "event IS NULL")):
-        replace_days(by_day.spread(log.where(condition).dropDuplicates(["event_id"])), path, "date", days)
+        replace_days(salt.deal_by_day(log.where(condition).dropDuplicates(["event_id"])), path, "date", days)
 
     read = log.groupBy("date", "event_id").count().selectExpr("date", "count AS rows_read", "count - 1 AS repeats")
     set_aside = read_log(raw.spark, quarantine, days).selectExpr("date", "1 AS quarantined")
@@ -57,7 +57,7 @@ class MergedLog:
         marker = f"{self.path}/_STARTED"
         if not files.exists(self.spark, marker):
             once = log.dropDuplicates(["event_id"]).withColumn("delivered_on", F.lit(None).cast("date"))
-            replace_partitions(Salt(log, ["date"], Limit.FILE_ROWS).spread(once), self.path, "date")
+            replace_partitions(Salt(log, ["date"], Limit.FILE_ROWS).deal_by_day(once), self.path, "date")
             files.touch(self.spark, marker)
 
     def append(self, inbox: DataFrame) -> None:
@@ -70,10 +70,10 @@ class MergedLog:
         replace_partitions(undated, self.quarantine_path, "delivered_on")
 
         missing = materialize(unseen(inbox, self.read()))
-        by_day = Salt(missing, ["delivered_on", "date"], Limit.FILE_ROWS)
+        salt = Salt(missing, ["delivered_on", "date"], Limit.FILE_ROWS)
         for day in delivery_days(missing):
             delivery = missing.where(Days.only(day).condition("delivered_on"))
-            by_day.spread(delivery).write.parquet(self.path, mode="append", partitionBy="date")
+            salt.deal_by_day(delivery).write.parquet(self.path, mode="append", partitionBy="date")
 
     def outcomes(self, inbox: DataFrame) -> DataFrame:
         """What became of each delivered event, beside the date and position that the log holds for it."""

@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import latitude_sql, longitude_sql, unit_vector
+from wayfold.functions.geo import EARTH_RADIUS_KM, latitude_sql, longitude_sql, unit_vector
 from wayfold.operators import social, trails
 from wayfold.operators.models import fit_centres
 from wayfold.operators.trails import HOME_MIN_DAYS
 from wayfold.operators.zones import Zones
-from wayfold.plans.travel.moves import mobility, positioned_trail
 from wayfold.sources.directories import format_degrees, write_directory
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize, work_folder
@@ -60,22 +59,33 @@ _KIND = """CASE WHEN relocated_share >= 0.5 THEN 'movers'
 
 
 def movement_habits(events: DataFrame, zones: Zones) -> DataFrame:
-    """`mobility` with, per user: moves per message, the share of messages away from their main city, the share
-    of stays that return to a known city, and whether they had homes in two cities.
+    """What each user's stays say about how they move.
+
+    Beside `messages` and `cities`: the radius of gyration through the Earth, moves per message, the share of
+    messages away from the main city, the share of stays that return to a known city, and whether there were homes
+    in two cities.
     """
-    habits = (
-        trails.stays(trails.zoned_messages(events, zones))
+    messages = trails.zoned_messages(events, zones, "lat", "lon").withColumns(unit_vector()).drop("lat", "lon")
+    mean_length = "hypot(hypot(sum(x), sum(y)), sum(z)) / sum(messages)"
+    return (
+        trails.stays(messages, summed="xyz")
         .groupBy("user_id", "city")
-        .agg(F.expr("count(*) AS stays"), F.expr("sum(messages) AS messages"), F.expr("max(days) AS longest"))
+        .agg(
+            F.expr("count(*) AS stays"),
+            F.expr("max(days) AS longest"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("messages", *"xyz")),
+        )
         .groupBy("user_id")
         .agg(
+            F.expr("sum(messages) AS messages"),
+            F.expr("count(*) AS cities"),
+            F.expr(f"round({EARTH_RADIUS_KM}D * sqrt(greatest(1 - pow({mean_length}, 2), 0)), 1) AS gyration_km"),
             F.expr("(sum(stays) - 1) / sum(messages) AS move_rate"),
             F.expr("1 - max(messages) / sum(messages) AS away_share"),
             F.expr("1 - count(*) / sum(stays) AS return_share"),
             F.expr(f"count_if(longest >= {HOME_MIN_DAYS}) > 1 AS relocated"),
         )
     )
-    return mobility(positioned_trail(events, zones)).fillna(0, ["gyration_km"]).join(habits, "user_id")
 
 
 def with_segment(habits: DataFrame, count: int = 5) -> DataFrame:

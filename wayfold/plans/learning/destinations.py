@@ -25,52 +25,77 @@ _FEATURES = (
     "messages / all_messages",
     "log1p(own_moves)",
     "came_from",
-    "freshness",
+    "freshness / 1e6",
     "common_share",
     "ln(common_share + 0.01)",
 )
 
 
 def destination_options(history: History, zones: Zones) -> DataFrame:
-    """Per user, each city that they have been to or that anyone has gone to from their `current_city`.
+    """Per user, each city that they have been to, and the best of those that they haven't.
 
-    The other columns say what speaks for it: the user's visits and messages there, their own moves there from
-    the current city, whether they just came from it, how lately they were there, and its share of everyone's
-    moves out of the current city.
+    The other columns say what speaks for a city: the user's visits and messages there, their own moves there from
+    their `current_city`, whether they just came from it, how lately they were there, and its share of everyone's
+    moves out of the current city. Cities new to a user differ in that share alone, so the best of them is among
+    the commonest destinations: as many as the user knows cities.
     """
-    stays = materialize(trails.stays(trails.zoned_messages(history.events, zones)))
-    users = materialize(
-        stays.groupBy("user_id").agg(
-            F.expr("max_by(city, stay_no) AS current_city"),
-            F.expr("max(stay_no) AS last_stay"),
-            F.expr("sum(messages) AS all_messages"),
-        )
+    known = materialize(_known_cities(history, zones))
+    users = known.groupBy("user_id").agg(
+        F.expr("max_by(city, stay_no) AS current_city"),
+        F.expr("max(stay_no) AS last_stay"),
+        F.expr("sum(messages) AS all_messages"),
+        F.expr("count(DISTINCT city) AS cities"),
     )
-    origins = stays.selectExpr("user_id", "stay_no + 1 AS stay_no", "city AS origin")
-    arrivals = stays.join(origins, ["user_id", "stay_no"], "left")
+    users, common = materialize(users), materialize(_common_moves(known, zones))
 
     who = ["user_id", "current_city", "all_messages"]
-    own = arrivals.join(users, "user_id").selectExpr(
+    own = known.join(users, "user_id").selectExpr(
         *who,
         "city",
-        "1 AS visits",
+        "visits",
         "messages",
-        "if(origin = current_city, 1, 0) AS own_moves",
+        "freshness",
+        "if(origin = current_city, visits, 0) AS own_moves",
         "if(stay_no = last_stay - 1, 1, 0) AS came_from",
-        f"CAST(exp(datediff(end_date, DATE '{history.cut_day}') / 30) AS DECIMAL(7, 6)) AS freshness",
     )
-    common = users.join(materialize(_common_moves(arrivals, zones)), "current_city").select(*who, "city", "common_share")
-    return add_up([own, common], [*who, "city"])
+    usual = users.selectExpr(*who, "explode(sequence(1, cities)) AS rank").join(common, ["current_city", "rank"])
+    options = add_up([own, usual.select(*who, "city")], [*who, "city"])
+    return options.join(common.drop("rank"), ["current_city", "city"], "left").fillna(0, ["common_share"])
+
+
+def _known_cities(history: History, zones: Zones) -> DataFrame:
+    """Each user's stays, merged by `city` and by the `origin` that they were reached from."""
+    stays = materialize(trails.stays(trails.zoned_messages(history.events, zones)))
+    origins = stays.selectExpr("user_id", "stay_no + 1 AS stay_no", "city AS origin")
+    # Whole millionths add up to the same sum in any order.
+    freshness = f"floor(1e6 * exp(datediff(end_date, DATE '{history.cut_day}') / 30))"
+    return (
+        stays.join(origins, ["user_id", "stay_no"], "left")
+        .groupBy("user_id", "origin", "city")
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr("sum(messages) AS messages"),
+            F.expr("max(stay_no) AS stay_no"),
+            F.expr(f"sum({freshness}) AS freshness"),
+        )
+    )
 
 
-def _common_moves(arrivals: DataFrame, zones: Zones) -> DataFrame:
-    """Where everyone goes from each city. Two names are on every list, so that no user is left without one."""
+def _common_moves(known: DataFrame, zones: Zones) -> DataFrame:
+    """Where everyone goes from each city, ranked. Two names are on every list, so that none is left empty."""
     names = zones.cities.select("city").distinct()
     stand_ins = names.orderBy("city").limit(2).agg(F.collect_list("city")).scalar()
-    unseen = names.select(F.expr("city AS origin"), stand_ins.alias("names")).selectExpr("origin", "explode(names) AS city")
-    seen = arrivals.where("origin IS NOT NULL").selectExpr("origin", "city", "1 AS moves")
-    return add_up([seen, unseen], ["origin", "city"]).selectExpr(
-        "origin AS current_city", "city", "moves / (1 + sum(moves) OVER (PARTITION BY origin)) AS common_share"
+    unseen = names.withColumn("names", stand_ins).selectExpr("city AS origin", "explode(names) AS city")
+    seen = known.selectExpr("origin", "city", "visits AS moves")
+    return (
+        add_up([seen, unseen], ["origin", "city"])
+        .where("origin != city")
+        .selectExpr(
+            "origin AS current_city",
+            "city",
+            "moves / (1 + sum(moves) OVER (PARTITION BY origin)) AS common_share",
+            "row_number() OVER (PARTITION BY origin ORDER BY moves DESC, city) AS rank",
+        )
     )
 
 

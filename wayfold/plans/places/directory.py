@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import is_located
+from wayfold.functions.geo import haversine_km, is_located
 from wayfold.functions.planning import evaluated_once
 from wayfold.functions.times import local_time
 from wayfold.operators.nearest import with_nearest
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
+from wayfold.sources.workspace import materialize
 
 _NIGHT = "hour(clock) >= 20 OR hour(clock) <= 5"
 _WORKING_HOURS = "hour(clock) BETWEEN 9 AND 16 AND weekday(clock) < 5"
@@ -74,15 +75,15 @@ def coverage_gaps(
 ) -> DataFrame:
     """The places within `place_km` of events that are more than `city_km` from every city."""
     zoned = zones.assign(events.select("event_id", "actor", "lat", "lon"))
-    uncovered = zoned.where(f"distance_km > {city_km}").select("event_id", "actor", "lat", "lon", "distance_km")
+    measured = zoned.select("event_id", "actor", "lat", "lon", evaluated_once(F.col("distance_km")).alias("city_km"))
     return (
-        with_place(uncovered.distinct(), places)
+        with_place(measured.where(f"city_km > {city_km}").distinct(), places)
         .where(f"place_km <= {place_km}")
         .groupBy("place_id")
         .agg(
             F.expr("count(*) AS events"),
             F.expr("count(DISTINCT actor) AS users"),
-            F.expr("avg(distance_km) AS mean_city_km"),
+            F.expr("avg(city_km) AS mean_city_km"),
         )
         .join(places.select("place_id", "place"), "place_id", "left")
         .select("place_id", "place", "events", "users", "mean_city_km")
@@ -93,3 +94,27 @@ def directory_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find places that should become zones: those that draw activity far from every city."""
     raw = RawLayer.in_folder(spark, folder)
     return coverage_gaps(raw.events(), Zones(raw.cities()), raw.places())
+
+
+def commutes(usual: DataFrame, zones: Zones, places: DataFrame) -> DataFrame:
+    """Per zone of the home place: the users with both `usual_places`, how far apart those are, and who leaves it."""
+    sites = materialize(zones.assign(places).selectExpr("place_id", "struct(zone_id, lat, lon) AS site"))
+    return (
+        usual.join(sites.toDF("home_place_id", "home"), "home_place_id")
+        .join(sites.toDF("work_place_id", "work"), "work_place_id")
+        .withColumn("km", haversine_km("home.lat", "home.lon", "work.lat", "work.lon"))
+        .groupBy("home.zone_id")
+        .agg(
+            F.expr("count(*) AS users"),
+            F.expr("count_if(home_place_id != work_place_id) AS commuters"),
+            F.expr("count_if(home.zone_id != work.zone_id) AS leaving_zone"),
+            F.expr("avg(km) FILTER (WHERE home_place_id != work_place_id) AS mean_commute_km"),
+        )
+    )
+
+
+def zone_commutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how far each zone's residents commute, and how many of them work in another zone."""
+    raw = RawLayer.in_folder(spark, folder)
+    zones = Zones(raw.cities())
+    return commutes(usual_places(raw.events(), zones, raw.places()), zones, raw.places())

@@ -1,19 +1,12 @@
 -- Each located event's nearest usable place.
--- uses: flat_events
-SELECT event_id, best.id AS place_id, place, best.km AS distance_km
+-- uses: flat_events, usable_places
+SELECT event_id, place_id, place, best.km AS distance_km
 FROM (
     SELECT event_id, min({km: 12742 * asin(sqrt(least(1,
         pow(sin(radians(e.lat - p.lat) / 2), 2)
         + cos(radians(e.lat)) * cos(radians(p.lat)) * pow(sin(radians(e.lon - p.lon) / 2), 2)
-    ))), id: p.id}) AS best
-    FROM flat_events AS e
-    JOIN (
-        SELECT
-            id, place,
-            try_cast(regexp_extract(replace(lat, ',', '.'), '^ *([+-]?[0-9]*[.]?[0-9]*) *$', 1) AS DOUBLE) AS lat,
-            try_cast(regexp_extract(replace(lng, ',', '.'), '^ *([+-]?[0-9]*[.]?[0-9]*) *$', 1) AS DOUBLE) AS lon
-        FROM geo_places
-    ) AS p ON e.located AND p.place IS NOT NULL AND abs(p.lat) <= 90 AND abs(p.lon) <= 180
+    ))), id: place_id}) AS best
+    FROM flat_events AS e JOIN usable_places AS p ON e.located
     GROUP BY event_id
 )
-JOIN geo_places ON id = best.id
+JOIN usable_places ON place_id = best.id

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,13 @@ from wayfold.functions.times import interval_sql, time_slot
 from wayfold.operators import social
 from wayfold.operators.nearest import with_nearest
 from wayfold.operators.proximity import pairs_within
-from wayfold.operators.social import FRIEND_RADIUS_KM
+from wayfold.operators.social import FRIEND_RADIUS_KM, POSITION
+from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
+COVERAGE_RADII_KM = (1, 2, 5, 10, 25, 50)
+
 
 def near_pairs(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Find all pairs of users whose last known positions are within the radius."""
@@ -24,7 +28,7 @@ def near_pairs(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIU
 
 def closest_users(positions: DataFrame, count: int = 5) -> DataFrame:
     """Each user's `count` nearest others, ranked by distance and then by id."""
-    users = materialize(positions.select("user_id", "lat", "lon"))
+    users = materialize(positions.select(*POSITION))
     others = f"slice(filter(nearest, other -> other.site_id != user_id), 1, {count})"
     return (
         with_nearest(users, users, "user_id", count + 1)
@@ -38,6 +42,25 @@ def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
     return closest_users(social.last_positions(RawLayer.in_folder(spark, folder).events()))
 
 
+def neighbour_coverage(positions: DataFrame, zones: Zones, radii_km: Sequence[int] = COVERAGE_RADII_KM) -> DataFrame:
+    """Per zone and radius, the users with another user in range. Each user's nearest one decides for all radii."""
+    users = materialize(zones.assign(positions).select(*POSITION, "zone_id"))
+    closest = closest_users(users, count=1).select("user_id", "distance_km")
+    return (
+        users.join(closest, "user_id", "left")
+        .withColumn("radius_km", F.explode(F.lit(list(radii_km))))
+        .groupBy("zone_id", "radius_km")
+        .agg(F.expr("count(*) AS users"), F.expr("count_if(distance_km <= radius_km) AS with_neighbour"))
+        .selectExpr("*", "with_neighbour / users AS share")
+    )
+
+
+def radius_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per zone how many users have anyone within 1 to 50 km, to choose the radius of recommendations."""
+    raw = RawLayer.in_folder(spark, folder)
+    return neighbour_coverage(social.last_positions(raw.events()), Zones(raw.cities()))
+
+
 def encounters(
     events: DataFrame, radius_km: float = FRIEND_RADIUS_KM, within: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -56,11 +79,11 @@ def encounters(
         F.expr("min(datetime) AS began"), F.expr("max(datetime) AS ended")
     )
     met = pairs_within(
-        fixes.withColumn("slot", F.expr("explode(array(slot, slot + 1))")),
+        fixes,
         materialize(visits),
         radius_km,
-        same=["slot"],
         different="actor",
+        slots_apart=(0, 1),
         where=f"b.ended >= a.datetime AND b.began - a.datetime <= {interval_sql(within)}",
     )
     pair = F.expr("least(a.actor, b.actor) AS user_left"), F.expr("greatest(a.actor, b.actor) AS user_right")

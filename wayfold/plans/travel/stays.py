@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.operators import trails
+from wayfold.operators import social, trails
 from wayfold.operators.timeline import along_timelines
 from wayfold.operators.trails import HOME_MIN_DAYS
 from wayfold.operators.zones import Zones
@@ -24,6 +24,23 @@ def home_city(spark: SparkSession, folder: str, home_min_days: int = HOME_MIN_DA
     return trails.homes(user_stays(spark, folder), home_min_days)
 
 
+def hosts(stays: DataFrame, friends: DataFrame) -> DataFrame:
+    """`user_id, host_id, city`: a user away from home, and a friend who lives in that city and is there now."""
+    whereabouts = stays.groupBy("user_id").agg(F.expr("max_by(city, stay_no) AS city"), trails.latest_home())
+    whereabouts = materialize(whereabouts.where("home_city IS NOT NULL"))
+    return (
+        social.both_ways(friends, "user_id", "host_id")
+        .join(whereabouts.where("city != home_city"), "user_id")
+        .join(whereabouts.where("city = home_city").selectExpr("user_id AS host_id", "city"), ["host_id", "city"])
+        .select("user_id", "host_id", "city")
+    )
+
+
+def hosts_for_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell travellers which of their two-way contacts are at home in the city that they are visiting."""
+    return hosts(user_stays(spark, folder), social.two_way_contacts(RawLayer.in_folder(spark, folder).events()))
+
+
 def relocations(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     """Each long stay that follows a long stay in another city. Only long stays reach the per-user window."""
     before = F.lag(F.struct("stay_no", "city", "end_date")).over(Window.partitionBy("user_id").orderBy("stay_no"))

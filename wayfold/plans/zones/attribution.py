@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
-from wayfold.functions.times import local_time, month_start, seconds_between
+from wayfold.functions.times import local_time, month_start, seconds_between, week_start
 from wayfold.operators import activity, social
 from wayfold.operators.timeline import Timeline, along_timelines
+from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.sources.raw import RawLayer
 
@@ -50,6 +51,21 @@ def first_seen(spark: SparkSession, folder: str) -> DataFrame:
     return first_events_and_registrations(raw.events(), Zones(raw.cities()))
 
 
+def weekly_registrations(firsts: DataFrame) -> DataFrame:
+    """From `first_events_and_registrations`: the users first seen, and the users registered, per week and zone.
+
+    A registration counts in its own week, but in the zone where the user was first seen.
+    """
+    days = "stack(2, first_date, 1, 0, registered_on, 0, 1) AS (date, first_seen, registered)"
+    dated = firsts.selectExpr("zone_id", days).where("date IS NOT NULL")
+    return add_up([dated.withColumns({"month": month_start(), "week": week_start()}).drop("date")], activity.ZONE_WEEK)
+
+
+def zone_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Set each zone's weekly new users beside its logged registrations, to show how far the one stands for the other."""
+    return weekly_registrations(first_seen(spark, folder))
+
+
 def last_zones(events: DataFrame, zones: Zones) -> DataFrame:
     """`user_id, event_id, lat, lon, ts, zone_id` of each user's last known position."""
     return zones.assign(social.last_positions(events)).select("user_id", "event_id", "lat", "lon", "ts", "zone_id")

@@ -111,3 +111,26 @@ def zone_top_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the ten most followed channels of each zone, and show how local they are."""
     raw = RawLayer.in_folder(spark, folder)
     return top_channels(raw.events(), Zones(raw.cities()))
+
+
+def main_zones(events: DataFrame, zones: Zones) -> DataFrame:
+    """Per channel: its subscribers with a last position, their zones, and the zone that holds most of them."""
+    return (
+        social.subscriptions(events)
+        .join(last_zones(events, zones), "user_id")
+        .groupBy("channel_id", "zone_id")
+        .count()
+        .groupBy("channel_id")
+        .agg(
+            F.expr("sum(count) AS subscribers"),
+            F.expr("count(*) AS zones"),
+            F.expr("min(struct(-count, zone_id)).zone_id AS main_zone_id"),
+            F.expr("max(count) / sum(count) AS main_zone_share"),
+        )
+    )
+
+
+def channel_locality(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell local channels from national ones by the share of their audience in a single zone."""
+    raw = RawLayer.in_folder(spark, folder)
+    return main_zones(raw.events(), Zones(raw.cities()))

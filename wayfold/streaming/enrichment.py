@@ -34,7 +34,7 @@ class EventEnrichment(StreamJob):
         return events.select("event_id", "date", "actor", "datetime", "lat", "lon").dropDuplicates(["event_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        by_day = Salt(rows, ["date"], Limit.FILE_ROWS).spread(enrich(rows, self._zones))
+        by_day = Salt(rows, ["date"], Limit.FILE_ROWS).deal_by_day(enrich(rows, self._zones))
         replace_partitions(by_day.withColumn("batch", F.lit(batch)), self._path, "date", "batch")
 
     def result(self) -> DataFrame:

@@ -84,15 +84,16 @@ class NearbyAlerts(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         arrived = self._messages.append(batch, rows).withColumn("is_new", F.lit(True))
-        looking = arrived.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
-        earlier = self._messages.read(before=batch).join(looking.select("slot").distinct(), "slot", "left_semi")
+        slots = arrived.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        earlier = self._messages.read(before=batch).join(slots, "slot", "left_semi")
+        found_once = "a.user_id < b.user_id OR NOT b.is_new"
         close = pairs_within(
-            looking,
+            arrived,
             arrived.unionByName(earlier.withColumn("is_new", F.lit(False))),
             self._radius_km,
-            same=["slot"],
             different="user_id",
-            where=f"(a.user_id < b.user_id OR NOT b.is_new) AND abs(a.datetime - b.datetime) <= {interval_sql(self._within)}",
+            slots_apart=(-1, 1),
+            where=f"({found_once}) AND abs(a.datetime - b.datetime) <= {interval_sql(self._within)}",
         )
         meetings = materialize(
             close.selectExpr(
