@@ -37,7 +37,7 @@ def test_the_built_in_map_names_each_city_once_and_only_zones_that_spark_knows(s
 
 
 def test_every_cell_survives_the_file_format(raw_of):
-    names = ["", " ", 'say "when"', "two\nlines", "back\\slash", "#comment", "id"]
+    names = ["", " ", 'say "when"', "two\nlines", "cr\rlf\r\n", "\ttab\t", "back\\slash", "#comment", "id"]
     raw = raw_of(cities=[*awkward.CITIES, *((f"9{n}", name, "1", "1") for n, name in enumerate(names))])
     assert_same_rows(raw.with_frozen_cities().city_cells(), raw.city_cells())
 

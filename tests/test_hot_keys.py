@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows, tuples
 from wayfold.limits import Limit
+from wayfold.operators.narrowing import maybe_with_keys_in, with_keys_in
 from wayfold.operators.ranking import with_position
 from wayfold.operators.skew import Salt, hot_keys, split_join
 from wayfold.operators.timeline import along_timelines
@@ -71,6 +72,18 @@ def test_one_keys_pairs_are_made_by_all_tasks(cramped):
     assert largest_share(split_join(rows, rows.toDF("key", "partner"), ["key"])) < 0.4
 
 
+def test_a_history_is_narrowed_to_exactly_the_keys_and_null_is_a_key(any_session):
+    history = any_session.range(3000).selectExpr("nullif(id DIV 3, 0) AS user", "id % 3 AS day", "id")
+    keys = history.where("id % 50 = 0").drop("id")
+    assert tuples(with_keys_in(history, keys), "id") == [(number,) for number in range(0, 3000, 50)]
+
+
+def test_the_bitmap_alone_rules_out_nearly_all_other_rows(spark):
+    passed = maybe_with_keys_in(spark.range(1_000_000), spark.range(10_000))
+    wanted, others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert wanted == 10_000 and others < 1000
+
+
 def test_positions_run_through_all_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,13 +1,14 @@
 """The day-partitioned lake and the merged log: layout, reloads and restarts."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.support.results import assert_same_rows, tuples
 from tests.support.tables import PERTH, SYDNEY, delivered, message
+from wayfold.plans.lake.importing import conform, import_log
 from wayfold.plans.lake.loading import MergedLog, append_deliveries, write_lake
 from wayfold.sources.events import Days, read_log
 from wayfold.sources.raw import RawLayer
@@ -69,6 +70,36 @@ def test_deliveries_that_are_resumed_or_repeated_double_nothing(raw_of, output):
         assert tuples(raw.spark.read.parquet(merged.quarantine_path), "event_id") == [(undated["event_id"],)]
 
 
+def loose_log(spark, sender="7"):
+    """Two equal rows on each of two days, with text for numbers and an instant for a time."""
+    record = f"""struct('{sender}' AS message_from, '2022-03-13 02:30:00.5' AS datetime,
+                        TIMESTAMP '2022-03-13 02:30:00Z' AS message_ts, array('tag') AS tags)"""
+    return spark.range(4).selectExpr("concat('2022-03-0', 1 + id % 2) AS date", "'-33.9' AS lat", "151 AS lon", f"{record} AS event")
+
+
+def test_a_loose_log_is_imported_day_by_day_with_unique_ids(spark, tmp_path, output):
+    loose_log(spark).write.parquet(str(tmp_path / "loose"))
+    for day in (FIRST, SECOND, SECOND):
+        import_log(RawLayer(spark, events_path=str(tmp_path / "loose")), output, Days.only(day))
+
+    imported, sent = RawLayer(spark, events_path=output), datetime(2022, 3, 13, 2, 30)
+    imported.check_log()
+    assert imported.events().select("event_id").distinct().count() == 4
+    assert tuples(imported.events(), "date", "lat", "actor", "message_to", "message_ts", "datetime") == [
+        (day, -33.9, 7, None, sent, sent.replace(microsecond=500_000)) for day in (FIRST, FIRST, SECOND, SECOND)
+    ]
+
+
+def test_a_value_that_cannot_be_converted_fails_the_import(spark):
+    with pytest.raises(Exception, match="seven"):
+        conform(loose_log(spark, sender="seven")).collect()
+
+
+def test_a_conforming_log_is_imported_as_it_is(spark, awkward_tables):
+    log = RawLayer.in_folder(spark, awkward_tables).log()
+    assert conform(log).exceptAll(log).count() == 0 and conform(log).count() == log.count()
+
+
 def test_a_range_of_days_must_not_run_backwards():
     with pytest.raises(ValueError):
         Days(SECOND, FIRST)

@@ -16,6 +16,7 @@ from wayfold.plans.incremental.friends import update_recommendations
 from wayfold.plans.incremental.users import update_user_mart
 from wayfold.plans.incremental.zones import update_zone_mart
 from wayfold.plans.lake.cities import write_city_directory
+from wayfold.plans.lake.importing import import_log
 from wayfold.plans.lake.loading import append_deliveries, write_lake
 from wayfold.plans.learning.clusters import write_learned_zones
 from wayfold.plans.marts.friends import write_recommendations
@@ -44,6 +45,7 @@ JOBS = {
     "update-zone-mart": update_zone_mart,
     "update-recommendations": update_recommendations,
     "load-cities": write_city_directory,
+    "import-log": import_log,
     "load-lake": write_lake,
     "append-deliveries": append_deliveries,
     "sketch-users": write_daily_sketches,

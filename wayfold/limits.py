@@ -24,6 +24,9 @@ class Limit(Enum):
     # Channels, and distinct positions, of one user that are held in one row.
     LISTED_ITEMS = ("listedItems", 256)
     LISTED_SPOTS = ("listedSpots", 10_000)
+    # Keys of a batch that are broadcast to find its part of a history; and 64-bit words of the bitmap beyond that.
+    BROADCAST_KEYS = ("broadcastKeys", 200_000)
+    BITMAP_WORDS = ("bitmapWords", 4_000_000)
     # Cities that travel inside the query plan.
     LISTED_CITIES = ("listedCities", 1000)
     # Sites that the nearest-neighbour search broadcasts; and the sites and points of one search beyond that.

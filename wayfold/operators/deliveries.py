@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.operators.ranking import first_per_group
 
 
@@ -17,10 +18,9 @@ def delivery_days(inbox: DataFrame) -> list[date]:
 def unseen(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The earliest dated row of each delivered event whose id isn't known yet.
 
-    The known ids far outnumber the delivered ones. They are first narrowed to those, which needs no shuffle of
-    them whenever the delivery is small enough to broadcast.
+    The known ids far outnumber the delivered ones, so they are first narrowed to those.
     """
     dated = delivered.where("date IS NOT NULL")
-    repeated = known.select("event_id").join(dated.select("event_id"), "event_id", "left_semi")
+    repeated = with_keys_in(known.select("event_id"), dated.select("event_id").distinct())
     earliest = first_per_group(dated, ["event_id"], ["delivered_on"])
     return earliest.join(repeated, "event_id", "left_anti").select(*delivered.columns)

@@ -58,7 +58,7 @@ class RecommendationStore:
 
 
 def _append_new(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
-    return table.append(batch, rows.join(table.read(before=batch), table.columns, "left_anti"))
+    return table.append(batch, rows.join(table.read(before=batch, among=rows), table.columns, "left_anti"))
 
 
 def _in_doubt(pairs: DataFrame, users: DataFrame, contacted: DataFrame) -> DataFrame:

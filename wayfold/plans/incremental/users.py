@@ -9,7 +9,7 @@ from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.sources.batches import AppendTable, KeyedTable
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize, work_folder
+from wayfold.sources.workspace import work_folder
 
 
 class MessageHistory:
@@ -27,9 +27,8 @@ class MessageHistory:
     def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store a batch, and return the `user_id` of its senders and all their stays as they now stand."""
         added = self._messages.append(batch, trails.zoned_messages(events, self._zones, "timezone"))
-        senders = materialize(added.select("user_id").distinct())
-        earlier = self._messages.read(before=batch).join(senders, "user_id", "left_semi")
-        return senders, trails.stays(earlier.unionByName(added))
+        senders = added.select("user_id").distinct()
+        return senders, trails.stays(self._messages.read(before=batch, among=senders).unionByName(added))
 
 
 class UserMartStore:

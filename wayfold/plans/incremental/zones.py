@@ -31,6 +31,9 @@ class ZoneMartStore:
             "event_id BIGINT, actor BIGINT, date DATE, datetime TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE,"
             " is_msg INT, is_react INT, is_sub INT",
         )
+        self._actors = KeyedTable(
+            spark, f"{folder}/actors", "actor BIGINT, first_day DATE, last_batch BIGINT, days ARRAY<DATE>", ["actor"]
+        )
         self.table = KeyedTable(
             spark,
             f"{folder}/mart",
@@ -43,8 +46,9 @@ class ZoneMartStore:
     def apply(self, batch: int, events: DataFrame) -> None:
         """Restate the months and zones that the batch's events change."""
         added = self._activity.append(batch, activity.located_activity(events))
+        affected = self._activity.read(before=batch, among=self._days_to_recount(batch, added))
+        difference = self._difference(affected, added).selectExpr("*", "1 AS corrections")
         stored = self.table.read(before=batch).selectExpr(*ZONE_WEEK, *WEEK_COUNTS)
-        difference = self._difference(self._activity.read(before=batch), added).selectExpr("*", "1 AS corrections")
         restated = (
             activity.with_month_totals(add_up([stored, difference], ZONE_WEEK))
             .selectExpr("*", f"sum(corrections) OVER ({ZONE_MONTH}) > 0 AS touched")
@@ -52,30 +56,26 @@ class ZoneMartStore:
         )
         self.table.upsert(batch, restated)
 
+    def _days_to_recount(self, batch: int, added: DataFrame) -> DataFrame:
+        """Note the first days of the batch's actors, and return the batch's `actor, date` with their former ones."""
+        former = self._actors.read(before=batch).selectExpr("actor", "first_day AS date", "false AS is_new")
+        actors = (
+            former.union(added.selectExpr("actor", "date", "true"))
+            .groupBy("actor")
+            .agg(F.expr("min(date) AS first_day"), F.expr("collect_set(date) AS days"), F.expr("any(is_new) AS acted"))
+        )
+        self._actors.upsert(batch, actors.where("acted").selectExpr("*", f"{batch}L AS last_batch"))
+        touched = self._actors.stored_by(batch).where(f"last_batch = {batch}")
+        return touched.selectExpr("actor", "explode(days) AS date")
+
     def _difference(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
-        """What the affected days contribute with the added events, less what they contributed without."""
-        recounted = _affected_days(earlier, added).selectExpr("*", "explode(array(1, -1)) AS sign")
-        signed = recounted.unionByName(added.selectExpr("*", "1 AS sign"))
-        counted = activity.contributions(activity.once_per_place_and_day(signed, "sign"), self._zones, "sign")
+        """What some days contribute with the added events, less what they contributed without."""
+        signed = earlier.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(added.selectExpr("*", "1 AS sign"))
+        kept = materialize(activity.once_per_place_and_day(signed, "sign"))
+        counted = activity.contributions(kept, self._zones, "sign")
         return counted.selectExpr(*ZONE_WEEK, *(f"sign * {name} AS {name}" for name in WEEK_COUNTS))
 
 
-def _affected_days(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The earlier events of the batch's actors on the batch's days and on their own first day."""
-    days = (
-        earlier.selectExpr("actor", "date", "false AS is_new")
-        .union(added.selectExpr("actor", "date", "true"))
-        .groupBy("actor")
-        .agg(
-            F.expr("collect_set(date) FILTER (WHERE is_new) AS new_days"),
-            F.expr("min(date) FILTER (WHERE NOT is_new) AS first_day"),
-        )
-        .where("size(new_days) > 0 AND first_day IS NOT NULL")
-        .selectExpr("actor AS touched_actor", "explode(array_union(new_days, array(first_day))) AS touched_day")
-    )
-    return earlier.join(materialize(days), F.expr("actor <=> touched_actor AND date = touched_day"), "left_semi")
-
-
 def update_zone_mart(raw: RawLayer, output: str) -> DataFrame:
     """Apply the waiting deliveries to the zone mart at the output, starting it if need be, and return it."""
     store = ZoneMartStore(raw.spark, output, Zones(raw.cities()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import is_located
 from wayfold.limits import Limit
 from wayfold.operators.deliveries import delivery_days, unseen
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
 from wayfold.sources import files, schemas
@@ -78,15 +79,11 @@ class MergedLog:
     def outcomes(self, inbox: DataFrame) -> DataFrame:
         """What became of each delivered event, beside the date and position that the log holds for it."""
         offered = inbox.selectExpr("event_id", "delivered_on", "date IS NULL AS undated").distinct()
-        stored = (
-            self.read()
-            .join(inbox.select("event_id"), "event_id", "left_semi")
-            .select(
-                "event_id",
-                F.col("delivered_on").alias("brought_on"),
-                F.col("date").alias("stored_date"),
-                *(F.when(is_located(), F.col(name)).alias(f"stored_{name}") for name in ("lat", "lon")),
-            )
+        stored = with_keys_in(self.read(), inbox.select("event_id").distinct()).select(
+            "event_id",
+            F.col("delivered_on").alias("brought_on"),
+            F.col("date").alias("stored_date"),
+            *(F.when(is_located(), F.col(name)).alias(f"stored_{name}") for name in ("lat", "lon")),
         )
         outcome = """CASE WHEN undated THEN 'quarantined'
                           WHEN brought_on IS NULL THEN 'known'

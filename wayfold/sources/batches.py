@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.sources import files
 
 _COMPLETE = "_COMPLETE"
@@ -42,17 +43,17 @@ class AppendTable:
             files.touch(self.spark, f"{self._folder(batch)}/{_COMPLETE}")
         return self.read_batches([batch]).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that the table held before a batch."""
-        return self.read_batches(self.batches(before)).drop("batch")
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that the table held before a batch. `among` narrows them to distinct keys."""
+        return self.read_batches(self.batches(before), among).drop("batch")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int], among: DataFrame | None = None) -> DataFrame:
         """The rows of some complete batches, with their `batch` number."""
         if not batches:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*map(self._folder, batches))
+        return rows if among is None else with_keys_in(rows, among)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -75,33 +76,34 @@ class KeyedTable:
         self.keys = list(keys)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, or its state before a batch. `among` holds key columns and narrows it to their values."""
-        return self._newest(self._since_snapshot(self._log.batches(before)), among)
+        """The table, or its state before a batch. `among` narrows it to distinct values of some key columns."""
+        batches = self._since_snapshot(self._log.batches(before))
+        versions = self._log.read_batches(batches, among)
+        return (self._newest(versions) if len(batches) > 1 else versions).where("NOT deleted").selectExpr(*self.columns)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same keys."""
-        self._write(batch, rows.withColumn("deleted", F.lit(False)))
+        self._write(batch, rows.selectExpr(*self.columns, "false AS deleted"))
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Delete the rows whose `change_type` is 'removed' and upsert the others."""
-        self._write(batch, changes.withColumn("deleted", F.expr("change_type = 'removed'")))
+        self._write(batch, changes.selectExpr(*self.columns, "change_type = 'removed' AS deleted"))
+
+    def stored_by(self, batch: int) -> DataFrame:
+        """The rows that a complete batch inserted or updated, with all others if it stored the whole table."""
+        return self._log.read_batches([batch]).where("NOT deleted").selectExpr(*self.columns)
 
     def _write(self, batch: int, changes: DataFrame) -> None:
         earlier = self._log.batches(before=batch)
         if earlier and len(earlier) % self._snapshot_every == 0:
-            untouched = self.read(before=batch).join(changes, self.keys, "left_anti")
-            changes = changes.select(*self._log.columns).unionByName(untouched.withColumn("deleted", F.lit(False)))
+            versions = self._log.read_batches(self._since_snapshot(earlier))
+            changes = self._newest(versions.unionByName(changes.withColumn("batch", F.lit(batch)))).where("NOT deleted")
         self._log.append(batch, changes)
 
     def _since_snapshot(self, batches: list[int]) -> list[int]:
         return batches[max(len(batches) - 1, 0) // self._snapshot_every * self._snapshot_every :]
 
-    def _newest(self, batches: list[int], among: DataFrame | None) -> DataFrame:
-        versions = self._log.read_batches(batches)
-        if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
-        if len(batches) > 1:
-            values = F.struct(*(name for name in self._log.columns if name not in self.keys))
-            versions = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("newest"))
-            versions = versions.select(*self.keys, "newest.*")
-        return versions.where("NOT deleted").selectExpr(*self.columns)
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in self._log.columns if name not in self.keys)
+        newest = versions.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
+        return newest.selectExpr(*self.keys, "newest.*")

@@ -85,7 +85,7 @@ class NearbyAlerts(StreamJob):
     def apply(self, batch: int, rows: DataFrame) -> None:
         arrived = self._messages.append(batch, rows).withColumn("is_new", F.lit(True))
         slots = arrived.selectExpr("explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        earlier = self._messages.read(before=batch).join(slots, "slot", "left_semi")
+        earlier = self._messages.read(before=batch, among=slots)
         found_once = "a.user_id < b.user_id OR NOT b.is_new"
         close = pairs_within(
             arrived,
