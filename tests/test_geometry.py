@@ -21,7 +21,8 @@ from wayfold.operators.zones import Zones
 def scattered(seed, size):
     """Points all over the globe, in crowds at the poles, on longitude 180 and in a city, and on shared spots."""
     chance = random.Random(seed)
-    areas = [(0, 0, 90, 180), (89.99, 0, 0.01, 180), (-89.99, 0, 0.01, 180), (10, 180, 0.02, 0.02), (-34, 151, 0.02, 0.02)]
+    poles = [(89.99, 0, 0.01, 180), (-89.99, 0, 0.01, 180)]
+    areas = [(0, 0, 90, 180), *poles, (10, 180, 0.02, 0.02), (-34, 151, 0.02, 0.02)]
     points = [
         (lat + chance.uniform(-height, height), (lon + chance.uniform(-width, width) + 180) % 360 - 180)
         for lat, lon, height, width in chance.choices(areas, k=size)
@@ -46,7 +47,9 @@ def test_haversine_agrees_with_vector_geometry_even_between_antipodes(spark):
 
 
 @pytest.mark.parametrize("listed_cities", [1000, 5])
-@pytest.mark.parametrize("cities", [scattered(2, 150), [(-34.0, 151.0), (-34.0, 151.01), (-12.0, 131.0)], [(90.0, 180.0)]])
+@pytest.mark.parametrize(
+    "cities", [scattered(2, 150), [(-34.0, 151.0), (-34.0, 151.01), (-12.0, 131.0)], [(90.0, 180.0)]]
+)
 def test_every_point_gets_its_nearest_city(spark, cities, listed_cities):
     session, points = spark.newSession(), scattered(3, 1500)
     session.conf.set(Limit.LISTED_CITIES.setting, listed_cities)
@@ -57,7 +60,8 @@ def test_every_point_gets_its_nearest_city(spark, cities, listed_cities):
 
 def test_a_tie_goes_to_the_smallest_id_as_text_and_faulty_points_get_no_zone(spark):
     cities = spark.createDataFrame(pa.table({"zone_id": ["9", "10"], "lat": [10.0, 10.0], "lon": [19.0, 21.0]}))
-    points = spark.createDataFrame(table_of([(10.0, 20.0), (math.nan, 0.0), (0.0, None), (90.1, 0.0), (0.0, -math.inf)]))
+    faulty = [(math.nan, 0.0), (0.0, None), (90.1, 0.0), (0.0, -math.inf)]
+    points = spark.createDataFrame(table_of([(10.0, 20.0), *faulty]))
     assert tuples(Zones(cities).assign(points), "id", "zone_id") == [(0, "10")]
     assert tuples(Zones(cities).unassigned(points), "id") == [(1,), (2,), (3,), (4,)]
     assert Zones(cities.limit(0)).assign(points).count() == 0

@@ -74,7 +74,8 @@ def loose_log(spark, sender="7"):
     """Two equal rows on each of two days, with text for numbers and an instant for a time."""
     record = f"""struct('{sender}' AS message_from, '2022-03-13 02:30:00.5' AS datetime,
                         TIMESTAMP '2022-03-13 02:30:00Z' AS message_ts, array('tag') AS tags)"""
-    return spark.range(4).selectExpr("concat('2022-03-0', 1 + id % 2) AS date", "'-33.9' AS lat", "151 AS lon", f"{record} AS event")
+    day = "concat('2022-03-0', 1 + id % 2)"
+    return spark.range(4).selectExpr(f"{day} AS date", "'-33.9' AS lat", "151 AS lon", f"{record} AS event")
 
 
 def test_a_loose_log_is_imported_day_by_day_with_unique_ids(spark, tmp_path, output):

@@ -85,8 +85,8 @@ def test_next_cities_beat_the_commonest_destination(spark, large_tables):
     rows = tuples(next_city_prediction(spark, large_tables))
     assert [row[:2] for row in rows] == list(current.items())
     assert all(city not in (here, None) and 0 <= probability <= 1 for _, here, city, probability in rows)
-    gains = [(city == answers[user]) - (usual.get(here) == answers[user]) for user, here, city, _ in rows if user in answers]
-    assert np.mean(gains) >= 0.05
+    guesses = [(answers[user], city, usual.get(here)) for user, here, city, _ in rows if user in answers]
+    assert np.mean([(answer == predicted) - (answer == commonest) for answer, predicted, commonest in guesses]) >= 0.05
 
 
 @pytest.mark.parametrize(("cities", "expected"), [(CITIES[:1], None), (CITIES[:2], "Melbourne")])
@@ -139,7 +139,11 @@ def test_segments_tell_settled_people_commuters_and_movers_apart(spark, folder_o
     lives = [[SYDNEY] * 12] * 10 + [[SYDNEY, MELBOURNE] * 6] * 6 + [[SYDNEY] * 6 + [PERTH] * 6] * 4
     events = [message(user, day, city) for user, life in enumerate(lives) for day, city in zip(weeks, life)]
     segments = mobility_segments(spark, folder_of(*events, *events[:5], message(99, weeks[0])), count=3)
-    assert tuples(segments, "kind", "users", "user_share") == [("commuters", 6, 0.3), ("movers", 4, 0.2), ("settled", 10, 0.5)]
+    assert tuples(segments, "kind", "users", "user_share") == [
+        ("commuters", 6, 0.3),
+        ("movers", 4, 0.2),
+        ("settled", 10, 0.5),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -154,7 +158,9 @@ def test_segments_tell_settled_people_commuters_and_movers_apart(spark, folder_o
         (mobility_segments, date.max),
     ],
 )
-def test_neither_the_future_nor_row_order_nor_repeats_matter(spark, awkward_data, awkward_tables, folder_of, model, cut_day):
+def test_neither_the_future_nor_row_order_nor_repeats_matter(
+    spark, awkward_data, awkward_tables, folder_of, model, cut_day
+):
     past = [event for event in reversed(awkward_data.events) if event["date"] < cut_day]
     expected = model(spark, awkward_tables).toArrow()
     assert len(expected)

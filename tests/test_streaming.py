@@ -10,8 +10,9 @@ from tests.support import awkward
 from tests.support.results import assert_same_rows, defined, tuples
 from tests.support.tables import PERTH, SYDNEY, add_to_log, message, north_of, subscription, write_tables
 from wayfold.sources.raw import RawLayer
+from wayfold.streaming.alerts import NearbyAlerts
 from wayfold.streaming.enrichment import EventEnrichment
-from wayfold.streaming.pairs import FriendRecommendations, NearbyAlerts
+from wayfold.streaming.friends import FriendRecommendations
 from wayfold.streaming.users import CurrentCity, Sessions, Stays
 from wayfold.streaming.zones import NewUsers, ZoneActivity
 
@@ -82,7 +83,7 @@ def test_a_late_event_exactly_one_gap_from_two_sessions_joins_them(states):
 
 
 def test_a_late_message_that_displaces_another_joins_two_stays(states):
-    trip = [message(1, "2022-03-01", SYDNEY), message(1, "2022-03-02", north_of(PERTH, 1)), message(1, "2022-03-03", SYDNEY)]
+    trip = [message(1, f"2022-03-0{day}", at) for day, at in enumerate([SYDNEY, north_of(PERTH, 1), SYDNEY], start=1)]
     assert states(Stays, ["stay_no", "city"], trip, [message(1, "2022-03-02", SYDNEY)]) == [
         [(0, "Sydney"), (1, "Perth"), (2, "Sydney")],
         [(0, "Sydney")],
@@ -94,6 +95,11 @@ def test_a_count_that_is_corrected_to_zero_leaves_no_row(states):
     assert states(NewUsers, ["zone_id", "new_users"], *arrivals) == [[("1", 1)], [("3", 1)]]
 
 
+def test_alerts_in_a_crowd_are_raised_once_across_micro_batches(cramped, three_files, output):
+    alerts = NearbyAlerts(RawLayer.in_folder(cramped, three_files), output).catch_up(files_per_batch=2)
+    assert_same_rows(alerts, defined("stream_nearby_alerts", three_files))
+
+
 def test_a_direct_message_withdraws_a_recommendation(states):
     close = [row for user in (1, 2) for row in (subscription(user, 7), message(user, "2022-03-01", SYDNEY))]
     wrote = [message(2, "2022-01-01", to=1)]

@@ -29,8 +29,9 @@ from wayfold.sources.events import Days
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.sinks import replace_table
 from wayfold.sources.workspace import scratch_space
+from wayfold.streaming.alerts import NearbyAlerts
 from wayfold.streaming.enrichment import EventEnrichment
-from wayfold.streaming.pairs import FriendRecommendations, NearbyAlerts
+from wayfold.streaming.friends import FriendRecommendations
 from wayfold.streaming.users import CurrentCity, Sessions, Stays
 from wayfold.streaming.zones import NewUsers, ZoneActivity
 

@@ -20,6 +20,7 @@ def _texts() -> dict[str, str]:
 
 
 def names() -> set[str]:
+    """The queries that have a file."""
     return set(_texts())
 
 

@@ -1,6 +1,7 @@
 -- One located message per sender and instant, with the message before it and the number of its stay.
 -- uses: zoned_events
-SELECT *, coalesce(count_if(city <> before.city) OVER (PARTITION BY user_id ORDER BY datetime NULLS FIRST), 0)::BIGINT AS stay_no
+SELECT
+    *, count(*) FILTER (WHERE city <> before.city) OVER (PARTITION BY user_id ORDER BY datetime NULLS FIRST) AS stay_no
 FROM (
     SELECT *, lag({city: city, datetime: datetime, lat: lat, lon: lon})
         OVER (PARTITION BY user_id ORDER BY datetime NULLS FIRST) AS before

@@ -20,6 +20,7 @@ MAX_HOT_KEYS = 100_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -34,11 +34,10 @@ def daily_levels(spans: DataFrame, key: str, last_day: Column) -> DataFrame:
     ends = [step(end, [-1 if name == end else 0 for name in counts]) for end in counts]
     steps = spans.selectExpr(key, f"inline(array({step('date', [1] * len(counts))}, {', '.join(ends)}))")
     in_order = f"OVER (PARTITION BY {key} ORDER BY date)"
+    levels = [f"sum({name}) {in_order} AS {name}" for name in counts]
     return (
         add_up([steps.where("date IS NOT NULL")], [key, "date"])
-        .selectExpr(
-            key, "date", f"lead(date) {in_order} AS next_step", *(f"sum({name}) {in_order} AS {name}" for name in counts)
-        )
+        .selectExpr(key, "date", f"lead(date) {in_order} AS next_step", *levels)
         .withColumn("last_day", last_day)
         .where(f"date <= last_day AND {' + '.join(counts)} > 0")
         .selectExpr(key, "explode(sequence(date, least(date_sub(next_step, 1), last_day))) AS date", *counts)

@@ -62,8 +62,8 @@ def stays(messages: DataFrame, keys: Sequence[str] = BY_USER, summed: Sequence[s
     totals = {"start_date": "min", "end_date": "max", "last_seen": "max", **dict.fromkeys(["messages", *summed], "sum")}
 
     def runs(trail: DataFrame, timeline: Timeline) -> DataFrame:
-        visits = trail.selectExpr("*", "date AS start_date", "date AS end_date", "datetime AS last_seen", "1 AS messages")
-        return timeline.runs(visits, city, totals)
+        as_stay = "date AS start_date", "date AS end_date", "datetime AS last_seen", "1 AS messages"
+        return timeline.runs(trail.selectExpr("*", *as_stay), city, totals)
 
     length = "datediff(end_date, start_date) AS days"
     return _along_trails(messages, keys, runs).selectExpr(

@@ -36,6 +36,7 @@ class RecommendationStore:
         self.table = KeyedTable(spark, f"{folder}/mart", f"{_PAIR_COLUMNS}, {_VALUE_COLUMNS}", keys=PAIR)
 
     def apply(self, batch: int, events: DataFrame) -> None:
+        """Take in the batch's positions, subscriptions and contacts, and then store the pairs that they change."""
         seen = social.sightings(events)
         seen_before = self._sightings.read(before=batch, among=seen.select("user_id").distinct())
         self._sightings.upsert(batch, social.last_sightings(seen_before.unionByName(seen)))

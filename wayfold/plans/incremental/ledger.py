@@ -38,6 +38,7 @@ class Ledger:
         self._accepted = AppendTable(raw.spark, f"{folder}/ledger/accepted", raw.events().schema.toDDL())
 
     def is_applied(self, batch: int) -> bool:
+        """Whether the batch is ticked off."""
         return files.exists(self._raw.spark, f"{self._ticks}/{batch}")
 
     def catch_up(self, apply: ApplyBatch, at_once: bool = False) -> None:

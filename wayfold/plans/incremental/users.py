@@ -45,6 +45,7 @@ class UserMartStore:
         )
 
     def apply(self, batch: int, events: DataFrame) -> None:
+        """Insert or update the users who sent a located message in the batch."""
         _, stays = self._history.add(batch, events)
         self.table.upsert(batch, trails.profiles(stays))
 

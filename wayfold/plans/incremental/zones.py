@@ -70,7 +70,8 @@ class ZoneMartStore:
 
     def _difference(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
         """What some days contribute with the added events, less what they contributed without."""
-        signed = earlier.selectExpr("*", "explode(array(1, -1)) AS sign").unionByName(added.selectExpr("*", "1 AS sign"))
+        recounted = earlier.selectExpr("*", "explode(array(1, -1)) AS sign")
+        signed = recounted.unionByName(added.selectExpr("*", "1 AS sign"))
         kept = materialize(activity.once_per_place_and_day(signed, "sign"))
         counted = activity.contributions(kept, self._zones, "sign")
         return counted.selectExpr(*ZONE_WEEK, *(f"sign * {name} AS {name}" for name in WEEK_COUNTS))

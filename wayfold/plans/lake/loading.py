@@ -51,6 +51,7 @@ class MergedLog:
         self.quarantine_path = f"{folder}/quarantine"
 
     def read(self) -> DataFrame:
+        """The nested events with `delivered_on`."""
         return self.spark.read.schema(schemas.INBOX).parquet(self.path)
 
     def start_from(self, log: DataFrame) -> None:

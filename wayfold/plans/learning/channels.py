@@ -38,7 +38,8 @@ def suggest_channels(followed: DataFrame, count: int = 10, min_confidence: float
     )
     by_rule = split_join(followed, materialize(rules), ["channel_id"]).select("user_id", "other_channel_id", "score")
     # Scores are summed as decimals, which gives the same ranks in whatever order the terms arrive.
-    terms = _by_popularity(followed, sizes, count).union(by_rule).withColumn("score", F.col("score").cast("decimal(8,7)"))
+    terms = _by_popularity(followed, sizes, count).union(by_rule)
+    terms = terms.withColumn("score", F.col("score").cast("decimal(8,7)"))
     unfollowed = add_up([terms], ["user_id", "channel_id"]).join(followed, ["user_id", "channel_id"], "left_anti")
     best = top_per_group(unfollowed, ["user_id"], [F.desc("score"), "channel_id"], count)
     return best.selectExpr("user_id", "rank", "channel_id", "CAST(score AS DOUBLE) AS score")

@@ -7,7 +7,9 @@ WITH cells AS (
     GROUP BY 1, 2, 3
     QUALIFY size >= 3
 )
-SELECT a.actor AS user_left, b.actor AS user_right, count(*) AS shared_cells, count(*) / (a.size + b.size - count(*)) AS jaccard
+SELECT
+    a.actor AS user_left, b.actor AS user_right, count(*) AS shared_cells,
+    count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM cells AS a JOIN cells AS b ON a.y = b.y AND a.x = b.x AND a.actor < b.actor
 GROUP BY a.actor, b.actor, a.size, b.size
 HAVING 10 * count(*) >= 3 * (a.size + b.size - count(*))

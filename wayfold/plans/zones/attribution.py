@@ -62,7 +62,7 @@ def weekly_registrations(firsts: DataFrame) -> DataFrame:
 
 
 def zone_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each zone's weekly new users beside its logged registrations, to show how far the one stands for the other."""
+    """Set each zone's weekly new users beside its logged registrations, to show how well the two agree."""
     return weekly_registrations(first_seen(spark, folder))
 
 

@@ -55,9 +55,8 @@ def zone_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def spikes(events: DataFrame, zones: Zones, weeks: int = 4, factor: float = 2.0, min_users: int = 5) -> DataFrame:
     """The days with `factor` times the users that the same weekday had, on average, in the weeks before."""
-    same_weekdays = (
-        f"PARTITION BY zone_id, weekday(date) ORDER BY unix_date(date) RANGE BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING"
-    )
+    weeks_before = f"RANGE BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING"
+    same_weekdays = f"PARTITION BY zone_id, weekday(date) ORDER BY unix_date(date) {weeks_before}"
     return (
         activity.daily_active_users(events, zones)
         .selectExpr("*", f"coalesce(sum(users) OVER ({same_weekdays}), 0) / {weeks} AS baseline")

@@ -34,6 +34,7 @@ class AppendTable:
         return [number for number in numbers if before is None or number < before]
 
     def has(self, batch: int) -> bool:
+        """Whether the batch is complete."""
         return files.exists(self.spark, f"{self._folder(batch)}/{_COMPLETE}")
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def is_parquet(path: str) -> bool:
+    """Whether the path names a Parquet copy and not a text file."""
     return path.rstrip("/").endswith(".parquet")
 
 

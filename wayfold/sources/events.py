@@ -25,10 +25,12 @@ class Days:
 
     @classmethod
     def only(cls, day: date) -> Days:
+        """The one day."""
         return cls(day, day)
 
     @classmethod
     def before(cls, day: date) -> Days:
+        """All days up to the eve of the given one."""
         return cls(last=day - timedelta(days=1))
 
     def __contains__(self, day: date) -> bool:

@@ -15,11 +15,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, which must exist, is a folder."""
     system, location = resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
 

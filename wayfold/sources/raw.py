@@ -59,6 +59,7 @@ class RawLayer:
         return self.spark.read.schema(schemas.INBOX).parquet(self.path_of("inbox"))
 
     def city_cells(self) -> DataFrame:
+        """The city directory as text, cell for cell."""
         return directories.read_directory(self.spark, self.path_of("cities"), schemas.CITY_FILE)
 
     def city_rows(self) -> DataFrame:
@@ -80,6 +81,7 @@ class RawLayer:
         schemas.check_schema(self.spark.read.parquet(path).schema, schemas.EVENT_LOG, path)
 
     def check_cities(self) -> None:
+        """Fail on a city directory that lacks one of its columns."""
         path = self.path_of("cities")
         schemas.check_schema(directories.stored_directory_schema(self.spark, path), schemas.CITY_FILE, path)
 

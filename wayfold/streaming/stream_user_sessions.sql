@@ -8,7 +8,8 @@ FROM (
     FROM (
         SELECT
             actor, event_id, datetime, zone_id,
-            datetime > lag(datetime) OVER (PARTITION BY actor ORDER BY datetime, event_id) + INTERVAL 30 MINUTE AS after_pause
+            datetime > lag(datetime) OVER (PARTITION BY actor ORDER BY datetime, event_id) + INTERVAL 30 MINUTE
+                AS after_pause
         FROM flat_events LEFT JOIN nearest_city USING (event_id)
         WHERE actor IS NOT NULL AND datetime IS NOT NULL
     )

@@ -24,7 +24,8 @@ class ZoneActivity(StreamJob):
         self._counts = KeyedTable(
             self.spark,
             f"{output}/counts",
-            "month DATE, week DATE, zone_id STRING, week_message BIGINT, week_reaction BIGINT, week_subscription BIGINT",
+            "month DATE, week DATE, zone_id STRING,"
+            " week_message BIGINT, week_reaction BIGINT, week_subscription BIGINT",
             keys=ZONE_WEEK,
         )
 
