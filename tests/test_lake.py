@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.support.results import assert_same_rows, tuples
-from tests.support.tables import PERTH, SYDNEY, delivered, message
+from tests.support.tables import PERTH, SYDNEY, delivered, message, write_table
 from wayfold.plans.lake.importing import conform, import_log
 from wayfold.plans.lake.loading import MergedLog, append_deliveries, write_lake
+from wayfold.sources import schemas
 from wayfold.sources.events import Days, read_log
 from wayfold.sources.raw import RawLayer
 
@@ -70,6 +71,18 @@ def test_deliveries_that_are_resumed_or_repeated_double_nothing(raw_of, output):
         assert tuples(raw.spark.read.parquet(merged.quarantine_path), "event_id") == [(undated["event_id"],)]
 
 
+def test_what_the_tasks_of_a_killed_append_left_behind_never_joins_the_log(raw_of, output):
+    inbox = delivered("2022-06-01", message(1, "2022-03-02", SYDNEY))
+    raw = raw_of(message(1, "2022-03-01", SYDNEY), inbox=inbox)
+    merged = MergedLog(raw.spark, output)
+    merged.start_from(raw.log())
+    # Made up for the test: the file of a task that had finished when its job was killed.
+    write_table(Path(merged.path, "_temporary/0/task_0_0000_m_0", f"date={SECOND}", "0.parquet"), schemas.INBOX, inbox)
+
+    merged.append(raw.inbox())
+    assert tuples(merged.read(), "date") == [(FIRST,), (SECOND,)]
+
+
 def loose_log(spark, sender="7"):
     """Two equal rows on each of two days, with text for numbers and an instant for a time."""
     record = f"""struct('{sender}' AS message_from, '2022-03-13 02:30:00.5' AS datetime,

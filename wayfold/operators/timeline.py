@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
-from wayfold.operators.skew import hot_keys, shuffle_partitions, spread
+from wayfold.operators.skew import hot_keys, shuffle_partitions
 from wayfold.sources.workspace import materialize
 
 
@@ -115,7 +115,7 @@ def along_timelines(
     """
     hot = hot_keys(rows, keys, Limit.WINDOW_ROWS)
     ordinary = rows if hot is None else rows.join(hot, list(keys), "left_anti")
-    result = compute(spread(ordinary, *keys), Timeline(keys, order))
+    result = compute(ordinary.repartition(*keys), Timeline(keys, order))
     if hot is None:
         return result
     return result.unionByName(compute(rows.join(hot, list(keys), "left_semi"), SlicedTimeline(keys, order)))

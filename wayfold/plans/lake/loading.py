@@ -14,7 +14,7 @@ from wayfold.operators.totals import add_up
 from wayfold.sources import files, schemas
 from wayfold.sources.events import ALL_DAYS, Days, read_log
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.sinks import replace_days, replace_partitions
+from wayfold.sources.sinks import append_partitions, replace_days, replace_partitions
 from wayfold.sources.workspace import materialize, work_folder
 
 
@@ -75,7 +75,7 @@ class MergedLog:
         salt = Salt(missing, ["delivered_on", "date"], Limit.FILE_ROWS)
         for day in delivery_days(missing):
             delivery = missing.where(Days.only(day).condition("delivered_on"))
-            salt.deal_by_day(delivery).write.parquet(self.path, mode="append", partitionBy="date")
+            append_partitions(salt.deal_by_day(delivery), self.path, "date")
 
     def outcomes(self, inbox: DataFrame) -> DataFrame:
         """What became of each delivered event, beside the date and position that the log holds for it."""

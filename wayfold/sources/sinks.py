@@ -5,6 +5,7 @@ Every task writes one file for each partition that it has rows for, so callers g
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,16 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return read_like(frame, path)
 
 
+def append_partitions(frame: DataFrame, path: str, column: str) -> None:
+    """Add rows to a partitioned table.
+
+    Hadoop publishes all finished tasks that it finds under the attempt number, which is 0 unless it is set. A
+    number of its own keeps a write from publishing the tasks of an earlier one that was killed.
+    """
+    writer = frame.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=column)
+
+
 def replace_partitions(frame: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that the frame has rows for, and leave all others."""
     frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))
