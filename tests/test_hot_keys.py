@@ -60,6 +60,11 @@ def test_hot_keys_are_those_above_the_limit(spark, cramped, histories):
     assert tuples(hot_keys(frame_of(cramped, histories), ["key"], Limit.WINDOW_ROWS)) == [(0, 310), (1, 400)]
 
 
+def test_the_sizes_of_large_keys_are_estimated_closely(spark):
+    rows = spark.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 15 = 1 THEN -2 ELSE id END AS key")
+    assert tuples(hot_keys(rows, ["key"], Limit.WINDOW_ROWS)) == [(-1, pytest.approx(1_000_000, rel=0.2))]
+
+
 def test_salted_joins_equal_plain_joins(any_session, histories):
     rows = frame_of(any_session, histories)
     other = any_session.range(12).selectExpr("id % 4 + 1 AS key", "id AS partner")

@@ -18,6 +18,9 @@ from wayfold.limits import Limit
 # any other, and holds less than one row in this many.
 MAX_HOT_KEYS = 100_000
 
+# The size of a key at the limit is estimated from this many of its rows, and so to about 7%.
+_PROBED_ROWS_AT_LIMIT = 200
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the rows' session gives a shuffle."""
@@ -32,11 +35,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
     """The keys with more rows than the limit and their `key_rows`, ready to broadcast; `None` if there are none.
 
-    This runs a job that reads only the key columns.
+    This runs a job that reads only the key columns. Counting every key would shuffle about as many rows as the work
+    that it prepares, so the sizes are estimated. They decide which task gets a row, and never whether it counts.
     """
-    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows")).where(f"key_rows > {limit.of(rows)}")
-    hottest = counts.orderBy(F.expr("-key_rows")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hottest, counts.schema)) if len(hottest) else None
+    fraction = min(_PROBED_ROWS_AT_LIMIT / limit.of(rows), 1.0)
+    probed = rows.selectExpr(*keys).sample(fraction, seed=0)
+    sizes = probed.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {fraction}D) AS key_rows"))
+    hottest = sizes.where(f"key_rows > {limit.of(rows)}").orderBy(F.expr("-key_rows")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema)) if len(hottest) else None
 
 
 class Salt:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfold.operators.deliveries import delivery_days, unseen
 from wayfold.sources import files
 from wayfold.sources.batches import AppendTable
 from wayfold.sources.events import Days, flatten
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize, scratch_space
+from wayfold.sources.workspace import scratch_space
 
 FIRST_LOAD = 0
 
@@ -24,18 +25,25 @@ def batch_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def day_of(batch: int) -> date:
+    """The delivery day of a batch number."""
+    return date(batch // 10_000, batch // 100 % 100, batch % 100)
+
+
 class Ledger:
     """Records, beside a stored mart, which events it has accepted and which batches are applied.
 
-    A batch's events are stored before the mart sees them, and the batch is ticked off afterwards. An
-    interrupted batch is therefore offered again with the very same events, whatever has arrived since.
+    Events are stored, with the day that they are due on, before the mart sees them, and each day's batch is ticked
+    off afterwards. An interrupted batch is therefore offered again with the very same events, whatever has arrived
+    since.
     """
 
     def __init__(self, raw: RawLayer, folder: str) -> None:
         self._raw = raw
         self._ticks = f"{folder}/ledger/applied"
         self._logged = AppendTable(raw.spark, f"{folder}/ledger/logged", "event_id BIGINT")
-        self._accepted = AppendTable(raw.spark, f"{folder}/ledger/accepted", raw.events().schema.toDDL())
+        event_columns = raw.events().schema.toDDL()
+        self._accepted = AppendTable(raw.spark, f"{folder}/ledger/accepted", f"{event_columns}, delivered_on DATE")
 
     def is_applied(self, batch: int) -> bool:
         """Whether the batch is ticked off."""
@@ -50,28 +58,30 @@ class Ledger:
             events = self._raw.events()
             self._logged.append(FIRST_LOAD, events.select("event_id"))
             self._apply(apply, FIRST_LOAD, events)
+        self._apply_accepted(apply)
+        self._accept_waiting(at_once)
+        self._apply_accepted(apply)
 
-        accepted = self._accepted.batches()
-        if accepted and not self.is_applied(accepted[-1]):
-            self._apply(apply, accepted[-1], self._accepted.read_batches(accepted[-1:]).drop("batch"))
-
-        inbox = flatten(self._raw.inbox())
-        waiting = [day for day in delivery_days(inbox) if batch_of(day) > max(accepted, default=FIRST_LOAD)]
-        if waiting:
-            with scratch_space(self._raw.spark):
-                self._accept(apply, inbox, waiting[-1:] if at_once else waiting)
-
-    def _accept(self, apply: ApplyBatch, inbox: DataFrame, days: list[date]) -> None:
-        """Apply one batch for each day, after a single pass over the known ids for all of them.
+    def _accept_waiting(self, at_once: bool) -> None:
+        """Store the new events of all waiting deliveries, after a single pass over the known ids.
 
-        The first batch has no lower end, so it also takes a delivery that came in out of turn.
+        A delivery that came in out of turn joins the first batch that is still to come.
         """
-        known = self._logged.read().union(self._accepted.read().select("event_id"))
-        fresh, since = materialize(unseen(inbox, known)), None
-        for day in days:
-            events = self._accepted.append(batch_of(day), fresh.where(Days(since, day).condition("delivered_on")))
-            self._apply(apply, batch_of(day), events)
-            since = day + timedelta(days=1)
+        inbox, last_accepted = flatten(self._raw.inbox()), max(self._accepted.batches(), default=FIRST_LOAD)
+        waiting = [day for day in delivery_days(inbox) if batch_of(day) > last_accepted]
+        if waiting:
+            known = self._logged.read().union(self._accepted.read().select("event_id"))
+            due_on = F.expr(f"greatest(delivered_on, DATE '{waiting[-1 if at_once else 0]}')")
+            self._accepted.append(batch_of(waiting[-1]), unseen(inbox, known).withColumn("delivered_on", due_on))
+
+    def _apply_accepted(self, apply: ApplyBatch) -> None:
+        last = max(self._accepted.batches(), default=FIRST_LOAD)
+        if self.is_applied(last):
+            return
+        events = self._accepted.read_batches([last]).drop("batch")
+        for day in sorted({*delivery_days(events), day_of(last)}):
+            if not self.is_applied(batch_of(day)):
+                self._apply(apply, batch_of(day), events.where(Days.only(day).condition("delivered_on")))
 
     def _apply(self, apply: ApplyBatch, batch: int, events: DataFrame) -> None:
         with scratch_space(self._raw.spark):

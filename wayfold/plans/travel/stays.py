@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators import social, trails
+from wayfold.operators.skew import Salt
 from wayfold.operators.timeline import along_timelines
 from wayfold.operators.trails import HOME_MIN_DAYS
 from wayfold.operators.zones import Zones
@@ -70,7 +71,7 @@ def trips(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
     stays = materialize(stays)
     users = stays.groupBy("user_id").agg(trails.latest_home(min_days), F.expr("max(stay_no) AS last_stay"))
     settled = materialize(users.where("home_city IS NOT NULL"))
-    marked = stays.join(settled, "user_id").selectExpr("*", "city = home_city AS at_home")
+    marked = Salt(stays, ["user_id"]).look_up(stays, settled).selectExpr("*", "city = home_city AS at_home")
     runs = along_timelines(marked, ["user_id"], ["stay_no"], lambda rows, line: line.with_run_number(rows, "at_home"))
     # Runs at home and away alternate, so every second run after the first one at home is a trip.
     return (
