@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.results import tuples
 from tests.support.tables import DARWIN, PERTH, SYDNEY, message, north_of, subscription, write_tables
+from wayfold.operators.social import nearby_pair_counts
 from wayfold.plans.marts.friends import write_recommendations
 from wayfold.sources.raw import RawLayer
 
@@ -71,3 +72,11 @@ def test_the_radius_is_a_parameter(raw_of, output):
     raw = raw_of(*co_subscribers(1, PERTH, north_of(PERTH, 40)))
     assert write_recommendations(raw, output, radius_km=50).count() == 1
     assert write_recommendations(raw, output, radius_km=30).count() == 0
+
+
+def test_a_crowd_on_one_spot_is_counted_without_listing_its_pairs(spark):
+    """Listing them would take twenty billion rows. The one neighbour across the border has an id in their middle."""
+    crowd = 200_000
+    position = "if(id = 10, 0.001D, 0D) AS lat", "if(id = 10, 0.001D, 0D) AS lon"
+    users = spark.range(crowd + 1).selectExpr("id AS user_id", *position, "if(id = 10, 'b', 'a') AS zone_id")
+    assert tuples(nearby_pair_counts(users)) == [("a", crowd * (crowd - 1) // 2 + 10), ("b", crowd - 10)]
