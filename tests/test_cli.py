@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support.results import tuples
@@ -37,6 +40,11 @@ def test_a_stream_catches_up_and_ends(run, capsys):
     assert capsys.readouterr().out.count("Perth") == 2
 
 
+def test_the_readme_lists_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == set(reports())
+
+
 @pytest.mark.parametrize(("command", "names"), [([], cli.JOBS), (["stream"], cli.STREAMS), (["report"], reports())])
 def test_the_help_lists_everything(command, names, capsys):
     with pytest.raises(SystemExit) as ended:

@@ -44,14 +44,13 @@ class RecommendationStore:
         contacted = _append_new(self._contacts, batch, social.contacts(events))
         touched = materialize(seen.select("user_id").union(subscribed.select("user_id")).distinct())
 
-        old = _in_doubt(self.table.read(before=batch), touched, contacted)
-        new = self._pairs_around(touched, batch)
-        self.table.merge(batch, self.changes.append(batch, changes_between(old, new, PAIR)))
+        in_doubt = _pairs_of(touched, self.table, batch).union(self.table.read(before=batch, among=contacted))
+        acquainted = _pairs_of(touched, self._contacts, batch).union(contacted)
+        changes = changes_between(in_doubt.distinct(), self._pairs_around(touched, acquainted, batch), PAIR)
+        self.table.merge(batch, self.changes.append(batch, changes))
 
-    def _pairs_around(self, users: DataFrame, batch: int) -> DataFrame:
-        sightings, followed, acquainted = (
-            table.read(before=batch + 1) for table in (self._sightings, self._subscriptions, self._contacts)
-        )
+    def _pairs_around(self, users: DataFrame, acquainted: DataFrame, batch: int) -> DataFrame:
+        sightings, followed = self._sightings.read(before=batch + 1), self._subscriptions.read(before=batch + 1)
         marked = sightings.join(users.withColumn("touched", F.lit(True)), "user_id", "left")
         return social.recommendations(
             marked, followed, acquainted, self._zones, self._radius_km, involving="touched IS NOT NULL"
@@ -62,15 +61,10 @@ def _append_new(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
     return table.append(batch, rows.join(table.read(before=batch, among=rows), table.columns, "left_anti"))
 
 
-def _in_doubt(pairs: DataFrame, users: DataFrame, contacted: DataFrame) -> DataFrame:
-    """The pairs that involve one of the users or have just been in contact."""
-    return (
-        pairs.join(users.selectExpr("user_id AS user_left", "true AS left_touched"), "user_left", "left")
-        .join(users.selectExpr("user_id AS user_right", "true AS right_touched"), "user_right", "left")
-        .join(contacted.withColumn("contacted", F.lit(True)), PAIR, "left")
-        .where("left_touched OR right_touched OR contacted")
-        .select(*pairs.columns)
-    )
+def _pairs_of(users: DataFrame, table: AppendTable | KeyedTable, batch: int) -> DataFrame:
+    """The pairs stored before the batch, once for each of their two users who is among those given."""
+    as_left, as_right = (table.read(before=batch, among=users.toDF(side)) for side in PAIR)
+    return as_left.union(as_right)
 
 
 def update_recommendations(raw: RawLayer, output: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
@@ -82,5 +76,8 @@ def update_recommendations(raw: RawLayer, output: str, radius_km: float = FRIEND
 
 
 def recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The recommendations that appear, vanish or change once the deliveries are added to the log."""
+    """Give the edits that bring a copy of the recommendations up to date with the inbox.
+
+    One row per pair that is added, changed or removed. A removed pair keeps its old values.
+    """
     return update_recommendations(RawLayer.in_folder(spark, folder), work_folder(spark, "recommendation_changes"))

@@ -58,5 +58,8 @@ def update_user_mart(raw: RawLayer, output: str) -> DataFrame:
 
 
 def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the user mart of the log, then upsert the users that each delivery touches."""
+    """Bring a stored user mart up to date delivery by delivery, without a rebuild.
+
+    The result equals the user mart of the log and all new events together.
+    """
     return update_user_mart(RawLayer.in_folder(spark, folder), work_folder(spark, "user_mart_incremental"))

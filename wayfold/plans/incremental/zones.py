@@ -85,5 +85,8 @@ def update_zone_mart(raw: RawLayer, output: str) -> DataFrame:
 
 
 def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the zone mart of the log, then restate the weeks and months that each delivery changes."""
+    """Bring a stored zone mart up to date delivery by delivery, past weeks included.
+
+    The result equals the zone mart of the log and all new events together.
+    """
     return update_zone_mart(RawLayer.in_folder(spark, folder), work_folder(spark, "zone_mart_incremental"))

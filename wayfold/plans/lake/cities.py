@@ -29,7 +29,10 @@ def write_city_directory(raw: RawLayer, output: str) -> DataFrame:
 
 
 def city_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the hand-kept city file, attach time zones and mark the rows that can't be used."""
+    """Turn the hand-kept city file into a typed table, and set its faulty rows aside for repair.
+
+    One row per row of the file. Coordinates are in radians, and null unless the row is `usable`.
+    """
     raw = RawLayer.in_folder(spark, folder).with_frozen_cities()
     return write_city_directory(raw, work_folder(spark, "city_directory"))
 
@@ -52,6 +55,9 @@ def audit_timezones(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def timezone_map_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Show where local times depend on the choice of time zone map, and which zones lack an entry."""
+    """Count the local times that recommendations get wrong by knowing only the major cities' time zones.
+
+    One row per usable city. `mapped` is false where the name is in neither map, often for a typing error.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return audit_timezones(raw.events(), Zones(raw.cities()))

@@ -37,7 +37,10 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 
 def events_flat(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the nested log into one typed row per event."""
+    """Present the log as plain columns without copies, for ad-hoc analysis.
+
+    One row per event, with its actor, kind flags, week and month.
+    """
     return typed_events(RawLayer.in_folder(spark, folder).events())
 
 
@@ -70,5 +73,8 @@ def daily_faults(events: DataFrame) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, per day, the faults that make the marts lose or misplace events."""
+    """Monitor the log's missing positions, missing users and wrong clocks.
+
+    One row per day. An event counts under every fault that it shows.
+    """
     return daily_faults(RawLayer.in_folder(spark, folder).events())

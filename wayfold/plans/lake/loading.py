@@ -38,7 +38,10 @@ def write_lake(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
 
 
 def event_lake_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw log into a day-partitioned lake and account for every row."""
+    """Write the raw log to a lake with one folder per day, so that jobs can read single days.
+
+    Returns one row per day, in which every row read is accounted for as repeated, quarantined or stored.
+    """
     return write_lake(RawLayer.in_folder(spark, folder), work_folder(spark, "lake"))
 
 
@@ -104,5 +107,8 @@ def append_deliveries(raw: RawLayer, output: str) -> DataFrame:
 
 
 def event_log_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the daily deliveries into the log, taking in late events and ignoring those sent again."""
+    """Add the inbox to the stored log, so that each event is in it exactly once.
+
+    Returns one row per event and delivery, with its `outcome`: quarantined, known, resent or appended.
+    """
     return append_deliveries(RawLayer.in_folder(spark, folder), work_folder(spark, "merged_log"))

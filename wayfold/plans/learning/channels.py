@@ -56,5 +56,8 @@ def _by_popularity(followed: DataFrame, sizes: DataFrame, count: int) -> DataFra
 
 
 def channel_suggestions(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:
-    """Suggest the ten channels that each subscriber is most likely to follow next."""
+    """Offer each subscriber ten channels that people with their channels also follow.
+
+    One row per user and `rank`, from the subscriptions before the cut day.
+    """
     return suggest_channels(social.subscriptions(History(RawLayer.in_folder(spark, folder).events(), cut_day).events))

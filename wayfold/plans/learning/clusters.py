@@ -44,7 +44,10 @@ def write_learned_zones(raw: RawLayer, output: str, count: int = 25) -> DataFram
 
 
 def learned_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn 25 zone centres from where users are, and assign each user to the nearest."""
+    """Draw up a city directory of 25 zones from the users' own positions.
+
+    It is stored in the format of the hand-kept file. Returns one row per located user with their zone.
+    """
     return write_learned_zones(RawLayer.in_folder(spark, folder), work_folder(spark, "learned_zones"))
 
 
@@ -123,7 +126,10 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
 
 
 def mobility_segments(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
-    """Discover kinds of users from their movement, such as settled people, commuters, travellers and movers."""
+    """Sort users into types by the way they travel, and portray each type.
+
+    One row per segment, with a `kind` in plain words, its size and its average habits.
+    """
     raw = RawLayer.in_folder(spark, folder)
     habits = movement_habits(raw.events(), Zones(raw.cities()))
     return describe_segments(with_segment(habits, count))

@@ -121,6 +121,9 @@ def next_cities(history: History, zones: Zones) -> DataFrame:
 
 
 def next_city_prediction(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:
-    """Predict from travel histories which city each user will go to next."""
+    """Name the city that each user is most likely to visit next.
+
+    One row per user with a located message before the cut day. Nothing later is looked at.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return next_cities(History(raw.events(), cut_day), Zones(raw.cities()))

@@ -72,7 +72,10 @@ def lapse_probabilities(history: History) -> DataFrame:
 
 
 def user_lapse_prediction(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:
-    """Predict which recently active users will fall silent, so that friend suggestions can reach them first."""
+    """Score active users by the risk that they do nothing next month.
+
+    One row per user active in the month before the cut day. Nothing later is looked at.
+    """
     return lapse_probabilities(History(RawLayer.in_folder(spark, folder).events(), cut_day))
 
 
@@ -96,5 +99,8 @@ def contact_probabilities(history: History) -> DataFrame:
 
 
 def contact_prediction(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:
-    """Predict which friend recommendations will lead to a conversation, so that the best are shown first."""
+    """Score recommendations by the chance that the two will write within a month.
+
+    One row per pair recommended on the eve of the cut day. Nothing later is looked at.
+    """
     return contact_probabilities(History(RawLayer.in_folder(spark, folder).events(), cut_day))

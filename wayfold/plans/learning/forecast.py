@@ -61,6 +61,9 @@ def extend_series(values: dict[int, int], horizon: int) -> list[float]:
 
 
 def zone_activity_forecast(spark: SparkSession, folder: str, cut_day: date = FORECAST_START) -> DataFrame:
-    """Forecast each zone's daily active users two weeks ahead."""
+    """Project each zone's daily audience over the two weeks from the cut day.
+
+    One row per zone and day. `naive` repeats the last known week, as a yardstick.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return forecast_active_users(History(raw.events(), cut_day), Zones(raw.cities()))

@@ -30,7 +30,10 @@ def write_recommendations(
 
 
 def friend_recommendations(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """Build and store the friend recommendations, and return them without the time stamp."""
+    """Store the pairs of strangers who have a channel in common and were last seen close together.
+
+    One row per pair, returned without the stored time stamp of the run.
+    """
     raw = RawLayer.in_folder(spark, folder).with_frozen_cities()
     stored = write_recommendations(raw, work_folder(spark, "friend_recommendations"), radius_km=radius_km)
     return stored.drop("processed_dttm")

@@ -75,5 +75,8 @@ def _write_with_retry(mart: Mart, raw: RawLayer, path: str, days: Days) -> DataF
 
 
 def daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh all three marts and return one row of control totals for each."""
+    """Rebuild the three marts in turn, as the nightly run does.
+
+    Returns one row of control totals per mart, read back from what was stored.
+    """
     return refresh_marts(RawLayer.in_folder(spark, folder), work_folder(spark, "marts"))

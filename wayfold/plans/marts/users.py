@@ -31,18 +31,27 @@ def write_user_mart(
 
 
 def user_mart(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Build and store the user mart."""
+    """Store where each user is now, where they live and which cities they have passed through.
+
+    One row per sender of a located message on the given days.
+    """
     raw = RawLayer.in_folder(spark, folder).with_frozen_cities()
     return write_user_mart(raw, work_folder(spark, "user_mart"), days)
 
 
 def user_mart_one_day(spark: SparkSession, folder: str, day: date = RUN_DAY) -> DataFrame:
-    """Build and store the user mart from one day's messages, which are too few to show a home."""
+    """Store the user mart of a single day's messages.
+
+    One day is too short to show a home, so `home_city` is always null.
+    """
     return user_mart(spark, folder, Days.only(day))
 
 
 def current_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's current city and local time alone, in one shuffle."""
+    """Give each user's current city and local time, for callers that need no history.
+
+    It takes one pre-aggregated shuffle, and agrees with the user mart.
+    """
     raw = RawLayer.in_folder(spark, folder)
     latest = trails.trail_end(trails.zoned_messages(raw.events(), Zones(raw.cities()), "timezone"))
     return latest.select("user_id", F.col("city").alias("act_city"), local_time("datetime").alias("local_time"))
@@ -71,5 +80,8 @@ def write_snapshots(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFr
 
 
 def user_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the user mart as it stood at each month end."""
+    """Store what the user mart would have said at the end of each month.
+
+    One partition per `as_of` day. Events filed later have no part in it, whatever their own time.
+    """
     return write_snapshots(RawLayer.in_folder(spark, folder), work_folder(spark, "user_mart_snapshots"))

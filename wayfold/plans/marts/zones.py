@@ -29,16 +29,25 @@ def write_zone_mart(raw: RawLayer, output: str, days: Days = ALL_DAYS, per_event
 
 
 def zone_mart(spark: SparkSession, folder: str, days: Days = ALL_DAYS, per_event: bool = False) -> DataFrame:
-    """Build and store the zone mart."""
+    """Store how busy each zone was, week by week and month by month.
+
+    One row per month, week and zone. Unless `per_event`, a user counts once per position and day.
+    """
     raw = RawLayer.in_folder(spark, folder).with_frozen_cities()
     return write_zone_mart(raw, work_folder(spark, "zone_mart"), days, per_event)
 
 
 def zone_mart_one_day(spark: SparkSession, folder: str, day: date = RUN_DAY) -> DataFrame:
-    """Build and store the zone mart from one day, on which every active user counts as new."""
+    """Store the zone mart of a single day.
+
+    Knowing no earlier day, it takes every active user for new.
+    """
     return zone_mart(spark, folder, Days.only(day))
 
 
 def zone_mart_per_event(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Build and store the zone mart with every event counted."""
+    """Store the zone mart with a user's repeated events at one place all counted.
+
+    Its rows are those of `zone_mart`, but measure traffic rather than presence.
+    """
     return zone_mart(spark, folder, days, per_event=True)

@@ -14,7 +14,10 @@ from wayfold.sources.workspace import materialize
 
 
 def recommendation_hops(spark: SparkSession, folder: str, depth: int = 4) -> DataFrame:
-    """Tell how many two-way contacts chain the users of each recommendation together; null beyond `depth`."""
+    """Measure how far apart in the network the two users of a recommendation are.
+
+    `hops` counts two-way contacts on the shortest chain, and is null beyond `depth`.
+    """
     events = RawLayer.in_folder(spark, folder).events()
     return hop_counts(social.two_way_contacts(events), social.friend_candidates(events).select(*PAIR), depth)
 
@@ -28,6 +31,9 @@ def zones_by_contacts(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def city_from_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    """Infer a zone for users without a position by spreading known zones through their contacts."""
+    """Place users who share no position where most of their contacts are.
+
+    One row per located or contacted user, with the step that reached them and their votes, or nulls.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return zones_by_contacts(raw.events(), Zones(raw.cities()))

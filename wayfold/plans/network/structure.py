@@ -11,18 +11,27 @@ from wayfold.sources.raw import RawLayer
 
 
 def contact_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Split users into circles connected by two-way conversations, each named by its smallest user id."""
+    """Find the islands of the network: users who can reach each other through answered messages.
+
+    One row per user with a two-way contact. An island is named by its smallest user id.
+    """
     links = social.two_way_contacts(RawLayer.in_folder(spark, folder).events())
     return connected_components(links).toDF("user_id", "component_id", "component_size")
 
 
 def contact_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Divide the contact graph into tightly knit communities, each named by its smallest user id."""
+    """Group users with those whom they mostly talk to.
+
+    One row per user with a contact. A community is named by its smallest user id.
+    """
     contacts = social.contacts(RawLayer.in_folder(spark, folder).events())
     return communities(contacts).toDF("user_id", "degree", "community_id", "community_size")
 
 
 def contact_influence(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each user by PageRank along who writes to whom, beside the number of users who wrote to them."""
+    """Rate users by who writes to them, using PageRank.
+
+    One row per user with a contact. Scores average 1; `writers` counts those who wrote to the user.
+    """
     messages = social.direct_messages(RawLayer.in_folder(spark, folder).events())
     return page_rank(messages.select("sender", "recipient").distinct()).toDF("user_id", "score", "writers")

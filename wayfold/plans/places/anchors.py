@@ -77,6 +77,9 @@ def _merge(spots: DataFrame, *cube: str) -> DataFrame:
 
 
 def user_anchor_point(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each user's typical position, which trips and stray fixes barely move."""
+    """Pin each user to one point that outliers can't drag away.
+
+    One row per user with a located event, with the mean distance from the point to their events.
+    """
     acted = RawLayer.in_folder(spark, folder).events().where("actor IS NOT NULL").where(is_located())
     return anchor_points(acted.selectExpr("event_id", "actor AS user_id", "lat", "lon").distinct())

@@ -31,7 +31,10 @@ def placed_events(events: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def nearest_place(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign every located event to the nearest place."""
+    """Label events with the closest suburb or venue.
+
+    One row per located event. The search has no radius, and is exact for a directory of any size.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return placed_events(raw.events(), raw.places())
 
@@ -65,7 +68,10 @@ def usual_places(events: DataFrame, zones: Zones, places: DataFrame) -> DataFram
 
 
 def home_and_work_places(spark: SparkSession, folder: str) -> DataFrame:
-    """Find where each user usually is at night, and where during working hours."""
+    """Infer each user's home and workplace from where they are at which local hour.
+
+    One row per user with an event at night or in weekday office hours. Either place may be null.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return usual_places(raw.events(), Zones(raw.cities()), raw.places())
 
@@ -91,7 +97,10 @@ def coverage_gaps(
 
 
 def directory_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find places that should become zones: those that draw activity far from every city."""
+    """Propose additions to the city directory: lively places that no city is close to.
+
+    One row per place within 10 km of events that are over 50 km from any city.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return coverage_gaps(raw.events(), Zones(raw.cities()), raw.places())
 

@@ -27,5 +27,9 @@ def similar_footprints(
 
 
 def approx_similar_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Find users with similar footprints without comparing all pairs. The filter used happens to miss none."""
+    """Spot accounts that haunt the same places, and may be partners or one person.
+
+    One row per pair whose map cells overlap by three tenths. The filter that avoids comparing all pairs misses
+    none.
+    """
     return similar_footprints(RawLayer.in_folder(spark, folder).events())

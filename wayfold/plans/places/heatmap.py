@@ -26,5 +26,8 @@ def heatmap(events: DataFrame, zoom_levels: Sequence[int] = (1, 10, 100)) -> Dat
 
 
 def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    """Aggregate located events into map cells at three zoom levels."""
+    """Count events and users on map tiles of 1, 0.1 and 0.01 degrees, ready to draw.
+
+    One row per tile size and tile with any event.
+    """
     return heatmap(RawLayer.in_folder(spark, folder).events())

@@ -59,5 +59,8 @@ def _cluster_cores(cores: DataFrame, radius_km: float) -> DataFrame:
 
 
 def location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """Find neighbourhoods as dense clusters of users' last positions."""
+    """Outline the neighbourhoods where users cluster, without using any directory.
+
+    One row per located user, with their `role` in a cluster and its id, which is null for noise.
+    """
     return density_clusters(social.last_positions(RawLayer.in_folder(spark, folder).events()))

@@ -22,7 +22,10 @@ COVERAGE_RADII_KM = (1, 2, 5, 10, 25, 50)
 
 
 def near_pairs(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """Find all pairs of users whose last known positions are within the radius."""
+    """Pair up all users who were last seen within the radius of each other.
+
+    One row per pair with its distance, whatever their channels and contacts.
+    """
     return social.nearby_pairs(social.last_positions(RawLayer.in_folder(spark, folder).events()), radius_km)
 
 
@@ -38,7 +41,10 @@ def closest_users(positions: DataFrame, count: int = 5) -> DataFrame:
 
 
 def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each user's five nearest users at any distance, for places where nobody is close by."""
+    """Give everyone five neighbours, however remote they are.
+
+    One row per user and `rank`. Equal distances go by the smaller id.
+    """
     return closest_users(social.last_positions(RawLayer.in_folder(spark, folder).events()))
 
 
@@ -96,5 +102,8 @@ def encounters(
 
 
 def colocation_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Find users who were within 1 km and 30 minutes of each other anywhere in their history."""
+    """Find users whose paths have crossed, within 1 km and 30 minutes.
+
+    One row per pair: on how many days, when first and last, and how close at the closest.
+    """
     return encounters(RawLayer.in_folder(spark, folder).events())

@@ -43,7 +43,10 @@ def active_users_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_zone_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each zone's active users by day, week and month from stored daily sketches."""
+    """Estimate each zone's audience for any day, week or month without reading the log again.
+
+    One sketch per zone and day is stored, and all three periods are merged from those.
+    """
     sketches = write_daily_sketches(RawLayer.in_folder(spark, folder), work_folder(spark, "zone_user_sketches"))
     return active_users_by_period(sketches)
 
@@ -71,7 +74,10 @@ def zone_overlaps(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def approx_zone_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate for every two zones how many users were active in both."""
+    """Estimate how many people each two zones have in common.
+
+    One row per pair of zones with users, beside the distance between their centres.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return zone_overlaps(raw.events(), Zones(raw.cities()))
 
@@ -100,5 +106,8 @@ def channel_reach(events: DataFrame) -> DataFrame:
 
 
 def approx_channel_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how many people each channel reaches through its subscribers and their contacts."""
+    """Estimate how far word of mouth could carry a channel's posts.
+
+    One row per channel. `reach` counts its followers and all their contacts, each once.
+    """
     return channel_reach(RawLayer.in_folder(spark, folder).events())

@@ -26,7 +26,10 @@ def distance_quantiles(events: DataFrame, zones: Zones, rank_error: float = 0.00
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how far from the city centre events happen."""
+    """Estimate how far each zone sprawls around its centre.
+
+    One row per zone and month, with the distances that hold 50%, 90% and 99% of its events.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return distance_quantiles(raw.events(), Zones(raw.cities()))
 
@@ -60,5 +63,8 @@ def busiest_cells(
 
 
 def approx_busiest_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each month's busiest map cells with memory that doesn't grow with the number of cells."""
+    """Pick out the map cells with a large share of each month's rows, in one pass and fixed memory.
+
+    No cell with 0.5% of the rows is missed, and none with less than 0.4% appears. Copies count.
+    """
     return busiest_cells(RawLayer.in_folder(spark, folder).events())

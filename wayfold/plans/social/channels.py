@@ -28,7 +28,10 @@ def subscription_history(events: DataFrame) -> DataFrame:
 
 
 def channel_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive the table of who follows which channel, and since when."""
+    """Reduce subscription events to the current list of followers.
+
+    One row per user and channel, with the first day, the number of times and the size of the channel.
+    """
     return subscription_history(RawLayer.in_folder(spark, folder).events())
 
 
@@ -42,7 +45,10 @@ def candidate_pools(events: DataFrame) -> DataFrame:
 
 
 def channel_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Size each user's pool of friend candidates before the distance rule."""
+    """Count how many strangers each user could be recommended if distance were no object.
+
+    One row per subscriber. The counts are exact, although the pairs behind them are never listed.
+    """
     return candidate_pools(RawLayer.in_folder(spark, folder).events())
 
 
@@ -57,7 +63,10 @@ def similar_interests(events: DataFrame, min_shared: int = 2, min_jaccard: Fract
 
 
 def similar_interest_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find users anywhere who follow largely the same channels."""
+    """Match users by taste, wherever they are.
+
+    One row per pair who share two channels or more, and half of all that either follows.
+    """
     return similar_interests(RawLayer.in_folder(spark, folder).events())
 
 
@@ -77,5 +86,8 @@ def closest_channels(events: DataFrame, count: int = 5) -> DataFrame:
 
 
 def channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """List for each channel the five channels whose audience overlaps most with its own."""
+    """Name up to five related channels for each channel, by the followers that they share.
+
+    One row per channel and `rank`, by Jaccard similarity. It takes two shared followers.
+    """
     return closest_channels(RawLayer.in_folder(spark, folder).events())

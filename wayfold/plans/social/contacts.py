@@ -15,7 +15,10 @@ _BAND_LIMITS_KM = (1, 10, 100, 1000)
 
 
 def contact_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Derive the undirected graph of users who ever exchanged a direct message, with counts per direction."""
+    """List who has been in touch with whom.
+
+    One row per pair `u1 < u2`, with the direct messages that each sent and the days of the first and last.
+    """
     counts = social.contact_counts(RawLayer.in_folder(spark, folder).events())
     return counts.toDF("u1", "u2", "sent_by_u1", "sent_by_u2", "mutual", "first_date", "last_date")
 
@@ -38,7 +41,10 @@ def distance_bands(events: DataFrame) -> DataFrame:
 
 
 def contact_distance_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how far apart users in contact are, to judge the radius and the shared-channel rule."""
+    """Check the recommendation rules against real contacts: how close they are and what they share.
+
+    One row per band of distance between the last positions.
+    """
     return distance_bands(RawLayer.in_folder(spark, folder).events())
 
 
@@ -53,5 +59,8 @@ def friends_of_friends(contacts: DataFrame, min_common: int = 2) -> DataFrame:
 
 
 def mutual_contact_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest users who never wrote to each other but have at least two contacts in common."""
+    """Propose introductions between strangers who know the same people.
+
+    One row per pair with two common contacts or more. A contact who knows everyone adds little to the `score`.
+    """
     return friends_of_friends(social.contacts(RawLayer.in_folder(spark, folder).events()))

@@ -21,7 +21,10 @@ from wayfold.sources.workspace import materialize
 
 
 def near_pairs_sharing_channel(spark: SparkSession, folder: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """The pairs that pass the distance and channel rules, in contact or not, with distance and shared channels."""
+    """List the neighbours with a channel in common, whether or not they have been in touch.
+
+    One row per pair, with its distance and number of shared channels.
+    """
     events = RawLayer.in_folder(spark, folder).events()
     return social.nearby_co_subscribers(social.last_positions(events), social.subscriptions(events), radius_km)
 
@@ -36,7 +39,10 @@ def ranked_suggestions(events: DataFrame, count: int = 10, radius_km: float = FR
 
 
 def ranked_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn recommended pairs into at most ten suggestions per user, with the reasons to show."""
+    """Pick the ten recommendations to show each user first.
+
+    One row per user and `rank`, with the shared channels, common contacts and distance that decided it.
+    """
     return ranked_suggestions(RawLayer.in_folder(spark, folder).events())
 
 
@@ -66,7 +72,10 @@ def funnel(events: DataFrame, zones: Zones, radius_km: float = FRIEND_RADIUS_KM)
 
 
 def recommendation_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Show per zone how many nearby pairs survive each recommendation rule."""
+    """Show which rule costs each zone its recommendations.
+
+    One row per zone: the pairs left after distance, channels and contacts, and the users who get any.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return funnel(raw.events(), Zones(raw.cities()))
 
@@ -99,6 +108,9 @@ def backtest(events: DataFrame, zones: Zones, cut_day: date, radius_km: float =
 
 
 def recommendation_backtest(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:
-    """Test the rules on the past: do recommended pairs later write to each other more than other neighbours?"""
+    """Replay the recommendations of a past day, to see whether they led to more conversations than chance.
+
+    One row per zone for the recommended pairs, and one for its other nearby strangers.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return backtest(raw.events(), Zones(raw.cities()), cut_day)

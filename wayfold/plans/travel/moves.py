@@ -36,7 +36,10 @@ def arrivals(trail: DataFrame) -> DataFrame:
 
 
 def city_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """List every arrival of a user in another city."""
+    """Log each time that a user turns up in a different city.
+
+    One row per stay. The columns about the city before are null for a user's first.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return arrivals(positioned_trail(raw.events(), Zones(raw.cities())))
 
@@ -57,7 +60,10 @@ def monthly_flows(arrived: DataFrame) -> DataFrame:
 
 
 def city_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the monthly origin-destination matrix of moves between cities."""
+    """Show how many people move between each two cities, and which way the balance goes.
+
+    One row per month, origin and destination with any move.
+    """
     return monthly_flows(city_changes(spark, folder))
 
 
@@ -98,7 +104,10 @@ def mobility(trail: DataFrame) -> DataFrame:
 
 
 def user_mobility(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far and how widely each user moves."""
+    """Sum up how much each user gets around.
+
+    One row per sender: distance covered, spread around their centre, and how evenly they use their cities.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return mobility(positioned_trail(raw.events(), Zones(raw.cities())))
 
@@ -129,5 +138,8 @@ def impossible_jumps(events: DataFrame, min_km: float = 100.0, max_speed_kmh: fl
 
 
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag consecutive positions that no traveller could connect, a sign of bad fixes or shared accounts."""
+    """Catch jumps that are faster than a flight, which betray a faulty position or a shared login.
+
+    One row per event that is over 100 km from its user's previous one, at over 1,000 km/h.
+    """
     return impossible_jumps(RawLayer.in_folder(spark, folder).events())

@@ -15,7 +15,10 @@ from wayfold.sources.workspace import materialize
 
 
 def user_stays(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut each user's message trail into stays: unbroken runs in one city, with their dates and length."""
+    """List each user's spells in one city after the other.
+
+    One row per user and stay, numbered from 0. Homes, trips and routes all derive from these.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return trails.stays(trails.zoned_messages(raw.events(), Zones(raw.cities()))).drop("last_seen")
 
@@ -62,7 +65,10 @@ def relocations(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
 
 
 def home_relocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the users who moved house."""
+    """Detect changes of home from one city to another.
+
+    One row per long stay that follows a long stay elsewhere.
+    """
     return relocations(user_stays(spark, folder))
 
 
@@ -87,7 +93,10 @@ def trips(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
 
 
 def trips_from_home(spark: SparkSession, folder: str) -> DataFrame:
-    """Group each user's stays away from home into trips, with route, dates and whether the user came back."""
+    """List the journeys that users made from their home city.
+
+    One row per trip with its cities in order. `returned` is false while the user is still away.
+    """
     return trips(user_stays(spark, folder))
 
 
@@ -109,5 +118,8 @@ def routes(stays: DataFrame, min_users: int = 2) -> DataFrame:
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Mine the three-city sequences that several users travel."""
+    """Find popular itineraries of three cities.
+
+    One row per route with two users or more. `confidence` is how often its third city follows the first two.
+    """
     return routes(user_stays(spark, folder))

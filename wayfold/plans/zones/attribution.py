@@ -23,7 +23,10 @@ def zoned_events(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def nearest_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign every located event to the nearest city centre."""
+    """Label events with the closest city and the time on its clocks.
+
+    One row per located event, however far away that city is.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return zoned_events(raw.events(), Zones(raw.cities()))
 
@@ -46,7 +49,10 @@ def first_events_and_registrations(events: DataFrame, zones: Zones) -> DataFrame
 
 
 def first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each user's first located event, which the zone mart counts as registration, beside the logged one."""
+    """Tell where and when each user first showed up, and how long after registering.
+
+    One row per user with a located event. `days_to_first` is null without a logged registration.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return first_events_and_registrations(raw.events(), Zones(raw.cities()))
 
@@ -72,7 +78,10 @@ def last_zones(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def last_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each user's last known position, its time and its zone."""
+    """Tell where each user was last seen, which is where recommendations place them.
+
+    A user whose newest message with a latitude has a faulty position gets no row.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return last_zones(raw.events(), Zones(raw.cities()))
 
@@ -112,7 +121,10 @@ def inferred_zones(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def locate_unlocated_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Give events that lack a position the zone of their user's most recent located message."""
+    """Guess the zone of events without coordinates from where their user last wrote.
+
+    One row per such event with an actor. `age_seconds` says how stale the guess is.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return inferred_zones(raw.events(), Zones(raw.cities()))
 
@@ -132,6 +144,9 @@ def message_flows(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def zone_message_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Count direct messages between zones by month."""
+    """Show which zones write to which.
+
+    One row per month and ordered pair of zones. Recipients are placed where they had last been seen at the time.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return message_flows(raw.events(), Zones(raw.cities()))

@@ -36,7 +36,10 @@ def daily_population(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def zone_daily_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each zone's users for every day, silent users included."""
+    """Take a daily census of each zone, counting users where they were last seen.
+
+    One row per day and inhabited zone. A user stays counted through any number of silent days.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return daily_population(raw.events(), Zones(raw.cities()))
 
@@ -60,7 +63,10 @@ def senders_by_home(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def residents_and_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Split each city's monthly senders into residents, visitors and users without a known home."""
+    """Show how much of a city's activity comes from people who live elsewhere.
+
+    One row per month and city name. Homes are those of the user mart over the whole log.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return senders_by_home(raw.events(), Zones(raw.cities()))
 
@@ -82,7 +88,10 @@ def retention(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def zone_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow each zone's weekly cohorts of new users."""
+    """Show how well each zone keeps its newcomers, week after week.
+
+    One row per zone, week of first sight and later week in which any of those users was active.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return retention(raw.events(), Zones(raw.cities()))
 
@@ -108,7 +117,10 @@ def top_channels(events: DataFrame, zones: Zones, count: int = 10) -> DataFrame:
 
 
 def zone_top_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the ten most followed channels of each zone, and show how local they are."""
+    """Chart each zone's ten favourite channels.
+
+    A `lift` above 1 marks a channel that is more popular there than among all located users.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return top_channels(raw.events(), Zones(raw.cities()))
 

@@ -29,7 +29,10 @@ def local_hour_profile(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def zone_local_hour_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile each zone's activity by weekday and hour on its own clock."""
+    """Show at which local hours of the week each zone is awake.
+
+    One row per zone, weekday and hour with any event.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return local_hour_profile(raw.events(), Zones(raw.cities()))
 
@@ -48,7 +51,10 @@ def rolling_active_users(events: DataFrame, zones: Zones, windows: Sequence[int]
 
 
 def zone_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each zone's distinct active users over trailing windows of 1, 7 and 28 days."""
+    """Track each zone's daily, weekly and four-weekly audience, exactly.
+
+    One row per zone and day of the log, as long as the zone had a user within four weeks.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return rolling_active_users(raw.events(), Zones(raw.cities()))
 
@@ -67,6 +73,9 @@ def spikes(events: DataFrame, zones: Zones, weeks: int = 4, factor: float = 2.0,
 
 
 def zone_activity_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag days on which a zone has at least twice its usual number of active users."""
+    """Point out days when a zone was unusually crowded, as for a festival.
+
+    A day needs five users and twice the mean of its weekday in the four weeks before.
+    """
     raw = RawLayer.in_folder(spark, folder)
     return spikes(raw.events(), Zones(raw.cities()))

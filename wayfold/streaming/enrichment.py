@@ -43,5 +43,8 @@ class EventEnrichment(StreamJob):
 
 
 def stream_event_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the log into a day-partitioned table of events with zone and local time."""
+    """Feed a day-partitioned table with events that carry their zone and local time.
+
+    One row per event. A copy adds nothing, however late it comes.
+    """
     return EventEnrichment.run_once(spark, folder)
