@@ -40,6 +40,14 @@ def test_a_stream_catches_up_and_ends(run, capsys):
     assert capsys.readouterr().out.count("Perth") == 2
 
 
+@pytest.mark.parametrize("command", [["user-mart"], ["report", "near_pairs"]])
+def test_an_output_that_holds_an_input_is_refused(spark, folder_of, command):
+    folder = folder_of(message(1, "2022-03-01", SYDNEY))
+    with pytest.raises(ValueError, match="holds the input"):
+        cli.main([*command, "--input", folder, "--output", f"file://{folder}/marts/../"], spark)
+    assert Path(folder, "geo_events.parquet").exists()
+
+
 def test_the_readme_lists_every_report():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == set(reports())

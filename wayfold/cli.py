@@ -94,6 +94,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    RawLayer.in_folder(spark, options.input).check_output(options.output)
     return replace_table(options.target(spark, options.input, **_parameters(options)), options.output)
 
 
@@ -105,7 +106,9 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _raw_layer(spark: SparkSession, options: argparse.Namespace) -> RawLayer:
     raw = RawLayer.in_folder(spark, options.input) if options.input else RawLayer(spark)
-    return replace(raw, **{f"{table}_path": getattr(options, table) for table in _TABLES if getattr(options, table)})
+    raw = replace(raw, **{f"{table}_path": getattr(options, table) for table in _TABLES if getattr(options, table)})
+    raw.check_output(options.output)
+    return raw
 
 
 def _parameters(options: argparse.Namespace) -> dict[str, object]:

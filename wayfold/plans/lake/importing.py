@@ -21,8 +21,9 @@ _ROW_NUMBER_BITS = 44
 def conform(log: DataFrame) -> DataFrame:
     """The log in the declared schema. Missing fields of the record are null, and further ones are dropped.
 
-    A value that can't be converted fails the job, as it would otherwise vanish from every mart unnoticed. Rows
-    without an `event_id` column are all taken for distinct events, and get ids that no other day's import gives.
+    In Spark's default ANSI mode, a value that can't be converted fails the job rather than vanish from every mart
+    unnoticed. Rows without an `event_id` column are all taken for distinct events, and get ids that no other day's
+    import gives.
     """
     found: StructType = log.schema["event"].dataType
     fields = [

@@ -1,61 +1,94 @@
-"""Neighbourhoods of any shape, by density-based clustering (DBSCAN; Ester et al., 1996)."""
+"""Neighbourhoods of any shape, by density-based clustering (DBSCAN; Ester et al., 1996).
+
+Users are first gathered into huddles. All users in a cube of half the radius are neighbours, so a cube with enough
+of them is one huddle of core users; elsewhere each spot is a huddle of its own. A spot has a bounded number of
+huddles around it however dense the crowd, and only looks at the single spots of those that its circle cuts through.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import EARTH_RADIUS_KM, unit_vector
+from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude_sql, longitude_sql, unit_vector
 from wayfold.operators import social
 from wayfold.operators.graph import connected_components
 from wayfold.operators.proximity import pairs_within
+from wayfold.operators.skew import split_join
+from wayfold.operators.totals import add_up
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
 _SPOT = ["lat", "lon"]
-_CUBE = ["x", "y", "z"]
 
+# A huddle this close to the edge of a circle is looked at spot by spot, so that rounding decides nothing.
+_EDGE_KM = 1e-6
 
-def density_clusters(positions: DataFrame, radius_km: float = 0.5, min_neighbours: int = 4) -> DataFrame:
-    """Each user's number of neighbours, role ('core', 'border' or 'noise') and cluster, named by a core user.
 
-    Users on one spot are handled as one weighted point. Pairs of neighbours are reduced as they are found and
-    never stored.
-    """
+def density_clusters(positions: DataFrame, radius_km: float = 0.5, min_neighbours: int = 4) -> DataFrame:
+    """Each user's number of neighbours, role ('core', 'border' or 'noise') and cluster, named by a core user."""
     if not radius_km > 0:
         raise ValueError(f"the radius must be positive: {radius_km}")
     users = materialize(positions.select("user_id", *_SPOT))
-    spots = materialize(users.groupBy(*_SPOT).agg(F.expr("min(user_id) AS first_user"), F.expr("count(*) AS users")))
-    counted = materialize(
-        pairs_within(spots, spots, radius_km)
-        .groupBy("a.lat", "a.lon", "a.first_user")
-        .agg(F.expr("sum(b.users) - 1 AS neighbours"))
-        .selectExpr("*", f"neighbours >= {min_neighbours} AS is_core")
-    )
-    cores = materialize(_cluster_cores(counted.where("is_core"), radius_km))
-    borders = (
-        pairs_within(counted.where("NOT is_core").select(*_SPOT), cores, radius_km)
-        .groupBy("a.lat", "a.lon")
-        .agg(F.expr("min(b.cluster_id) AS cluster_id"))
+    reach = materialize(_in_reach(materialize(_spots_in_huddles(users, radius_km, min_neighbours)), radius_km))
+
+    neighbours, is_core = F.expr("sum(users) - 1 AS neighbours"), f"neighbours >= {min_neighbours}"
+    cores = reach.groupBy(*_SPOT, "huddle").agg(neighbours).where(is_core).select("huddle").distinct()
+    clusters = materialize(_clusters(reach, materialize(cores)))
+    labelled = materialize(
+        reach.join(clusters.toDF("other", "cluster_id"), "other", "left")
+        .groupBy(*_SPOT)
+        .agg(neighbours, F.expr("min(cluster_id) AS cluster_id"))
     )
-    role = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END"
-    labelled = materialize(counted.join(cores.unionByName(borders), _SPOT, "left"))
+    role = f"CASE WHEN {is_core} THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END"
     return users.join(labelled, _SPOT).selectExpr("user_id", "neighbours", f"{role} AS role", "cluster_id")
 
 
-def _cluster_cores(cores: DataFrame, radius_km: float) -> DataFrame:
-    """`lat, lon, cluster_id` of the core spots.
+def _spots_in_huddles(users: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
+    """Each spot with its `users`, its `huddle`, named by the smallest user in it, and the huddle's `centre`."""
+    half_chord = math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+    cube = ", ".join(f"floor({axis} / {half_chord}D)" for axis in "xyz")
+    cubed = users.withColumns(unit_vector()).selectExpr("*", f"struct({cube}) AS cube")
+    x, y, z = (f"sum({axis})" for axis in "xyz")
+    cubes = cubed.groupBy("cube").agg(
+        F.expr("count(*) AS cube_users"),
+        F.expr("min(user_id) AS first_user"),
+        F.expr(f"struct({latitude_sql(x, y, z)} AS lat, {longitude_sql(x, y)} AS lon) AS middle"),
+    )
+    return (
+        cubed.join(materialize(cubes.where(f"cube_users > {min_neighbours}")), "cube", "left")
+        .groupBy(*_SPOT, F.expr("coalesce(middle, struct(lat, lon)) AS centre"))
+        .agg(F.expr("count(*) AS users"), F.expr("min(coalesce(first_user, user_id)) AS huddle"))
+    )
 
-    Spots in one cube of half the radius are all neighbours, so the graph needs only one node per cube, and
-    each node has a bounded number of links however dense the crowd.
-    """
-    cubes_per_unit = 2 * EARTH_RADIUS_KM / radius_km
-    cubed = cores.withColumns({axis: F.floor(value * cubes_per_unit) for axis, value in unit_vector().items()})
-    names = materialize(cubed.groupBy(*_CUBE).agg(F.expr("min(first_user) AS node")))
-    nodes = materialize(cubed.join(names, _CUBE).select(*_SPOT, "node"))
-    links = pairs_within(nodes, nodes, radius_km, where="a.node < b.node").select("a.node", "b.node")
-    components = connected_components(links.toDF("one", "other").distinct())
-    return nodes.join(components, "node", "left").selectExpr(*_SPOT, "coalesce(group_id, node) AS cluster_id")
+
+def _in_reach(spots: DataFrame, radius_km: float) -> DataFrame:
+    """Per spot, with its own `huddle`: the `users` of each `other` huddle within the radius, its own included."""
+    extent = F.max(haversine_km("lat", "lon", "centre.lat", "centre.lon")) + _EDGE_KM
+    huddles = spots.groupBy("huddle", "centre").agg(F.expr("sum(users) AS users"), extent.alias("extent_km"))
+    centres = materialize(huddles.selectExpr("huddle", "centre.*", "users", "extent_km"))
+    # No huddle extends further from its centre than the radius.
+    touching = materialize(
+        pairs_within(spots.select(*_SPOT, "huddle"), centres, 2 * radius_km)
+        .where(f"distance_km - b.extent_km <= {radius_km}D")
+        .selectExpr("a.*", "b.huddle AS other", "b.users", f"distance_km + b.extent_km <= {radius_km}D AS whole")
+    )
+    members = spots.selectExpr("huddle AS other", "lat AS other_lat", "lon AS other_lon", "users")
+    in_part = split_join(members, touching.where("NOT whole").drop("users"), ["other"]).where(
+        haversine_km("lat", "lon", "other_lat", "other_lon") <= radius_km
+    )
+    keys = [*_SPOT, "huddle", "other"]
+    return add_up([found.select(*keys, "users") for found in (touching.where("whole"), in_part)], keys)
+
+
+def _clusters(reach: DataFrame, cores: DataFrame) -> DataFrame:
+    """`huddle, cluster_id` of the huddles of core users."""
+    adjacent = reach.where("huddle < other").select("huddle", "other").distinct()
+    links = adjacent.join(cores, "huddle", "left_semi").join(cores.toDF("other"), "other", "left_semi")
+    components = connected_components(links).withColumnRenamed("node", "huddle")
+    return cores.join(components, "huddle", "left").selectExpr("huddle", "coalesce(group_id, huddle) AS cluster_id")
 
 
 def location_hotspots(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether the path is the folder or lies below it, however either is spelled."""
+    outer, inner = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (resolve(spark, folder), resolve(spark, path))
+    )
+    return inner.startswith(outer)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below the folder that match a glob pattern."""
     literal_folder = re.sub(r"([*?{}\[\]\\])", r"\\\1", folder)

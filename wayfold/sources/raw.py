@@ -85,6 +85,12 @@ class RawLayer:
         path = self.path_of("cities")
         schemas.check_schema(directories.stored_directory_schema(self.spark, path), schemas.CITY_FILE, path)
 
+    def check_output(self, output: str) -> None:
+        """Fail on an output folder that holds one of the inputs, which replacing the folder would destroy."""
+        for path in (self.events_path, self.cities_path, self.timezones_path, self.places_path, self.inbox_path):
+            if path and files.contains(self.spark, output, path):
+                raise ValueError(f"the output {output} holds the input {path}")
+
     def with_frozen_cities(self) -> RawLayer:
         """The same inputs with a private copy of the city file, which is edited by hand and may change mid-run."""
         copy = work_folder(self.spark, "cities") + ".csv"
