@@ -11,7 +11,7 @@ from tests.support.results import assert_same_rows, tuples
 from wayfold.limits import Limit
 from wayfold.operators.narrowing import maybe_with_keys_in, with_keys_in
 from wayfold.operators.ranking import with_position
-from wayfold.operators.skew import Salt, hot_keys, split_join
+from wayfold.operators.skew import Salt, hot_keys, split_join, tiled_join
 from wayfold.operators.timeline import along_timelines
 
 
@@ -72,6 +72,16 @@ def test_salted_joins_equal_plain_joins(any_session, histories):
     assert_same_rows(split_join(rows, other, ["key"]), other.join(rows, "key"))
 
 
+@pytest.mark.parametrize("sizes", [(600, 2), (2, 600), (90, 90)])
+def test_a_tiled_join_is_spread_whichever_side_is_hot(cramped, sizes):
+    one, other = (
+        cramped.createDataFrame(pa.table({"key": [0] * size, name: range(size)})) for name, size in zip("ab", sizes)
+    )
+    joined = tiled_join(one, other, ["key"])
+    assert_same_rows(joined, other.join(one, "key"))
+    assert largest_share(joined) < 0.4
+
+
 def test_one_keys_pairs_are_made_by_all_tasks(cramped):
     rows = cramped.createDataFrame(pa.table({"key": [0] * 600, "id": range(600)}))
     assert largest_share(split_join(rows, rows.toDF("key", "partner"), ["key"])) < 0.4

@@ -1,5 +1,6 @@
 """Stored marts that follow deliveries: what each delivery rewrites, and restarts at the worst moments."""
 
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.friends import RecommendationStore, update_recommendations
 from wayfold.plans.incremental.users import update_user_mart
 from wayfold.plans.incremental.zones import update_zone_mart
+from wayfold.sources.batches import KeyedTable
 from wayfold.sources.raw import RawLayer
 
 
@@ -56,6 +58,20 @@ def test_a_stopped_update_resumes_and_a_repeated_one_changes_nothing(spark, fold
     assert stored_files(output) == finished
 
 
+def test_a_delivery_that_comes_out_of_turn_joins_the_next_batch(spark, folder_of, output):
+    first, second, third = (delivered(f"2022-06-0{day}", message(day, "2022-06-01", PERTH)) for day in (1, 2, 3))
+    folder = folder_of(inbox=second)
+    update_user_mart(RawLayer.in_folder(spark, folder), output)
+    write_inbox(folder, first + second + third)
+    assert tuples(update_user_mart(RawLayer.in_folder(spark, folder), output), "user_id") == [(1,), (2,), (3,)]
+
+
+def test_the_zone_mart_stays_right_when_its_tables_are_stored_whole(spark, awkward_tables, output, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, snapshot_every=2))
+    mart = update_zone_mart(RawLayer.in_folder(spark, awkward_tables), output)
+    assert_same_rows(mart, defined("zone_mart_incremental", awkward_tables))
+
+
 def test_recommendations_follow_deliveries_that_come_on_separate_days(spark, folder_of, output):
     log = [row for user in (1, 2, 3) for row in (subscription(user, 7), message(user, "2022-03-01", SYDNEY))]
     inbox = delivered("2022-06-01", message(3, "2022-06-01", to=2), message(1, "2022-06-01", SYDNEY))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
 from wayfold.limits import Limit
-from wayfold.operators.skew import Salt, hot_keys, split_join
+from wayfold.operators.skew import Salt, hot_keys, tiled_join
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
 _MARGIN_KM = 0.001
@@ -77,8 +77,8 @@ def _pair_different_owners(
     owned = residents.selectExpr("*", f"b.{owner} AS owner")
     if hot_keys(owned, [*keys, "owner"], Limit.PAIRING_ROWS) is None:
         return salt.pair(residents, visitors)
-    calls = split_join(owned.select(*keys, "owner").distinct(), visitors, keys).where(f"a.{owner} != owner")
-    return split_join(owned, calls, [*keys, "owner"])
+    calls = tiled_join(owned.select(*keys, "owner").distinct(), visitors, keys).where(f"a.{owner} != owner")
+    return tiled_join(owned, calls, [*keys, "owner"])
 
 
 class _Grid:

@@ -62,22 +62,24 @@ class Salt:
     def deal_by_day(self, rows: DataFrame) -> DataFrame:
         """Deal the days in `date` to the partitions in turn, and scatter a hot day's further blocks among them."""
         turn = "if(block = 0, unix_date(date), hash(date, block))" if self.is_needed else "unix_date(date)"
-        return self._in_one_block(rows).repartitionById(shuffle_partitions(rows), F.expr(turn)).drop("block")
+        return self.in_one_block(rows).repartitionById(shuffle_partitions(rows), F.expr(turn)).drop("block")
 
     def look_up(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join to a table with few rows per key."""
-        return self._in_one_block(rows).join(self._in_all_blocks(table), self._salted_keys, how).drop("block")
+        return self.in_one_block(rows).join(self.in_all_blocks(table), self._salted_keys, how).drop("block")
 
     def pair(self, rows: DataFrame, other: DataFrame) -> DataFrame:
         """An inner join that multiplies rows, and so gets all shuffle partitions however small its input is."""
-        partners = spread(self._in_all_blocks(other), *self._salted_keys)
-        blocks = spread(self._in_one_block(rows), *self._salted_keys)
+        partners = spread(self.in_all_blocks(other), *self._salted_keys)
+        blocks = spread(self.in_one_block(rows), *self._salted_keys)
         return partners.join(blocks.hint("merge"), self._salted_keys).drop("block")
 
-    def _in_one_block(self, rows: DataFrame) -> DataFrame:
+    def in_one_block(self, rows: DataFrame) -> DataFrame:
+        """Each row with the `block` that it falls into, if any key is hot."""
         return self._with_block(rows, f"pmod(xxhash64(*), {self._blocks})")
 
-    def _in_all_blocks(self, rows: DataFrame) -> DataFrame:
+    def in_all_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `block` of its key, if any key is hot."""
         return self._with_block(rows, f"explode(sequence(0, {self._blocks} - 1))")
 
     def _with_block(self, rows: DataFrame, block: str) -> DataFrame:
@@ -89,3 +91,12 @@ class Salt:
 def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The many-to-many inner join on the keys, with the hot keys of `crowded` spread over tasks."""
     return Salt(crowded, keys, Limit.PAIRING_ROWS).pair(crowded, other)
+
+
+def tiled_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same where a key may be hot on either side: each block of one side meets each block of the other."""
+    salt = Salt(other, keys, Limit.PAIRING_ROWS)
+    if not salt.is_needed:
+        return split_join(one, other, keys)
+    sides = (rows.withColumnRenamed("block", "tile") for rows in (salt.in_all_blocks(one), salt.in_one_block(other)))
+    return split_join(*sides, [*keys, "tile"]).drop("tile")

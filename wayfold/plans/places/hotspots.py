@@ -16,7 +16,7 @@ from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude_sql, l
 from wayfold.operators import social
 from wayfold.operators.graph import connected_components
 from wayfold.operators.proximity import pairs_within
-from wayfold.operators.skew import split_join
+from wayfold.operators.skew import tiled_join
 from wayfold.operators.totals import add_up
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
@@ -76,7 +76,7 @@ def _in_reach(spots: DataFrame, radius_km: float) -> DataFrame:
         .selectExpr("a.*", "b.huddle AS other", "b.users", f"distance_km + b.extent_km <= {radius_km}D AS whole")
     )
     members = spots.selectExpr("huddle AS other", "lat AS other_lat", "lon AS other_lon", "users")
-    in_part = split_join(members, touching.where("NOT whole").drop("users"), ["other"]).where(
+    in_part = tiled_join(members, touching.where("NOT whole").drop("users"), ["other"]).where(
         haversine_km("lat", "lon", "other_lat", "other_lon") <= radius_km
     )
     keys = [*_SPOT, "huddle", "other"]
