@@ -17,10 +17,11 @@ pytest.register_assert_rewrite("tests.support.results")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with daylight saving of its own, which must never show in a result."""
     settings = {
         "spark.master": "local[*]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.codegen.cache.maxEntries": "5000",

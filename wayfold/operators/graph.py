@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
-from wayfold.sources.workspace import materialize
+from wayfold.sources.workspace import discard, materialize
 
 _RANK_STEPS_PER_PASS = 8
 
@@ -43,15 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = arcs.selectExpr("node", "explode(array(node, neighbour)) AS choice")
         merged = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label")))
         merges.append(merged)
-        arcs = materialize(_contract(arcs, merged))
+        former, arcs = arcs, materialize(_contract(arcs, merged))
+        discard(former)
         if arcs.isEmpty():
             break
 
-    labelled = merges.pop()
-    for earlier in reversed(merges):
+    labelled = merges[-1]
+    for earlier in reversed(merges[:-1]):
         followed = earlier.join(labelled.toDF("label", "later"), "label", "left")
         labelled = followed.selectExpr("node", "coalesce(later, label) AS label")
-    return named_groups(materialize(labelled))
+    labelled = materialize(labelled)
+    discard(arcs, *merges)
+    return named_groups(labelled)
 
 
 def _contract(arcs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,9 +94,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
     scores, settled = nodes.selectExpr("node", "1D AS score"), False
     while not settled:
+        superseded = scores
         for _ in range(_RANK_STEPS_PER_PASS):
             scores = step(scores)
         scores, excess = materialize(scores), f"former - score + {base}D"
+        discard(superseded)
         settled = scores.selectExpr(f"count(*) = 0 OR max({excess}) <= {1 + tolerance}D * min({excess})").first()[0]
     normalised = F.col("score") / scores.agg(F.avg("score")).scalar()
     return nodes.join(scores, "node").select("node", normalised.alias("score"), "in_degree")
@@ -108,7 +113,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     frontier = materialize(seeds.selectExpr("node", "label", "0 AS steps", "0L AS votes"))
     reached, open_arcs = [frontier], arcs_of(edges)
     for steps in itertools.count(1):
-        open_arcs = materialize(open_arcs.join(frontier, "node", "left_anti"))
+        former, open_arcs = open_arcs, materialize(open_arcs.join(frontier, "node", "left_anti"))
+        discard(former)
         ballots = open_arcs.join(frontier.selectExpr("node AS neighbour", "label"), "neighbour")
         frontier = materialize(commonest_label(ballots).withColumn("steps", F.lit(steps)))
         if frontier.isEmpty():

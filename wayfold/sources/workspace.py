@@ -1,40 +1,46 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Jobs only ever add uniquely named folders there. Those written inside a `scratch_space` are removed when it ends;
-the others back frames that the caller still holds, and are left to the cluster's retention.
+A process keeps all of them in one new folder of its own, which goes when its Spark application ends. Those written
+inside a `scratch_space` go when the block ends, and loops `discard` the passes that they no longer need.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.sources import files
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_process_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wayfold-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`, or else the warehouse, which all executors share as well."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    parent = _scratch_folder.get() or f"{shared_folder(spark)}/wayfold-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or _process_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _process_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _process_folders:
+        folder = f"{shared}/wayfold-{uuid.uuid4().hex}"
+        system, location = files.resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _process_folders[shared] = folder
+    return _process_folders[shared]
 
 
 @contextmanager
@@ -49,8 +55,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        system, location = files.resolve(spark, own_folder)
-        system.delete(location, True)
+        _remove_work_folder(spark, own_folder)
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -64,4 +69,18 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     spark = reader or frame.sparkSession
     path = work_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if table in _table_folders:
+            _remove_work_folder(table.sparkSession, _table_folders.pop(table))
+
+
+def _remove_work_folder(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.resolve(spark, own_folder)
+    system.delete(location, True)
