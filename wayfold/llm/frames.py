@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wayfold.llm.words import CHUNK_BYTES, chunks
+from wayfold.llm.words import chunks
 from wayfold.sources.workspace import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -54,11 +54,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def with_computed(
-    rows: DataFrame,
-    columns: str,
-    compute: TextFunction,
-    inputs: Sequence[Column | str] = ("text",),
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, columns: str, compute: TextFunction, inputs: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Add the declared columns, which `compute` makes from chunks of the inputs. The first input is a text.
 
@@ -69,7 +65,7 @@ def with_computed(
 
     def evaluate(*arrays: pa.Array) -> pa.Array:
         parts = [pa.array([], record)]
-        for chunk in chunks(arrays[0], chunk_bytes):
+        for chunk in chunks(arrays[0]):
             results = compute(arrays[0][chunk].cast(pa.string()), *(array[chunk] for array in arrays[1:]))
             typed = [pa.array(result, field.type) for result, field in zip(results, record, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=list(record)))

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wayfold.llm import exact_dedup, jaccard_join, mixing, substring_dedup, top_k
-
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayfold.llm import exact_dedup, jaccard_join, language_id, mixing, substring_dedup, top_k, toxicity, url_filter
+from wayfold.llm.pieces import PieceTokenizer
+from wayfold.llm.url_filter import ALLOW, BLOCK, Rule
+
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 TRAINING_MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -14,17 +24,54 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to a fold, by a hash of its id that any tool can compute."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from the labelled documents, but for the third that is held out."""
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(1, 3)))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page: by the rules, or else by trees that learn from the pages which the rules decide."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.fit_url_model(url_filter.apply_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into pieces, check the ids against SentencePiece, and decode them again."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return PieceTokenizer().encode_verified(docs).drop("text")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Name, for each document, the first one with the same text apart from white space."""
     return exact_dedup.deduplicate_corpus(read_table(spark, folder, "documents")).drop("seen_before")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, having learned from all but the quarter that is held out."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold(2, 4))
+    filters = language_id.fit_languages(docs.where("NOT held_out"))
+    return language_id.identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten highest inner products of every hundredth embedding among all the others."""
     vectors = top_k.quantize(read_table(spark, folder, "embeddings"))
     return top_k.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", in_fold(1, 3).alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how many words of each document lie in a run of 20 that came before, and digest the rest."""
     docs = read_table(spark, folder, "documents")
