@@ -31,7 +31,7 @@ class PieceCodec:
     def __init__(self, serialized: bytes, threads: int, verify: bool) -> None:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self._model = PieceModel.parse(serialized)
-        self._tokenizer = self._model.tokenizer(marked_input=True)
+        self._tokenizer = self._model.tokenizer()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=without_normalizer(serialized))
         self._verify = verify
         self._separable = _separable_bytes(self._model)
@@ -66,8 +66,9 @@ class PieceCodec:
     def _normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model's normaliser leaves them, but with a space for every marker."""
         texts = texts.fill_null("")
-        if steps := self._model.cleaning_steps():
-            texts = pa.array(map(normalizers.Sequence(steps).normalize_str, texts.to_pylist()), pa.string())
+        if self._model.character_map or self._model.squeeze_spaces:
+            marked = pa.array(map(self._model.normalizer().normalize_str, texts.to_pylist()), pa.string())
+            return pc.replace_substring(marked, MARKER, " ")
         prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self._model.dummy_prefix)
         return pc.binary_join_element_wise(prefixes, pc.replace_substring(texts, MARKER, " "), "")
 

@@ -6,7 +6,7 @@ import struct
 from collections import defaultdict
 from dataclasses import dataclass
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "▁"
 
@@ -56,21 +56,19 @@ class PieceModel:
             squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
         )
 
-    def cleaning_steps(self) -> list[normalizers.Normalizer]:
-        """What the normaliser does before it marks the words."""
+    def normalizer(self) -> normalizers.Normalizer:
+        """Maps characters and squeezes spaces if the model does, and puts the marker before words."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             steps += [normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z"), ""), normalizers.Replace(Regex(" +"), " ")]
-        return steps
+        if self.dummy_prefix:
+            steps.append(normalizers.Prepend(MARKER))
+        return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
-    def tokenizer(self, marked_input: bool = False) -> Tokenizer:
-        """The equivalent tokenizer. With `marked_input` it expects texts that are normalised and marked already."""
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer for texts that the `normalizer` has seen. Joined to that, it would mark added pieces too."""
         tokenizer = Tokenizer(self._bpe() if self.algorithm == BPE else self._unigram())
-        tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece in self._of_kind(USER_DEFINED)])
-        if not marked_input:
-            prefix = [normalizers.Prepend(MARKER)] * self.dummy_prefix
-            steps = [*self.cleaning_steps(), *prefix, normalizers.Replace(" ", MARKER)]
-            tokenizer.normalizer = normalizers.Sequence(steps)
+        tokenizer.add_tokens(list(self._of_kind(USER_DEFINED)))
         unmark = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*unmark, decoders.Strip(" ", left=int(self.dummy_prefix))])
         return tokenizer
