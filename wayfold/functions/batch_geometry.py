@@ -19,10 +19,12 @@ CHORD_SLACK = 1e-12
 _COSINE_SLACK = 1e-14
 
 _MAX_COMPARISONS = 100_000
-_STARTING_POINTS = 24
-_DESCENT_STEPS = 40
+
+# A median is final once no spot can have a mean distance that is lower by more than this factor and distance.
+MEDIAN_FACTOR, MEDIAN_SLACK_KM = 1.005, 0.005
 # A point closer than this angle, about half a metre, pulls no harder than one at that distance.
-_MIN_ARC = 1e-7
+MIN_ARC = 1e-7
+_WORTHWHILE_STEP = 1e-4
 
 
 def with_closest_sites(points: pa.Table, sites: pa.Table, count: int) -> pa.Table:
@@ -69,36 +71,50 @@ def _shortlists(points: np.ndarray, sites: np.ndarray, count: int) -> Iterator[t
 
 
 def geometric_medians(spot_lists: pa.Array) -> pa.Array:
-    """For each list of `weight, lat, lon`, heaviest first: the `lat, lon` of its median and the `mean_km` to it.
+    """For each list of `weight, lat, lon`: the `lat, lon` of its median and the `mean_km` to it.
 
-    Starts from the best of the heaviest spots and takes Weiszfeld's steps on the sphere, for all lists at once.
+    The mean distance is convex inside the globe, so its tangent plane at any trial point is a floor under its value
+    at every spot. Weiszfeld's steps go on while they pay, and then the spot with the lowest floor is tried. A list
+    is done when its floors prove that no spot is clearly better.
     """
     spots = pa.Table.from_struct_array(spot_lists.flatten())
     sizes = spot_lists.value_lengths().to_numpy()
-    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
     xyz, weights = unit_vectors(*_degrees(spots).T), spots["weight"].to_numpy()
-    best, least_cost = xyz[starts], np.full(len(sizes), np.inf)
-
-    def try_out(trial: np.ndarray) -> np.ndarray:
-        arcs = 2 * np.arcsin(np.minimum(np.linalg.norm(xyz - trial[owner], axis=1) / 2, 1))
-        cost = np.add.reduceat(weights * arcs, starts)
-        better = cost < least_cost
-        best[better], least_cost[better] = trial[better], cost[better]
-        return arcs[:, None]
-
-    for place in range(_STARTING_POINTS):
-        try_out(xyz[starts + place % sizes])
-    current = best.copy()
-    for _ in range(_DESCENT_STEPS):
-        arcs = try_out(current)
-        pulls = weights[:, None] / np.maximum(np.sin(arcs), _MIN_ARC)
-        current = np.add.reduceat(pulls * (xyz + (1 - np.cos(arcs)) * current[owner]), starts)
-        current /= np.linalg.norm(current, axis=1, keepdims=True)
+    starts = np.cumsum(sizes) - sizes
+    shares, floors = weights / np.add.reduceat(weights, starts).repeat(sizes), np.zeros(len(spots))
+    trials = _directions(np.add.reduceat(shares[:, None] * xyz, starts), xyz[starts])
+    best, least_km, unsettled = trials.copy(), np.full(len(sizes), np.inf), np.arange(len(sizes))
+
+    while len(unsettled):
+        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        offsets = xyz - trials[owner]
+        arcs = 2 * np.arcsin(np.minimum(np.linalg.norm(offsets, axis=1) / 2, 1))
+        pulls = shares / np.maximum(np.sin(arcs), MIN_ARC)
+        mean_km = EARTH_RADIUS_KM * np.add.reduceat(shares * arcs, starts)
+        descents = np.add.reduceat(pulls[:, None] * offsets, starts)
+        floors = np.maximum(floors, mean_km[owner] - EARTH_RADIUS_KM * (descents[owner] * offsets).sum(axis=1))
+
+        paid = (mean_km + MEDIAN_SLACK_KM) * _WORTHWHILE_STEP < least_km[unsettled] - mean_km
+        better = mean_km < least_km[unsettled]
+        best[unsettled[better]], least_km[unsettled[better]] = trials[better], mean_km[better]
+        lowest = np.minimum.reduceat(floors, starts)
+        contenders = xyz[np.maximum.reduceat(np.arange(len(xyz)) * (floors == lowest[owner]), starts)]
+        steps = np.add.reduceat(pulls[:, None] * (xyz + (1 - np.cos(arcs))[:, None] * trials[owner]), starts)
+        trials = _directions(steps * paid[:, None], contenders)
+
+        going = paid | (MEDIAN_FACTOR * lowest + MEDIAN_SLACK_KM < least_km[unsettled])
+        unsettled, sizes, trials = unsettled[going], sizes[going], trials[going]
+        xyz, shares, floors = (values[going[owner]] for values in (xyz, shares, floors))
 
     x, y, z = best.T
     lat, lon = np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))
-    mean_km = EARTH_RADIUS_KM * least_cost / np.add.reduceat(weights, starts)
-    return pa.StructArray.from_arrays([lat, lon, mean_km], ["lat", "lon", "mean_km"])
+    return pa.StructArray.from_arrays([lat, lon, least_km], ["lat", "lon", "mean_km"])
+
+
+def _directions(vectors: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, or the defaults where they have no length."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, lengths, out=defaults.copy(), where=lengths > 0)
 
 
 def unit_vectors(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """How much one task, row or broadcast may hold before the work is split.
 
 Every limit is a Spark setting. Beyond a limit the operators change their method and never their result, so the
-values only trade the overhead of splitting against the size of the largest task.
+values only trade the overhead of splitting against the size of the largest task. Where a result is only defined up
+to a tolerance, as an anchor point is, both methods prove the same tolerance.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Each user's typical position: the geometric median of their events on the sphere.
 
-The distinct spots of an ordinary user fit in one row and are solved at once. Those of a hot user are merged on a
-grid that is fine around the current estimate and coarser with distance, which leaves a few thousand weighted points
-however many there were. Their median becomes the next estimate, so each pass zooms in on where precision matters.
+The search ends once it is proved that none of the user's own spots has a mean distance lower by over half a percent
+and five metres. The distinct spots of an ordinary user fit in one row and are searched within a task. Those of a hot
+user stay spread over tasks, and the same floors are worked out by aggregations.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.batch_geometry import geometric_medians
-from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, latitude_sql, longitude_sql, unit_vector
+from wayfold.functions.batch_geometry import MEDIAN_FACTOR, MEDIAN_SLACK_KM, MIN_ARC, geometric_medians
+from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_km, is_located, unit_vector
 from wayfold.limits import Limit
+from wayfold.operators.ranking import first_per_group, top_per_group
 from wayfold.operators.skew import Salt, hot_keys, spread
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import materialize
+from wayfold.sources.workspace import discard, materialize
 
-_ZOOM_PASSES = 3
+_TRIALS_PER_PASS = 32
 
 
 def anchor_points(positions: DataFrame) -> DataFrame:
@@ -27,53 +28,49 @@ def anchor_points(positions: DataFrame) -> DataFrame:
     if hot is None:
         return _solve(spots)
     ordinary, heavy = (spots.join(hot, "user_id", how) for how in ("left_anti", "left_semi"))
-    return _solve(ordinary).unionByName(_solve_by_zooming(heavy))
+    return _solve(ordinary).unionByName(_solve_across_tasks(heavy))
 
 
 def _solve(spots: DataFrame) -> DataFrame:
     """The result for users with a bounded number of weighted spots."""
     median = F.arrow_udf(geometric_medians, "lat DOUBLE, lon DOUBLE, mean_km DOUBLE")
-    # The hash mixes spots of equal weight, so that the starting points aren't all at one end of the map.
-    heaviest_first = "sort_array(collect_list(struct(weight, hash(lat, lon) AS lot, lat, lon)), false)"
+    in_order = "sort_array(collect_list(struct(weight, lat, lon)))"
     return (
         spread(spots, "user_id")
         .groupBy("user_id")
-        .agg(F.expr("sum(weight) AS events"), median(F.expr(heaviest_first)).alias("median"))
+        .agg(F.expr("sum(weight) AS events"), median(F.expr(in_order)).alias("median"))
         .selectExpr("user_id", "events", "median.lat AS anchor_lat", "median.lon AS anchor_lon", "median.mean_km")
     )
 
 
-def _solve_by_zooming(spots: DataFrame) -> DataFrame:
+def _solve_across_tasks(spots: DataFrame) -> DataFrame:
+    """Each pass tries some of the spots that may still be clearly better than the best so far, until none is left."""
+    spots = spots.withColumns(unit_vector())
     salt = Salt(spots, ["user_id"])
-
-    def measured_from(anchors: DataFrame) -> DataFrame:
-        beside = salt.look_up(spots, materialize(anchors))
-        return beside.withColumn("km", haversine_km("lat", "lon", "anchor_lat", "anchor_lon"))
-
-    anchors = _merge(spots.withColumns(unit_vector())).selectExpr(
-        "user_id", "lat AS anchor_lat", "lon AS anchor_lon", "0D AS mean_km"
-    )
-    # A cube's side is an eighth of its distance from the estimate, but no less than a metre or than what is
-    # negligible beside the user's mean distance.
-    side = F.expr(f"pow(2, floor(log2(greatest(km / 8, mean_km / 512, 0.001D)))) / {EARTH_RADIUS_KM}D")
-    for _ in range(_ZOOM_PASSES):
-        sized = measured_from(anchors).withColumns({**unit_vector(), "side": side})
-        anchors = _solve(_merge(sized, "side", "floor(x / side)", "floor(y / side)", "floor(z / side)"))
-    return (
-        measured_from(anchors)
-        .groupBy("user_id", "anchor_lat", "anchor_lon")
-        .agg(F.expr("sum(weight) AS events"), F.expr("sum(weight * km) / sum(weight) AS mean_km"))
-    )
-
-
-def _merge(spots: DataFrame, *cube: str) -> DataFrame:
-    """Replace each user's spots in one cube by their centre of weight."""
-    x, y, z = (f"sum(weight * {axis})" for axis in "xyz")
-    return spots.groupBy("user_id", *map(F.expr, cube)).agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr(f"{latitude_sql(x, y, z)} AS lat"),
-        F.expr(f"{longitude_sql(x, y)} AS lon"),
-    )
+    fall = " + ".join(f"plane.descent_{axis} * ({axis} - plane.trial.{axis})" for axis in "xyz")
+    floor = f"plane.mean_km - {EARTH_RADIUS_KM}D * ({fall})"
+    may_win = f"forall(planes, plane -> {MEDIAN_FACTOR}D * ({floor}) + {MEDIAN_SLACK_KM}D < array_min(planes.mean_km))"
+
+    contenders, best = spots, None
+    while best is None or not contenders.isEmpty():
+        trials = top_per_group(contenders, ["user_id"], [F.xxhash64("lat", "lon")], _TRIALS_PER_PASS)
+        tried = _tangent_planes(salt.look_up(spots, materialize(trials.selectExpr("user_id", "struct(*) AS trial"))))
+        tried = materialize(tried if best is None else tried.unionByName(best))
+        best = first_per_group(tried, ["user_id"], ["mean_km"])
+        planes = materialize(tried.groupBy("user_id").agg(F.collect_list(F.struct(*tried.columns)).alias("planes")))
+        former = contenders
+        contenders = materialize(salt.look_up(contenders, planes).where(may_win).drop("planes"))
+        discard(former, planes)
+    return best.selectExpr("user_id", "events", "trial.lat AS anchor_lat", "trial.lon AS anchor_lon", "mean_km")
+
+
+def _tangent_planes(spots_by_trial: DataFrame) -> DataFrame:
+    """Per user and `trial`: `events`, the `mean_km` to them, and how fast that falls along each axis."""
+    pull = f"weight / greatest(sin(km / {EARTH_RADIUS_KM}D), {MIN_ARC}D)"
+    descents = (f"sum({pull} * ({axis} - trial.{axis})) / sum(weight) AS descent_{axis}" for axis in "xyz")
+    totals = "sum(weight) AS events", "sum(weight * km) / sum(weight) AS mean_km", *descents
+    measured = spots_by_trial.withColumn("km", haversine_km("lat", "lon", "trial.lat", "trial.lon"))
+    return measured.groupBy("user_id", "trial").agg(*map(F.expr, totals))
 
 
 def user_anchor_point(spark: SparkSession, folder: str) -> DataFrame:
