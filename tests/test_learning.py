@@ -14,7 +14,7 @@ from wayfold.plans.learning.channels import channel_suggestions
 from wayfold.plans.learning.clusters import learned_zones, mobility_segments, write_learned_zones
 from wayfold.plans.learning.destinations import next_city_prediction
 from wayfold.plans.learning.engagement import contact_prediction, user_lapse_prediction
-from wayfold.plans.learning.forecast import zone_activity_forecast
+from wayfold.plans.learning.forecast import extend_series, zone_activity_forecast
 from wayfold.sources.raw import RawLayer
 
 
@@ -108,6 +108,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_tables):
     assert min(row[2] for row in rows) >= 0 and error <= 0.95 * naive_error
 
 
+def test_the_first_days_bear_on_the_trend_and_a_short_series_has_hardly_any():
+    flat = dict.fromkeys(range(-150, 0), 100)
+    assert extend_series(flat, 7) == pytest.approx([100] * 7)
+    assert min(extend_series(flat | dict.fromkeys(range(-150, -143), 1), 7)) > 101
+    assert sum(extend_series({day: 100 + 10 * day for day in range(-7, 0)}, 7)) == pytest.approx(420, rel=0.03)
+
+
 def squared_spread(points, centre=None):
     """In square kilometres through the Earth, by default around the points' own mean direction."""
     vectors = np.array([direction(point) for point in points])

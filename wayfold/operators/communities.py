@@ -1,58 +1,80 @@
-"""Communities of an undirected graph by label propagation (Raghavan, Albert and Kumara, 2007).
+"""Communities of an undirected graph: label propagation for a start, then moves that raise the modularity.
 
-A hub can flood much of a graph with one label, but it can also be what holds a true community together. The labels
-therefore spread in two trials side by side, with and without the votes of hubs, and the division with the higher
-modularity wins. Nothing is random, so the same graph gives the same division.
+Labels spread (Raghavan, Albert and Kumara, 2007) in two trials side by side. In one all votes are equal; in the other
+a node's votes are the weaker the more neighbours it has, which keeps a hub from flooding the graph. The better
+division is then improved by moving single nodes (Blondel et al., 2008) for as long as that gains anything of note.
+Every edge counts in every step, and all sums are whole numbers, so the same graph gives the same division.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.graph import arcs_of, commonest_label, named_groups
 from wayfold.operators.skew import Salt
-from wayfold.operators.totals import add_up
-from wayfold.sources.workspace import materialize
+from wayfold.sources.workspace import discard, materialize
+
+_OPENING_VOTES = 5
 
 
-def communities(edges: DataFrame, steps: int = 5) -> DataFrame:
-    """`node, degree, group_id, group_size`. Labels only travel along edges, so none spans unconnected parts."""
+def communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """`node, degree, group_id, group_size`. Labels only travel along edges, so none spans unconnected parts.
+
+    In the end, the gains in modularity of all nodes' best moves add up to no more than the tolerance.
+    """
     arcs = materialize(arcs_of(edges))
     arc_count = arcs.count()
     degrees = materialize(arcs.groupBy("node").agg(F.expr("count(*) AS degree")))
-    labels = materialize(_propagate(_voters(arcs, degrees, hub_degree=arc_count**0.5), steps).join(degrees, "node"))
-    better = labels.where(f"hubs_vote = {_better_trial(arcs, labels, arc_count)}")
-    return named_groups(better.select("node", "degree", "label"))
-
-
-def _voters(arcs: DataFrame, degrees: DataFrame, hub_degree: float) -> DataFrame:
-    """`hubs_vote, node, voter`: who votes on each node's label in either trial. Every node votes on its own."""
-    trials = f"if(degree > {hub_degree}D AND node != voter, array(true), array(true, false))"
-    everyone = arcs.union(degrees.selectExpr("node", "node")).toDF("node", "voter")
-    with_degree = everyone.join(degrees.toDF("voter", "degree"), "voter")
-    return materialize(with_degree.selectExpr(f"explode({trials}) AS hubs_vote", "node", "voter"))
-
-
-def _propagate(voters: DataFrame, steps: int) -> DataFrame:
-    salt = Salt(voters, ["hubs_vote", "voter"])
-    # Every node starts with a label of its own, so the first vote is a tie that the smallest voter wins.
-    labels = voters.groupBy("hubs_vote", "node").agg(F.expr("min(voter) AS label"))
-    for _ in range(steps - 1):
-        ballots = salt.look_up(voters, labels.selectExpr("hubs_vote", "node AS voter", "label"))
-        labels = commonest_label(ballots, "hubs_vote")
+    voters = arcs.union(degrees.selectExpr("node", "node")).toDF("node", "voter")
+    salt = Salt(voters, ["voter"])
+
+    def assessed(labels: DataFrame) -> tuple[int, int, DataFrame]:
+        moves = materialize(_best_moves(labels, voters, salt, arc_count))
+        return *moves.selectExpr("coalesce(sum(worth), 0)", "coalesce(sum(gain), 0)").first(), moves
+
+    trials = materialize(_propagate(voters, degrees, salt).join(degrees, "node"))
+    starts = [assessed(trials.where(f"equal_votes = {kind}")) for kind in (True, False)]
+    modularity, prospect, state = max(starts, key=lambda start: start[0])
+    # Moves made together can undo each other. Each round draws a share of them, which shrinks after a failure.
+    share = 0.7
+    for turn in itertools.count():
+        if prospect <= tolerance * arc_count**2:
+            return named_groups(state.select("node", "degree", "label"))
+        drawn = f"gain > 0 AND xxhash64({turn}, node) / pow(2, 64) + 0.5 < {share}D"
+        outcome = assessed(state.selectExpr("node", "degree", f"if({drawn}, choice, label) AS label"))
+        if outcome[0] > modularity:
+            discard(state)
+            (modularity, prospect, state), share = outcome, min(2 * share, 0.7)
+        else:
+            discard(outcome[2])
+            share = share / 2 if outcome[0] < modularity else min(2 * share, 0.7)
+
+
+def _propagate(voters: DataFrame, degrees: DataFrame, salt: Salt) -> DataFrame:
+    """`equal_votes, node, label` after the opening votes of both trials. Every node also votes on its own label."""
+    weighed = materialize(salt.look_up(voters, degrees.toDF("voter", "degree")))
+    labels = degrees.selectExpr("explode(array(true, false)) AS equal_votes", "node", "node AS label")
+    for _ in range(_OPENING_VOTES):
+        ballots = salt.look_up(weighed, labels.selectExpr("equal_votes", "node AS voter", "label"))
+        labels = commonest_label(ballots, "equal_votes", weight="if(equal_votes, 1, ceil(1e6 / sqrt(degree)))")
     return labels
 
 
-def _better_trial(arcs: DataFrame, labels: DataFrame, arc_count: int) -> bool:
-    """Modularity is compared as a whole number, times the squared arc count, so that no rounding decides."""
-    inside = arcs.join(labels, "node").join(
-        labels.selectExpr("hubs_vote", "node AS neighbour", "label"), ["hubs_vote", "neighbour", "label"], "left_semi"
+def _best_moves(labels: DataFrame, voters: DataFrame, salt: Salt, arc_count: int) -> DataFrame:
+    """Each `node, degree, label` with its `worth`, and the `gain` of moving to its best `choice` of label.
+
+    Worths add up to the modularity. Both are given times the squared number of arcs.
+    """
+    ballots = salt.look_up(voters, labels.selectExpr("node AS voter", "label AS choice"))
+    ties = ballots.groupBy("node", "choice").agg(F.expr("CAST(count_if(node != voter) AS DECIMAL(15)) AS ties"))
+    volumes = labels.groupBy(F.expr("label AS choice")).agg(F.expr("CAST(sum(degree) AS DECIMAL(15)) AS volume"))
+    appeal = f"{arc_count} * ties - degree * (volume - if(choice = label, degree, 0)) AS appeal"
+    options = ties.join(labels.select("node", "degree", "label"), "node").join(volumes, "choice")
+    weighed = options.selectExpr("*", appeal).groupBy("node", "degree", "label").agg(
+        F.expr("max(if(choice = label, appeal, NULL)) AS present"), F.expr("max(struct(appeal, choice)) AS best")
     )
-    volumes = labels.groupBy("hubs_vote", "label").agg(F.expr("CAST(sum(degree) AS DECIMAL(18)) AS volume"))
-    terms = [
-        inside.selectExpr("hubs_vote", f"{arc_count} AS modularity"),
-        volumes.selectExpr("hubs_vote", "-volume * volume AS modularity"),
-    ]
-    modularity = dict(add_up(terms, ["hubs_vote"]).collect())
-    return modularity.get(True, 0) >= modularity.get(False, 0)
+    results = "present - degree * degree AS worth", "2 * (best.appeal - present) AS gain", "best.choice"
+    return weighed.selectExpr("node", "degree", "label", *results)

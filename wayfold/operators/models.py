@@ -20,6 +20,7 @@ _CENTRE_DECIMALS = 10
 _ROWS_PER_PARTITION = 200_000
 _MIN_PARTITIONS = 4
 _SEED = 7
+_MAX_ITERATIONS = 1000
 
 
 def _as_vector(features: Sequence[str]) -> Column:
@@ -36,7 +37,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str,
     rows, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=penalty, tol=1e-5, maxIter=50).fit(training)
+    model = LogisticRegression(regParam=penalty, tol=1e-5, maxIter=_MAX_ITERATIONS).fit(training)
+    _check_converged(model.summary.totalIterations)
     weights = zip([model.intercept, *model.coefficients], ["1", *features])
     log_odds = " + ".join(f"{weight:.{_WEIGHT_DECIMALS}f}D * ({feature})" for weight, feature in weights)
     return F.expr(f"1 / (1 + exp(-({log_odds})))")
@@ -54,5 +56,12 @@ def fit_centres(
         return np.empty((0, len(features)))
     partitions = max(_MIN_PARTITIONS, size // _ROWS_PER_PARTITION)
     training = rows.select(key, _as_vector(features)).repartition(partitions, key).sortWithinPartitions(key)
-    model = KMeans(k=count, seed=_SEED, initSteps=5, maxIter=100, tol=tolerance, distanceMeasure=distance).fit(training)
+    learner = KMeans(k=count, seed=_SEED, initSteps=5, maxIter=_MAX_ITERATIONS, tol=tolerance, distanceMeasure=distance)
+    model = learner.fit(training)
+    _check_converged(model.summary.numIter)
     return np.unique(np.around(model.clusterCenters(), _CENTRE_DECIMALS), axis=0)
+
+
+def _check_converged(iterations: int) -> None:
+    if iterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the model did not converge in {_MAX_ITERATIONS} iterations")

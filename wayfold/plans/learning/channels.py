@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wayfold.operators import social
 from wayfold.operators.ranking import top_per_group, with_position
 from wayfold.operators.skew import split_join
-from wayfold.operators.totals import add_up
 from wayfold.plans.defaults import CUT_DAY
 from wayfold.plans.learning.history import History
 from wayfold.plans.social.channels import audience_overlaps
@@ -22,37 +21,38 @@ _PRIOR_FOLLOWERS = 5
 _CHART_PAGE = 4
 
 
-def suggest_channels(followed: DataFrame, count: int = 10, min_confidence: float = 0.02) -> DataFrame:
+def suggest_channels(followed: DataFrame, count: int = 10) -> DataFrame:
     """Each subscriber's `count` best channels among those they don't follow.
 
-    A channel scores the confidence of every rule "who follows that also follows this" that applies to the
-    user. Popularity adds a little, and fills the list where the rules run out.
+    Every co-subscription makes a rule "who follows that also follows this", and popularity is a rule for everyone.
+    A channel scores the highest confidence among the rules that apply to the user. Rules are charted by confidence,
+    and a user reads only so many pages of a chart that `count` unfollowed channels provably beat all that come later.
     """
     followed = materialize(followed)
     sizes = materialize(followed.groupBy("channel_id").agg(F.expr("count(*) AS followers")))
-    rules = (
-        audience_overlaps(followed)
-        .join(sizes, "channel_id")
-        .selectExpr("channel_id", "other_channel_id", f"shared_users / (followers + {_PRIOR_FOLLOWERS}) AS score")
-        .where(f"score >= {min_confidence}")
-    )
-    by_rule = split_join(followed, materialize(rules), ["channel_id"]).select("user_id", "other_channel_id", "score")
-    # Scores are summed as decimals, which gives the same ranks in whatever order the terms arrive.
-    terms = _by_popularity(followed, sizes, count).union(by_rule)
-    terms = terms.withColumn("score", F.col("score").cast("decimal(8,7)"))
-    unfollowed = add_up([terms], ["user_id", "channel_id"]).join(followed, ["user_id", "channel_id"], "left_anti")
-    best = top_per_group(unfollowed, ["user_id"], [F.desc("score"), "channel_id"], count)
-    return best.selectExpr("user_id", "rank", "channel_id", "CAST(score AS DOUBLE) AS score")
-
-
-def _by_popularity(followed: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most followed channels that `count` remain once their own are taken out."""
     users = materialize(followed.groupBy("user_id").agg(F.expr("count(*) AS channels")))
+    pages = f"explode(sequence(0, (channels + {count - 1}) DIV {_CHART_PAGE})) AS page"
+
+    position = "row_number() OVER (PARTITION BY channel_id ORDER BY shared_users DESC, other_channel_id) - 1"
+    rules = audience_overlaps(followed, min_shared=1).join(sizes, "channel_id").selectExpr(
+        "channel_id",
+        f"({position}) DIV {_CHART_PAGE} AS page",
+        "other_channel_id AS suggestion",
+        f"shared_users / (followers + {_PRIOR_FOLLOWERS}) AS score",
+    )
+    readers = materialize(followed.join(users, "user_id")).selectExpr("user_id", "channel_id", pages)
+    by_rule = split_join(readers, materialize(rules), ["channel_id", "page"]).drop("channel_id")
     chart = with_position(sizes, [F.desc("followers"), "channel_id"]).selectExpr(
-        "channel_id", f"position DIV {_CHART_PAGE} AS page", f"followers / {max(users.count(), 1)} AS score"
+        "channel_id AS suggestion",
+        f"position DIV {_CHART_PAGE} AS page",
+        f"followers / {max(users.count(), 1)} AS score",
     )
-    pages = users.selectExpr("user_id", f"explode(sequence(0, (channels + {count - 1}) DIV {_CHART_PAGE})) AS page")
-    return split_join(pages, chart, ["page"]).select("user_id", "channel_id", "score")
+    by_popularity = split_join(users.selectExpr("user_id", pages), chart, ["page"])
+
+    offers = by_rule.unionByName(by_popularity).groupBy("user_id", F.expr("suggestion AS channel_id"))
+    unfollowed = offers.agg(F.expr("max(score) AS score")).join(followed, ["user_id", "channel_id"], "left_anti")
+    best = top_per_group(unfollowed, ["user_id"], [F.desc("score"), "channel_id"], count)
+    return best.select("user_id", "rank", "channel_id", "score")
 
 
 def channel_suggestions(spark: SparkSession, folder: str, cut_day: date = CUT_DAY) -> DataFrame:

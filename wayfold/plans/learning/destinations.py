@@ -32,21 +32,19 @@ _FEATURES = (
 
 
 def destination_options(history: History, zones: Zones) -> DataFrame:
-    """Per user, each city that they have been to, and the best of those that they haven't.
+    """Per user, every city name of the directory.
 
     The other columns say what speaks for a city: the user's visits and messages there, their own moves there from
     their `current_city`, whether they just came from it, how lately they were there, and its share of everyone's
-    moves out of the current city. Cities new to a user differ in that share alone, so the best of them is among
-    the commonest destinations: as many as the user knows cities.
+    moves out of the current city.
     """
     known = materialize(_known_cities(history, zones))
     users = known.groupBy("user_id").agg(
         F.expr("max_by(city, stay_no) AS current_city"),
         F.expr("max(stay_no) AS last_stay"),
         F.expr("sum(messages) AS all_messages"),
-        F.expr("count(DISTINCT city) AS cities"),
     )
-    users, common = materialize(users), materialize(_common_moves(known, zones))
+    users, common = materialize(users), materialize(_common_moves(known))
 
     who = ["user_id", "current_city", "all_messages"]
     own = known.join(users, "user_id").selectExpr(
@@ -58,9 +56,10 @@ def destination_options(history: History, zones: Zones) -> DataFrame:
         "if(origin = current_city, visits, 0) AS own_moves",
         "if(stay_no = last_stay - 1, 1, 0) AS came_from",
     )
-    usual = users.selectExpr(*who, "explode(sequence(1, cities)) AS rank").join(common, ["current_city", "rank"])
-    options = add_up([own, usual.select(*who, "city")], [*who, "city"])
-    return options.join(common.drop("rank"), ["current_city", "city"], "left").fillna(0, ["common_share"])
+    names = zones.cities.agg(F.collect_set("city")).scalar()
+    everywhere = users.withColumn("names", names).selectExpr(*who, "explode(names) AS city")
+    options = add_up([own, everywhere], [*who, "city"])
+    return options.join(common, ["current_city", "city"], "left").fillna(0, ["common_share"])
 
 
 def _known_cities(history: History, zones: Zones) -> DataFrame:
@@ -81,22 +80,11 @@ def _known_cities(history: History, zones: Zones) -> DataFrame:
     )
 
 
-def _common_moves(known: DataFrame, zones: Zones) -> DataFrame:
-    """Where everyone goes from each city, ranked. Two names are on every list, so that none is left empty."""
-    names = zones.cities.select("city").distinct()
-    stand_ins = names.orderBy("city").limit(2).agg(F.collect_list("city")).scalar()
-    unseen = names.withColumn("names", stand_ins).selectExpr("city AS origin", "explode(names) AS city")
-    seen = known.selectExpr("origin", "city", "visits AS moves")
-    return (
-        add_up([seen, unseen], ["origin", "city"])
-        .where("origin != city")
-        .selectExpr(
-            "origin AS current_city",
-            "city",
-            "moves / (1 + sum(moves) OVER (PARTITION BY origin)) AS common_share",
-            "row_number() OVER (PARTITION BY origin ORDER BY moves DESC, city) AS rank",
-        )
-    )
+def _common_moves(known: DataFrame) -> DataFrame:
+    """Each city's share of everyone's moves out of each other city."""
+    moves = add_up([known.where("origin != city").select("origin", "city", "visits")], ["origin", "city"])
+    share = "visits / (1 + sum(visits) OVER (PARTITION BY origin)) AS common_share"
+    return moves.selectExpr("origin AS current_city", "city", share)
 
 
 def next_cities(history: History, zones: Zones) -> DataFrame:

@@ -19,8 +19,9 @@ from wayfold.plans.learning.history import History
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
-_TRAINING_DAYS = 16 * 7
-_MIN_DAYS_FOR_TREND = 4 * 7
+_TREND_HALF_LIFE_DAYS = 8 * 7
+# The slope of a series this long is halved; that of a longer one hardly shrinks, and that of a few days vanishes.
+_SLOPE_PRIOR_DAYS = 4 * 7
 _SHARE_HALF_LIFE_DAYS = 14
 
 
@@ -31,7 +32,7 @@ def forecast_active_users(history: History, zones: Zones, horizon: int = 14) ->
             "zone_id", f"datediff(date, DATE '{history.cut_day}') AS day", "users"
         )
     )
-    totals = dict(daily.where(f"day >= -{_TRAINING_DAYS}").groupBy("day").sum("users").collect())
+    totals = dict(daily.groupBy("day").sum("users").collect())
     levels = daily.groupBy("zone_id").agg(
         F.expr(f"sum(CAST(users * pow(2, day / {_SHARE_HALF_LIFE_DAYS}) AS DECIMAL(24, 9))) AS level"),
         F.array(*(F.expr(f"sum(if(day = {day}, users, 0))") for day in range(-7, 0))).alias("last_week"),
@@ -49,14 +50,20 @@ def forecast_active_users(history: History, zones: Zones, horizon: int = 14) ->
 
 
 def extend_series(values: dict[int, int], horizon: int) -> list[float]:
-    """Continue a daily series, given for days below 0, as a straight line times a factor for each weekday."""
+    """Continue a daily series, given for days below 0, as a straight line times a factor for each weekday.
+
+    Every day counts, the recent ones more.
+    """
     if not values:
         return [0.0] * horizon
     past, future = np.arange(min(values), 0), np.arange(horizon)
     series = np.array([values.get(day, 0) for day in past], dtype=float)
-    trend = np.polynomial.Polynomial.fit(past, series, 1 if len(past) >= _MIN_DAYS_FOR_TREND else 0, domain=[-1, 1])
-    expected = np.bincount(past % 7, trend(past).clip(min=0), minlength=7)
-    factors = np.divide(np.bincount(past % 7, series, minlength=7), expected, out=np.ones(7), where=expected > 0)
+    weights = 2 ** (past / _TREND_HALF_LIFE_DAYS)
+    middle, level = np.average(past, weights=weights), np.average(series, weights=weights)
+    slope = weights @ ((past - middle) * series) / (weights @ (past - middle) ** 2 + _SLOPE_PRIOR_DAYS**3 / 12)
+    trend = np.polynomial.Polynomial([level - slope * middle, slope])
+    seen, expected = (np.bincount(past % 7, weights * days, minlength=7) for days in (series, trend(past).clip(min=0)))
+    factors = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
     return (trend(future).clip(min=0) * factors[future % 7]).tolist()
 
 
