@@ -140,3 +140,16 @@ def test_communities_beat_label_propagation_whatever_the_layout(spark, cramped,
 def test_contacts_are_divided_into_communities(spark, awkward_tables):
     contacts = tuples(defined("contact_pairs", awkward_tables), "u1", "u2")
     assert_communities(tuples(contact_communities(spark, awkward_tables)), contacts)
+
+
+def test_hops_through_many_hubs_are_found_without_walking_their_neighbourhoods(spark):
+    """Fifty hubs in a row, each with 2,000 leaves. Searching outwards from every leaf would take 200 million rows."""
+    leaves = spark.range(50, 100_050).selectExpr("id", "id % 50 AS hub")
+    edges = leaves.union(spark.range(49).selectExpr("id", "id + 1"))
+    pairs = spark.range(50, 50_050).selectExpr("id AS one", "id + 50 + (id DIV 50) % 4 AS other")
+    assert tuples(hop_counts(edges, pairs, 4).groupBy("hops").count()) == [
+        (None, 13_250),
+        (2, 12_500),
+        (3, 12_250),
+        (4, 12_000),
+    ]

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.skew import Salt
+from wayfold.operators.overlap import with_shared_count
+from wayfold.operators.skew import Salt, tiled_join
 from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import discard, materialize
 
@@ -35,16 +36,18 @@ def named_groups(labelled: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, group_id, group_size` for every node of an undirected graph.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of itself and its
-    neighbours hashes lowest. The graph shrinks by a constant factor per pass, so even long chains take few.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node within two steps that
+    hashes lowest. A star collapses at once, and even a long chain shrinks by a constant factor per pass.
     """
     arcs, merges = materialize(arcs_of(edges)), []
     for seed in itertools.count():
-        choices = arcs.selectExpr("node", "explode(array(node, neighbour)) AS choice")
-        merged = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS label")))
+        lowest = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+        choices = arcs.selectExpr("node", "explode(array(node, neighbour)) AS label")
+        next_door = materialize(choices.groupBy("node").agg(lowest).toDF("neighbour", "label"))
+        merged = materialize(arcs.join(next_door, "neighbour").groupBy("node").agg(lowest))
         merges.append(merged)
         former, arcs = arcs, materialize(_contract(arcs, merged))
-        discard(former)
+        discard(former, next_door)
         if arcs.isEmpty():
             break
 
@@ -122,9 +125,9 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         reached.append(frontier)
 
 
-def commonest_label(ballots: DataFrame, *apart: str) -> DataFrame:
-    """Per `node` and value of any further columns, the `label` on most rows, the smallest among equals, and `votes`."""
-    tallies = ballots.groupBy(*apart, "node", "label").count()
+def commonest_label(ballots: DataFrame, *apart: str, weight: str = "1") -> DataFrame:
+    """Per `node` and value of any further columns, the `label` with most `votes`, the smallest among equals."""
+    tallies = ballots.groupBy(*apart, "node", "label").agg(F.expr(f"sum({weight}) AS count"))
     winners = tallies.groupBy(*apart, "node").agg(F.expr("min(struct(-count AS lack, label)) AS winner"))
     return winners.selectExpr(*apart, "node", "winner.label", "-winner.lack AS votes")
 
@@ -132,33 +135,29 @@ def commonest_label(ballots: DataFrame, *apart: str) -> DataFrame:
 def hop_counts(edges: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
     """The distinct pairs (two columns) with `hops`, the length of their shortest path if at most `depth`.
 
-    Both ends of a pair search half the depth and meet in the middle. They never step onto a hub, a node whose
-    neighbours would pair up into more rows than the graph has nodes. Each hub searches outwards once instead,
-    which covers all paths through it.
+    Pairs are settled by increasing length, and only the open ones go on. Each has *gaps*: two nodes that its ends
+    have walked to. A gap is bridged if they have a common neighbour, which is looked up once however many pairs share
+    it. Otherwise its node with fewer neighbours takes a step, so a hub is only ever left for want of a smaller node.
     """
-    one, other = pairs.columns
+    ends, gap = pairs.columns, ["here", "there"]
     pairs, arcs = materialize(pairs), materialize(arcs_of(edges))
     degrees = materialize(arcs.groupBy("node").count())
-    hubs = degrees.where(f"count > sqrt({degrees.count()})").select("node")
-    ends = arcs_of(pairs).select("node").distinct()
-
-    around_ends = _within_reach(arcs.join(hubs.toDF("neighbour"), "neighbour", "left_anti"), ends, (depth + 1) // 2)
-    around_hubs = _within_reach(arcs, hubs, depth)
-    waypoints = around_ends.union(around_hubs.select("node", "source", "hops"))
-    met = (
-        pairs.join(waypoints.toDF(one, "via", "out"), one)
-        .join(waypoints.toDF(other, "via", "back"), [other, "via"])
-        .where(f"out + back <= {depth}")
-        .groupBy(one, other)
-        .agg(F.expr("min(out + back) AS hops"))
-    )
-    return pairs.join(met, [one, other], "left")
-
-
-def _within_reach(arcs: DataFrame, sources: DataFrame, depth: int) -> DataFrame:
-    """`source, node, hops` for every node at most `depth` arcs from a source."""
-    found = sources.selectExpr("node AS source", "node", "0 AS hops")
-    for hops in range(depth):
-        further = found.where(f"hops = {hops}").join(arcs, "node").selectExpr("source", "neighbour", "hops + 1")
-        found = materialize(found.union(further).groupBy("source", "node").agg(F.min("hops").alias("hops")))
-    return found
+    settled = [materialize(pairs.join(arcs.toDF(*ends), ends, "left_semi").selectExpr(*ends, "1 AS hops"))]
+    gaps = pairs.select(*ends, *ends).toDF(*ends, *gap)
+    for hops in range(2, depth + 1):
+        former, still_open = gaps, gaps.join(settled[-1], ends, "left_anti")
+        gaps = materialize(still_open if hops == 2 else _stepped(still_open, arcs, degrees))
+        discard(former)
+        bridged = with_shared_count(gaps.select(*gap).distinct(), arcs, "bridges").where("bridges > 0")
+        settled.append(materialize(gaps.join(bridged, gap).selectExpr(*ends, f"{hops} AS hops").distinct()))
+    discard(gaps, arcs, degrees)
+    return pairs.join(reduce(DataFrame.union, settled).where(f"hops <= {depth}"), ends, "left")
+
+
+def _stepped(gaps: DataFrame, arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The distinct gaps after the node with fewer neighbours has moved on to each of them."""
+    ends = gaps.columns[:2]
+    weighed = gaps.join(degrees.toDF("here", "own"), "here").join(degrees.toDF("there", "opposite"), "there")
+    roles = "if(own <= opposite, here, there) AS node", "if(own <= opposite, there, here) AS goal"
+    moved = tiled_join(arcs, materialize(weighed.selectExpr(*ends, *roles)), ["node"])
+    return moved.selectExpr(*ends, "least(neighbour, goal) AS here", "greatest(neighbour, goal) AS there").distinct()
