@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.results import assert_same_rows, tuples
 from wayfold.limits import Limit
 from wayfold.operators.narrowing import maybe_with_keys_in, with_keys_in
+from wayfold.operators.proximity import pairs_within
 from wayfold.operators.ranking import with_position
 from wayfold.operators.skew import Salt, hot_keys, split_join, tiled_join
 from wayfold.operators.timeline import along_timelines
@@ -60,6 +61,10 @@ def test_hot_keys_are_those_above_the_limit(spark, cramped, histories):
     assert tuples(hot_keys(frame_of(cramped, histories), ["key"], Limit.WINDOW_ROWS)) == [(0, 310), (1, 400)]
 
 
+def test_hot_keys_too_many_to_broadcast_are_all_listed(cramped):
+    assert hot_keys(cramped.range(500).selectExpr("id % 50 AS key"), ["key"], Limit.LOOKUP_ROWS).count() == 50
+
+
 def test_the_sizes_of_large_keys_are_estimated_closely(spark):
     rows = spark.range(3_000_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 15 = 1 THEN -2 ELSE id END AS key")
     assert tuples(hot_keys(rows, ["key"], Limit.WINDOW_ROWS)) == [(-1, pytest.approx(1_000_000, rel=0.2))]
@@ -110,3 +115,9 @@ def test_a_limit_must_be_positive(spark):
     session.conf.set(Limit.FILE_ROWS.setting, "0")
     with pytest.raises(ValueError, match="spark.wayfold.fileRows"):
         Limit.FILE_ROWS.of(session.range(0))
+
+
+@pytest.mark.parametrize("sizes", [(50_000, 30), (30, 50_000)])
+def test_a_distance_join_is_spread_whichever_side_is_crowded(spark, sizes):
+    left, right = (spark.range(size).selectExpr("id", "1e-9 * id + 0.01D AS lat", "0.01D AS lon") for size in sizes)
+    assert largest_share(pairs_within(left, right, 1)) < 0.45

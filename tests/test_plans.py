@@ -56,6 +56,12 @@ def test_the_user_mart_takes_one_scan_and_one_shuffle(raw, zones):
     assert (operators.count("Scan"), operators.count("Exchange")) == (1, 1)
 
 
+def test_the_rows_of_hot_users_are_stored_and_not_read_from_the_log_again(cramped, awkward_tables):
+    raw = RawLayer.in_folder(cramped, awkward_tables)
+    plan = plan_of(build_user_mart(raw.events(), Zones(raw.cities())))
+    assert plan.count("ReadSchema: struct<event_id:bigint,date:date,lat") == 1
+
+
 @pytest.mark.parametrize("build", [build_user_mart, build_zone_mart, build_recommendations])
 def test_marts_push_filters_down_skip_the_text_and_stay_in_the_jvm(raw, zones, build):
     plan = plan_of(build(raw.events(), zones))

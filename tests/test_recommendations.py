@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support.results import tuples
+from tests.support.results import direction, tuples
 from tests.support.tables import DARWIN, PERTH, SYDNEY, message, north_of, subscription, write_tables
-from wayfold.operators.social import nearby_pair_counts
+from wayfold.operators import pair_counts
+from wayfold.operators.pair_counts import nearby_pair_counts
 from wayfold.plans.marts.friends import write_recommendations
 from wayfold.sources.raw import RawLayer
 
@@ -80,3 +83,25 @@ def test_a_crowd_on_one_spot_is_counted_without_listing_its_pairs(spark):
     position = "if(id = 10, 0.001D, 0D) AS lat", "if(id = 10, 0.001D, 0D) AS lon"
     users = spark.range(crowd + 1).selectExpr("id AS user_id", *position, "if(id = 10, 'b', 'a') AS zone_id")
     assert tuples(nearby_pair_counts(users)) == [("a", crowd * (crowd - 1) // 2 + 10), ("b", crowd - 10)]
+
+
+def test_jittered_crowds_across_a_border_are_counted_from_few_pairs_of_groups(spark, monkeypatch):
+    chance, size = np.random.default_rng(0), 4000
+    centres = np.array([north_of(PERTH, km) for km in (0, 0.6, 0.99, 0.3)])[np.arange(size) % 4]
+    lats, lons = (centres + chance.normal(0, 0.0003, (size, 2))).T
+    zones = np.where(lats > north_of(PERTH, 0.3)[0], "north", "south")
+    vectors = np.array([direction(point) for point in zip(lats, lons)])
+    partners = [
+        (np.linalg.norm(vectors[user + 1 :] - vectors[user], axis=1) <= 2 * np.sin(0.5 / 6371)).sum()
+        for user in range(size)
+    ]
+    compared, judge = [], pair_counts._judge
+
+    def counting(pairs, radius_km):
+        compared.append(pairs.count())
+        return judge(pairs, radius_km)
+
+    monkeypatch.setattr(pair_counts, "_judge", counting)
+    users = spark.createDataFrame(pa.table({"user_id": range(size), "lat": lats, "lon": lons, "zone_id": zones}))
+    assert tuples(nearby_pair_counts(users)) == [(zone, np.dot(partners, zones == zone)) for zone in ("north", "south")]
+    assert sum(compared) < sum(partners) / 10

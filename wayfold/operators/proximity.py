@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
 from wayfold.limits import Limit
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.operators.skew import Salt, hot_keys, tiled_join
+from wayfold.sources.workspace import materialize
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
 _MARGIN_KM = 0.001
@@ -38,8 +40,8 @@ def pairs_within(
 ) -> DataFrame:
     """Pair located rows that are at most the radius apart: `a` and `b` hold the rows, then `distance_km`.
 
-    Crowded cells are split over tasks. `right` is read more than once, so it should be stored or cheap. Three
-    kinds of condition act within the join, so the pairs that fail them are never formed in bulk:
+    A cell that is crowded on either side is split over tasks. Both sides are read more than once, so they should be
+    stored or cheap. Three kinds of condition act within the join, so pairs that fail them are never formed in bulk:
 
     - `same` names columns that must be equal.
     - `different` names a column that must differ, such as the owner of the points.
@@ -51,16 +53,19 @@ def pairs_within(
         raise ValueError(f"the radius must not be negative: {radius_km}")
     for cell_size in (_LARGE_CELLS, _SMALL_CELLS):
         grid = _Grid(radius_km, cell_size, same, slots_apart)
-        residents = grid.own_cell(right)
+        residents, visitors = grid.own_cell(right), grid.touched_cells(left)
         salt = Salt(residents, grid.keys, Limit.PAIRING_ROWS)
-        if not salt.is_needed:
+        # In a self-join, a cell's visitors are the residents of the few cells around it.
+        crowded = salt.is_needed or left is not right and Salt(visitors, grid.keys, Limit.PAIRING_ROWS).is_needed
+        if not crowded:
             break
 
-    visitors = grid.touched_cells(left)
-    if different and salt.is_needed:
-        candidates = _pair_different_owners(residents, visitors, grid.keys, different, salt)
-    else:
+    if not crowded:
         candidates = salt.pair(residents, visitors)
+    elif different:
+        candidates = _pair_different_owners(residents, visitors, grid.keys, different)
+    else:
+        candidates = tiled_join(residents, visitors, grid.keys)
     conditions = [
         f"a.{different} != b.{different}" if different else "true",
         f"b.slot - a.slot BETWEEN {slots_apart[0]} AND {slots_apart[1]}" if slots_apart else "true",
@@ -70,13 +75,18 @@ def pairs_within(
     return candidates.selectExpr("a", "b", distance).where(" AND ".join(conditions))
 
 
-def _pair_different_owners(
-    residents: DataFrame, visitors: DataFrame, keys: list[str], owner: str, salt: Salt
-) -> DataFrame:
+def around(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """The points in the cells that the centres' circles touch, which include all within the radius of any."""
+    grid = _Grid(radius_km, _SMALL_CELLS, (), None)
+    touched = materialize(grid.touched_cells(centres).select(*grid.keys).distinct())
+    return with_keys_in(grid.own_cell(points), touched).select("b.*")
+
+
+def _pair_different_owners(residents: DataFrame, visitors: DataFrame, keys: list[str], owner: str) -> DataFrame:
     """If one owner alone crowds a cell, visitors first meet a cell's owners and only then the others' points."""
     owned = residents.selectExpr("*", f"b.{owner} AS owner")
     if hot_keys(owned, [*keys, "owner"], Limit.PAIRING_ROWS) is None:
-        return salt.pair(residents, visitors)
+        return tiled_join(residents, visitors, keys)
     calls = tiled_join(owned.select(*keys, "owner").distinct(), visitors, keys).where(f"a.{owner} != owner")
     return tiled_join(owned, calls, [*keys, "owner"])
 

@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
-
-# Hot keys are broadcast, so only this many are listed. A key that misses the list is handled in one piece like
-# any other, and holds less than one row in this many.
-MAX_HOT_KEYS = 100_000
+from wayfold.sources.workspace import materialize
 
 # The size of a key at the limit is estimated from this many of its rows, and so to about 7%.
 _PROBED_ROWS_AT_LIMIT = 200
@@ -33,16 +30,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
-    """The keys with more rows than the limit and their `key_rows`, ready to broadcast; `None` if there are none.
+    """The keys with more rows than the limit and their `key_rows`; `None` if there are none.
 
     This runs a job that reads only the key columns. Counting every key would shuffle about as many rows as the work
     that it prepares, so the sizes are estimated. They decide which task gets a row, and never whether it counts.
+    A list within `Limit.BROADCAST_KEYS` is marked for broadcasting, and a longer one is stored.
     """
     fraction = min(_PROBED_ROWS_AT_LIMIT / limit.of(rows), 1.0)
     probed = rows.selectExpr(*keys).sample(fraction, seed=0)
     sizes = probed.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {fraction}D) AS key_rows"))
-    hottest = sizes.where(f"key_rows > {limit.of(rows)}").orderBy(F.expr("-key_rows")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema)) if len(hottest) else None
+    hot, max_broadcast = sizes.where(f"key_rows > {limit.of(rows)}"), Limit.BROADCAST_KEYS.of(rows)
+    head = hot.orderBy(F.expr("-key_rows")).limit(max_broadcast + 1).toArrow()
+    if len(head) > max_broadcast:
+        return materialize(hot)
+    return F.broadcast(rows.sparkSession.createDataFrame(head, sizes.schema)) if len(head) else None
 
 
 class Salt:

@@ -11,7 +11,6 @@ from wayfold.functions.geo import haversine_km, is_located
 from wayfold.functions.times import local_time
 from wayfold.operators.proximity import pairs_within
 from wayfold.operators.ranking import last_per_group
-from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.sources.workspace import materialize
 
@@ -105,33 +104,6 @@ def nearby_pairs(positions: DataFrame, radius_km: float = FRIEND_RADIUS_KM) -> D
     return near.selectExpr("a.user_id AS user_left", "b.user_id AS user_right", "distance_km")
 
 
-def nearby_pair_counts(users: DataFrame, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """`zone_id, pairs`: the number of `nearby_pairs` by the zone of their left user, from stored positions.
-
-    The users on one spot count as one weighted point. Their ids are only compared where two spots lie in
-    different zones and it depends on the single users which zone is the left one.
-    """
-    spots = materialize(
-        users.groupBy("lat", "lon", "zone_id").agg(
-            F.expr("count(*) AS users"), F.expr("min(user_id) AS first_id"), F.expr("max(user_id) AS last_id")
-        )
-    )
-    tallies = materialize(
-        pairs_within(spots, spots, radius_km, where="a.first_id <= b.first_id")
-        .groupBy("a.zone_id", F.expr("if(a.zone_id != b.zone_id AND a.last_id > b.first_id, (a, b), NULL) AS mixed"))
-        .agg(F.expr("sum(if(a.first_id = b.first_id, a.users * (a.users - 1) DIV 2, a.users * b.users)) AS pairs"))
-    )
-    user = users.selectExpr("(lat, lon) AS spot", "(user_id, zone_id) AS user")
-    across_borders = (
-        tallies.selectExpr("(mixed.a.lat, mixed.a.lon) AS here", "(mixed.b.lat, mixed.b.lon) AS there")
-        .where("here.lat IS NOT NULL")
-        .join(user.toDF("here", "one"), "here")
-        .join(user.toDF("there", "other"), "there")
-        .selectExpr("least(one, other).zone_id AS zone_id", "1 AS pairs")
-    )
-    return add_up([tallies.where("mixed IS NULL").drop("mixed"), across_borders], ["zone_id"])
-
-
 def with_distance(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     """Add `distance_km` between the stored positions of a pair's users, null if either has none.
 
@@ -160,8 +132,9 @@ def nearby_co_subscribers(
     placed = positions.selectExpr(*POSITION, *carried, f"{involving} AS involved")
     members = materialize(followed.join(placed, "user_id"))
     found_once = "a.user_id < b.user_id OR NOT b.involved"
+    seekers = members if involving == "true" else members.where("involved")
     return (
-        pairs_within(members.where("involved"), members, radius_km, same=["channel_id"], where=found_once)
+        pairs_within(seekers, members, radius_km, same=["channel_id"], where=found_once)
         .selectExpr(
             "least(a.user_id, b.user_id) AS user_left",
             "greatest(a.user_id, b.user_id) AS user_right",

@@ -56,7 +56,7 @@ class SlicedTimeline(Timeline):
     """The same for hot keys of any size.
 
     Slices are the partitions of a range shuffle, so they stay even when all rows fall into one minute. There are
-    fewer summaries than hot keys and shuffle partitions together, which makes them safe to broadcast.
+    fewer summaries than hot keys and shuffle partitions together; they are stored, and broadcast if that is small.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -69,7 +69,7 @@ class SlicedTimeline(Timeline):
         sliced = materialize(self._within.with_previous(self._cut(rows), value).withColumn("closes", closes_slice))
         summaries = sliced.where("closes").selectExpr(*self._within.keys, f"coalesce({value}, previous) AS closing")
         inherited = self._across.with_previous(summaries, "closing").withColumnRenamed("previous", "inherited")
-        joined = sliced.join(F.broadcast(inherited), self._within.keys)
+        joined = sliced.join(materialize(inherited), self._within.keys)
         return joined.selectExpr(*rows.columns, "coalesce(previous, inherited) AS previous")
 
     def with_run_number(self, rows: DataFrame, label: str) -> DataFrame:
@@ -101,7 +101,7 @@ class SlicedTimeline(Timeline):
         changes_so_far = F.expr("sum(changes + if(opening != previous, 1, 0))").over(self._across.so_far)
         offsets = self._across.with_previous(summaries, "closing").withColumn("last_run", changes_so_far)
         kept = [name for name in sliced.columns if name not in ("slice", "run_no")]
-        joined = sliced.join(F.broadcast(offsets), self._within.keys)
+        joined = sliced.join(materialize(offsets), self._within.keys)
         return joined.selectExpr(*kept, "last_run - changes + run_no AS run_no")
 
 
@@ -118,4 +118,5 @@ def along_timelines(
     result = compute(ordinary.repartition(*keys), Timeline(keys, order))
     if hot is None:
         return result
-    return result.unionByName(compute(rows.join(hot, list(keys), "left_semi"), SlicedTimeline(keys, order)))
+    hot_rows = materialize(rows.join(hot, list(keys), "left_semi"))
+    return result.unionByName(compute(hot_rows, SlicedTimeline(keys, order)))

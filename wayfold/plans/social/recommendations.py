@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators import social
 from wayfold.operators.overlap import with_shared_count
+from wayfold.operators.pair_counts import nearby_pair_counts
 from wayfold.operators.ranking import top_per_group
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR, POSITION
 from wayfold.operators.totals import add_up
@@ -65,7 +66,7 @@ def funnel(events: DataFrame, zones: Zones, radius_km: float = FRIEND_RADIUS_KM)
     )
     stages = [
         users.selectExpr("zone_id", "1 AS users"),
-        social.nearby_pair_counts(users, radius_km).withColumnRenamed("pairs", "nearby"),
+        nearby_pair_counts(users, radius_km).withColumnRenamed("pairs", "nearby"),
         per_user.join(users, "user_id").drop(*POSITION),
     ]
     return add_up(stages, ["zone_id"])
@@ -102,7 +103,7 @@ def backtest(events: DataFrame, zones: Zones, cut_day: date, radius_km: float =
             ) AS (recommended, pairs, converted)""",
         )
     )
-    nearby = social.nearby_pair_counts(users, radius_km).withColumn("recommended", F.lit(False))
+    nearby = nearby_pair_counts(users, radius_km).withColumn("recommended", F.lit(False))
     counts = add_up([related, nearby], ["zone_id", "recommended"]).where("pairs > 0")
     return counts.selectExpr("*", "converted / pairs AS conversion_rate")
 
