@@ -21,6 +21,10 @@ HOME_MIN_DAYS = 27
 
 BY_USER = ("user_id",)
 
+# A single message as the shortest fragment of a stay, and how fragments add up.
+_AS_FRAGMENT = ("date AS start_date", "date AS end_date", "datetime AS last_seen", "1 AS messages")
+_TOTALS = {"start_date": "min", "end_date": "max", "last_seen": "max", "messages": "sum"}
+
 
 def zoned_messages(events: DataFrame, zones: Zones, *carried: str) -> DataFrame:
     """Located messages as `user_id, datetime, distance_km, event_id, date, city` and the carried columns."""
@@ -58,15 +62,42 @@ def stays(messages: DataFrame, keys: Sequence[str] = BY_USER, summed: Sequence[s
     Gives the keys, `stay_no, city, start_date, end_date, days, messages, last_seen`, the sums of the `summed`
     columns, and the city's `timezone` if the messages carry it.
     """
-    city = [name for name in ("city", "timezone") if name in messages.columns]
-    totals = {"start_date": "min", "end_date": "max", "last_seen": "max", **dict.fromkeys(["messages", *summed], "sum")}
+    return _joined(messages, keys, summed, _AS_FRAGMENT)
+
+
+def stay_fragments(messages: DataFrame, apart: str) -> DataFrame:
+    """Runs of the trail that agree in city, time zone and one more column, from which `joined_stays` are made.
+
+    Any selection by that column gives the same stays as that selection of the messages. For this, messages that
+    differ in it and contest one instant all stay, each as a fragment of its own.
+    """
+
+    def runs(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        best = first_per_group(rows, [*BY_USER, "datetime", apart], ["distance_km", "event_id"])
+        rivals = F.collect_list(F.struct(*best.columns[2:])).alias("rivals")
+        by_instant = best.groupBy(*BY_USER, "datetime").agg(rivals).selectExpr("*", "inline(rivals)")
+        claim = "if(size(rivals) > 1, struct(distance_km, event_id), NULL) AS claim"
+        marked = by_instant.selectExpr("*", f"struct(city, timezone, {apart}, {claim}) AS piece", *_AS_FRAGMENT)
+        return timeline.runs(marked.drop("rivals"), ["piece"], _TOTALS)
+
+    pieces = along_timelines(messages, BY_USER, ["datetime", "event_id"], runs)
+    return pieces.selectExpr(*BY_USER, "piece.*", "piece.claim.*", "last_seen AS datetime", *_TOTALS).drop("claim")
+
+
+def joined_stays(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stays` that some `stay_fragments` make up."""
+    return _joined(fragments, keys, (), ())
+
+
+def _joined(parts: DataFrame, keys: Sequence[str], summed: Sequence[str], derived: Sequence[str]) -> DataFrame:
+    city = [name for name in ("city", "timezone") if name in parts.columns]
+    totals = {**_TOTALS, **dict.fromkeys(summed, "sum")}
 
     def runs(trail: DataFrame, timeline: Timeline) -> DataFrame:
-        as_stay = "date AS start_date", "date AS end_date", "datetime AS last_seen", "1 AS messages"
-        return timeline.runs(trail.selectExpr("*", *as_stay), city, totals)
+        return timeline.runs(trail.selectExpr("*", *derived), city, totals)
 
     length = "datediff(end_date, start_date) AS days"
-    return _along_trails(messages, keys, runs).selectExpr(
+    return _along_trails(parts, keys, runs).selectExpr(
         *keys, "run_no AS stay_no", *city, "start_date", "end_date", length, "messages", "last_seen", *summed
     )
 

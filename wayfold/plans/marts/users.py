@@ -14,7 +14,7 @@ from wayfold.plans.defaults import RUN_DAY
 from wayfold.sources.events import ALL_DAYS, Days
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.sinks import read_like, replace_days, replace_table
-from wayfold.sources.workspace import work_folder
+from wayfold.sources.workspace import materialize, work_folder
 
 
 def build_user_mart(events: DataFrame, zones: Zones, home_min_days: int = trails.HOME_MIN_DAYS) -> DataFrame:
@@ -58,18 +58,18 @@ def current_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_snapshots(events: DataFrame, zones: Zones, month_ends: Days = ALL_DAYS) -> DataFrame:
-    """The user mart as of the last day of each month that has events, all months in one pass."""
+    """The user mart as of the last day of each month that has events.
+
+    Messages are shuffled once, and reduced to fragments of stays by the month that they are filed under. Only those
+    are repeated for each later month end.
+    """
     wanted = events.select(F.last_day("date").alias("as_of")).where(month_ends.condition("as_of"))
-    calendar = wanted.agg(F.collect_set("as_of")).scalar()
-    messages = (
-        trails.zoned_messages(events.where(Days(last=month_ends.last).condition()), zones, "timezone")
-        .withColumn("calendar", calendar)
-        .withColumn("as_of", F.explode("calendar"))
-        .where("date <= as_of")
-        .drop("calendar")
-    )
+    calendar = wanted.agg(F.collect_set("as_of").cast("array<string>")).first()[0]
+    messages = trails.zoned_messages(events.where(Days(last=month_ends.last).condition()), zones, "timezone")
+    fragments = materialize(trails.stay_fragments(messages.withColumn("filed_by", F.last_day("date")), "filed_by"))
+    known = fragments.withColumn("as_of", F.explode(F.lit(calendar).cast("array<date>"))).where("filed_by <= as_of")
     keys = ("as_of", "user_id")
-    return trails.profiles(trails.stays(messages, keys), keys)
+    return trails.profiles(trails.joined_stays(known, keys), keys)
 
 
 def write_snapshots(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
