@@ -46,6 +46,12 @@ class AwkwardData:
         self.events = self._with_copies([self._event() for _ in range(size)])
         self.inbox = self._with_copies(self._deliveries(size // 8))
         self.places = self._places()
+        self.events += self._burst(size // 5)
+
+    def _burst(self, count: int) -> list[dict]:
+        """One day's messages of an automated account, with ids that no other event has."""
+        messages = (tables.message(777, "2022-02-02", to=number % 3) for number in range(count))
+        return [{**message, "event_id": event_id} for event_id, message in enumerate(messages, start=-9000)]
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

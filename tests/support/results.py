@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 
 from wayfold import definitions
 
-_RAW_TABLES = ("geo_events", "event_inbox", "geo_cities", "geo_places", "city_timezones")
-
 
 def defined(name: str, folder: str, query: str = "FROM result") -> pa.Table:
     """The named SQL definition over the folder's tables, or a further query on it as `result`."""
     with duckdb.connect() as connection:
-        for table in _RAW_TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(f"WITH result AS ({definitions.statement(name)}) {query}").to_arrow_table()
 
 

@@ -11,8 +11,14 @@ from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 
 
-def flooding_senders(events: DataFrame, times_median: float = 20.0, max_answered: float = 0.5) -> DataFrame:
-    """The senders with `times_median` the usual number of messages, unless most whom they write to write back."""
+def flooding_senders(
+    events: DataFrame, times_median: float = 20.0, min_daily: float = 10.0, max_answered: float = 0.5
+) -> DataFrame:
+    """The senders who write a lot, fast and mostly in vain.
+
+    They have `times_median` the usual number of messages and `min_daily` per active day, and the share of their
+    recipients who write back is below `max_answered`. Without any recipient, there is no such sign.
+    """
     senders = materialize(
         events.where("message_from IS NOT NULL")
         .groupBy(F.expr("message_from AS user_id"), "date")
@@ -35,7 +41,7 @@ def flooding_senders(events: DataFrame, times_median: float = 20.0, max_answered
         busy.selectExpr("user_id", "messages", "messages / everyone.messages AS message_share", "active_days")
         .join(written, "user_id", "left")
         .fillna(0, ["recipients", "answered"])
-        .where(f"answered <= {max_answered} * recipients")
+        .where(f"messages >= {min_daily} * active_days AND answered < {max_answered} * recipients")
     )
 
 

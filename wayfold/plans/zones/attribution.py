@@ -38,13 +38,13 @@ def first_zones(events: DataFrame, zones: Zones) -> DataFrame:
 
 
 def first_events_and_registrations(events: DataFrame, zones: Zones) -> DataFrame:
-    """`first_zones` with the day of the user's logged registration, if any, and the days between the two."""
+    """`first_zones` beside the day of each user's logged registration and the days between; either may be missing."""
     registrations = (
         events.where("registration_user IS NOT NULL")
         .groupBy(F.expr("registration_user AS user_id"))
         .agg(F.expr("min(date) AS registered_on"))
     )
-    joined = first_zones(events, zones).join(registrations, "user_id", "left")
+    joined = first_zones(events, zones).join(registrations, "user_id", "full")
     return joined.selectExpr("*", "datediff(first_date, registered_on) AS days_to_first")
 
 
@@ -54,13 +54,13 @@ def first_seen(spark: SparkSession, folder: str) -> DataFrame:
     One row per user with a located event. `days_to_first` is null without a logged registration.
     """
     raw = RawLayer.in_folder(spark, folder)
-    return first_events_and_registrations(raw.events(), Zones(raw.cities()))
+    return first_events_and_registrations(raw.events(), Zones(raw.cities())).where("first_date IS NOT NULL")
 
 
 def weekly_registrations(firsts: DataFrame) -> DataFrame:
     """From `first_events_and_registrations`: the users first seen, and the users registered, per week and zone.
 
-    A registration counts in its own week, but in the zone where the user was first seen.
+    A registration counts in its own week, but in the zone where the user was first seen: null if nowhere.
     """
     days = "stack(2, first_date, 1, 0, registered_on, 0, 1) AS (date, first_seen, registered)"
     dated = firsts.selectExpr("zone_id", days).where("date IS NOT NULL")
@@ -69,7 +69,8 @@ def weekly_registrations(firsts: DataFrame) -> DataFrame:
 
 def zone_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Set each zone's weekly new users beside its logged registrations, to show how well the two agree."""
-    return weekly_registrations(first_seen(spark, folder))
+    raw = RawLayer.in_folder(spark, folder)
+    return weekly_registrations(first_events_and_registrations(raw.events(), Zones(raw.cities())))
 
 
 def last_zones(events: DataFrame, zones: Zones) -> DataFrame:
