@@ -35,9 +35,10 @@ def test_a_report_takes_its_parameters_and_is_stored(spark, run, output):
     assert tuples(spark.read.parquet(output)) == [(1, 2, pytest.approx(3))]
 
 
-def test_a_stream_catches_up_and_ends(run, capsys):
-    run("stream", "current-city", "--show", "5")
+def test_a_stream_catches_up_publishes_and_ends(spark, run, capsys, tmp_path):
+    run("stream", "current-city", "--show", "5", "--publish-to", str(tmp_path / "published"))
     assert capsys.readouterr().out.count("Perth") == 2
+    assert tuples(spark.read.parquet(str(tmp_path / "published/mart=CurrentCity")), "act_city") == [("Perth",)] * 2
 
 
 @pytest.mark.parametrize("command", [["user-mart"], ["report", "near_pairs"]])

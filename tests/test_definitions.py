@@ -39,4 +39,5 @@ def test_report_equals_its_definition(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_report_without_definition_is_empty_without_events(results, name, tables):
-    assert len(results[name, tables].result()) == 0
+    # An edition describes its three marts even if they are empty.
+    assert len(results[name, tables].result()) == (3 if name == "mart_publication" else 0)

@@ -1,8 +1,10 @@
 """Stored marts that follow deliveries: what each delivery rewrites, and restarts at the worst moments."""
 
+from datetime import date
 from functools import partialmethod
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.faults import stopped_before_marking
@@ -10,10 +12,12 @@ from tests.support.results import assert_same_rows, defined, tuples
 from tests.support.tables import PERTH, SYDNEY, delivered, message, reaction, subscription, write_inbox
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.friends import RecommendationStore, update_recommendations
+from wayfold.plans.incremental.publication import publish_deliveries
 from wayfold.plans.incremental.users import update_user_mart
 from wayfold.plans.incremental.zones import update_zone_mart
 from wayfold.sources.batches import KeyedTable
 from wayfold.sources.raw import RawLayer
+from wayfold.sources.sinks import mart_folder
 
 
 @pytest.fixture
@@ -40,10 +44,10 @@ def test_a_delivery_rewrites_only_the_users_that_it_touches(spark, folder, outpu
         (3, "Sydney", 2),
         (4, None, 1),
     ]
-    assert tuples(spark.read.parquet(f"{output}/mart/batch=20220601"), "user_id") == [(1,)]
+    assert tuples(spark.read.parquet(f"{output}/mart/slot-1"), "user_id") == [(1,)]
 
 
-@pytest.mark.parametrize("marker", ["mart/batch=20220601/_COMPLETE", "applied/20220601"])
+@pytest.mark.parametrize("marker", ["mart/slot-1/_COMPLETE-1-1", "applied/1"])
 @pytest.mark.parametrize(
     ("update", "definition"), [(update_user_mart, "user_mart_incremental"), (update_zone_mart, "zone_mart_incremental")]
 )
@@ -58,12 +62,56 @@ def test_a_stopped_update_resumes_and_a_repeated_one_changes_nothing(spark, fold
     assert stored_files(output) == finished
 
 
-def test_a_delivery_that_comes_out_of_turn_joins_the_next_batch(spark, folder_of, output):
-    first, second, third = (delivered(f"2022-06-0{day}", message(day, "2022-06-01", PERTH)) for day in (1, 2, 3))
-    folder = folder_of(inbox=second)
-    update_user_mart(RawLayer.in_folder(spark, folder), output)
-    write_inbox(folder, first + second + third)
-    assert tuples(update_user_mart(RawLayer.in_folder(spark, folder), output), "user_id") == [(1,), (2,), (3,)]
+def stored_recommendations(raw, output):
+    update_recommendations(raw, output)
+    return RecommendationStore(raw.spark, output, Zones(raw.cities())).table.read()
+
+
+@pytest.mark.parametrize(
+    ("update", "mart"),
+    [
+        (update_user_mart, "user_mart"),
+        (update_zone_mart, "zone_mart"),
+        (stored_recommendations, "friend_recommendations"),
+    ],
+)
+def test_an_earlier_day_and_more_of_the_last_are_applied_without_a_newer_one(spark, folder_of, output, update, mart):
+    def arrival(day, user):
+        return delivered(day, message(user, "2022-06-01", PERTH), subscription(user, 7))
+
+    inbox = arrival("2022-06-02", 1)
+    folder = folder_of(inbox=inbox)
+    raw = RawLayer.in_folder(spark, folder)
+    update(raw, output)
+    write_inbox(folder, inbox + arrival("2022-06-01", 2) + arrival("2022-06-02", 3))
+    assert_same_rows(update(raw, output), defined(f"{mart}_over_merged_log", folder))
+
+    finished = stored_files(output)
+    update(raw, output)
+    assert stored_files(output) == finished
+
+
+def test_every_delivery_is_published_as_plain_parquet_also_after_a_stop(spark, folder_of, output):
+    log = [row for user in (1, 2) for row in (subscription(user, 7), message(user, "2022-03-01", SYDNEY))]
+    inbox = delivered("2022-06-01", message(2, "2022-06-01", PERTH)) + delivered("2022-06-02", log[0])
+    folder = folder_of(*log, inbox=inbox)
+    with stopped_before_marking("editions/batch=1/_COMPLETE"):
+        publish_deliveries(RawLayer.in_folder(spark, folder), output)
+    editions = publish_deliveries(RawLayer.in_folder(spark, folder), output)
+    first, second = date(2022, 6, 1), date(2022, 6, 2)
+    assert tuples(editions) == [
+        (0, "friend_recommendations", None, 1, 1, 0, 0),
+        (0, "user_mart", None, 2, 2, 0, 0),
+        (0, "zone_mart", None, 1, 1, 0, 0),
+        (1, "friend_recommendations", first, 0, 0, 0, 1),
+        (1, "user_mart", first, 2, 0, 1, 0),
+        (1, "zone_mart", first, 2, 1, 0, 0),
+        (2, "friend_recommendations", second, 0, 0, 0, 0),
+        (2, "user_mart", second, 2, 0, 0, 0),
+        (2, "zone_mart", second, 2, 0, 0, 0),
+    ]
+    for mart in ("user_mart", "zone_mart", "friend_recommendations"):
+        assert_same_rows(pq.read_table(mart_folder(output, mart)), defined(f"{mart}_over_merged_log", folder))
 
 
 def test_the_zone_mart_stays_right_when_its_tables_are_stored_whole(spark, awkward_tables, output, monkeypatch):

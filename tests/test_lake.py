@@ -1,5 +1,6 @@
 """The day-partitioned lake and the merged log: layout, reloads and restarts."""
 
+import math
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -7,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests.support.results import assert_same_rows, tuples
-from tests.support.tables import PERTH, SYDNEY, delivered, message, write_table
+from tests.support.tables import PERTH, SYDNEY, delivered, message, subscription, write_table
+from wayfold.plans.lake.erasure import erase_users
 from wayfold.plans.lake.importing import conform, import_log
 from wayfold.plans.lake.loading import MergedLog, append_deliveries, write_lake
+from wayfold.plans.marts.refresh import write_marts
 from wayfold.sources import schemas
 from wayfold.sources.events import Days, read_log
 from wayfold.sources.raw import RawLayer
@@ -94,14 +97,53 @@ def loose_log(spark, sender="7"):
 def test_a_loose_log_is_imported_day_by_day_with_unique_ids(spark, tmp_path, output):
     loose_log(spark).write.parquet(str(tmp_path / "loose"))
     for day in (FIRST, SECOND, SECOND):
-        import_log(RawLayer(spark, events_path=str(tmp_path / "loose")), output, Days.only(day))
+        import_log(RawLayer(spark, events_path=str(tmp_path / "loose")), output, Days.only(day), convert=True)
 
-    imported, sent = RawLayer(spark, events_path=output), datetime(2022, 3, 13, 2, 30)
-    imported.check_log()
-    assert imported.events().select("event_id").distinct().count() == 4
+    imported, sent = RawLayer(spark, events_path=f"{output}/events"), datetime(2022, 3, 13, 2, 30)
+    assert imported.events().select("event_id").distinct().count() == 2
     assert tuples(imported.events(), "date", "lat", "actor", "message_to", "message_ts", "datetime") == [
-        (day, -33.9, 7, None, sent, sent.replace(microsecond=500_000)) for day in (FIRST, FIRST, SECOND, SECOND)
+        (day, -33.9, 7, None, sent, sent.replace(microsecond=500_000)) for day in (FIRST, SECOND)
     ]
+    with pytest.raises(schemas.SchemaMismatch, match="lat is string"):
+        import_log(RawLayer(spark, events_path=str(tmp_path / "loose")), output)
+
+
+def test_imported_ids_depend_on_nothing_but_the_days_distinct_rows(spark, tmp_path):
+    rows = [message(1, "2022-03-02", where) for where in ((0.0, 5.0), (-0.0, 5.0), (math.nan, 5.0), (math.nan, 5.0))]
+    rows += [without_record(rows[0]), {**rows[0], "event": {}}, message(1, "2022-03-01", SYDNEY)]
+
+    def imported(name, rows, days):
+        write_table(tmp_path / name / "log.parquet", schemas.EVENT_LOG[1:], rows)
+        return import_log(RawLayer(spark, events_path=str(tmp_path / name)), str(tmp_path / f"{name}-lake"), days)
+
+    together = imported("all", rows, Days()).where(f"date = '{SECOND}'")
+    alone = imported("one", rows[::-1] * 2, Days.only(SECOND))
+    assert tuples(together, "copies") == [(1,), (1,), (2,), (2,)]
+    assert_same_rows(together.drop("copies"), alone.drop("copies"))
+
+
+def test_erasure_rewrites_only_the_days_concerned_and_restates_the_marts(raw_of, output):
+    log = [row for user in (1, 2) for row in (message(user, "2022-03-01", SYDNEY), subscription(user, 7, "2022-03-01"))]
+    later = [message(2, "2022-03-02", to=1), message(2, "2022-03-03", reaction_from=1), message(2, "2022-03-04", to=3)]
+    given = raw_of(*log, *later)
+    write_lake(given, output)
+    raw, marts = replace(given, events_path=f"{output}/events"), f"{output}/marts"
+    write_marts(raw, marts)
+    untouched = set(Path(raw.events_path, "date=2022-03-04").iterdir())
+
+    assert tuples(erase_users(raw, marts, raw.spark.range(1, 2).toDF("user_id"))) == [
+        ("events", "2022-03-01", 4, 2, 2, 0, 0),
+        ("events", "2022-03-02", 1, 1, 0, 0, 1),
+        ("events", "2022-03-03", 1, 0, 1, 0, 0),
+        ("events", "2022-03-04", 1, 1, 0, 0, 0),
+        ("friend_recommendations", "all", 1, 0, 1, 0, 0),
+        ("user_mart", "all", 2, 1, 1, 0, 0),
+        ("zone_mart", "all", 1, 1, 0, 0, 1),
+    ]
+    assert tuples(raw.events(), "actor", "message_to") == [(2, None)] * 3 + [(2, 3)]
+    assert set(Path(raw.events_path, "date=2022-03-04").iterdir()) == untouched
+    with pytest.raises(ValueError, match="partitioned by date"):
+        erase_users(given, marts, raw.spark.range(0).toDF("user_id"))
 
 
 def test_a_value_that_cannot_be_converted_fails_the_import(spark):

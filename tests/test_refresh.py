@@ -1,15 +1,22 @@
 """The daily run: input checks, order, retries and restarts."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.results import tuples
-from tests.support.tables import SYDNEY, message, subscription
-from wayfold.plans.marts.refresh import Mart, refresh_marts
+from tests.support.results import assert_same_rows, defined, tuples
+from tests.support.tables import CITIES, MELBOURNE, PERTH, SYDNEY, message, subscription
+from wayfold.plans.lake.events import events_flat
+from wayfold.plans.marts.refresh import Mart, read_marts, refresh_marts, run_day
+from wayfold.plans.marts.rezoning import restate_zones, store_zoned_tables
+from wayfold.sources import sinks
+from wayfold.sources.raw import RawLayer
 from wayfold.sources.schemas import SchemaMismatch
+from wayfold.sources.sinks import mart_folder, publish_mart
+from wayfold.streaming.users import stream_user_sessions
 
 
 @pytest.fixture
@@ -27,7 +34,7 @@ def failing_marts(attempts, **failures):
             raise OSError("made to fail by the test")
         return raw.spark.range(1)
 
-    return [Mart(name, write, lambda stored: stored.selectExpr("1L", "1L", "1L")) for name in failures]
+    return [Mart(name, write, lambda stored, by: stored.selectExpr("1L", "1L", "1L")) for name in failures]
 
 
 def test_a_failed_job_is_tried_once_more(raw, output):
@@ -44,7 +51,7 @@ def test_no_later_job_starts_after_a_second_failure(raw, output):
 
 
 def test_a_restart_replaces_what_a_stopped_run_left(raw, output):
-    raw.spark.range(5).toDF("user_id").write.parquet(f"{output}/user_mart")
+    raw.spark.range(5).toDF("user_id").write.parquet(mart_folder(output, "user_mart"))
     assert tuples(refresh_marts(raw, output), "run_order", "mart", "row_count", "places", "total") == [
         (1, "user_mart", 2, 1, 2),
         (2, "zone_mart", 1, 1, 2),
@@ -64,3 +71,47 @@ def test_a_city_file_with_another_header_stops_the_run(raw, output, tmp_path):
     (tmp_path / "cities.csv").write_text("id;city;lat;lon\n1;Sydney;-33,86;151,21\n")
     with pytest.raises(SchemaMismatch, match="lng is missing"):
         refresh_marts(replace(raw, cities_path=str(tmp_path / "cities.csv")), output)
+
+
+@pytest.mark.parametrize("report", [events_flat, stream_user_sessions])
+def test_a_log_without_ids_is_refused_with_a_hint(raw, tmp_path, report):
+    raw.log().drop("event_id").write.parquet(str(tmp_path / "geo_events.parquet"))
+    raw.city_cells().write.parquet(str(tmp_path / "geo_cities.parquet"))
+    with pytest.raises(SchemaMismatch, match="event_id is missing.*import-log"):
+        report(raw.spark, str(tmp_path))
+
+
+def test_one_days_run_knows_all_earlier_contacts_and_subscriptions(raw_of, output):
+    today = [message(user, "2022-05-01", SYDNEY) for user in (1, 2, 3)]
+    january = [message(1, "2022-01-05", PERTH, to=2), *(subscription(user, 7, "2022-01-05") for user in (1, 2, 3))]
+    assert tuples(run_day(raw_of(*today, *january), output, date(2022, 5, 1))) == [
+        ("friend_recommendations", "1", 2, 3),
+        ("user_mart", "Sydney", 3, 3),
+        ("zone_mart", "1", 1, 3),
+    ]
+
+
+@pytest.mark.parametrize("fails_while", ["computing", "copying"])
+def test_a_write_that_keeps_failing_leaves_the_earlier_mart(spark, output, monkeypatch, fails_while):
+    publish_mart(spark.range(3), output, "numbers")
+    if fails_while == "copying":
+        monkeypatch.setattr(sinks, "materialize", lambda frame: frame)
+    doomed = spark.range(0, 99, 1, 2).selectExpr("if(id < 98, id, raise_error('made to fail by the test')) AS id")
+    for _ in range(2):
+        with pytest.raises(Exception, match="made to fail"):
+            publish_mart(doomed, output, "numbers")
+    assert tuples(spark.read.parquet(mart_folder(output, "numbers"))) == [(0,), (1,), (2,)]
+
+
+def test_an_edited_directory_restates_all_tables(spark, folder_of, output):
+    log = [message(user, day, MELBOURNE) for user in (1, 2) for day in ("2022-01-01", "2022-03-01")]
+    log += [subscription(1, 7), subscription(2, 7), message(3, "2022-03-01", PERTH)]
+    store_zoned_tables(RawLayer.in_folder(spark, folder_of(*log, cities=[CITIES[0], CITIES[2]])), output)
+    edited = folder_of(*log, cities=CITIES[:2])
+    assert tuples(restate_zones(RawLayer.in_folder(spark, edited), output)) == [
+        ("1", "kept", 0, 4, 4, 0, 2, 0, 1, 0),
+        ("2", "added", 5, 0, 0, 5, 0, 2, 0, 1),
+        ("3", "removed", 0, 1, 1, 0, 0, 0, 0, 0),
+    ]
+    for mart, stored in read_marts(spark, output):
+        assert_same_rows(stored, defined(mart.name, edited))

@@ -1,14 +1,15 @@
 """Tables that change by batches, and intermediate tables in the shared folder."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tests.support.faults import stopped_before_marking
 from tests.support.results import tuples
 from wayfold.sources import files
-from wayfold.sources.batches import AppendTable, KeyedTable
-from wayfold.sources.workspace import materialize, scratch_space, shared_folder
+from wayfold.sources.batches import AppendTable, HistoryTable, KeyedTable
+from wayfold.sources.workspace import discard, materialize, scratch_space, shared_folder
 
 
 def test_a_batch_is_seen_only_once_complete_and_is_then_never_rewritten(spark, tmp_path):
@@ -21,7 +22,7 @@ def test_a_batch_is_seen_only_once_complete_and_is_then_never_rewritten(spark, t
     table.append(0, spark.range(5))
     table.append(10, spark.range(7, 8))
     assert tuples(table.read()) == [(0,), (1,), (7,)]
-    assert tuples(table.read(before=10)) == [(0,), (1,)]
+    assert tuples(table.read_batches([0]), "id") == [(0,), (1,)]
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, output):
@@ -32,9 +33,34 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, output)
         table.merge(batch, spark.createDataFrame(changes, "id INT, value INT, change_type STRING").coalesce(1))
         state = {**states[-1], **{key: None if kind == "removed" else value for key, value, kind in changes}}
         states.append({key: value for key, value in state.items() if value is not None})
+        assert [dict(tuples(table.read(before=bound))) for bound in (batch, batch + 1)] == states[-2:]
 
-    assert [dict(tuples(table.read(before=batch))) for batch in range(9)] == states
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=6", "batch=7"}
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert len(list(Path(output).iterdir())) == 5
+
+
+def test_a_history_is_compacted_and_a_repeated_batch_changes_nothing(spark, output):
+    history = HistoryTable(spark, output, "id BIGINT", sorted_by="id", snapshot_every=2)
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        assert tuples(history.append(batch, spark.range(batch, batch + 1, numPartitions=1))) == [(batch,)]
+    assert tuples(history.read()) == [(number,) for number in range(5)] and history.read(before=4).count() == 4
+    assert len({path.split("/")[-2] for path in history.read().inputFiles()}) == 1
+
+
+def test_reading_some_keys_of_a_history_pushes_their_ranges_to_the_files(spark, output):
+    history = HistoryTable(spark, output, "date DATE", sorted_by="date")
+    days = spark.range(1000).selectExpr("date_from_unix_date(int(nullif(id, 0))) AS date", "id")
+    history.append(0, days)
+    some = history.read(among=days.where("id < 50 OR id = 900").select("date"))
+    assert some.count() == 51
+    assert "PushedFilters: [Or(" in some._jdf.queryExecution().executedPlan().toString()
+
+
+def test_discarding_frees_only_intermediate_tables(spark, output):
+    spark.range(3).write.parquet(output)
+    given, own = spark.read.parquet(output), materialize(spark.range(3))
+    discard(given, own)
+    assert given.count() == 3 and not any(files.exists(spark, path) for path in own.inputFiles())
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold import catalog
 from wayfold.plans.incremental.friends import update_recommendations
+from wayfold.plans.incremental.publication import publish_deliveries
 from wayfold.plans.incremental.users import update_user_mart
 from wayfold.plans.incremental.zones import update_zone_mart
 from wayfold.plans.lake.cities import write_city_directory
+from wayfold.plans.lake.erasure import erase_listed_users
 from wayfold.plans.lake.importing import import_log
 from wayfold.plans.lake.loading import append_deliveries, write_lake
 from wayfold.plans.learning.clusters import write_learned_zones
 from wayfold.plans.marts.friends import write_recommendations
-from wayfold.plans.marts.refresh import refresh_marts
+from wayfold.plans.marts.refresh import refresh_marts, run_day
+from wayfold.plans.marts.rezoning import restate_zones, store_zoned_tables
 from wayfold.plans.marts.users import write_snapshots, write_user_mart
 from wayfold.plans.marts.zones import write_zone_mart
 from wayfold.plans.sketches.audiences import write_daily_sketches
@@ -38,6 +41,7 @@ from wayfold.streaming.zones import NewUsers, ZoneActivity
 # Each takes the raw layer and an output location.
 JOBS = {
     "refresh": refresh_marts,
+    "daily": run_day,
     "user-mart": write_user_mart,
     "zone-mart": write_zone_mart,
     "recommendations": write_recommendations,
@@ -45,6 +49,10 @@ JOBS = {
     "update-user-mart": update_user_mart,
     "update-zone-mart": update_zone_mart,
     "update-recommendations": update_recommendations,
+    "publish": publish_deliveries,
+    "zone-tables": store_zoned_tables,
+    "restate-zones": restate_zones,
+    "erase-users": erase_listed_users,
     "load-cities": write_city_directory,
     "import-log": import_log,
     "load-lake": write_lake,
@@ -70,6 +78,8 @@ _OPTIONS = {
     "radius_km": {"type": float, "help": "how far apart two users may be"},
     "home_min_days": {"type": int, "help": "days from the first to the last day of a stay that make it a home"},
     "per_event": {"action": "store_true", "help": "count every event, not one per user, position and day"},
+    "convert": {"action": "store_true", "help": "convert columns of other types, such as numbers kept as text"},
+    "user_list": {"required": True, "metavar": "PATH", "help": "Parquet table with the user_id of each user to erase"},
     "count": {"type": int, "help": "number of clusters"},
     "depth": {"type": int, "help": "longest chain of contacts to look for"},
     "day": {"type": date.fromisoformat, "help": "the day to describe"},
@@ -100,7 +110,7 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = options.target(_raw_layer(spark, options), options.output, **_parameters(options))
-    job.start(options.files_per_batch, options.every).awaitTermination()
+    job.start(options.files_per_batch, options.every, options.publish_to).awaitTermination()
     return job.result()
 
 
@@ -128,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         command = _describe(stream_names.add_parser(name, help=catalog.purpose(stream)), stream, _run_stream)
         command.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+        command.add_argument("--publish-to", metavar="PATH", help="also keep the result there as plain Parquet")
         _add_tables(command)
 
     reports = commands.add_parser("report", help="Store the result of any report as Parquet.")

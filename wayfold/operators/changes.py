@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that differ, with `change_type` 'added', 'changed' or 'removed'. Removed rows keep old values."""
-    values = F.struct(*(name for name in new.columns if name not in keys))
     change_type = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        old.select(*keys, values.alias("old"))
-        .join(new.select(*keys, values.alias("new")), list(keys), "full")
+        _side_by_side(old, new, keys)
         .where("old IS DISTINCT FROM new")
         .selectExpr(*keys, f"{change_type} AS change_type", "coalesce(new, old) AS kept")
         .select(*keys, "change_type", "kept.*")
     )
+
+
+def change_counts(old: DataFrame, new: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`rows_before, rows_after, deleted, inserted, updated`, in one row or by some of the keys."""
+    counts = (
+        "count(old) AS rows_before",
+        "count(new) AS rows_after",
+        "count_if(new IS NULL) AS deleted",
+        "count_if(old IS NULL) AS inserted",
+        "count_if(old != new) AS updated",
+    )
+    return _side_by_side(old, new, keys).groupBy(*by).agg(*map(F.expr, counts))
+
+
+def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in new.columns if name not in keys))
+    return old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")

@@ -7,11 +7,14 @@ where they are read, and only the rest go on to the exact join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
 
+_MAX_RANGES = 32
+
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal one of the distinct `keys` in its columns, with nulls equal to each other.
@@ -36,3 +39,19 @@ def maybe_with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     word_no, bit = f"{position} DIV 64", f"shiftleft(1L, CAST({position} % 64 AS INT))"
     bitmap = keys.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bit}) AS word"))
     return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (word & {bit}) != 0"), "left_semi")
+
+
+def covering_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition that all the keys' values of a date or integer column meet, and that Parquet can skip pages by.
+
+    It leaves out the widest gaps between them. Values too many to collect leave no gap worth skipping.
+    """
+    max_values = Limit.BROADCAST_KEYS.of(keys)
+    head = keys.select(column).distinct().limit(max_values + 1).toArrow()[column]
+    if len(head) > max_values:
+        return F.lit(True)
+    values = np.sort(head.drop_null().to_numpy())
+    spelling = "DATE '{}'" if values.dtype.kind == "M" else "{}L"
+    runs = np.split(values, np.sort(np.argsort(np.diff(values))[1 - _MAX_RANGES :]) + 1)
+    ranges = [f"{column} BETWEEN {spelling.format(run[0])} AND {spelling.format(run[-1])}" for run in runs if len(run)]
+    return F.expr(" OR ".join([*ranges, f"{column} IS NULL" if head.null_count else "false"]))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.geo import is_located
 from wayfold.operators import social
 from wayfold.operators.changes import changes_between
+from wayfold.operators.proximity import around
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import FIRST_LOAD, Ledger
-from wayfold.sources.batches import AppendTable, KeyedTable
+from wayfold.sources.batches import AppendTable, HistoryTable, KeyedTable
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize, work_folder
 
@@ -30,8 +32,10 @@ class RecommendationStore:
             "user_id BIGINT, date DATE, ts TIMESTAMP_NTZ, event_id BIGINT, lat DOUBLE, lon DOUBLE",
             keys=["user_id"],
         )
-        self._subscriptions = AppendTable(spark, f"{folder}/subscriptions", "user_id BIGINT, channel_id BIGINT")
-        self._contacts = AppendTable(spark, f"{folder}/contacts", _PAIR_COLUMNS)
+        self._subscriptions = HistoryTable(
+            spark, f"{folder}/subscriptions", "user_id BIGINT, channel_id BIGINT", sorted_by="user_id"
+        )
+        self._contacts = HistoryTable(spark, f"{folder}/contacts", _PAIR_COLUMNS, sorted_by="user_left")
         self.changes = AppendTable(spark, f"{folder}/changes", f"{_PAIR_COLUMNS}, change_type STRING, {_VALUE_COLUMNS}")
         self.table = KeyedTable(spark, f"{folder}/mart", f"{_PAIR_COLUMNS}, {_VALUE_COLUMNS}", keys=PAIR)
 
@@ -50,18 +54,24 @@ class RecommendationStore:
         self.table.merge(batch, self.changes.append(batch, changes))
 
     def _pairs_around(self, users: DataFrame, acquainted: DataFrame, batch: int) -> DataFrame:
-        sightings, followed = self._sightings.read(before=batch + 1), self._subscriptions.read(before=batch + 1)
+        """The recommendations of some users. Only they and those in the cells around them are zoned and shuffled."""
+        sightings, neighbours = self._sightings.read(before=batch + 1).where(is_located()), None
+        if batch != FIRST_LOAD:
+            centres = self._sightings.read(before=batch + 1, among=users).where(is_located())
+            sightings = materialize(around(sightings, centres, self._radius_km))
+            neighbours = sightings.select("user_id")
+        followed = self._subscriptions.read(before=batch + 1, among=neighbours)
         marked = sightings.join(users.withColumn("touched", F.lit(True)), "user_id", "left")
         return social.recommendations(
             marked, followed, acquainted, self._zones, self._radius_km, involving="touched IS NOT NULL"
         )
 
 
-def _append_new(table: AppendTable, batch: int, rows: DataFrame) -> DataFrame:
+def _append_new(table: HistoryTable, batch: int, rows: DataFrame) -> DataFrame:
     return table.append(batch, rows.join(table.read(before=batch, among=rows), table.columns, "left_anti"))
 
 
-def _pairs_of(users: DataFrame, table: AppendTable | KeyedTable, batch: int) -> DataFrame:
+def _pairs_of(users: DataFrame, table: HistoryTable | KeyedTable, batch: int) -> DataFrame:
     """The pairs stored before the batch, once for each of their two users who is among those given."""
     as_left, as_right = (table.read(before=batch, among=users.toDF(side)) for side in PAIR)
     return as_left.union(as_right)

@@ -11,39 +11,30 @@ from pyspark.sql import functions as F
 from wayfold.operators.deliveries import delivery_days, unseen
 from wayfold.sources import files
 from wayfold.sources.batches import AppendTable
-from wayfold.sources.events import Days, flatten
+from wayfold.sources.events import flatten
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import scratch_space
+from wayfold.sources.workspace import materialize, scratch_space
 
 FIRST_LOAD = 0
 
 ApplyBatch = Callable[[int, DataFrame], None]
 
 
-def batch_of(day: date) -> int:
-    """A delivery's batch number, such as 20220601."""
-    return day.year * 10_000 + day.month * 100 + day.day
-
-
-def day_of(batch: int) -> date:
-    """The delivery day of a batch number."""
-    return date(batch // 10_000, batch // 100 % 100, batch % 100)
-
-
 class Ledger:
     """Records, beside a stored mart, which events it has accepted and which batches are applied.
 
-    Events are stored, with the day that they are due on, before the mart sees them, and each day's batch is ticked
-    off afterwards. An interrupted batch is therefore offered again with the very same events, whatever has arrived
-    since.
+    The log is batch 0, and deliveries are numbered on in the order in which they are accepted. Events are stored with
+    their batch before the mart sees them, and the batch is ticked off afterwards. An interrupted batch is therefore
+    offered again with the very same events, whatever has arrived since.
     """
 
     def __init__(self, raw: RawLayer, folder: str) -> None:
         self._raw = raw
         self._ticks = f"{folder}/ledger/applied"
         self._logged = AppendTable(raw.spark, f"{folder}/ledger/logged", "event_id BIGINT")
-        event_columns = raw.events().schema.toDDL()
-        self._accepted = AppendTable(raw.spark, f"{folder}/ledger/accepted", f"{event_columns}, delivered_on DATE")
+        # Besides its events, every batch has one row without any, so that an empty delivery is on record too.
+        columns = f"{raw.events().schema.toDDL()}, delivered_on DATE, due_in BIGINT"
+        self._accepted = AppendTable(raw.spark, f"{folder}/ledger/accepted", columns)
 
     def is_applied(self, batch: int) -> bool:
         """Whether the batch is ticked off."""
@@ -52,7 +43,7 @@ class Ledger:
     def catch_up(self, apply: ApplyBatch, at_once: bool = False) -> None:
         """Call `apply(batch, events)` for the log and then for each delivery, skipping what is applied.
 
-        With `at_once`, all waiting deliveries form one batch under the number of the last.
+        With `at_once`, all waiting deliveries form one batch.
         """
         if not self.is_applied(FIRST_LOAD):
             events = self._raw.events()
@@ -62,26 +53,33 @@ class Ledger:
         self._accept_waiting(at_once)
         self._apply_accepted(apply)
 
+    def delivery_day(self, batch: int) -> date | None:
+        """The latest day that a batch was delivered on; none for the log."""
+        return self._accepted.read().where(f"due_in = {batch}").agg(F.max("delivered_on")).first()[0]
+
     def _accept_waiting(self, at_once: bool) -> None:
         """Store the new events of all waiting deliveries, after a single pass over the known ids.
 
-        A delivery that came in out of turn joins the first batch that is still to come.
+        A delivery waits if its day is new or if it has an unseen event, also when later days were applied before it.
         """
-        inbox, last_accepted = flatten(self._raw.inbox()), max(self._accepted.batches(), default=FIRST_LOAD)
-        waiting = [day for day in delivery_days(inbox) if batch_of(day) > last_accepted]
-        if waiting:
-            known = self._logged.read().union(self._accepted.read().select("event_id"))
-            due_on = F.expr(f"greatest(delivered_on, DATE '{waiting[-1 if at_once else 0]}')")
-            self._accepted.append(batch_of(waiting[-1]), unseen(inbox, known).withColumn("delivered_on", due_on))
+        inbox, accepted = flatten(self._raw.inbox()), self._accepted.read()
+        with scratch_space(self._raw.spark):
+            fresh = materialize(unseen(inbox, self._logged.read().union(accepted.select("event_id"))))
+            new_days = inbox.select("delivered_on").subtract(accepted.where("event_id IS NULL").select("delivered_on"))
+            waiting = delivery_days(new_days.union(fresh.select("delivered_on")))
+            if waiting:
+                last = max(self._accepted.batches(), default=FIRST_LOAD)
+                headers = self._raw.spark.range(1).select(F.explode(F.lit(waiting)).alias("delivered_on"))
+                turn = F.lit(1).cast("bigint") if at_once else F.array_position(F.lit(waiting), F.col("delivered_on"))
+                rows = fresh.unionByName(headers, allowMissingColumns=True).withColumn("due_in", last + turn)
+                self._accepted.append(last + (1 if at_once else len(waiting)), rows)
 
     def _apply_accepted(self, apply: ApplyBatch) -> None:
-        last = max(self._accepted.batches(), default=FIRST_LOAD)
-        if self.is_applied(last):
-            return
-        events = self._accepted.read_batches([last]).drop("batch")
-        for day in sorted({*delivery_days(events), day_of(last)}):
-            if not self.is_applied(batch_of(day)):
-                self._apply(apply, batch_of(day), events.where(Days.only(day).condition("delivered_on")))
+        before, last = [FIRST_LOAD, FIRST_LOAD, *self._accepted.batches()][-2:]
+        for batch in range(before + 1, last + 1):
+            if not self.is_applied(batch):
+                events = self._accepted.read_batches([last]).where(f"due_in = {batch} AND event_id IS NOT NULL")
+                self._apply(apply, batch, events.drop("batch", "due_in"))
 
     def _apply(self, apply: ApplyBatch, batch: int, events: DataFrame) -> None:
         with scratch_space(self._raw.spark):

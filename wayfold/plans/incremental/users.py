@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.operators import trails
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
-from wayfold.sources.batches import AppendTable, KeyedTable
+from wayfold.sources.batches import HistoryTable, KeyedTable
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import work_folder
 
@@ -17,11 +17,12 @@ class MessageHistory:
 
     def __init__(self, spark: SparkSession, path: str, zones: Zones) -> None:
         self._zones = zones
-        self._messages = AppendTable(
+        self._messages = HistoryTable(
             spark,
             path,
             "user_id BIGINT, datetime TIMESTAMP_NTZ, distance_km DOUBLE, event_id BIGINT, date DATE,"
             " city STRING, timezone STRING",
+            sorted_by="user_id",
         )
 
     def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:

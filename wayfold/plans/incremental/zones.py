@@ -15,7 +15,7 @@ from wayfold.operators.activity import WEEK_COUNTS, ZONE_MONTH, ZONE_WEEK
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
-from wayfold.sources.batches import AppendTable, KeyedTable
+from wayfold.sources.batches import HistoryTable, KeyedTable
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize, work_folder
 
@@ -25,14 +25,15 @@ class ZoneMartStore:
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
         self._zones = zones
-        self._activity = AppendTable(
+        self._activity = HistoryTable(
             spark,
             f"{folder}/activity",
             "event_id BIGINT, actor BIGINT, date DATE, datetime TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE,"
             " is_msg INT, is_react INT, is_sub INT",
+            sorted_by="date",
         )
         self._actors = KeyedTable(
-            spark, f"{folder}/actors", "actor BIGINT, first_day DATE, last_batch BIGINT, days ARRAY<DATE>", ["actor"]
+            spark, f"{folder}/actors", "actor BIGINT, first_day DATE, days ARRAY<DATE>", keys=["actor"]
         )
         self.table = KeyedTable(
             spark,
@@ -58,15 +59,10 @@ class ZoneMartStore:
 
     def _days_to_recount(self, batch: int, added: DataFrame) -> DataFrame:
         """Note the first days of the batch's actors, and return the batch's `actor, date` with their former ones."""
-        former = self._actors.read(before=batch).selectExpr("actor", "first_day AS date", "false AS is_new")
-        actors = (
-            former.union(added.selectExpr("actor", "date", "true"))
-            .groupBy("actor")
-            .agg(F.expr("min(date) AS first_day"), F.expr("collect_set(date) AS days"), F.expr("any(is_new) AS acted"))
-        )
-        self._actors.upsert(batch, actors.where("acted").selectExpr("*", f"{batch}L AS last_batch"))
-        touched = self._actors.stored_by(batch).where(f"last_batch = {batch}")
-        return touched.selectExpr("actor", "explode(days) AS date")
+        former = self._actors.read(before=batch, among=added.select("actor").distinct())
+        by_actor = added.select("actor", "date").union(former.select("actor", "first_day")).groupBy("actor")
+        touched = by_actor.agg(F.expr("min(date) AS first_day"), F.expr("collect_set(date) AS days"))
+        return self._actors.upsert(batch, touched).selectExpr("actor", "explode(days) AS date")
 
     def _difference(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
         """What some days contribute with the added events, less what they contributed without."""

@@ -6,25 +6,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
+from wayfold.functions.geo import is_located
 from wayfold.limits import Limit
 from wayfold.operators.ranking import with_position
 from wayfold.operators.skew import Salt
 from wayfold.sources import schemas
 from wayfold.sources.events import ALL_DAYS, Days, read_log
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.sinks import replace_days
+from wayfold.sources.sinks import read_like, replace_days
+from wayfold.sources.workspace import materialize
 
-# An id holds the day above this many bits, and the row's number within the import below.
-_ROW_NUMBER_BITS = 44
+# An id holds the day above this many bits, and the event's number within its day below.
+_NUMBER_BITS = 41
+_VALUES = schemas.EVENT_LOG.names[1:]
 
 
 def conform(log: DataFrame) -> DataFrame:
-    """The log in the declared schema. Missing fields of the record are null, and further ones are dropped.
+    """The log in the declared types. Missing fields of the record are null, and further ones are dropped.
 
     In Spark's default ANSI mode, a value that can't be converted fails the job rather than vanish from every mart
-    unnoticed. Rows without an `event_id` column are all taken for distinct events, and get ids that no other day's
-    import gives.
+    unnoticed. So does a log without one of the columns; only `event_id` may be absent.
     """
+    if missing := [name for name in _VALUES if name not in log.columns]:
+        raise schemas.SchemaMismatch(f"the log lacks {', '.join(missing)}")
     found: StructType = log.schema["event"].dataType
     fields = [
         _converted(f"event.{field.name}", found[field.name].dataType, field.dataType).alias(field.name)
@@ -40,14 +44,23 @@ def conform(log: DataFrame) -> DataFrame:
             "event": F.when(F.col("event").isNotNull(), F.struct(*fields)),
         }
     )
-    values = schemas.EVENT_LOG.names[1:]
+    ids = [F.col("event_id").cast("bigint")] if "event_id" in log.columns else []
+    return typed.select(*ids, *_VALUES)
+
+
+def identify(log: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies` and, unless it has one, an `event_id`.
+
+    The id is the event's day and its rank by content among that day's events. It is thus the same whatever the order
+    and repeats of the rows, and whichever other days are imported with it.
+    """
+    events = materialize(log.groupBy(*log.columns).agg(F.expr("count(*) AS copies")))
     if "event_id" in log.columns:
-        return typed.select(F.col("event_id").cast("bigint"), *values)
-    # The last key only tells equal rows apart, so that a flood of them is spread over ranges too.
-    marked = typed.select(*values, F.xxhash64(*values).alias("lot"), F.monotonically_increasing_id().alias("row"))
-    numbered = with_position(marked, ["lot", "row"])
-    day = "CAST(unix_date(date) AS BIGINT)"
-    return numbered.selectExpr(f"{day} * {2**_ROW_NUMBER_BITS} + position AS event_id", *values)
+        return events
+    ranked = with_position(events.withColumn("lot", F.xxhash64(*_VALUES)), ["date", "lot", *_VALUES[1:]])
+    starts = ranked.groupBy("date").agg(F.expr("min(position) AS start"))
+    event_id = f"unix_date(date) * {2**_NUMBER_BITS}L + position - start AS event_id"
+    return ranked.join(F.broadcast(starts), "date").selectExpr(event_id, *_VALUES, "copies")
 
 
 def _converted(name: str, found: DataType, declared: DataType) -> Column:
@@ -57,12 +70,24 @@ def _converted(name: str, found: DataType, declared: DataType) -> Column:
     return F.col(name).cast(declared)
 
 
-def import_log(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
-    """Convert a loosely typed log without event ids into one that the other jobs read, partitioned by day.
+def import_log(raw: RawLayer, output: str, days: Days = ALL_DAYS, convert: bool = False) -> DataFrame:
+    """Give a log without event ids stable ones, and store it by day as `events` below the output.
 
-    Only the given days are replaced. Returns them as stored.
+    Equal rows are one event, and the table `repeats` beside it says which came more than once. The log must have the
+    declared types unless `convert` is set. Only the given days are replaced. Returns their events as stored, in flat
+    columns and with their `copies`.
     """
-    log = raw.spark.read.parquet(raw.path_of("events")).where(days.condition())
-    conformed = conform(log)
-    replace_days(Salt(conformed, ["date"], Limit.FILE_ROWS).deal_by_day(conformed), output, "date", days)
-    return read_log(raw.spark, output, days)
+    path = raw.path_of("events")
+    log = raw.spark.read.parquet(path)
+    if not convert:
+        schemas.check_schema(log.schema, schemas.EVENT_LOG[1:], path)
+    events = identify(conform(log.where(days.condition())))
+    by_day = Salt(events, ["date"], Limit.FILE_ROWS).deal_by_day(events.drop("copies"))
+    replace_days(by_day, f"{output}/events", "date", days)
+    repeats = events.where("copies > 1").select("event_id", "copies", "date")
+    replace_days(repeats.hint("rebalance", "date"), f"{output}/repeats", "date", days)
+
+    stored_repeats = read_like(repeats, f"{output}/repeats").where(days.condition()).drop("date")
+    stored = read_log(raw.spark, f"{output}/events", days).join(stored_repeats, "event_id", "left")
+    position = (F.when(is_located(), F.col(name)).alias(name) for name in ("lat", "lon"))
+    return stored.select("event_id", "date", *position, "event.*", F.expr("coalesce(copies, 1) AS copies"))

@@ -23,7 +23,6 @@ def write_lake(raw: RawLayer, output: str, days: Days = ALL_DAYS) -> DataFrame:
 
     Only those days are replaced. Returns, per day, what was read and what is found in the two tables now.
     """
-    raw.check_log()
     log, lake, quarantine = raw.log(days), f"{output}/events", f"{output}/quarantine"
     salt = Salt(log, ["date"], Limit.FILE_ROWS)
     for path, condition in ((lake, "event IS NOT NULL"), (quarantine, "event IS NULL")):

@@ -5,15 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayfold.operators.activity import ZONE_WEEK
+from wayfold.operators.social import PAIR
+from wayfold.plans.defaults import RUN_DAY
 from wayfold.plans.marts.friends import write_recommendations
 from wayfold.plans.marts.users import write_user_mart
 from wayfold.plans.marts.zones import write_zone_mart
 from wayfold.sources.events import ALL_DAYS, Days
 from wayfold.sources.raw import RawLayer
+from wayfold.sources.sinks import mart_folder
 from wayfold.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -21,47 +27,81 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's folder name, the job that writes it, and its control totals `row_count, places, total`."""
+    """A mart's name, the job that writes it, its `row_count, places, total` by `place` or in all, and its key."""
 
     name: str
     write: Callable[[RawLayer, str, Days], DataFrame]
-    totals: Callable[[DataFrame], DataFrame]
+    totals: Callable[[DataFrame, Sequence[str]], DataFrame]
+    keys: Sequence[str] = ()
 
 
-def _user_totals(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr("count(*)", "count(DISTINCT act_city)", "coalesce(sum(travel_count), 0)")
+def _totals(rows: DataFrame, by: Sequence[str], row_count: str, total: str) -> DataFrame:
+    measures = f"{row_count} AS row_count", "count(DISTINCT place) AS places", f"coalesce({total}, 0) AS total"
+    return rows.groupBy(*by).agg(*map(F.expr, measures))
 
 
-def _zone_totals(stored: DataFrame) -> DataFrame:
-    return stored.selectExpr("count(*)", "count(DISTINCT zone_id)", "coalesce(sum(week_message), 0)")
+def _user_totals(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _totals(stored.withColumnRenamed("act_city", "place"), by, "count(*)", "sum(travel_count)")
 
 
-def _recommendation_totals(stored: DataFrame) -> DataFrame:
-    sides = stored.selectExpr("zone_id", "posexplode(array(user_left, user_right)) AS (side, user_id)")
-    return sides.selectExpr("count_if(side = 0)", "count(DISTINCT zone_id)", "count(DISTINCT user_id)")
+def _zone_totals(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _totals(stored.withColumnRenamed("zone_id", "place"), by, "count(*)", "sum(week_message)")
+
+
+def _recommendation_totals(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    sides = stored.selectExpr("zone_id AS place", "posexplode(array(user_left, user_right)) AS (side, user_id)")
+    return _totals(sides, by, "count_if(side = 0)", "count(DISTINCT user_id)")
+
+
+def _write_recommendations_of_all_days(raw: RawLayer, path: str, days: Days) -> DataFrame:
+    """Subscriptions and contacts never expire, so no range of days may hide any."""
+    return write_recommendations(raw, path)
 
 
 MARTS = (
-    Mart("user_mart", write_user_mart, _user_totals),
-    Mart("zone_mart", write_zone_mart, _zone_totals),
-    Mart("friend_recommendations", write_recommendations, _recommendation_totals),
+    Mart("user_mart", write_user_mart, _user_totals, ["user_id"]),
+    Mart("zone_mart", write_zone_mart, _zone_totals, ZONE_WEEK),
+    Mart("friend_recommendations", _write_recommendations_of_all_days, _recommendation_totals, PAIR),
 )
 
 
-def refresh_marts(raw: RawLayer, output: str, days: Days = ALL_DAYS, marts: Sequence[Mart] = MARTS) -> DataFrame:
-    """Check the inputs, replace each mart below `output` in turn, and return control totals of what is stored.
+def write_marts(
+    raw: RawLayer, output: str, days: Days = ALL_DAYS, marts: Sequence[Mart] = MARTS
+) -> list[tuple[Mart, DataFrame]]:
+    """Check the inputs, replace each mart below `output` in turn, and return them as stored.
 
-    A job that fails is tried once more; a second failure ends the run before any later job starts. Every job
-    replaces its whole folder, so the cure for an interrupted run is to run again.
+    The user and zone marts take the given days, and recommendations all history. A job that fails is tried once
+    more. A second failure ends the run before any later job starts, and leaves the earlier mart as it was.
     """
-    raw.check_log()
     raw.check_cities()
     raw = raw.with_frozen_cities()
-    summaries = []
-    for run_order, mart in enumerate(marts, start=1):
-        stored = _write_with_retry(mart, raw, f"{output}/{mart.name}", days)
-        totals = mart.totals(stored).toDF("row_count", "places", "total")
-        summaries.append(totals.selectExpr(f"'{mart.name}' AS mart", f"{run_order} AS run_order", "*"))
+    raw.check_log()
+    return [(mart, _write_with_retry(mart, raw, mart_folder(output, mart.name), days)) for mart in marts]
+
+
+def read_marts(spark: SparkSession, output: str) -> list[tuple[Mart, DataFrame]]:
+    """The marts that are stored below `output`, without the time of the run that wrote them."""
+    return [(mart, spark.read.parquet(mart_folder(output, mart.name)).drop("processed_dttm")) for mart in MARTS]
+
+
+def refresh_marts(raw: RawLayer, output: str, days: Days = ALL_DAYS, marts: Sequence[Mart] = MARTS) -> DataFrame:
+    """Rebuild the three marts below the output folder, and return control totals of what is stored.
+
+    The user and zone marts take the given days, and recommendations all history.
+    """
+    summaries = [
+        mart.totals(stored, []).selectExpr(f"'{mart.name}' AS mart", f"{run_order} AS run_order", "*")
+        for run_order, (mart, stored) in enumerate(write_marts(raw, output, days, marts), start=1)
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def run_day(raw: RawLayer, output: str, day: date = RUN_DAY) -> DataFrame:
+    """Rebuild the user and zone marts from one day and the recommendations from all, and return totals by place."""
+    summaries = [
+        mart.totals(stored, ["place"]).selectExpr(f"'{mart.name}' AS mart", "place", "row_count", "total")
+        for mart, stored in write_marts(raw, output, Days.only(day))
+    ]
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -80,3 +120,11 @@ def daily_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row of control totals per mart, read back from what was stored.
     """
     return refresh_marts(RawLayer.in_folder(spark, folder), work_folder(spark, "marts"))
+
+
+def scheduled_daily_run(spark: SparkSession, folder: str, day: date = RUN_DAY) -> DataFrame:
+    """Describe one day's users and zones and renew the recommendations, as the schedule does each night.
+
+    Returns each stored mart's rows and control total per city or zone.
+    """
+    return run_day(RawLayer.in_folder(spark, folder), work_folder(spark, "marts"), day)

@@ -1,7 +1,7 @@
 """Parquet tables that change by numbered batches, for incremental and streaming jobs.
 
 Each batch writes a folder of its own and marks it when it is complete. Readers see marked folders only, and a
-marked batch is never written again. A job can thus be stopped anywhere and simply repeat its last batch.
+marked batch is never applied again. A job can thus be stopped anywhere and simply repeat its last batch.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfold.operators.narrowing import with_keys_in
+from wayfold.operators.narrowing import covering_ranges, with_keys_in
 from wayfold.sources import files
 
 _COMPLETE = "_COMPLETE"
+# A folder is reused only when neither of the last two states of its table needs it.
+_SPARE_SLOTS = 2
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that keeps every batch apart for good."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         self.spark = spark
@@ -27,11 +29,10 @@ class AppendTable:
         self._schema = StructType.fromDDL(f"{columns}, batch BIGINT")
         self.columns = self._schema.fieldNames()[:-1]
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The complete batches in order, optionally only those below a number."""
+    def batches(self) -> list[int]:
+        """The complete batches in order."""
         markers = files.matching(self.spark, self.path, f"batch=*/{_COMPLETE}")
-        numbers = sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is complete."""
@@ -44,67 +45,121 @@ class AppendTable:
             files.touch(self.spark, f"{self._folder(batch)}/{_COMPLETE}")
         return self.read_batches([batch]).drop("batch")
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that the table held before a batch. `among` narrows them to distinct keys."""
-        return self.read_batches(self.batches(before), among).drop("batch")
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.read_batches(self.batches()).drop("batch")
 
-    def read_batches(self, batches: Sequence[int], among: DataFrame | None = None) -> DataFrame:
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some complete batches, with their `batch` number."""
         if not batches:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*map(self._folder, batches))
-        return rows if among is None else with_keys_in(rows, among)
+            return _no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
-class KeyedTable:
+class _CompactedTable:
+    """Batches that take turns in a ring of folders, so that neither reads nor the disk grow with their number.
+
+    Every `snapshot_every`-th turn stores the whole table, and reads never go back further than that. Keep that
+    number fixed for the life of a table. Files are sorted by one column, so reads for few of its values skip most.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, sorted_by: str, snapshot_every: int = 16) -> None:
+        self._spark, self._path = spark, path
+        self._schema = StructType.fromDDL(f"{columns}, batch BIGINT")
+        self._sorted_by, self._snapshot_every = sorted_by, snapshot_every
+
+    def _compact(self, versions: DataFrame) -> DataFrame:
+        """The rows of several batches that still count."""
+        return versions
+
+    def _turns(self) -> dict[int, int]:
+        """The turn of each complete batch that is still in the ring."""
+        markers = files.matching(self._spark, self._path, f"slot-*/{_COMPLETE}-*")
+        return {int(batch): int(turn) for _, turn, batch in (marker.rsplit("-", 2) for marker in markers)}
+
+    def _folder(self, turn: int) -> str:
+        return f"{self._path}/slot-{turn % (self._snapshot_every + _SPARE_SLOTS)}"
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        last = max((turn for batch, turn in self._turns().items() if before is None or batch < before), default=-1)
+        return [self._folder(turn) for turn in range(max(last - last % self._snapshot_every, 0), last + 1)]
+
+    def _read(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return _no_rows(self._spark, self._schema)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        if among is not None and self._sorted_by in among.columns:
+            rows = rows.where(covering_ranges(among, self._sorted_by))
+        return rows if among is None else with_keys_in(rows, among)
+
+    def _write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store a batch unless it is complete already, and return its own rows as stored."""
+        turns = self._turns()
+        turn = turns.get(batch, max(turns.values(), default=-1) + 1)
+        if batch not in turns:
+            if batch < max(turns, default=0):
+                raise ValueError(f"batch {batch} comes before those stored in {self._path}")
+            rows = rows.selectExpr(*self._schema.fieldNames()[:-1], f"{batch}L AS batch")
+            if turn and turn % self._snapshot_every == 0:
+                rows = self._compact(self._read(self._live_folders(batch)).unionByName(rows))
+            rows.sortWithinPartitions(self._sorted_by).write.parquet(self._folder(turn), mode="overwrite")
+            files.touch(self._spark, f"{self._folder(turn)}/{_COMPLETE}-{turn}-{batch}")
+        return self._read([self._folder(turn)]).where(f"batch = {batch}")
+
+
+class HistoryTable(_CompactedTable):
+    """A table that only grows, and of which each batch needs a small part."""
+
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns."""
+        return self._schema.fieldNames()[:-1]
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch unless it is complete already, and return the batch as stored."""
+        return self._write(batch, rows).drop("batch")
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those from before a recent batch. `among` narrows them to distinct keys."""
+        return self._read(self._live_folders(before), among).drop("batch")
+
+
+class KeyedTable(_CompactedTable):
     """A table with one row per key, whose rows are inserted, updated and deleted.
 
-    A batch stores only the rows that it changes, and reading picks each key's newest. Every `snapshot_every`-th
-    batch stores the whole table instead, so reads never go back further than that. Keep that number fixed for
-    the life of a table.
+    A batch stores only the rows that it changes, and reading picks each key's newest.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], snapshot_every: int = 16
     ) -> None:
-        self._log = AppendTable(spark, path, f"{columns}, deleted BOOLEAN")
-        self._snapshot_every = snapshot_every
-        self.columns = self._log.columns[:-1]
+        super().__init__(spark, path, f"{columns}, deleted BOOLEAN", keys[0], snapshot_every)
+        self.columns = self._schema.fieldNames()[:-2]
         self.keys = list(keys)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, or its state before a batch. `among` narrows it to distinct values of some key columns."""
-        batches = self._since_snapshot(self._log.batches(before))
-        versions = self._log.read_batches(batches, among)
-        return (self._newest(versions) if len(batches) > 1 else versions).where("NOT deleted").selectExpr(*self.columns)
+        """The table, or its state before a recent batch. `among` narrows it to distinct values of key columns."""
+        folders = self._live_folders(before)
+        versions = self._read(folders, among)
+        return (self._compact(versions) if len(folders) > 1 else versions.where("NOT deleted")).select(*self.columns)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert the rows, replacing those with the same keys."""
-        self._write(batch, rows.selectExpr(*self.columns, "false AS deleted"))
+    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Insert the rows, replacing those with the same keys, and return them as stored."""
+        return self._write(batch, rows.selectExpr(*self.columns, "false AS deleted")).select(*self.columns)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Delete the rows whose `change_type` is 'removed' and upsert the others."""
         self._write(batch, changes.selectExpr(*self.columns, "change_type = 'removed' AS deleted"))
 
-    def stored_by(self, batch: int) -> DataFrame:
-        """The rows that a complete batch inserted or updated, with all others if it stored the whole table."""
-        return self._log.read_batches([batch]).where("NOT deleted").selectExpr(*self.columns)
-
-    def _write(self, batch: int, changes: DataFrame) -> None:
-        earlier = self._log.batches(before=batch)
-        if earlier and len(earlier) % self._snapshot_every == 0:
-            versions = self._log.read_batches(self._since_snapshot(earlier))
-            changes = self._newest(versions.unionByName(changes.withColumn("batch", F.lit(batch)))).where("NOT deleted")
-        self._log.append(batch, changes)
+    def _compact(self, versions: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in self._schema.fieldNames() if name not in self.keys)
+        newest = versions.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
+        return newest.selectExpr(*self.keys, "newest.*").where("NOT deleted")
 
-    def _since_snapshot(self, batches: list[int]) -> list[int]:
-        return batches[max(len(batches) - 1, 0) // self._snapshot_every * self._snapshot_every :]
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = ", ".join(name for name in self._log.columns if name not in self.keys)
-        newest = versions.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
-        return newest.selectExpr(*self.keys, "newest.*")
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wayfold.sources import directories, files, schemas
 from wayfold.sources.events import ALL_DAYS, Days, flatten, read_log
@@ -48,6 +51,7 @@ class RawLayer:
 
     def log(self, days: Days = ALL_DAYS) -> DataFrame:
         """The event log as stored: nested, with its repeated rows."""
+        self.check_log()
         return read_log(self.spark, self.path_of("events"), days)
 
     def events(self, days: Days = ALL_DAYS) -> DataFrame:
@@ -56,6 +60,7 @@ class RawLayer:
 
     def inbox(self) -> DataFrame:
         """The nested deliveries that wait to be added to the log."""
+        schemas.check_schema(self._stored_schema("inbox", schemas.INBOX), schemas.INBOX, self.path_of("inbox"))
         return self.spark.read.schema(schemas.INBOX).parquet(self.path_of("inbox"))
 
     def city_cells(self) -> DataFrame:
@@ -77,8 +82,10 @@ class RawLayer:
 
     def check_log(self) -> None:
         """Fail on a log that departs from its schema; a plain read would turn a missing field into nulls."""
-        path = self.path_of("events")
-        schemas.check_schema(self.spark.read.parquet(path).schema, schemas.EVENT_LOG, path)
+        path, found = self.path_of("events"), self._log_schema
+        if "event_id" not in found.names:
+            raise schemas.SchemaMismatch(f"{path}: event_id is missing; give the log ids with `wayfold import-log`")
+        schemas.check_schema(found, schemas.EVENT_LOG, path)
 
     def check_cities(self) -> None:
         """Fail on a city directory that lacks one of its columns."""
@@ -96,3 +103,16 @@ class RawLayer:
         copy = work_folder(self.spark, "cities") + ".csv"
         directories.write_directory(self.city_cells(), copy)
         return replace(self, cities_path=copy)
+
+    @cached_property
+    def _log_schema(self) -> StructType:
+        return self._stored_schema("events", schemas.EVENT_LOG)
+
+    def _stored_schema(self, table: str, declared: StructType) -> StructType:
+        """What the table's files hold. A folder that has none yet can't contradict the declaration."""
+        try:
+            return self.spark.read.parquet(self.path_of(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return declared

@@ -5,13 +5,16 @@ Every task writes one file for each partition that it has rows for, so callers g
 
 from __future__ import annotations
 
+import re
 import secrets
+from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfold.sources import files
-from wayfold.sources.events import Days
+from wayfold.sources.workspace import discard, materialize
 
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:
@@ -20,11 +23,35 @@ def read_like(frame: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at the path and return it as stored."""
-    frame.write.parquet(path, mode="overwrite")
+    """Replace the table at the path and return it as stored.
+
+    An earlier table stays untouched until all new rows are computed and safe in the shared folder. If the folder is
+    named like a partition, as a `mart_folder` is, it even outlives the copying: Spark writes beside it and swaps the
+    two on success.
+    """
+    if not files.exists(frame.sparkSession, path):
+        frame.write.parquet(path)
+        return read_like(frame, path)
+    staged = materialize(frame)
+    partition = re.fullmatch(r"(.+)/(\w+)=(\w+)/?", path)
+    if partition and partition[2] not in frame.columns and not staged.isEmpty():
+        replace_partitions(staged.withColumn(partition[2], F.lit(partition[3])), partition[1], partition[2])
+    else:
+        staged.write.parquet(path, mode="overwrite")
+    discard(staged)
     return read_like(frame, path)
 
 
+def mart_folder(output: str, name: str) -> str:
+    """Where the named mart is published below an output folder."""
+    return f"{output}/mart={name}"
+
+
+def publish_mart(mart: DataFrame, output: str, name: str) -> DataFrame:
+    """Make the rows the only edition of a mart: plain Parquet that any reader can use. Returns it as published."""
+    return replace_table(mart, mart_folder(output, name))
+
+
 def append_partitions(frame: DataFrame, path: str, column: str) -> None:
     """Add rows to a partitioned table.
 
@@ -40,7 +67,7 @@ def replace_partitions(frame: DataFrame, path: str, *columns: str) -> None:
     frame.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
-def replace_days(frame: DataFrame, path: str, column: str, days: Days) -> None:
+def replace_days(frame: DataFrame, path: str, column: str, days: Container[date]) -> None:
     """Make the table hold exactly the frame's rows on the given days, also on days that now have none."""
     stored = [folder.rpartition("=")[2] for folder in files.matching(frame.sparkSession, path, f"{column}=*")]
     replace_partitions(frame, path, column)

@@ -16,7 +16,7 @@ from wayfold.operators.overlap import with_shared_count
 from wayfold.operators.proximity import pairs_within
 from wayfold.operators.skew import hot_keys, split_join
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
-from wayfold.sources.batches import AppendTable
+from wayfold.sources.batches import AppendTable, HistoryTable
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize
 from wayfold.streaming.job import StreamJob
@@ -45,10 +45,11 @@ class NearbyAlerts(StreamJob):
         self._radius_km = radius_km
         self._within = within
         self._followed = materialize(social.subscriptions(raw.events()))
-        self._messages = AppendTable(
+        self._messages = HistoryTable(
             self.spark,
             f"{output}/messages",
             "user_id BIGINT, event_id BIGINT, datetime TIMESTAMP_NTZ, lat DOUBLE, lon DOUBLE, slot BIGINT",
+            sorted_by="slot",
         )
         self._alerts = AppendTable(
             self.spark,

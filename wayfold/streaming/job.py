@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.sources.events import flatten, stream_log
 from wayfold.sources.raw import RawLayer
+from wayfold.sources.sinks import publish_mart
 from wayfold.sources.workspace import materialize, scratch_space, work_folder
 
 
@@ -32,13 +33,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The stream polls at the interval `every`, or else ends once it has caught up."""
+    def start(
+        self, files_per_batch: int | None = None, every: str | None = None, publish_to: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume. The stream polls at the interval `every`, or else ends once it has caught up.
+
+        With `publish_to`, the result is published below that folder as plain Parquet after every micro-batch.
+        """
+        self.raw.check_log()
         events = flatten(stream_log(self.spark, self.raw.path_of("events"), files_per_batch))
         return (
             self.select(events)
             .writeStream.outputMode("update")
-            .foreachBatch(self._take)
+            .foreachBatch(lambda rows, batch: self._take(rows, batch, publish_to))
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -54,8 +61,10 @@ class StreamJob(ABC):
         """Stream a folder's whole log into a fresh work folder and return the result."""
         return cls(RawLayer.in_folder(spark, folder), work_folder(spark, cls.__name__)).catch_up()
 
-    def _take(self, rows: DataFrame, batch: int) -> None:
+    def _take(self, rows: DataFrame, batch: int, publish_to: str | None) -> None:
         # Storing the batch runs its stateful step exactly once. It is read back in the job's own session,
         # because a stateful stream's session has adaptive execution switched off.
         with scratch_space(self.spark):
             self.apply(batch, materialize(rows, reader=self.spark))
+            if publish_to:
+                publish_mart(self.result(), publish_to, type(self).__name__)
