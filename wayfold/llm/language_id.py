@@ -144,6 +144,6 @@ def _identify(filters: LanguageFilters, texts: pa.Array) -> tuple[pa.Array, np.n
             hits.append(per_text(sum(mask >> bit & 1 for mask in masks)))
 
     chance = filters.false_positive_rates[:, None]
-    shares = (np.array(hits) / np.maximum(totals, 1) - chance) / np.maximum(1 - chance, 1e-9)
+    shares = (np.array(hits) / np.maximum(totals, 1) - chance).clip(min=0) / np.maximum(1 - chance, 1e-9)
     winners = np.where(totals > 0, shares.argmax(axis=0), len(filters.languages))
-    return pa.array([*filters.languages, UNDETERMINED]).take(winners), shares.max(axis=0).clip(0, 1)
+    return pa.array([*filters.languages, UNDETERMINED]).take(winners), shares.max(axis=0)
