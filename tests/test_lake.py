@@ -124,7 +124,7 @@ def test_imported_ids_depend_on_nothing_but_the_days_distinct_rows(spark, tmp_pa
 
 def test_erasure_rewrites_only_the_days_concerned_and_restates_the_marts(raw_of, output):
     log = [row for user in (1, 2) for row in (message(user, "2022-03-01", SYDNEY), subscription(user, 7, "2022-03-01"))]
-    later = [message(2, "2022-03-02", to=1), message(2, "2022-03-03", reaction_from=1), message(2, "2022-03-04", to=3)]
+    later = [message(3, "2022-03-02", to=1), message(2, "2022-03-03", reaction_from=1), message(2, "2022-03-04", to=3)]
     given = raw_of(*log, *later)
     write_lake(given, output)
     raw, marts = replace(given, events_path=f"{output}/events"), f"{output}/marts"
@@ -140,7 +140,7 @@ def test_erasure_rewrites_only_the_days_concerned_and_restates_the_marts(raw_of,
         ("user_mart", "all", 2, 1, 1, 0, 0),
         ("zone_mart", "all", 1, 1, 0, 0, 1),
     ]
-    assert tuples(raw.events(), "actor", "message_to") == [(2, None)] * 3 + [(2, 3)]
+    assert tuples(raw.events(), "actor", "message_to") == [(2, None), (2, None), (2, 3), (3, None)]
     assert set(Path(raw.events_path, "date=2022-03-04").iterdir()) == untouched
     with pytest.raises(ValueError, match="partitioned by date"):
         erase_users(given, marts, raw.spark.range(0).toDF("user_id"))

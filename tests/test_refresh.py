@@ -28,7 +28,7 @@ def failing_marts(attempts, **failures):
     """Marts that note each attempt and fail the given number of times."""
 
     def write(raw, path, days):
-        name = Path(path).name
+        name = Path(path).name.removeprefix("mart=")
         attempts.append(name)
         if attempts.count(name) <= failures[name]:
             raise OSError("made to fail by the test")
