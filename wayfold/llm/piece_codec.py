@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from tokenizers import normalizers
 
 from wayfold.llm.arrays import lists_of, offsets_of, run_sums
 from wayfold.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel, without_normalizer
