@@ -38,7 +38,7 @@ def communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     trials = materialize(_propagate(voters, degrees, salt).join(degrees, "node"))
     starts = [assessed(trials.where(f"equal_votes = {kind}")) for kind in (True, False)]
     modularity, prospect, state = max(starts, key=lambda start: start[0])
-    # Moves made together can undo each other. Each round draws a share of them, which shrinks after a failure.
+    # Moves made together can undo each other. Each turn draws a share of them, which shrinks after a failure.
     share = 0.7
     for turn in itertools.count():
         if prospect <= tolerance * arc_count**2:
