@@ -34,7 +34,7 @@ def failing_marts(attempts, **failures):
             raise OSError("made to fail by the test")
         return raw.spark.range(1)
 
-    return [Mart(name, write, lambda stored, by: stored.selectExpr("1L", "1L", "1L")) for name in failures]
+    return [Mart(name, write, lambda stored, by: stored.groupBy(*by).count()) for name in failures]
 
 
 def test_a_failed_job_is_tried_once_more(raw, output):
