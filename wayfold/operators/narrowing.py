@@ -8,6 +8,7 @@ where they are read, and only the rest go on to the exact join.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +17,23 @@ from wayfold.limits import Limit
 _MAX_RANGES = 32
 
 
-def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys_in(rows: DataFrame, keys: DataFrame, sorted_by: str | None = None) -> DataFrame:
     """The rows that equal one of the distinct `keys` in its columns, with nulls equal to each other.
 
-    The keys are read up to three times, so they should be stored or cheap.
+    The keys are read several times, so they should be stored or cheap. If the rows' files are `sorted_by` a date or
+    integer column of the keys, the scan also gets ranges of its values, by which Parquet skips row groups and pages.
     """
     wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
     matches = F.expr(" AND ".join(f"{name} <=> wanted_{name}" for name in keys.columns))
     max_broadcast = Limit.BROADCAST_KEYS.of(rows)
     head = wanted.limit(max_broadcast + 1).toArrow()
-    if len(head) <= max_broadcast:
+    few_keys = len(head) <= max_broadcast
+    if sorted_by in keys.columns:
+        name = f"wanted_{sorted_by}"
+        values = head if few_keys else wanted.select(name).distinct().limit(max_broadcast + 1).toArrow()
+        if len(values) <= max_broadcast:
+            rows = rows.where(_covering_ranges(values[name], sorted_by))
+    if few_keys:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, wanted.schema)), matches, "left_semi")
     return maybe_with_keys_in(rows, keys).join(wanted, matches, "left_semi")
 
@@ -41,17 +49,10 @@ def maybe_with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (word & {bit}) != 0"), "left_semi")
 
 
-def covering_ranges(keys: DataFrame, column: str) -> Column:
-    """A condition that all the keys' values of a date or integer column meet, and that Parquet can skip pages by.
-
-    It leaves out the widest gaps between them. Values too many to collect leave no gap worth skipping.
-    """
-    max_values = Limit.BROADCAST_KEYS.of(keys)
-    head = keys.select(column).distinct().limit(max_values + 1).toArrow()[column]
-    if len(head) > max_values:
-        return F.lit(True)
-    values = np.sort(head.drop_null().to_numpy())
+def _covering_ranges(wanted: pa.ChunkedArray, column: str) -> Column:
+    """A few ranges that hold all the wanted values, and leave out the widest gaps between them."""
+    values = np.unique(wanted.drop_null().to_numpy())
     spelling = "DATE '{}'" if values.dtype.kind == "M" else "{}L"
     runs = np.split(values, np.sort(np.argsort(np.diff(values))[1 - _MAX_RANGES :]) + 1)
     ranges = [f"{column} BETWEEN {spelling.format(run[0])} AND {spelling.format(run[-1])}" for run in runs if len(run)]
-    return F.expr(" OR ".join([*ranges, f"{column} IS NULL" if head.null_count else "false"]))
+    return F.expr(" OR ".join([*ranges, f"{column} IS NULL" if wanted.null_count else "false"]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfold.operators.narrowing import covering_ranges, with_keys_in
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.sources import files
 
 _COMPLETE = "_COMPLETE"
@@ -91,9 +91,7 @@ class _CompactedTable:
         if not folders:
             return _no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).parquet(*folders)
-        if among is not None and self._sorted_by in among.columns:
-            rows = rows.where(covering_ranges(among, self._sorted_by))
-        return rows if among is None else with_keys_in(rows, among)
+        return rows if among is None else with_keys_in(rows, among, self._sorted_by)
 
     def _write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is complete already, and return its own rows as stored."""
