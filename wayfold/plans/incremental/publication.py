@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +37,17 @@ def publish_deliveries(raw: RawLayer, output: str) -> DataFrame:
     stores = {name: store(raw.spark, f"{output}/state/{name}", zones) for name, store in _STORES.items()}
     editions = AppendTable(raw.spark, f"{output}/editions", _EDITIONS)
 
+    def publish_one(name: str, edition: int, events: DataFrame) -> DataFrame:
+        stores[name].apply(edition, events)
+        table = stores[name].table
+        counts = change_counts(table.read(before=edition), publish_mart(table.read(), output, name), table.keys)
+        return counts.selectExpr("*", f"'{name}' AS mart", "rows_after AS row_count")
+
     def publish(edition: int, events: DataFrame) -> None:
-        reports = []
-        for name, store in stores.items():
-            store.apply(edition, events)
-            published = publish_mart(store.table.read(), output, name)
-            counts = change_counts(store.table.read(before=edition), published, store.table.keys)
-            reports.append(counts.selectExpr("*", f"'{name}' AS mart", "rows_after AS row_count"))
+        # The marts don't depend on each other, and one delivery's jobs are too small to fill a cluster in turn.
+        with ThreadPoolExecutor(len(stores)) as pool:
+            jobs = [pool.submit(copy_context().run, publish_one, name, edition, events) for name in stores]
+        reports = [job.result() for job in jobs]
         labels = {"edition": F.lit(edition), "delivered_on": F.lit(ledger.delivery_day(edition)).cast("date")}
         editions.append(edition, reduce(DataFrame.union, reports).withColumns(labels))
 
