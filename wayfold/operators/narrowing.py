@@ -43,10 +43,16 @@ def maybe_with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The key columns must have the same types on both sides, or equal values wouldn't hash alike.
     """
+    return split_by_keys(rows, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows `maybe_with_keys_in` the keys, and the rest, which surely have none of them. Neither is shuffled."""
     position = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * Limit.BITMAP_WORDS.of(rows)})"
     word_no, bit = f"{position} DIV 64", f"shiftleft(1L, CAST({position} % 64 AS INT))"
-    bitmap = keys.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bit}) AS word"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"word_no = {word_no} AND (word & {bit}) != 0"), "left_semi")
+    bitmap = F.broadcast(keys.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bit}) AS word")))
+    is_set = F.expr(f"word_no = {word_no} AND (word & {bit}) != 0")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def _covering_ranges(wanted: pa.ChunkedArray, column: str) -> Column:

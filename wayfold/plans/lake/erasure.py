@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
 from wayfold.operators.changes import change_counts
-from wayfold.operators.narrowing import with_keys_in
+from wayfold.operators.narrowing import split_by_keys, with_keys_in
 from wayfold.operators.skew import Salt
+from wayfold.operators.totals import add_up
 from wayfold.plans.marts.refresh import read_marts, write_marts
 from wayfold.sources import files
 from wayfold.sources.raw import RawLayer
@@ -32,13 +33,10 @@ def erase_users(raw: RawLayer, output: str, users: DataFrame) -> DataFrame:
         raise ValueError(f"{raw.events_path} must be partitioned by date; see `wayfold load-lake`")
     report_folder = work_folder(raw.spark, "erasure")
     with scratch_space(raw.spark):
-        log_before = materialize(_fingerprints(raw.log()))
         marts_before = [materialize(stored) for _, stored in read_marts(raw.spark, output)]
-        _erase_from_log(raw, materialize(users.select(F.col("user_id").cast("bigint")).dropna().distinct()))
+        closed = materialize(users.select(F.col("user_id").cast("bigint")).dropna().distinct())
+        reports = [_erase_from_log(raw, closed)]
         write_marts(raw, output)
-
-        days = change_counts(log_before, _fingerprints(raw.log()), ["date", "event_id"], by=["date"])
-        reports = [days.selectExpr("'events' AS store", "string(date) AS part", *days.columns[1:])]
         for before, (mart, after) in zip(marts_before, read_marts(raw.spark, output)):
             reports.append(change_counts(before, after, mart.keys).selectExpr(f"'{mart.name}'", "'all'", "*"))
         return replace_table(reduce(DataFrame.union, reports), report_folder)
@@ -49,17 +47,32 @@ def erase_listed_users(raw: RawLayer, output: str, user_list: str) -> DataFrame:
     return erase_users(raw, output, raw.spark.read.parquet(user_list))
 
 
-def _erase_from_log(raw: RawLayer, users: DataFrame) -> None:
+def _erase_from_log(raw: RawLayer, users: DataFrame) -> DataFrame:
+    """Rewrite the log and report on each day. Events that name an erased user are compared, and the rest counted."""
     roles = f"posexplode(array(message_to, {', '.join(OWNERS)})) AS (role, user_id)"
     named = raw.events().selectExpr("event_id", "date", roles).where("user_id IS NOT NULL")
     affected = materialize(with_keys_in(named, users).groupBy("event_id", "date").agg(F.expr("max(role) > 0 AS owned")))
+
+    def day_sizes(name: str) -> DataFrame:
+        return raw.log().groupBy("date").agg(F.count("*").alias(name))
+
+    def fingerprints() -> DataFrame:
+        events = with_keys_in(raw.log(), affected.select("event_id"))
+        return events.selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
+
+    sizes_before, before = materialize(day_sizes("rows_before")), materialize(fingerprints())
+    _rewrite_days(raw, affected)
+    changes = change_counts(before, fingerprints(), ["date", "event_id"], by=["date"])
+    days = add_up([sizes_before, day_sizes("rows_after"), changes.select("date", "deleted", "updated")], ["date"])
+    counts = "rows_before", "rows_after", "deleted", "rows_after - rows_before + deleted AS inserted", "updated"
+    return days.selectExpr("'events' AS store", "string(date) AS part", *counts)
+
+
+def _rewrite_days(raw: RawLayer, affected: DataFrame) -> None:
     days = {row.date for row in affected.select("date").distinct().collect()}
     if days:
-        marked = raw.log().where(F.col("date").isin(days)).join(affected.drop("date"), "event_id", "left")
+        suspects, others = split_by_keys(raw.log().where(F.col("date").isin(days)), affected.select("event_id"))
+        marked = suspects.join(affected.drop("date"), "event_id", "left").where("owned IS NOT TRUE")
         unaddressed = F.col("event").withField("message_to", F.expr("if(owned IS NULL, event.message_to, NULL)"))
-        kept = materialize(marked.where("owned IS NOT TRUE").withColumn("event", unaddressed).drop("owned"))
+        kept = materialize(others.unionByName(marked.withColumn("event", unaddressed).drop("owned")))
         replace_days(Salt(kept, ["date"], Limit.FILE_ROWS).deal_by_day(kept), raw.events_path, "date", days)
-
-
-def _fingerprints(log: DataFrame) -> DataFrame:
-    return log.selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
