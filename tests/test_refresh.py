@@ -15,7 +15,7 @@ from wayfold.plans.marts.rezoning import restate_zones, store_zoned_tables
 from wayfold.sources import sinks
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.schemas import SchemaMismatch
-from wayfold.sources.sinks import mart_folder, publish_mart
+from wayfold.sources.sinks import mart_folder, publish_mart, replace_table
 from wayfold.streaming.users import stream_user_sessions
 
 
@@ -91,16 +91,22 @@ def test_one_days_run_knows_all_earlier_contacts_and_subscriptions(raw_of, outpu
     ]
 
 
-@pytest.mark.parametrize("fails_while", ["computing", "copying"])
-def test_a_write_that_keeps_failing_leaves_the_earlier_mart(spark, output, monkeypatch, fails_while):
-    publish_mart(spark.range(3), output, "numbers")
-    if fails_while == "copying":
-        monkeypatch.setattr(sinks, "materialize", lambda frame: frame)
+@pytest.mark.parametrize("place", [mart_folder, "{}/{}".format])
+def test_a_write_that_keeps_failing_leaves_the_earlier_mart(spark, output, place):
+    path = place(output, "numbers")
+    replace_table(spark.range(3), path)
     doomed = spark.range(0, 99, 1, 2).selectExpr("if(id < 98, id, raise_error('made to fail by the test')) AS id")
     for _ in range(2):
         with pytest.raises(Exception, match="made to fail"):
-            publish_mart(doomed, output, "numbers")
-    assert tuples(spark.read.parquet(mart_folder(output, "numbers"))) == [(0,), (1,), (2,)]
+            replace_table(doomed, path)
+    assert tuples(spark.read.parquet(path)) == [(0,), (1,), (2,)]
+
+
+def test_each_edition_is_written_once_and_an_empty_one_replaces_the_last(spark, output, monkeypatch):
+    monkeypatch.delattr(sinks, "materialize")
+    for size in (3, 2, 0, 0, 1):
+        publish_mart(spark.range(9).where(f"id < {size}"), output, "numbers")
+        assert tuples(spark.read.parquet(mart_folder(output, "numbers"))) == list(zip(range(size)))
 
 
 def test_an_edited_directory_restates_all_tables(spark, folder_of, output):

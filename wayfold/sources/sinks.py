@@ -25,23 +25,30 @@ def read_like(frame: DataFrame, path: str) -> DataFrame:
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at the path and return it as stored.
 
-    An earlier table stays untouched until all new rows are computed and safe in the shared folder. If the folder is
-    named like a partition, as a `mart_folder` is, it even outlives the copying: Spark writes beside it and swaps the
-    two on success.
+    If the folder is named like a partition, as a `mart_folder` is, Spark writes beside it and swaps the two on
+    success. Any other earlier table stays untouched until all new rows are computed and safe in the shared folder.
     """
+    partition = re.fullmatch(r"(.+)/(\w+)=(\w+)/?", path)
     if not files.exists(frame.sparkSession, path):
         frame.write.parquet(path)
-        return read_like(frame, path)
-    staged = materialize(frame)
-    partition = re.fullmatch(r"(.+)/(\w+)=(\w+)/?", path)
-    if partition and partition[2] not in frame.columns and not staged.isEmpty():
-        replace_partitions(staged.withColumn(partition[2], F.lit(partition[3])), partition[1], partition[2])
+    elif partition and partition[2] not in frame.columns:
+        _swap_partition(frame, *partition.groups())
     else:
+        staged = materialize(frame)
         staged.write.parquet(path, mode="overwrite")
-    discard(staged)
+        discard(staged)
     return read_like(frame, path)
 
 
+def _swap_partition(frame: DataFrame, table: str, column: str, value: str) -> None:
+    """Spark swaps nothing if there are no rows. That shows in the names of the files, which are new in every write."""
+    folder = f"{table}/{column}={value}"
+    earlier_files = set(files.matching(frame.sparkSession, folder, "*"))
+    replace_partitions(frame.withColumn(column, F.lit(value)), table, column)
+    if set(files.matching(frame.sparkSession, folder, "*")) == earlier_files:
+        frame.limit(0).write.parquet(folder, mode="overwrite")
+
+
 def mart_folder(output: str, name: str) -> str:
     """Where the named mart is published below an output folder."""
     return f"{output}/mart={name}"
