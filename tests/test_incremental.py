@@ -112,6 +112,7 @@ def test_every_delivery_is_published_as_plain_parquet_also_after_a_stop(spark, f
     ]
     for mart in ("user_mart", "zone_mart", "friend_recommendations"):
         assert_same_rows(pq.read_table(mart_folder(output, mart)), defined(f"{mart}_over_merged_log", folder))
+    assert not list(Path(output).rglob("changes"))
 
 
 def test_the_zone_mart_stays_right_when_its_tables_are_stored_whole(spark, awkward_tables, output, monkeypatch):

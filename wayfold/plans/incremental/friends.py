@@ -11,6 +11,7 @@ from wayfold.operators.changes import changes_between
 from wayfold.operators.proximity import around
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
 from wayfold.operators.zones import Zones
+from wayfold.plans.concurrency import side_by_side
 from wayfold.plans.incremental.ledger import FIRST_LOAD, Ledger
 from wayfold.sources.batches import AppendTable, HistoryTable, KeyedTable
 from wayfold.sources.raw import RawLayer
@@ -21,9 +22,20 @@ _VALUE_COLUMNS = "zone_id STRING, local_time TIMESTAMP_NTZ"
 
 
 class RecommendationStore:
-    """The stored recommendations, the changes of each batch, and the three tables that decide them."""
+    """The stored recommendations and the three tables that decide them.
 
-    def __init__(self, spark: SparkSession, folder: str, zones: Zones, radius_km: float = FRIEND_RADIUS_KM) -> None:
+    With `log_changes`, the pairs that each batch adds, changes and removes are kept for good in `changes`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zones: Zones,
+        radius_km: float = FRIEND_RADIUS_KM,
+        log_changes: bool = False,
+    ) -> None:
+        self._log_changes = log_changes
         self._zones = zones
         self._radius_km = radius_km
         self._sightings = KeyedTable(
@@ -41,30 +53,38 @@ class RecommendationStore:
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Take in the batch's positions, subscriptions and contacts, and then store the pairs that they change."""
-        seen = social.sightings(events)
-        seen_before = self._sightings.read(before=batch, among=seen.select("user_id").distinct())
-        self._sightings.upsert(batch, social.last_sightings(seen_before.unionByName(seen)))
-        subscribed = _append_new(self._subscriptions, batch, social.subscriptions(events))
-        contacted = _append_new(self._contacts, batch, social.contacts(events))
+        seen, subscribed, contacted = side_by_side(
+            lambda: self._note_sightings(batch, social.sightings(events)),
+            lambda: _append_new(self._subscriptions, batch, social.subscriptions(events)),
+            lambda: _append_new(self._contacts, batch, social.contacts(events)),
+        )
         touched = materialize(seen.select("user_id").union(subscribed.select("user_id")).distinct())
 
-        in_doubt = _pairs_of(touched, self.table, batch).union(self.table.read(before=batch, among=contacted))
-        acquainted = _pairs_of(touched, self._contacts, batch).union(contacted)
-        changes = changes_between(in_doubt.distinct(), self._pairs_around(touched, acquainted, batch), PAIR)
-        self.table.merge(batch, self.changes.append(batch, changes))
+        (positions, followed), acquainted, in_doubt = side_by_side(
+            lambda: self._neighbourhood(touched, batch),
+            lambda: _pairs_of(touched, self._contacts, batch).union(contacted),
+            lambda: _pairs_of(touched, self.table, batch).union(self.table.read(before=batch, among=contacted)),
+        )
+        current = social.recommendations(
+            positions, followed, acquainted, self._zones, self._radius_km, involving="touched IS NOT NULL"
+        )
+        changes = changes_between(in_doubt.distinct(), current, PAIR)
+        self.table.merge(batch, self.changes.append(batch, changes) if self._log_changes else changes)
+
+    def _note_sightings(self, batch: int, seen: DataFrame) -> DataFrame:
+        """Store and return the latest sighting of each user who is seen in the batch."""
+        seen_before = self._sightings.read(before=batch, among=seen.select("user_id").distinct())
+        return self._sightings.upsert(batch, social.last_sightings(seen_before.unionByName(seen)))
 
-    def _pairs_around(self, users: DataFrame, acquainted: DataFrame, batch: int) -> DataFrame:
-        """The recommendations of some users. Only they and those in the cells around them are zoned and shuffled."""
+    def _neighbourhood(self, users: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The positions and subscriptions of some users, who are marked `touched`, and of those in the cells around."""
         sightings, neighbours = self._sightings.read(before=batch + 1).where(is_located()), None
         if batch != FIRST_LOAD:
             centres = self._sightings.read(before=batch + 1, among=users).where(is_located())
             sightings = materialize(around(sightings, centres, self._radius_km))
             neighbours = sightings.select("user_id")
-        followed = self._subscriptions.read(before=batch + 1, among=neighbours)
         marked = sightings.join(users.withColumn("touched", F.lit(True)), "user_id", "left")
-        return social.recommendations(
-            marked, followed, acquainted, self._zones, self._radius_km, involving="touched IS NOT NULL"
-        )
+        return marked, self._subscriptions.read(before=batch + 1, among=neighbours)
 
 
 def _append_new(table: HistoryTable, batch: int, rows: DataFrame) -> DataFrame:
@@ -79,7 +99,7 @@ def _pairs_of(users: DataFrame, table: HistoryTable | KeyedTable, batch: int) ->
 
 def update_recommendations(raw: RawLayer, output: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Merge all waiting deliveries into the recommendations at the output, and return the latest changes."""
-    store = RecommendationStore(raw.spark, output, Zones(raw.cities()), radius_km)
+    store = RecommendationStore(raw.spark, output, Zones(raw.cities()), radius_km, log_changes=True)
     Ledger(raw, output).catch_up(store.apply, at_once=True)
     deliveries = [batch for batch in store.changes.batches() if batch != FIRST_LOAD]
     return store.changes.read_batches(deliveries[-1:]).drop("batch")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.changes import change_counts
 from wayfold.operators.zones import Zones
+from wayfold.plans.concurrency import side_by_side
 from wayfold.plans.incremental.friends import RecommendationStore
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.plans.incremental.users import UserMartStore
@@ -44,11 +43,9 @@ def publish_deliveries(raw: RawLayer, output: str) -> DataFrame:
         return counts.selectExpr("*", f"'{name}' AS mart", "rows_after AS row_count")
 
     def publish(edition: int, events: DataFrame) -> None:
-        # The marts don't depend on each other, and one delivery's jobs are too small to fill a cluster in turn.
-        with ThreadPoolExecutor(len(stores)) as pool:
-            jobs = [pool.submit(copy_context().run, publish_one, name, edition, events) for name in stores]
-        reports = [job.result() for job in jobs]
-        labels = {"edition": F.lit(edition), "delivered_on": F.lit(ledger.delivery_day(edition)).cast("date")}
+        marts = (partial(publish_one, name, edition, events) for name in stores)
+        day, *reports = side_by_side(partial(ledger.delivery_day, edition), *marts)
+        labels = {"edition": F.lit(edition), "delivered_on": F.lit(day).cast("date")}
         editions.append(edition, reduce(DataFrame.union, reports).withColumns(labels))
 
     ledger.catch_up(publish)
