@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,21 @@ def test_versions_are_totalled_apart_and_a_recount_moves_a_document(spark, outpu
     ledger.commit(0, [pieces, *WORDS], docs)
     ledger.commit(1, [pieces], docs.where("doc_id = 1"))
     assert tuples(ledger.totals(), "tokenizer", "n_documents", "n_tokens") == [(pieces.version, 2, 4), ("words", 1, 1)]
+
+
+def test_closed_periods_are_never_read_again_and_a_closing_may_be_interrupted(spark, output):
+    def revision(*rows):
+        return frame(spark, [(doc_id, "a", None, "word " * words) for doc_id, words in rows], COLUMNS)
+
+    ledger = TokenLedger(spark, output, period=2)
+    ledger.commit(0, WORDS, revision((1, 1), (2, 2), (3, 3)))
+    ledger.commit(1, WORDS, revision((1, 10)), deletes=revision((2, 0)))
+    # Made-up damage, on which any read of the closed period's journal would fail.
+    for path in Path(output, "journal").rglob("*.parquet"):
+        path.write_text("not Parquet")
+    ledger.commit(2, WORDS, revision((3, 30)))
+    with stopped_before_marking("batch=3/_COMPLETE"):
+        ledger.commit(3, WORDS, revision((1, 999), (9, 9)))
+    ledger.commit(4, WORDS, revision((4, 400)))
+    ledger.commit(5, WORDS, deletes=revision((1, 0), (2, 0), (9, 0)))
+    assert tuples(ledger.totals()) == [("a", None, "words", 2, 430)]

@@ -2,7 +2,8 @@
 
 A batch of changes is booked as signed entries in a journal: a minus for what each touched document counted so far,
 and a plus for what it counts now. Totals are additive, so the new ones are the old ones plus the batch's entries.
-Only changed texts are tokenized, and a deleted document's text isn't needed at all.
+Only changed texts are tokenized, and a deleted document's text isn't needed at all. Every few batches close a
+*period* by netting the entries into one balance per document, and no later batch reads the journal behind that.
 
 A batch's totals are written last, and only then does the batch exist. One that was interrupted is written anew, and
 one that exists is never applied again. Only one job may write to a ledger at a time.
@@ -45,10 +46,12 @@ class WordCounter:
 
 
 class TokenLedger:
-    """The journal and the totals below a folder."""
+    """The journal, balances and totals below a folder. Keep the batches per `period` fixed for a ledger's life."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
+    def __init__(self, spark: SparkSession, path: str, period: int = 16) -> None:
+        if period < 1:
+            raise ValueError("a period must have at least one batch")
+        self._spark, self._path, self._period = spark, path, period
         self._totals = AppendTable(spark, f"{path}/totals", _TOTALS)
 
     def totals(self) -> DataFrame:
@@ -82,17 +85,35 @@ class TokenLedger:
             entries = stored(_credits(upserts, counters).join(deleted, "doc_id", "left_anti"))
             if earlier:
                 touched = stored(entries.select("doc_id").union(deleted).distinct())
-                entries = entries.unionByName(_reversals(self._journal(earlier), touched))
-            entries.write.parquet(self._journal_folder(batch), mode="overwrite")
-            self._totals.append(batch, _net(self.totals().unionByName(self._journal([batch]).drop("doc_id")), _GROUP))
+                entries = entries.unionByName(_reversals(self._entries(self._open_folders(earlier)), touched))
+            journal = self._journal_folder(batch)
+            entries.write.parquet(journal, mode="overwrite")
+            if (len(earlier) + 1) % self._period == 0:
+                self._close_period(len(earlier) + 1, [*self._open_folders(earlier), journal])
+            self._totals.append(batch, _net(self.totals().unionByName(self._entries([journal]).drop("doc_id")), _GROUP))
         return True
 
-    def _journal(self, batches: Sequence[int]) -> DataFrame:
-        return self._spark.read.schema(f"doc_id BIGINT, {_TOTALS}").parquet(*map(self._journal_folder, batches))
+    def _close_period(self, batches: int, folders: Sequence[str]) -> None:
+        """Store the balances in order of id, so that a batch with a narrow range of ids skips most of their files."""
+        balances = stored(_net(self._entries(folders), ["doc_id", *_GROUP]))
+        balances.orderBy("doc_id").write.parquet(self._balance_folder(batches), mode="overwrite")
+
+    def _open_folders(self, batches: Sequence[int]) -> list[str]:
+        """What each document counts after the batches is in the last balances and the journal since."""
+        closed = len(batches) - len(batches) % self._period
+        balances = [self._balance_folder(closed)] if closed else []
+        return [*balances, *map(self._journal_folder, batches[closed:])]
+
+    def _entries(self, folders: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(f"doc_id BIGINT, {_TOTALS}").parquet(*folders)
 
     def _journal_folder(self, batch: int) -> str:
         return f"{self._path}/journal/{batch}"
 
+    def _balance_folder(self, batches: int) -> str:
+        """Periods take turns in two folders, so a closing that is interrupted leaves the one before intact."""
+        return f"{self._path}/balances/{batches // self._period % 2}"
+
 
 def _credits(upserts: DataFrame, counters: Sequence[TokenCounter]) -> DataFrame:
     """A positive entry for each document and counter."""
