@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.support import ODD_TEXTS, frame, with_clashes
@@ -63,6 +63,33 @@ def test_ids_equal_those_of_sentencepiece(published, kind):
     agree()
 
 
+def with_character_map(published):
+    """The published vocabulary behind the Unicode normalisation that SentencePiece ships as its default."""
+    model = ModelProto.FromString(published)
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    return model.SerializeToString()
+
+
+def test_a_character_map_is_applied_and_parity_tells_whether_the_ids_agree(published):
+    serialized = with_character_map(published)
+    original, codec = SentencePieceProcessor(model_proto=serialized), PieceCodec(serialized, threads=2, verify=True)
+    texts = ["ﬁne ＷＩＤＥ ① ㎏", "cafe\u0301", "\ttabs\nand\u00a0spaces\u3000", "zero\u200bwidth", "\x01", ""]
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == original.encode(texts) and parity.all()
+    assert codec.decode(ids).to_pylist()[:3] == ["fine WIDE 1 kg", "café", "tabs and spaces"]
+
+    @settings(deadline=None, derandomize=True)
+    @given(TEXTS)
+    @example("Ａ\u0301 ﬁ\u0323 e\u0302\u0301")
+    def parity_is_truthful(text):
+        ids, parity = codec.encode(pa.array([text]))
+        assert parity[0] == (ids[0].as_py() == original.encode(text))
+
+    parity_is_truthful()
+
+
 def test_verification_notices_a_backend_that_differs(published, monkeypatch):
     monkeypatch.setattr(PieceModel, "_bpe", PieceModel._unigram)
     _, parity = PieceCodec(published, threads=1, verify=True).encode(pa.array(["a", "a remarkable encyclopedia"]))

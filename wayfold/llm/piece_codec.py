@@ -25,13 +25,19 @@ _UNKNOWN_SURFACE = " ⁇ "
 
 
 class PieceCodec:
-    """Encodes on `threads` threads. With `verify`, SentencePiece itself encodes every new segment as well."""
+    """Encodes on `threads` threads.
+
+    With `verify`, SentencePiece itself encodes every new segment as well, and normalises every text if the model
+    rewrites texts at all.
+    """
 
     def __init__(self, serialized: bytes, threads: int, verify: bool) -> None:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         self._model = PieceModel.parse(serialized)
         self._tokenizer = self._model.tokenizer()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=without_normalizer(serialized))
+        self._original_normalizer = sentencepiece.SentencePieceProcessor(model_proto=serialized).normalize
+        self._rewrites = bool(self._model.character_map or self._model.squeeze_spaces)
         self._verify = verify
         self._separable = _separable_bytes(self._model)
         self._surfaces = pa.array(map(_surface, self._model.pieces, self._model.kinds), pa.binary())
@@ -39,7 +45,9 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each text, and whether verification found no difference in it."""
-        segments = self._segments(self._normalized(texts))
+        texts = texts.fill_null("")
+        normalized = self._normalized(texts)
+        segments = self._segments(normalized)
         places = pc.index_in(self._remembered["segment"], segments.distinct).fill_null(-1).to_numpy()
         rows = np.full(len(segments.distinct), -1, np.int32)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
@@ -52,7 +60,10 @@ class PieceCodec:
         rows = rows[segments.codes]
         in_order, differs = known["ids"].take(rows), known["differs"].to_numpy(zero_copy_only=False)[rows]
         ids = pa.ListArray.from_arrays(in_order.offsets.take(segments.offsets), in_order.values)
-        return ids, run_sums(differs, segments.offsets) == 0
+        parity = run_sums(differs, segments.offsets) == 0
+        if self._verify and self._rewrites:
+            parity &= pc.equal(normalized, _unmarked(self._original_normalizer, texts)).to_numpy(zero_copy_only=False)
+        return ids, parity
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -64,10 +75,8 @@ class PieceCodec:
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model's normaliser leaves them, but with a space for every marker."""
-        texts = texts.fill_null("")
-        if self._model.character_map or self._model.squeeze_spaces:
-            marked = pa.array(map(self._model.normalizer().normalize_str, texts.to_pylist()), pa.string())
-            return pc.replace_substring(marked, MARKER, " ")
+        if self._rewrites:
+            return _unmarked(self._model.normalizer().normalize_str, texts)
         prefixes = pc.if_else(pc.equal(texts, ""), "", " " * self._model.dummy_prefix)
         return pc.binary_join_element_wise(prefixes, pc.replace_substring(texts, MARKER, " "), "")
 
@@ -93,6 +102,10 @@ class PieceCodec:
         return pa.record_batch({"segment": segments, "ids": ids, "differs": differs})
 
 
+def _unmarked(normalize: Callable[[str], str], texts: pa.Array) -> pa.Array:
+    return pc.replace_substring(pa.array(map(normalize, texts.to_pylist()), pa.string()), MARKER, " ")
+
+
 def _in_batches(segments: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     batches = (segments[chunk].to_numpy(zero_copy_only=False).tolist() for chunk in chunks(segments, _CALL_BYTES))
     return pa.chunked_array([pa.array(encode(batch), _IDS) for batch in batches], _IDS).combine_chunks()

@@ -51,7 +51,8 @@ class PieceTokenizer:
     def encode_verified(self, docs: DataFrame) -> DataFrame:
         """`encode`, and add two checks.
 
-        `parity`: SentencePiece itself gives every word of the text the same ids. `round_trip`: decoding restores the
+        `parity`: SentencePiece itself normalises the text alike and gives every word of it the same ids. The two
+        libraries can differ where a model's character map meets combining marks. `round_trip`: decoding restores the
         text, which it does unless the model normalises it or it holds the marker character.
         """
         codec = self._worker_codec(docs, verify=True)
