@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wayfold.llm.words import chunks
+from wayfold.operators.narrowing import split_by_keys
 from wayfold.sources.workspace import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -45,6 +46,31 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a `doc_id`, one that is chosen by content, and so is the same in every run."""
+    content = F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
+    place = unused_name(docs, "place")
+    in_order = Window.partitionBy("doc_id").orderBy(place)
+    numbered = docs.withColumn(place, content).withColumn(place, F.row_number().over(in_order))
+    return numbered.where(F.col(place) == 1).drop(place)
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`one_row_per_id` of the stored documents whose `doc_id` is wanted, with all their columns.
+
+    This is meant for filters that most documents pass. Texts are shuffled only if a bitmap of fixed size says that
+    their id may be unwanted or repeated; all others go on from where they are read. Rows without an id are left out.
+    """
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    packed = docs.where("doc_id IS NOT NULL").select(doc_id, F.struct("*").alias("document"))
+    marks = packed.selectExpr("doc_id", "false AS wanted").union(wanted.select(doc_id, F.lit(True)))
+    tallies = marks.groupBy("doc_id").agg(F.expr("any(wanted) AS stays"), F.expr("count_if(NOT wanted) AS copies"))
+    exceptions = stored(tallies.where("copies > 1 OR NOT stays"))
+    doubtful, clear = split_by_keys(packed, exceptions.select("doc_id"))
+    staying = doubtful.join(exceptions.where("NOT stays"), "doc_id", "left_anti")
+    return clear.select("document.*").union(one_row_per_id(staying.select("document.*")))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """The name, lengthened until the frame has no such column."""
     taken = {column.lower() for column in frame.columns}

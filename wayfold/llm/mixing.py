@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.llm.apportionment import capped_shares, sainte_lague
-from wayfold.llm.frames import stored, unused_name, words_in
+from wayfold.llm.frames import one_row_per_id, stored, unused_name, words_in
 
 MAX_SOURCES = 500_000
 
@@ -82,11 +82,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as the plan takes it.
 
-    Texts stay whole: the few that the plan takes in part are rounded to the nearest number of copies.
+    Texts stay whole: the few that the plan takes in part are rounded to the nearest number of copies. Rows that
+    share an id are one document. The rows are dealt to the partitions by id, so each holds the mix and not one source.
     """
     copies = unused_name(docs, "copies")
     wanted = plan.where("size > 0").groupBy("doc_id").agg(F.expr("int(max(round(taken / size)))").alias(copies))
-    chosen = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    chosen = one_row_per_id(docs.join(wanted.where(F.col(copies) > 0), "doc_id"))
     return chosen.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
 
 
