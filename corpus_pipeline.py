@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, whatever those are. Null and empty texts pass the toxicity filter, count
 as copies of each other and add nothing to the mix. Rows without an id, and repeated rows, go with the exact copies.
+Of different rows with one id, the same one stays in every run.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.exact_dedup import deduplicate_corpus
-from wayfold.llm.frames import stored
+from wayfold.llm.frames import only_documents, stored
 from wayfold.llm.jaccard_join import similarity_classes
 from wayfold.llm.mixing import mixed_documents, plan_mix
 from wayfold.llm.pieces import PieceTokenizer
@@ -29,13 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the one with the smallest id."""
-    return docs.join(deduplicate_corpus(docs).where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return only_documents(docs, deduplicate_corpus(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of similar documents, keep the one with the smallest id."""
-    firsts = similarity_classes(docs, width=5, percent=75).where("doc_id = component_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return only_documents(docs, similarity_classes(docs, width=5, percent=75).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
