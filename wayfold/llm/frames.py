@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from wayfold.llm.words import chunks
+from wayfold.llm.words import CHUNK_BYTES, chunks
 from wayfold.operators.narrowing import split_by_keys
 from wayfold.sources.workspace import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextFunction = Callable[..., Sequence[np.ndarray | pa.Array]]
 
@@ -79,6 +80,21 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Have the rows' session send workers less than a chunk at a time, unless it was given a size of its own.
+
+    Spark's default is many chunks, and such a batch and its result are held in the JVM and in the worker at once.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, CHUNK_BYTES * 3 // 4)
+
+
+def release_buffers() -> None:
+    """Return the memory that Arrow keeps for reuse. Workers outlive their tasks, so it would add up over stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame, columns: str, compute: TextFunction, inputs: Sequence[str] = ("text",)
 ) -> DataFrame:
@@ -95,8 +111,10 @@ def with_computed(
             results = compute(arrays[0][chunk].cast(pa.string()), *(array[chunk] for array in arrays[1:]))
             typed = [pa.array(result, field.type) for result, field in zip(results, record, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=list(record)))
+        release_buffers()
         return pa.concat_arrays(parts)
 
+    bound_batches(rows)
     name = unused_name(rows, "computed")
     computed = F.arrow_udf(evaluate, schema)(*inputs)
     # As the output of a generator, the value can't be copied into later filters and so be computed twice.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import offsets_of, run_offsets, scramble
+from wayfold.llm.frames import bound_batches, release_buffers
 from wayfold.llm.words import chunks
 
 BLOCKS = "bucket BIGINT, records BIGINT, planes BINARY, content BINARY"
@@ -54,7 +55,9 @@ class Buckets:
                 for chunk in chunks(batch["text"]):
                     records = records_of(batch["doc_id"][chunk].to_numpy(), batch["text"][chunk].cast(pa.string()))
                     yield from self.pack(records).to_batches()
+            release_buffers()
 
+        bound_batches(texts)
         # Sorted, a task that is run again cuts the same chunks, and ids compress well.
         return texts.sortWithinPartitions("doc_id", "text").mapInArrow(blocks, BLOCKS)
 
