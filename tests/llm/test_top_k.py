@@ -35,13 +35,29 @@ def test_equals_brute_force_with_ties_and_odd_rows(spark, tiling):
     assert tuples(found) == brute_force(queries, corpus, 10)
 
 
-@pytest.mark.parametrize("size", [2**29, 2**40])
-def test_scores_too_large_for_doubles_stay_exact(spark, size):
+@pytest.mark.parametrize("size", [2**7 - 7, 2**11, 2**12, 2**15 - 7, 2**29, 2**40])
+def test_scores_stay_exact_at_the_limits_of_each_type_of_number(spark, size):
     rows = [(number, [size + number, size - 3 * number, (-1) ** number * size]) for number in range(8)]
     vectors = frame(spark, rows, VECTORS)
     assert tuples(top_inner_products(vectors, vectors)) == brute_force(rows, rows, 10)
 
 
+def test_shards_of_several_tiles_with_rising_falling_and_tied_scores(spark):
+    rng = random.Random(1)
+    size = 5000 * spark.sparkContext.defaultParallelism
+    corpus = [(number, [number, rng.randint(-500, 500), int(number % 3 == 0)]) for number in range(size)]
+    directions = [[1, 0, 0], [-1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [1, 90, -7]]
+    expected = [brute_force([(-1, direction)], corpus, 10) for direction in directions]
+    queries = [(number, directions[number % 6]) for number in range(-600, 0)]
+    found = top_inner_products(frame(spark, queries, VECTORS), frame(spark, corpus, VECTORS))
+    assert tuples(found) == [(number, *row[1:]) for number, _ in queries for row in expected[number % 6]]
+
+
+def test_an_id_with_several_vectors_counts_by_the_smallest(spark):
+    vectors = frame(spark, [(1, [5, 5]), (1, [2, 9]), (1, [2, 3]), (2, [7, 1]), (2, [1, None])], VECTORS)
+    assert tuples(top_inner_products(vectors, vectors)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
 def test_quantizing_floors_and_leaves_out_broken_vectors(spark):
     broken = [None, [1.0, None], [float("nan")], [float("inf")], [float("-inf")]]
     rows = list(enumerate([[0.5, -0.0001, 0.0009], [], *broken]))

@@ -1,13 +1,17 @@
 """Exact top-k search by integer inner product.
 
 Queries are cut into blocks and the corpus into shards, and a task gets one block and one shard. It multiplies them
-tile by tile and selects each tile's best without sorting it. The shards' lists for a query are then merged in a
-tree. Nothing is broadcast or collected, and no task holds more than a block, a shard and a tile.
+tile by tile, and selects from each tile the few scores that beat a query's list so far. The shards' lists for a query
+are then merged in a tree. Nothing is broadcast or collected, and no task holds more than a block, a shard and a tile.
+
+Each shard travels once for every block and each block once for every shard. Both are therefore as large as a task can
+hold at the given number of dimensions, and components travel in the narrowest integer type that holds them all.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,9 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.arrays import lists_of
+from wayfold.llm.arrays import lists_of, run_offsets
 
-_TILE_SCORES = 1 << 21
+# The components and list entries of one block or shard.
+_SIDE_NUMBERS = 1 << 23
+_TILE_QUERIES, _TILE_VECTORS = 256, 2048
+# Where more scores than this many for each place in the lists get through, a tile is first cut down to its own best.
+_SORTED_PER_PLACE = 4
+_INTEGER_BITS = {"TINYINT": 7, "SMALLINT": 15, "INT": 31, "BIGINT": 63}
+_EXACT_BITS = {np.float32: 24, np.float64: 53, np.int64: 63}
 _LISTS = "query_id BIGINT, shard BIGINT, best ARRAY<STRUCT<loss: BIGINT, vec_id: BIGINT>>"
 _MAX_SCORE = 2**63 - 1
 
@@ -38,32 +48,35 @@ def top_inner_products(
     corpus: DataFrame,
     k: int = 10,
     exclude_own_id: bool = True,
-    block_rows: int = 8192,
-    shard_rows: int = 16_384,
+    block_rows: int = 131_072,
+    shard_rows: int = 131_072,
     fan_in: int = 32,
 ) -> DataFrame:
     """Each query's `k` highest scores in the corpus, or all if fewer: `query_id, rank, vec_id, score`.
 
     Both inputs have `vec_id` and an integer array `vector`. Ties go to the smaller id. A shorter vector counts as
     padded with zeros, as does a null component, and scores beyond 64 bits are clamped. Rows with a null id or
-    vector take no part, an id that repeats counts once, and other columns are ignored. The default block and shard
-    suit up to about a thousand dimensions.
+    vector take no part, an id that repeats counts once, by its smallest vector, and other columns are ignored.
+    Blocks and shards have about `block_rows` and `shard_rows`, or fewer if the vectors are long.
     """
     if min(k, block_rows, shard_rows, fan_in - 1) < 1:
         raise ValueError("k, block_rows and shard_rows must be at least 1, and fan_in at least 2")
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    tasks = corpus.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(corpus.count() / shard_rows), math.ceil(tasks / blocks))
+    asking, searched = _Vectors.of(queries), _Vectors.of(corpus)
+    width = max(min(asking.width, searched.width), 1)
     # Lists hold one more, in case that is the query itself.
     listed = k + exclude_own_id
+    fitting_rows = max(_SIDE_NUMBERS // (width + 2 * listed), 1)
+    blocks = max(math.ceil(asking.count / min(block_rows, fitting_rows)), 1)
+    tasks = corpus.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(searched.count / min(shard_rows, fitting_rows)), math.ceil(tasks / blocks))
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        usable = rows.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector").dropna()
+    def dealt(side: _Vectors, own: str, own_count: int, other: str, other_count: int):
+        vector = f"CAST(slice(vector, 1, {width}) AS ARRAY<{side.component_type}>) AS vector"
         place = f"pmod(xxhash64(vec_id), {own_count}) AS {own}", f"explode(sequence(0L, {other_count - 1})) AS {other}"
-        return usable.selectExpr("*", *place).groupBy("block", "shard")
+        return side.rows.selectExpr("vec_id", vector).selectExpr("*", *place).groupBy("block", "shard")
 
-    pairs = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(corpus, "shard", shards, "block", blocks))
-    lists = pairs.applyInArrow(partial(_search_shard, listed), _LISTS)
+    pairs = dealt(asking, "block", blocks, "shard", shards).cogroup(dealt(searched, "shard", shards, "block", blocks))
+    lists = pairs.applyInArrow(partial(_search_shard, listed, width), _LISTS)
     while shards > 1:
         merged = F.expr(f"slice(sort_array(flatten(collect_list(best))), 1, {listed}) AS best")
         lists = lists.groupBy("query_id", F.expr(f"shard DIV {fan_in} AS shard")).agg(merged)
@@ -73,23 +86,34 @@ def top_inner_products(
     return ranked.selectExpr("query_id", "place + 1 AS rank", "found.vec_id", "-found.loss AS score")
 
 
-def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
+@dataclass(frozen=True)
+class _Vectors:
+    """The usable rows of one input, their number, their greatest length, and a type that holds all components."""
+
+    rows: DataFrame
+    count: int
+    width: int
+    component_type: str
+
+    @classmethod
+    def of(cls, given: DataFrame) -> _Vectors:
+        rows = given.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector").dropna()
+        magnitude = "greatest(array_max(vector), ~array_min(vector))"
+        measures = rows.selectExpr("count(*)", "max(size(vector))", f"max({magnitude})")
+        count, width, largest = (measure or 0 for measure in measures.first())
+        return cls(rows, count, width, next(name for name, bits in _INTEGER_BITS.items() if largest < 2**bits))
+
+
+def _search_shard(k: int, width: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     """Each query's best in the shard, in order, as `loss` (the negated score) and `vec_id`."""
     if not len(block) or not len(shard):
         return pa.table({})
-    width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
     (query_ids, queries), (ids, vectors) = _by_id(block, width), _by_id(shard, width)
-    exact_type = _exact_type(queries, vectors)
-    queries, vectors = queries.astype(exact_type), vectors.astype(exact_type).T
-    k, tile_rows = min(k, len(ids)), max(_TILE_SCORES // len(ids), 1)
-
-    losses, columns = [], []
-    for start in range(0, len(queries), tile_rows):
-        products = queries[start : start + tile_rows] @ vectors
-        tile = -(products.clip(-_MAX_SCORE, _MAX_SCORE) if exact_type is object else products).astype(np.int64)
-        columns.append(_lowest(tile, k))
-        losses.append(np.take_along_axis(tile, columns[-1], axis=1))
-    best = pa.StructArray.from_arrays([np.vstack(losses).ravel(), ids[np.vstack(columns).ravel()]], ["loss", "vec_id"])
+    exact_type, k = _exact_type(queries, vectors), min(k, len(ids))
+    queries, vectors = queries.astype(exact_type), vectors.astype(exact_type)
+    bands = np.split(queries, range(_TILE_QUERIES, len(queries), _TILE_QUERIES))
+    scores, numbers = (np.vstack(parts).ravel() for parts in zip(*(_best_vectors(band, vectors, k) for band in bands)))
+    best = pa.StructArray.from_arrays([-scores, ids[numbers]], ["loss", "vec_id"])
     return pa.table(
         {
             "query_id": query_ids,
@@ -100,25 +124,45 @@ def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _by_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and a matrix of their vectors' first components."""
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    if not width:
-        return ids, np.zeros((len(ids), 1), np.int64)
-    vectors = pc.list_slice(rows["vector"].take(firsts), 0, width, return_fixed_size_list=True)
-    return ids, pc.list_flatten(vectors).fill_null(0).to_numpy().reshape(-1, width)
+    """The distinct ids in order, and a matrix of their vectors."""
+    ids, padded = rows["vec_id"].to_numpy(), pc.list_slice(rows["vector"], 0, width, return_fixed_size_list=True)
+    vectors = pc.list_flatten(padded).fill_null(0).to_numpy().reshape(-1, width)
+    _, firsts = np.unique(ids, return_index=True)
+    if len(firsts) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        firsts = order[run_offsets(ids[order])[:-1]]
+    return ids[firsts], vectors[firsts]
 
 
 def _exact_type(one: np.ndarray, other: np.ndarray) -> type:
-    """The fastest type of number that holds every partial sum of the product exactly."""
-    bound = one.shape[1] * math.prod(max(int(side.max()), -int(side.min())) for side in (one, other))
-    return np.float64 if bound <= 2**53 else np.int64 if bound <= _MAX_SCORE else object
-
-
-def _lowest(tile: np.ndarray, k: int) -> np.ndarray:
-    """The columns of each row's `k` lowest values, in order, with ties going to the left."""
-    bar = np.partition(tile, k - 1, axis=1)[:, k - 1, None]
-    below, level = tile < bar, tile == bar
-    chosen = below | (level & (level.cumsum(axis=1, dtype=np.int32) <= k - below.sum(axis=1, keepdims=True)))
-    columns = chosen.nonzero()[1].reshape(-1, k)
-    order = np.argsort(np.take_along_axis(tile, columns, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(columns, order, axis=1)
+    """The fastest type of number that holds every partial sum exactly. None exceeds the product of two norms."""
+    squared_norms = (np.einsum("ij,ij->i", side, side, dtype=np.float64).max() for side in (one, other))
+    bound = 1.001 * math.sqrt(math.prod(squared_norms))
+    return next((kind for kind, bits in _EXACT_BITS.items() if bound < 2**bits), object)
+
+
+def _best_vectors(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's `k` highest scores in order, and the numbers of their vectors. Ties go to the earlier vector."""
+    scores, numbers = np.full((len(queries), k), ~_MAX_SCORE), np.zeros((len(queries), k), np.int64)
+    list_owners = np.arange(len(queries)).repeat(k)
+    for start in range(0, len(vectors), _TILE_VECTORS):
+        tile = queries @ vectors[start : start + _TILE_VECTORS].T
+        if tile.dtype == object:
+            tile = tile.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+        better = tile > scores[:, -1:].astype(tile.dtype)
+        if np.count_nonzero(better) > _SORTED_PER_PLACE * scores.size:
+            better &= _is_among_highest(tile, k)
+        rows, columns = np.divmod(np.flatnonzero(better), tile.shape[1])
+
+        owners, pooled = np.append(list_owners, rows), np.append(scores, tile[rows, columns].astype(np.int64))
+        order = np.lexsort((~pooled, owners))
+        winners = order[run_offsets(owners[order])[:-1, None] + np.arange(k)]
+        scores, numbers = pooled[winners], np.append(numbers, start + columns)[winners]
+    return scores, numbers
+
+
+def _is_among_highest(tile: np.ndarray, k: int) -> np.ndarray:
+    """Marks each row's `k` highest values, with ties going to the left."""
+    bar = np.partition(tile, -k, axis=1)[:, -k, None]
+    above, level = tile > bar, tile == bar
+    return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
