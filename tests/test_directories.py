@@ -51,3 +51,15 @@ def test_unusable_rows_are_kept_aside_with_their_raw_cells(raw_of, output):
 def test_a_missing_table_is_named(raw_of):
     with pytest.raises(FileNotFoundError, match="places"):
         replace(raw_of(), places_path=None).places()
+
+
+@pytest.mark.parametrize(("cell", "name"), [('"The ""Old""; Inn"', 'The "Old"; Inn'), ('"Two\nlines"', "Two\nlines")])
+def test_a_place_file_is_split_over_tasks_unless_a_name_spans_lines(spark, tmp_path, cell, name):
+    session, cells = spark.newSession(), [cell, '""', "", " padded "] * 100
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = (f"{number};{place};-33,5;151,2\n" for number, place in enumerate(cells, 1000))
+    (tmp_path / "geo_places.csv").write_text("".join(["id;place;lat;lng\n", *rows]))
+    places = RawLayer.in_folder(session, str(tmp_path)).places()
+    # An empty cell is null, which makes its place unusable, while a quoted empty name is a name.
+    assert [place for _, place in tuples(places, "place_id", "place")] == [name, "", " padded "] * 100
+    assert (places.selectExpr("spark_partition_id()").distinct().count() == 1) == ("\n" in name)

@@ -26,6 +26,8 @@ CITIES_BY_TIMEZONE = {
 MAJOR_CITIES = ("Sydney", "Melbourne", "Brisbane", "Perth", "Adelaide")
 
 _FILE_FORMAT = {"sep": ";", "header": True, "escape": '"'}
+_CELL = '(?:(?:"[^"]*+")++|[^";]*+)'
+_WHOLE_ROW = rf"\A{_CELL}(?:;{_CELL})*+\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
@@ -34,13 +36,18 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_directory(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A directory's cells as text, from a semicolon-separated file with header or from a `.parquet` copy."""
+def read_directory(spark: SparkSession, path: str, schema: StructType, large: bool = False) -> DataFrame:
+    """A directory's cells as text, from a semicolon-separated file with header or from a `.parquet` copy.
+
+    A file whose cells hold line breaks can only be read by one task. A `large` one is first searched for such cells,
+    and is split over tasks if it has none.
+    """
     reader = spark.read.schema(schema)
     if is_parquet(path):
         return reader.parquet(path)
+    by_line = large and spark.read.text(path).where(~F.col("value").rlike(_WHOLE_ROW)).isEmpty()
     # With a null marker that no cell holds, an empty cell is null while a quoted empty name stays a name.
-    return reader.csv(path, **_FILE_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0")
+    return reader.csv(path, **_FILE_FORMAT, multiLine=not by_line, enforceSchema=False, nullValue="\0")
 
 
 def stored_directory_schema(spark: SparkSession, path: str) -> StructType:

@@ -77,7 +77,7 @@ class RawLayer:
 
     def places(self) -> DataFrame:
         """`place_id, place, lat, lon` of the usable places."""
-        cells = directories.read_directory(self.spark, self.path_of("places"), schemas.PLACE_FILE)
+        cells = directories.read_directory(self.spark, self.path_of("places"), schemas.PLACE_FILE, large=True)
         return directories.usable_places(cells)
 
     def check_log(self) -> None:
