@@ -12,7 +12,7 @@ from tests.llm.support import frame, with_clashes
 from tests.support.results import tuples
 from wayfold.llm.boosting import fit_trees
 from wayfold.llm.queries import URL_RULES
-from wayfold.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, lexical_features
+from wayfold.llm.url_filter import ALLOW, BLOCK, Rule, SuffixStatistics, fit_url_model, judge_urls, lexical_features
 
 LABELLED = "url STRING, verdict STRING"
 RULED = {
@@ -79,6 +79,16 @@ def test_the_longest_rule_decides_and_the_trees_judge_the_rest(spark, model):
         assert row.features == row.statistics == row.page == row["odd.name"] == "extra"
 
 
+def test_every_suffix_keeps_its_statistics_however_few_may_be_broadcast(any_session):
+    labelled = [(f"http://h{host}.s{urls}/", urls % 2) for urls in range(1, 21) for host in range(urls)]
+    suffixes = SuffixStatistics.of(frame(any_session, labelled, "url STRING, label INT"))
+    expected = [(None, None), ("http://x.new/", None), *((f"http://x.s{urls}/", urls) for urls in range(1, 21))] * 2
+    found = suffixes.look_up(frame(any_session, expected, "url STRING"))
+    assert Counter(tuples(found.select("url", "statistics.urls"))) == Counter(expected)
+    rarest = found.where("url = 'http://x.s1/'").first().statistics
+    assert rarest.block_rate == pytest.approx((1 + 10 * 100 / 210) / 11)
+
+
 def test_features_of_a_url(spark):
     url = "http://a-1.b.org/x/22.html?p=%20&q#r&s"
     measures = [value.alias(name) for name, value in lexical_features(F.lit(url)).items()]

@@ -1,6 +1,7 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by boosted trees on how the URL is spelled.
 
-Everything here is a built-in Spark expression, and judging shuffles nothing.
+Everything here is a built-in Spark expression. Judging shuffles nothing, unless a model knows more host suffixes than
+may be broadcast; the URLs without a common suffix are then joined with the rare ones.
 """
 
 from __future__ import annotations
@@ -13,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.planning import evaluated_once
+from wayfold.limits import Limit
 from wayfold.llm.boosting import MAX_FEATURE_VALUE, BoostedTrees, fit_trees
 from wayfold.llm.frames import stored
 from wayfold.sources.workspace import discard
 
 ALLOW, BLOCK = "allow", "block"
-MAX_SUFFIXES = 10_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A suffix starts out with so many URLs that are blocked at the overall rate.
 _SUFFIX_PRIOR = 10
+_RARE_LANES = 32
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,49 @@ class Rule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class SuffixStatistics:
+    """How many labelled URLs each host suffix has and what share of them is blocked, and that share over all.
+
+    The `common` suffixes are at most `Limit.BROADCAST_KEYS` rows of fixed width. Any others are `rare`.
+    """
+
+    common: DataFrame
+    rare: DataFrame | None
+    block_rate: float
+
+    @classmethod
+    def of(cls, urls: DataFrame) -> SuffixStatistics:
+        """Count all the stored `url, label` rows."""
+        block_rate = urls.selectExpr("coalesce(avg(label), 0.5D)").first()[0]
+        smoothed_rate = (F.sum("label") + _SUFFIX_PRIOR * block_rate) / (F.count("*") + _SUFFIX_PRIOR)
+        by_suffix = urls.groupBy(_suffix_key().alias("suffix"))
+        counted = by_suffix.agg(F.count("*").alias("urls"), smoothed_rate.alias("block_rate"))
+        table, limit = stored(counted.select(F.struct("*").alias("statistics"))), Limit.BROADCAST_KEYS.of(urls)
+        if table.count() <= limit:
+            return cls(table, None, block_rate)
+        common = stored(table.orderBy(F.desc("statistics.urls"), "statistics.suffix").limit(limit))
+        return cls(common, stored(table.subtract(common)), block_rate)
+
+    def look_up(self, urls: DataFrame) -> DataFrame:
+        """Add the `statistics` of each `url`'s suffix, which are null if no labelled URL had it."""
+        same_suffix = _suffix_key() == F.col("statistics.suffix")
+        if self.rare is None:
+            return urls.join(F.broadcast(self.common), same_suffix, "left")
+        # A suffix that is new may be on very many URLs, so each of the rare ones is offered in several lanes.
+        others = urls.join(F.broadcast(self.common), same_suffix, "left_anti")
+        offered = self.rare.withColumn("lane", F.expr(f"explode(sequence(0, {_RARE_LANES - 1}))"))
+        same_lane = F.pmod(F.hash("url"), _RARE_LANES) == F.col("lane")
+        found = others.join(offered, same_suffix & same_lane, "left").drop("lane")
+        return urls.join(F.broadcast(self.common), same_suffix).unionByName(found)
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, the `statistics` of the `MAX_SUFFIXES` commonest host suffixes, and the share of blocked URLs."""
+    """The trees, and the statistics that some of their features come from."""
 
     trees: BoostedTrees
-    suffixes: DataFrame
-    block_rate: float
+    suffixes: SuffixStatistics
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -72,17 +110,11 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 500_000, trees: int =
     """
     decided = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     urls = stored(decided.select("url", (F.col("verdict") == BLOCK).cast("int").alias("label")).distinct())
-    count, block_rate = urls.selectExpr("count(*)", "coalesce(avg(label), 0.5D)").first()
-    smoothed_rate = (F.sum("label") + _SUFFIX_PRIOR * block_rate) / (F.count("*") + _SUFFIX_PRIOR)
-    by_suffix = urls.groupBy(_suffix(F.col("url")).alias("suffix"))
-    statistics = by_suffix.agg(F.count("*").alias("urls"), smoothed_rate.alias("block_rate"))
-    commonest = statistics.orderBy(F.desc("urls"), "suffix").limit(MAX_SUFFIXES)
-    suffixes = stored(commonest.select(F.struct("*").alias("statistics")))
-
-    sample = urls.where(F.pmod(F.xxhash64("url"), max(count, 1)) < max_examples)
-    examples = stored(_with_features(sample, suffixes, block_rate).select("label", "features"))
+    suffixes = SuffixStatistics.of(urls)
+    sample = urls.where(F.pmod(F.xxhash64("url"), max(urls.count(), 1)) < max_examples)
+    examples = stored(_with_features(sample, suffixes).select("label", "features"))
     names = [f"features.{name}" for name in examples.schema["features"].dataType.names]
-    model = UrlModel(fit_trees(examples, names, trees, depth), suffixes, block_rate)
+    model = UrlModel(fit_trees(examples, names, trees, depth), suffixes)
     discard(urls, examples)
     return model
 
@@ -95,7 +127,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     """
     ruled = apply_rules(pages, rules).drop("block_score")
     packed = ruled.select("url", F.struct("*").alias("page"))
-    described = _with_features(packed, model.suffixes, model.block_rate)
+    described = _with_features(packed, model.suffixes)
     scored = described.select("page.*", model.trees.probability().alias("block_score"))
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
@@ -126,16 +158,15 @@ def lexical_features(url: Column) -> dict[str, Column]:
     }
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(urls: DataFrame, suffixes: SuffixStatistics) -> DataFrame:
     """Add the struct `features`, whose values are whole numbers in the range that the trees take."""
-    known = urls.join(F.broadcast(suffixes), _suffix(F.col("url")) == F.col("statistics.suffix"), "left")
     features = {
         **lexical_features(F.col("url")),
-        "suffix_block_percent": 100 * F.coalesce("statistics.block_rate", F.lit(block_rate)),
+        "suffix_block_percent": 100 * F.coalesce("statistics.block_rate", F.lit(suffixes.block_rate)),
         "suffix_popularity": 4 * F.log2(1 + F.coalesce("statistics.urls", F.lit(0))),
     }
     bins = [F.least(value, F.lit(MAX_FEATURE_VALUE)).cast("int").alias(name) for name, value in features.items()]
-    return known.withColumn("features", evaluated_once(F.struct(*bins)))
+    return suffixes.look_up(urls).withColumn("features", evaluated_once(F.struct(*bins)))
 
 
 def _entropy(text: Column) -> Column:
@@ -153,6 +184,11 @@ def _host(url: Column) -> Column:
     return F.translate(_part(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _suffix_key() -> Column:
+    """A suffix can be as long as a URL, so tables name it by its hash."""
+    return F.xxhash64(_suffix(F.col("url")))
+
+
 def _suffix(url: Column) -> Column:
     """The last label of the host, without a port."""
     return F.substring_index(F.substring_index(_host(url), ".", -1), ":", 1)
