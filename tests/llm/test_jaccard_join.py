@@ -59,7 +59,8 @@ def test_no_link_is_lost_when_everything_is_split(cramped, width, percent):
     assert tuples(found) == brute_force(rows, width, percent)
 
 
-def test_large_family_and_very_long_texts_need_no_tile(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_large_family_and_very_long_texts_need_no_tile(spark, monkeypatch, count_links):
     rng = random.Random(0)
     base, long = prose(rng, 150), prose(rng, 200_000)
     texts = [base, *(edited(rng, base, 1) for _ in range(2999)), long, edited(rng, long, 50)]
@@ -70,8 +71,10 @@ def test_large_family_and_very_long_texts_need_no_tile(spark, monkeypatch):
         return camp_pairs[-1]
 
     monkeypatch.setattr(jaccard_join, "_camp_pairs", recorded)
-    found = similarity_classes(frame(spark, enumerate(map(" ".join, texts))))
+    found = similarity_classes(frame(spark, enumerate(map(" ".join, texts))), count_links=count_links)
     assert tuples(found.groupBy("component_id").count()) == [(0, 3000), (3000, 2)]
+    if count_links:
+        assert set(tuples(found, "component_id", "n_links")) == {(0, 2999), (3000, 1)}
     assert camp_pairs[0].isEmpty()
 
 

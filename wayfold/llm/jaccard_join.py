@@ -9,10 +9,15 @@ A family of near copies would make a quadratic number of pairs, so pairs are nev
    verified against that one set. Those that link with it are its *core*, and are connected without more ado.
 2. A leader's core is one *camp*, and its other followers are another. Camps that share a prefix token are cut into
    slices, and each pair of slices is joined in a task, which returns only who is connected with whom.
+
+To count links as well, a core admits only sets within half the distance of a link. Jaccard distance obeys the triangle
+inequality, so all of them link with each other, and the size of the core tells their links without a comparison.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +48,8 @@ def similarity_classes(
     or has no words links with nothing. Rows without an id are left out, rows equal in id and text are one document,
     and other columns are ignored. No rows give no rows.
 
-    `count_links` adds `n_links`, the number of other documents that each links with. Cores are then joined with
-    themselves too, which takes time quadratic in the number of different near copies of a text.
+    `count_links` adds `n_links`, the number of other documents that each links with. That takes time quadratic in
+    the number of a text's loose copies, which are those beyond half the distance of a link from their leader.
     """
     if min(width, slice_sets) < 1 or not 1 <= percent <= 100:
         raise ValueError("width and slice_sets must be at least 1, and percent from 1 to 100")
@@ -55,17 +60,17 @@ def similarity_classes(
     sets = stored(_grouped(hopeful.withColumnRenamed("doc_id", "set_id").join(twins, "set_id"), percent))
 
     postings = _prefix_index(sets, percent)
-    followers = _in_camps(sets, postings, percent)
-    joined = _join_camps(followers, _camp_pairs(followers, postings, count_links), percent, slice_sets)
+    followers = _in_camps(sets, postings, Fraction(100 + percent, 200) if count_links else Fraction(percent, 100))
+    joined = _join_camps(followers, _camp_pairs(followers, postings), percent, slice_sets)
     edges = followers.where("in_core").select("set_id", "leader").union(joined.select("set_id", "root"))
     components = connected_components(edges.where("set_id != leader").distinct())
-    discard(sets, postings, followers)
 
     classes = twins.join(components.selectExpr("node AS set_id", "group_id"), "set_id", "left")
     results = ["doc_id", "size AS n_shingles", "coalesce(group_id, set_id, doc_id) AS component_id"]
     if count_links:
-        classes = classes.join(joined.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        classes = classes.join(_link_counts(followers, joined), "set_id", "left")
         results.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+    discard(sets, postings, followers)
     classed = _look_up(hopeful.drop("tokens"), stored(classes), "signature")
     loners = documents.where("signature IS NULL").drop("tokens")
     return classed.unionByName(loners, allowMissingColumns=True).selectExpr(*results)
@@ -107,24 +112,25 @@ def _prefix_index(sets: DataFrame, percent: int) -> DataFrame:
     return index
 
 
-def _in_camps(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+def _in_camps(sets: DataFrame, postings: DataFrame, core_similarity: Fraction) -> DataFrame:
     """The sets of the indexed groups with their `leader`, whether they are `in_core`, and their `camp`."""
     leaders = postings.groupBy("group_id").agg(F.expr("max(struct(holders, -token, typical)).typical AS leader"))
     followers = stored(_look_up(sets, stored(leaders), "group_id"))
     models = sets.selectExpr("set_id AS leader", "size AS leader_size", "tokens AS leader_tokens")
-    links = f"{100 + percent}L * size(array_intersect(tokens, leader_tokens)) >= {percent} * (size + leader_size)"
-    verified = _look_up(followers, models, "leader").withColumn("in_core", F.expr(f"set_id = leader OR {links}"))
+    part, whole = core_similarity.as_integer_ratio()
+    close = f"{whole + part}L * size(array_intersect(tokens, leader_tokens)) >= {part} * (size + leader_size)"
+    verified = _look_up(followers, models, "leader").withColumn("in_core", F.expr(f"set_id = leader OR {close}"))
     camped = stored(verified.selectExpr(*followers.columns, "in_core", "xxhash64(leader, in_core) AS camp"))
     discard(followers)
     return camped
 
 
-def _camp_pairs(followers: DataFrame, postings: DataFrame, within_cores: bool) -> DataFrame:
+def _camp_pairs(followers: DataFrame, postings: DataFrame) -> DataFrame:
     """`camp, rival` in both orders for the camps that share a prefix token, or whose own members may yet link."""
     places = stored(followers.select("group_id", "camp").distinct())
     held = stored(postings.join(places, "group_id").select("token", "camp").distinct())
     rivals = split_join(held, held.withColumnRenamed("camp", "rival"), ["token"]).where("camp != rival")
-    unsettled = followers if within_cores else followers.where("NOT in_core")
+    unsettled = followers.where("NOT in_core")
     return stored(rivals.select("camp", "rival").union(unsettled.select("camp", "camp")).distinct())
 
 
@@ -150,6 +156,15 @@ def _join_camps(followers: DataFrame, pairs: DataFrame, percent: int, slice_sets
     return stored(tiles.applyInArrow(lambda tile: join_tile(percent, tile), TILE_RESULT))
 
 
+def _link_counts(followers: DataFrame, joined: DataFrame) -> DataFrame:
+    """The stored `set_id, links`: the documents of the other sets in its core, and those that the tiles found."""
+    cores = followers.where("in_core").select("set_id", "camp", "copies")
+    sizes = stored(cores.groupBy("camp").agg(F.sum("copies").alias("documents")))
+    within_cores = _look_up(cores, sizes, "camp").selectExpr("set_id", "documents - copies AS links")
+    found = within_cores.union(joined.select("set_id", "links"))
+    return stored(found.groupBy("set_id").agg(F.sum("links").alias("links")))
+
+
 def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join stored rows, of which one key may hold very many, to a table with one row per key."""
     return Salt(rows, [key]).look_up(rows, table)
