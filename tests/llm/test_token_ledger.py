@@ -70,6 +70,8 @@ def test_closed_periods_are_never_read_again_and_a_closing_may_be_interrupted(sp
     # Made-up damage, on which any read of the closed period's journal would fail.
     for path in Path(output, "journal").rglob("*.parquet"):
         path.write_text("not Parquet")
+    # Opened with another period, the ledger goes on with its own.
+    ledger = TokenLedger(spark, output, period=5)
     ledger.commit(2, WORDS, revision((3, 30)))
     with stopped_before_marking("batch=3/_COMPLETE"):
         ledger.commit(3, WORDS, revision((1, 999), (9, 9)))

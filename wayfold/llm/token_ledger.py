@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.frames import stored, words_in
 from wayfold.operators.narrowing import maybe_with_keys_in
+from wayfold.sources import files
 from wayfold.sources.batches import AppendTable
 from wayfold.sources.workspace import scratch_space
 
+_PERIOD = "_PERIOD"
 _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source STRING, lang STRING, tokenizer STRING, n_documents BIGINT, n_tokens BIGINT"
 
@@ -46,12 +48,14 @@ class WordCounter:
 
 
 class TokenLedger:
-    """The journal, balances and totals below a folder. Keep the batches per `period` fixed for a ledger's life."""
+    """The journal, balances and totals below a folder. A ledger keeps the batches per `period` that it began with."""
 
     def __init__(self, spark: SparkSession, path: str, period: int = 16) -> None:
         if period < 1:
             raise ValueError("a period must have at least one batch")
-        self._spark, self._path, self._period = spark, path, period
+        markers = files.matching(spark, path, f"{_PERIOD}-*")
+        self._spark, self._path = spark, path
+        self._period = int(markers[0].rpartition("-")[2]) if markers else period
         self._totals = AppendTable(spark, f"{path}/totals", _TOTALS)
 
     def totals(self) -> DataFrame:
@@ -78,6 +82,8 @@ class TokenLedger:
             return False
         if batch < max(earlier, default=0) or not counters:
             raise ValueError(f"a batch needs a counter and a number above the earlier ones: {batch}")
+        if not earlier:
+            files.touch(self._spark, f"{self._path}/{_PERIOD}-{self._period}")
         nothing = self._spark.range(0).selectExpr("id AS doc_id", "'' AS source", "'' AS lang", "'' AS text")
         upserts, deletes = (nothing if rows is None else rows for rows in (upserts, deletes))
         deleted = deletes.selectExpr("CAST(doc_id AS BIGINT) AS doc_id")
