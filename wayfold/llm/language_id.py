@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm.arrays import run_sums, scramble
-from wayfold.llm.frames import stored, with_computed
+from wayfold.llm.frames import bound_batches, release_buffers, stored, with_computed
 from wayfold.llm.words import Letters, Words, chunks
 from wayfold.sources.workspace import discard
 
@@ -64,6 +64,7 @@ def fit_languages(
     if not 3 <= cell_bits <= _PROBE_BITS or min_rate <= 0:
         raise ValueError(f"cell_bits must be from 3 to {_PROBE_BITS}, and min_rate above 0")
     examples = labelled.where("lang IS NOT NULL").select("lang", "text")
+    bound_batches(examples)
     partial_counts = examples.mapInArrow(_count_grams, "lang STRING, gram BIGINT, uses BIGINT")
     counts = stored(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
@@ -116,6 +117,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sums = np.bincount(grams.indices.to_numpy(), uses[counted]).astype(np.int64)
                     columns = [pa.repeat(language, len(sums)), grams.dictionary, sums]
                     yield pa.record_batch(columns, ["lang", "gram", "uses"])
+    release_buffers()
 
 
 def _build_filter(cells: int, grams: pa.Table) -> pa.Table:
