@@ -55,7 +55,14 @@ class Ledger:
 
     def delivery_day(self, batch: int) -> date | None:
         """The latest day that a batch was delivered on; none for the log."""
-        return self._accepted.read().where(f"due_in = {batch}").agg(F.max("delivered_on")).first()[0]
+        if batch == FIRST_LOAD:
+            return None
+        return self._accepted_rows(batch).agg(F.max("delivered_on")).first()[0]
+
+    def _accepted_rows(self, batch: int) -> DataFrame:
+        """Batches that were accepted together share a folder, which goes by the number of the last of them."""
+        last = min(stored for stored in self._accepted.batches() if stored >= batch)
+        return self._accepted.read_batches([last]).where(f"due_in = {batch}").drop("batch", "due_in")
 
     def _accept_waiting(self, at_once: bool) -> None:
         """Store the new events of all waiting deliveries, after a single pass over the known ids.
@@ -78,8 +85,7 @@ class Ledger:
         before, last = [FIRST_LOAD, FIRST_LOAD, *self._accepted.batches()][-2:]
         for batch in range(before + 1, last + 1):
             if not self.is_applied(batch):
-                events = self._accepted.read_batches([last]).where(f"due_in = {batch} AND event_id IS NOT NULL")
-                self._apply(apply, batch, events.drop("batch", "due_in"))
+                self._apply(apply, batch, self._accepted_rows(batch).where("event_id IS NOT NULL"))
 
     def _apply(self, apply: ApplyBatch, batch: int, events: DataFrame) -> None:
         with scratch_space(self._raw.spark):
