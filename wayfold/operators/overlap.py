@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
+from wayfold.operators.ranking import top_per_group
 from wayfold.operators.skew import split_join
 from wayfold.operators.totals import add_up
 from wayfold.sources.workspace import materialize
@@ -97,6 +98,24 @@ def _with_set_aside(members: DataFrame, needed: str) -> DataFrame:
     return items.join(materialize(owners), "owner")
 
 
+def sharing_an_item(rows: DataFrame, one: str, other: str, members: DataFrame) -> DataFrame:
+    """The rows whose owners in two columns hold a common item. The rows are read once and never multiplied.
+
+    Sets within `Limit.LISTED_ITEMS` are compared as lists. Pairs with a larger one are looked up item by item.
+    """
+    members, max_listed = members.toDF("owner", "item"), Limit.LISTED_ITEMS.of(rows)
+    heads = top_per_group(members, ["owner"], ["item"], max_listed + 1).groupBy("owner")
+    lists = materialize(heads.agg(F.expr(f"if(count(*) <= {max_listed}, collect_list(item), NULL) AS items")))
+    listed = rows.join(lists.toDF(one, "one_items"), one).join(lists.toDF(other, "other_items"), other)
+    compared = listed.select(*rows.columns, F.arrays_overlap("one_items", "other_items").alias("sharing"))
+    possible = materialize(compared.where("sharing IS NOT FALSE"))
+    certain, doubtful = (possible.where(condition).drop("sharing") for condition in ("sharing", "sharing IS NULL"))
+    if doubtful.isEmpty():
+        return certain
+    confirmed = with_shared_count(doubtful.select(one, other).distinct(), members, "shared").where("shared > 0")
+    return certain.unionByName(doubtful.join(confirmed, [one, other], "left_semi"))
+
+
 def with_shared_count(pairs: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the number of items that both owners of a pair hold; the first two columns are the distinct pairs.
 

@@ -4,8 +4,8 @@ The globe is cut into latitude bands, and each band into as many cells as keep t
 around at longitude 180, and the band at a pole is a single cell. A point of one side lies in one cell; a point of
 the other side visits the cells that its circle touches.
 
-Large cells mean few visits and small cells mean few comparisons. The join counts the points first, and takes
-large cells only if none of them would be crowded.
+Large cells mean few visits and small cells mean few comparisons. The join counts the points first, and cuts
+only the crowded large cells into small ones, so a crowd in one place costs nothing elsewhere.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfold.functions.geo import EARTH_RADIUS_KM, haversine_sql
 from wayfold.limits import Limit
 from wayfold.operators.narrowing import with_keys_in
-from wayfold.operators.skew import Salt, hot_keys, tiled_join
+from wayfold.operators.skew import Salt, hot_keys, split_join, tiled_join
 from wayfold.sources.workspace import materialize
 
 # Widens the search by a metre, so that floating-point error can't hide a pair that lies exactly on the radius.
@@ -51,21 +52,16 @@ def pairs_within(
     """
     if not radius_km >= 0:
         raise ValueError(f"the radius must not be negative: {radius_km}")
-    for cell_size in (_LARGE_CELLS, _SMALL_CELLS):
-        grid = _Grid(radius_km, cell_size, same, slots_apart)
-        residents, visitors = grid.own_cell(right), grid.touched_cells(left)
-        salt = Salt(residents, grid.keys, Limit.PAIRING_ROWS)
+    grid, small = (_Grid(radius_km, size, same, slots_apart) for size in (_LARGE_CELLS, _SMALL_CELLS))
+    residents, visitors = grid.own_cell(right), grid.touched_cells(left)
+    salt = Salt(residents, grid.keys, Limit.PAIRING_ROWS)
+    if salt.is_needed:
+        candidates = _pair_with_crowds(residents, visitors, salt.hot, small, different)
+    elif left is right:
         # In a self-join, a cell's visitors are the residents of the few cells around it.
-        crowded = salt.is_needed or left is not right and Salt(visitors, grid.keys, Limit.PAIRING_ROWS).is_needed
-        if not crowded:
-            break
-
-    if not crowded:
         candidates = salt.pair(residents, visitors)
-    elif different:
-        candidates = _pair_different_owners(residents, visitors, grid.keys, different)
     else:
-        candidates = tiled_join(residents, visitors, grid.keys)
+        candidates = split_join(visitors, residents, grid.keys)
     conditions = [
         f"a.{different} != b.{different}" if different else "true",
         f"b.slot - a.slot BETWEEN {slots_apart[0]} AND {slots_apart[1]}" if slots_apart else "true",
@@ -82,6 +78,36 @@ def around(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame
     return with_keys_in(grid.own_cell(points), touched).select("b.*")
 
 
+def _pair_with_crowds(
+    residents: DataFrame, visitors: DataFrame, crowds: DataFrame, small: _Grid, owner: str | None
+) -> DataFrame:
+    """Meet the crowds in small cells and everyone else in large ones. Nobody visits a crowd that is all their own."""
+    keys = small.keys
+    crowds = _with_sole_owner(crowds, residents, keys, owner)
+    residents, visitors = (side.join(crowds, keys, "left") for side in (residents, visitors))
+    visitor, resident = (f"{side}.{owner}" if owner else "NULL" for side in "ab")
+    in_crowd = F.expr(f"key_rows IS NOT NULL AND ({resident} = sole_owner) IS NOT FALSE")
+    meets_crowd = F.expr(f"key_rows IS NOT NULL AND ({visitor} != sole_owner) IS NOT FALSE")
+    passing = visitors.where("key_rows IS NULL OR sole_owner IS NOT NULL").select(*keys, "a")
+    apart = split_join(passing, residents.where(~in_crowd).select(*keys, "b"), keys)
+
+    members = small.own_cell(materialize(residents.where(in_crowd).select("b.*")))
+    guests = small.touched_parts(materialize(visitors.where(meets_crowd).select(*keys, "a")))
+    close = _pair_different_owners(members, guests, keys, owner) if owner else tiled_join(members, guests, keys)
+    return apart.select("a", "b").union(close.select("a", "b"))
+
+
+def _with_sole_owner(crowds: DataFrame, residents: DataFrame, keys: list[str], owner: str | None) -> DataFrame:
+    """Add `sole_owner`: the owner without whom the cell wouldn't be crowded, or null."""
+    owned = residents.selectExpr(*keys, f"b.{owner} AS owner") if owner else None
+    busy = hot_keys(owned, [*keys, "owner"], Limit.PAIRING_ROWS) if owner else None
+    if busy is None:
+        return crowds.withColumn("sole_owner", F.lit(None))
+    alone = f"min(owner) FILTER (WHERE key_rows - own_rows <= {Limit.PAIRING_ROWS.of(residents)}) AS sole_owner"
+    shares = crowds.join(busy.withColumnRenamed("key_rows", "own_rows"), keys, "left")
+    return materialize(shares.groupBy(*crowds.columns).agg(F.expr(alone)))
+
+
 def _pair_different_owners(residents: DataFrame, visitors: DataFrame, keys: list[str], owner: str) -> DataFrame:
     """If one owner alone crowds a cell, visitors first meet a cell's owners and only then the others' points."""
     owned = residents.selectExpr("*", f"b.{owner} AS owner")
@@ -92,13 +118,14 @@ def _pair_different_owners(residents: DataFrame, visitors: DataFrame, keys: list
 
 
 class _Grid:
-    """The join keys for one radius and cell size. Angles are in degrees."""
+    """The join keys for one radius and cell size. Small cells divide large ones evenly. Angles are in degrees."""
 
     def __init__(self, radius_km: float, size: int, same: Sequence[str], slots_apart: tuple[int, int] | None) -> None:
         self.reach = min(math.degrees((radius_km + _MARGIN_KM) / EARTH_RADIUS_KM), 180.0)
         self.keys = [*same, "band", "cell", *(["period"] if slots_apart else [])]
-        self._height = 2 * self.reach * size
-        self._slots_per_period = size
+        self._axes = self.keys[len(same) :]
+        self._size = size
+        self._parts = _LARGE_CELLS // size
         self._slots_apart = slots_apart
 
     def own_cell(self, points: DataFrame) -> DataFrame:
@@ -128,15 +155,22 @@ class _Grid:
             visits = visits.selectExpr("*", f"explode(sequence({earliest}, {latest})) AS period")
         return visits.selectExpr(*self.keys, f"struct({', '.join(points.columns)}) AS a")
 
+    def touched_parts(self, visits: DataFrame) -> DataFrame:
+        """Each visit to a large cell as the visits to those parts of it that can hold a partner."""
+        touched = self.touched_cells(visits.select("a.*", F.struct(*self._axes).alias("large_cell")))
+        inside = " AND ".join(f"floor({axis} / {self._parts}) = a.large_cell.{axis}" for axis in self._axes)
+        return touched.where(inside).withColumn("a", F.col("a").dropFields("large_cell"))
+
     def _band(self, lat: str) -> str:
-        return f"floor({lat} / {self._height}D)"
+        return f"floor(floor({lat} / {2 * self.reach}D) / {self._size})"
 
     def _cells_in(self, band: str) -> str:
-        poleward_edge = f"least((abs({band} + 0.5D) + 0.5D) * {self._height}D, 90)"
-        return f"greatest(floor({360 / self._height}D * cos(radians({poleward_edge}))), 1)"
+        height = 2 * self.reach * _LARGE_CELLS
+        poleward_edge = f"least((abs(floor({band} / {self._parts}) + 0.5D) + 0.5D) * {height}D, 90)"
+        return f"({self._parts} * greatest(floor({360 / height}D * cos(radians({poleward_edge}))), 1))"
 
     def _period(self, slots_ahead: int) -> str:
-        return f"floor((slot + {slots_ahead}) / {self._slots_per_period})"
+        return f"floor((slot + {slots_ahead}) / {self._size})"
 
     @staticmethod
     def _cell(lon: str, cells: str) -> str:

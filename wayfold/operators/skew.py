@@ -55,9 +55,9 @@ class Salt:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: Limit = Limit.LOOKUP_ROWS) -> None:
         self._keys = list(keys)
-        self._hot = hot_keys(rows, keys, limit)
+        self.hot = hot_keys(rows, keys, limit)
         self._blocks = f"coalesce(ceil(key_rows / {limit.of(rows)}), 1)"
-        self.is_needed = self._hot is not None
+        self.is_needed = self.hot is not None
         self._salted_keys = [*keys, "block"] if self.is_needed else self._keys
 
     def deal_by_day(self, rows: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ class Salt:
     def _with_block(self, rows: DataFrame, block: str) -> DataFrame:
         if not self.is_needed:
             return rows
-        return rows.join(self._hot, self._keys, "left").selectExpr(*rows.columns, f"{block} AS block")
+        return rows.join(self.hot, self._keys, "left").selectExpr(*rows.columns, f"{block} AS block")
 
 
 def split_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

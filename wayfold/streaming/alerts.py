@@ -12,8 +12,8 @@ from wayfold.functions.times import interval_sql, time_slot
 from wayfold.limits import Limit
 from wayfold.operators import social
 from wayfold.operators.narrowing import with_keys_in
-from wayfold.operators.overlap import with_shared_count
-from wayfold.operators.proximity import pairs_within
+from wayfold.operators.overlap import sharing_an_item
+from wayfold.operators.proximity import around, pairs_within
 from wayfold.operators.skew import hot_keys, split_join
 from wayfold.operators.social import FRIEND_RADIUS_KM, PAIR
 from wayfold.sources.batches import AppendTable, HistoryTable
@@ -71,7 +71,7 @@ class NearbyAlerts(StreamJob):
         arrived = self._messages.append(batch, rows).withColumn("is_new", F.lit(True))
         earlier = self._messages.read(before=batch, among=_slots_around(arrived)).withColumn("is_new", F.lit(False))
         found_once = "a.user_id < b.user_id OR (a.user_id > b.user_id AND NOT b.is_new)"
-        meetings = materialize(
+        meetings = (
             self._close_messages(arrived, arrived.unionByName(earlier))
             .where(f"({found_once}) AND abs(a.datetime - b.datetime) <= {interval_sql(self._within)}")
             .selectExpr(
@@ -83,8 +83,7 @@ class NearbyAlerts(StreamJob):
                 "distance_km",
             )
         )
-        sharing = with_shared_count(meetings.select(*PAIR).distinct(), self._followed, "shared").where("shared > 0")
-        self._alerts.append(batch, meetings.join(sharing, PAIR, "left_semi"))
+        self._alerts.append(batch, sharing_an_item(meetings, *PAIR, self._followed))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -101,8 +100,9 @@ class NearbyAlerts(StreamJob):
         close = pairs_within(arrived, apart, self._radius_km, different="user_id", slots_apart=(-1, 1))
         if crowds is None:
             return close
-        crowded = known.join(crowds, _PLACE_AND_TIME, "left_semi")
-        return close.unionByName(self._close_in_crowds(with_keys_in(arrived, _slots_around(crowded)), crowded))
+        crowded = materialize(known.join(crowds, _PLACE_AND_TIME, "left_semi"))
+        nearby = materialize(around(with_keys_in(arrived, _slots_around(crowded)), crowded, self._radius_km))
+        return close.unionByName(self._close_in_crowds(nearby, crowded))
 
     def _close_in_crowds(self, arrived: DataFrame, crowded: DataFrame) -> DataFrame:
         """Link the users' visits to a square and slot channel by channel, and then the messages of linked visits."""
