@@ -74,12 +74,12 @@ def encounters(
 
     Each event looks ahead for others' visits. A visit merges a user's events on one spot within a slot no
     longer than `within`, so its first and last time tell exactly whether any of them is in range.
+    Repeated rows change none of the results, so no shuffle is spent on removing them.
     """
     fixes = materialize(
         events.where("actor IS NOT NULL AND datetime IS NOT NULL")
         .where(is_located())
         .select("actor", "datetime", "lat", "lon", time_slot("datetime", within).alias("slot"))
-        .distinct()
     )
     visits = fixes.groupBy("actor", "lat", "lon", "slot").agg(
         F.expr("min(datetime) AS began"), F.expr("max(datetime) AS ended")
