@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampType
 
 from wayfold.functions.geo import is_located
 from wayfold.limits import Limit
-from wayfold.operators.ranking import with_position
-from wayfold.operators.skew import Salt
+from wayfold.operators.narrowing import split_by_keys
+from wayfold.operators.skew import hot_keys
 from wayfold.sources import schemas
 from wayfold.sources.events import ALL_DAYS, Days, read_log
 from wayfold.sources.raw import RawLayer
@@ -53,14 +53,41 @@ def identify(log: DataFrame) -> DataFrame:
 
     The id is the event's day and its rank by content among that day's events. It is thus the same whatever the order
     and repeats of the rows, and whichever other days are imported with it.
+
+    The rows are shuffled once. They come back gathered by day, and can be written by day as they are.
     """
-    events = materialize(log.groupBy(*log.columns).agg(F.expr("count(*) AS copies")))
+    content = [name for name in log.columns if name != "date"]
+    in_order = Window.partitionBy("date", "block").orderBy("lot", *content)
+    ranked = _in_blocks(log).select(
+        *log.columns,
+        "block",
+        F.sum("copies").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)).alias("copies"),
+        (F.dense_rank().over(in_order) - 1).alias("position"),
+        (F.row_number().over(in_order) == F.rank().over(in_order)).alias("is_first"),
+    )
+    events = materialize(ranked.where("is_first").drop("is_first"))
     if "event_id" in log.columns:
-        return events
-    ranked = with_position(events.withColumn("lot", F.xxhash64(*_VALUES)), ["date", "lot", *_VALUES[1:]])
-    starts = ranked.groupBy("date").agg(F.expr("min(position) AS start"))
-    event_id = f"unix_date(date) * {2**_NUMBER_BITS}L + position - start AS event_id"
-    return ranked.join(F.broadcast(starts), "date").selectExpr(event_id, *_VALUES, "copies")
+        return events.drop("block", "position")
+    sizes = events.groupBy("date", "block").count()
+    starts = sizes.selectExpr("date", "block", "sum(count) OVER (PARTITION BY date ORDER BY block) - count AS start")
+    event_id = f"unix_date(date) * {2**_NUMBER_BITS}L + start + position AS event_id"
+    return events.join(F.broadcast(starts), ["date", "block"]).selectExpr(event_id, *_VALUES, "copies")
+
+
+def _in_blocks(log: DataFrame) -> DataFrame:
+    """Add `copies`, a hash of the content as `lot`, and `block`, which cuts a busy day's lots into even ranges."""
+    # Adding zero turns -0 into 0, so it doesn't matter which of some equal rows is kept.
+    plain = log.withColumns({name: F.col(name) + 0.0 for name in ("lat", "lon")})
+    rows = plain.withColumns({"lot": F.xxhash64(*log.columns), "copies": F.lit(1)})
+    busy_days = hot_keys(log, ["date"], Limit.FILE_ROWS)
+    if busy_days is None:
+        return rows.withColumn("block", F.lit(0))
+    if hot_keys(rows, ["lot"], Limit.FILE_ROWS) is not None:
+        # No range can divide a row's copies, so where they would overfill a block they are counted beforehand.
+        rows = rows.groupBy(*log.columns, "lot").agg(F.expr("count(*) AS copies"))
+    blocks = f"coalesce(ceil(key_rows / {Limit.FILE_ROWS.of(log)}), 1)"
+    block = f"shiftright((shiftright(lot, 32) + {2**31}L) * {blocks}, 32) AS block"
+    return rows.join(busy_days, "date", "left").selectExpr(*rows.columns, block)
 
 
 def _converted(name: str, found: DataType, declared: DataType) -> Column:
@@ -82,12 +109,12 @@ def import_log(raw: RawLayer, output: str, days: Days = ALL_DAYS, convert: bool
     if not convert:
         schemas.check_schema(log.schema, schemas.EVENT_LOG[1:], path)
     events = identify(conform(log.where(days.condition())))
-    by_day = Salt(events, ["date"], Limit.FILE_ROWS).deal_by_day(events.drop("copies"))
-    replace_days(by_day, f"{output}/events", "date", days)
+    replace_days(events.drop("copies"), f"{output}/events", "date", days)
     repeats = events.where("copies > 1").select("event_id", "copies", "date")
     replace_days(repeats.hint("rebalance", "date"), f"{output}/repeats", "date", days)
 
     stored_repeats = read_like(repeats, f"{output}/repeats").where(days.condition()).drop("date")
-    stored = read_log(raw.spark, f"{output}/events", days).join(stored_repeats, "event_id", "left")
+    suspects, single = split_by_keys(read_log(raw.spark, f"{output}/events", days), stored_repeats.select("event_id"))
+    stored = suspects.join(stored_repeats, "event_id", "left").unionByName(single, allowMissingColumns=True)
     position = (F.when(is_located(), F.col(name)).alias(name) for name in ("lat", "lon"))
     return stored.select("event_id", "date", *position, "event.*", F.expr("coalesce(copies, 1) AS copies"))
