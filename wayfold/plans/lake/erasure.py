@@ -57,8 +57,8 @@ def _erase_from_log(raw: RawLayer, users: DataFrame) -> DataFrame:
         return raw.log().groupBy("date").agg(F.count("*").alias(name))
 
     def fingerprints() -> DataFrame:
-        events = with_keys_in(raw.log(), affected.select("event_id"))
-        return events.selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
+        events = raw.log().selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
+        return with_keys_in(events, affected.select("event_id"))
 
     sizes_before, before = materialize(day_sizes("rows_before")), materialize(fingerprints())
     _rewrite_days(raw, affected)
@@ -69,10 +69,25 @@ def _erase_from_log(raw: RawLayer, users: DataFrame) -> DataFrame:
 
 
 def _rewrite_days(raw: RawLayer, affected: DataFrame) -> None:
-    days = {row.date for row in affected.select("date").distinct().collect()}
-    if days:
-        suspects, others = split_by_keys(raw.log().where(F.col("date").isin(days)), affected.select("event_id"))
-        marked = suspects.join(affected.drop("date"), "event_id", "left").where("owned IS NOT TRUE")
-        unaddressed = F.col("event").withField("message_to", F.expr("if(owned IS NULL, event.message_to, NULL)"))
-        kept = materialize(others.unionByName(marked.withColumn("event", unaddressed).drop("owned")))
-        replace_days(Salt(kept, ["date"], Limit.FILE_ROWS).deal_by_day(kept), raw.events_path, "date", days)
+    """The log lies by day already, so its rows are written by the tasks that read them.
+
+    If the affected events are too many to broadcast, only their suspects are shuffled, and get files of their own.
+    """
+    sizes = dict(affected.groupBy("date").count().collect())
+    if not sizes:
+        return
+    log, marks = raw.log().where(F.col("date").isin(*sizes)), affected.drop("date")
+    if sum(sizes.values()) <= Limit.BROADCAST_KEYS.of(log):
+        kept = _cleared(log, F.broadcast(marks))
+    else:
+        suspects, others = split_by_keys(log, marks.select("event_id"))
+        cleared = materialize(_cleared(suspects, marks))
+        kept = others.unionByName(Salt(cleared, ["date"], Limit.FILE_ROWS).deal_by_day(cleared))
+    replace_days(kept, raw.events_path, "date", sizes)
+
+
+def _cleared(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """The log without the events that are marked as `owned`, and without the recipients of other marked ones."""
+    marked = log.join(marks, "event_id", "left").where("owned IS NOT TRUE")
+    unaddressed = F.col("event").withField("message_to", F.expr("if(owned IS NULL, event.message_to, NULL)"))
+    return marked.withColumn("event", unaddressed).drop("owned")

@@ -75,11 +75,13 @@ def replace_partitions(frame: DataFrame, path: str, *columns: str) -> None:
 
 
 def replace_days(frame: DataFrame, path: str, column: str, days: Container[date]) -> None:
-    """Make the table hold exactly the frame's rows on the given days, also on days that now have none."""
+    """Make the table hold exactly the frame's rows on the given days, also on days that now have none.
+
+    The frame may read the table itself: no day is replaced before all new rows are written beside it.
+    """
     stored = [folder.rpartition("=")[2] for folder in files.matching(frame.sparkSession, path, f"{column}=*")]
-    replace_partitions(frame, path, column)
     reloaded = {day for day in map(date.fromisoformat, stored) if day in days}
-    if reloaded:
-        filled = {row[column] for row in frame.select(column).distinct().collect()}
-        for day in sorted(reloaded - filled):
-            frame.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
+    filled = {row[column] for row in frame.select(column).distinct().collect()} if reloaded else set()
+    replace_partitions(frame, path, column)
+    for day in sorted(reloaded - filled):
+        frame.drop(column).limit(0).write.parquet(f"{path}/{column}={day}", mode="overwrite")
