@@ -89,6 +89,12 @@ def joined_stays(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _joined(fragments, keys, (), ())
 
 
+def chained_stays(parts: DataFrame, period: str) -> DataFrame:
+    """The `stays` of whole trails, from those within each period of time. One task takes all parts of a user."""
+    city = ["city", "timezone"]
+    return _as_stays(Timeline(BY_USER, [period, "stay_no"]).runs(parts, city, _TOTALS), BY_USER, city, ())
+
+
 def _joined(parts: DataFrame, keys: Sequence[str], summed: Sequence[str], derived: Sequence[str]) -> DataFrame:
     city = [name for name in ("city", "timezone") if name in parts.columns]
     totals = {**_TOTALS, **dict.fromkeys(summed, "sum")}
@@ -96,8 +102,12 @@ def _joined(parts: DataFrame, keys: Sequence[str], summed: Sequence[str], derive
     def runs(trail: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.runs(trail.selectExpr("*", *derived), city, totals)
 
+    return _as_stays(_along_trails(parts, keys, runs), keys, city, summed)
+
+
+def _as_stays(runs: DataFrame, keys: Sequence[str], city: Sequence[str], summed: Sequence[str]) -> DataFrame:
     length = "datediff(end_date, start_date) AS days"
-    return _along_trails(parts, keys, runs).selectExpr(
+    return runs.selectExpr(
         *keys, "run_no AS stay_no", *city, "start_date", "end_date", length, "messages", "last_seen", *summed
     )
 

@@ -1,15 +1,33 @@
-"""The user mart, kept current by recomputing only the users whom new messages touch."""
+"""The user mart, kept current by recomputing only the users, and of those only the weeks, that new messages touch."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayfold.functions.times import time_slot
 from wayfold.operators import trails
+from wayfold.operators.narrowing import with_keys_in
 from wayfold.operators.zones import Zones
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.sources.batches import HistoryTable, KeyedTable
 from wayfold.sources.raw import RawLayer
-from wayfold.sources.workspace import work_folder
+from wayfold.sources.workspace import materialize, work_folder
+
+_USER_WEEK = ("user_id", "week")
+# Messages without a time open a trail, so they get a week before all others.
+_NO_WEEK = -(2**62)
+_STAY = {
+    "stay_no": "BIGINT",
+    "city": "STRING",
+    "timezone": "STRING",
+    "start_date": "DATE",
+    "end_date": "DATE",
+    "messages": "BIGINT",
+    "last_seen": "TIMESTAMP_NTZ",
+}
 
 
 class MessageHistory:
@@ -25,18 +43,34 @@ class MessageHistory:
             sorted_by="user_id",
         )
 
+    def append(self, batch: int, events: DataFrame) -> DataFrame:
+        """Store a batch's located messages, and return them as stored."""
+        return self._messages.append(batch, trails.zoned_messages(events, self._zones, "timezone"))
+
+    def read(self, before: int) -> DataFrame:
+        """The messages from before a recent batch."""
+        return self._messages.read(before=before)
+
     def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store a batch, and return the `user_id` of its senders and all their stays as they now stand."""
-        added = self._messages.append(batch, trails.zoned_messages(events, self._zones, "timezone"))
+        added = self.append(batch, events)
         senders = added.select("user_id").distinct()
         return senders, trails.stays(self._messages.read(before=batch, among=senders).unionByName(added))
 
 
 class UserMartStore:
-    """The stored user mart with the history that it is computed from."""
+    """The stored user mart with the history that it is computed from.
+
+    Between the two stand each user's stays week by week. A batch goes back to the messages only for the weeks that
+    it adds to, and chains those with the user's other weeks as they are stored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones) -> None:
         self._history = MessageHistory(spark, f"{folder}/messages", zones)
+        stay = ", ".join(map(" ".join, _STAY.items()))
+        self._weeks = KeyedTable(
+            spark, f"{folder}/weeks", f"user_id BIGINT, week BIGINT, stays ARRAY<STRUCT<{stay}>>", keys=_USER_WEEK
+        )
         self.table = KeyedTable(
             spark,
             f"{folder}/mart",
@@ -47,8 +81,19 @@ class UserMartStore:
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Insert or update the users who sent a located message in the batch."""
-        _, stays = self._history.add(batch, events)
-        self.table.upsert(batch, trails.profiles(stays))
+        added = _with_week(self._history.append(batch, events))
+        messages, senders = _with_week(self._history.read(before=batch + 1)), None
+        if self._weeks.has_batch_before(batch):
+            messages = materialize(with_keys_in(messages, added.select(*_USER_WEEK).distinct(), "user_id"))
+            senders = added.select("user_id").distinct()
+        by_week = trails.stays(messages, _USER_WEEK).groupBy(*_USER_WEEK)
+        self._weeks.upsert(batch, by_week.agg(F.collect_list(F.struct(*_STAY)).alias("stays")))
+        parts = self._weeks.read(before=batch + 1, among=senders).selectExpr(*_USER_WEEK, "inline(stays)")
+        self.table.upsert(batch, trails.profiles(trails.chained_stays(parts, "week")))
+
+
+def _with_week(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("week", F.coalesce(time_slot("datetime", timedelta(weeks=1)), F.lit(_NO_WEEK)))
 
 
 def update_user_mart(raw: RawLayer, output: str) -> DataFrame:

@@ -71,6 +71,10 @@ class _CompactedTable:
         self._schema = StructType.fromDDL(f"{columns}, batch BIGINT")
         self._sorted_by, self._snapshot_every = sorted_by, snapshot_every
 
+    def has_batch_before(self, batch: int) -> bool:
+        """Whether any batch was stored before a recent one."""
+        return bool(self._live_folders(batch))
+
     def _compact(self, versions: DataFrame) -> DataFrame:
         """The rows of several batches that still count."""
         return versions
