@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.changes import change_counts
+from wayfold.operators.narrowing import maybe_with_keys_in
 from wayfold.operators.zones import Zones
 from wayfold.plans.concurrency import side_by_side
 from wayfold.plans.incremental.friends import RecommendationStore
 from wayfold.plans.incremental.ledger import Ledger
 from wayfold.plans.incremental.users import UserMartStore
 from wayfold.plans.incremental.zones import ZoneMartStore
-from wayfold.sources.batches import AppendTable
+from wayfold.sources.batches import AppendTable, KeyedTable
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.sinks import publish_mart
 from wayfold.sources.workspace import work_folder
@@ -39,8 +40,8 @@ def publish_deliveries(raw: RawLayer, output: str) -> DataFrame:
     def publish_one(name: str, edition: int, events: DataFrame) -> DataFrame:
         stores[name].apply(edition, events)
         table = stores[name].table
-        counts = change_counts(table.read(before=edition), publish_mart(table.read(), output, name), table.keys)
-        return counts.selectExpr("*", f"'{name}' AS mart", "rows_after AS row_count")
+        counts = edition_counts(table, edition, publish_mart(table.read(), output, name))
+        return counts.withColumn("mart", F.lit(name))
 
     def publish(edition: int, events: DataFrame) -> None:
         marts = (partial(publish_one, name, edition, events) for name in stores)
@@ -52,6 +53,17 @@ def publish_deliveries(raw: RawLayer, output: str) -> DataFrame:
     return editions.read()
 
 
+def edition_counts(table: KeyedTable, edition: int, published: DataFrame) -> DataFrame:
+    """`row_count, inserted, updated, deleted` of the published rows against the table before that edition.
+
+    Only a key that the edition's batch wrote can differ, so the other rows are counted where they are read.
+    """
+    written = table.keys_written(edition)
+    old, new = (maybe_with_keys_in(rows, written) for rows in (table.read(before=edition), published))
+    row_count = F.lit(published.count()).cast("bigint").alias("row_count")
+    return change_counts(old, new, table.keys).select(row_count, "inserted", "updated", "deleted")
+
+
 def mart_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Hand readers a fresh edition of the three marts after every delivery.
 

@@ -148,6 +148,12 @@ class KeyedTable(_CompactedTable):
         versions = self._read(folders, among)
         return (self._compact(versions) if len(folders) > 1 else versions.where("NOT deleted")).select(*self.columns)
 
+    def keys_written(self, batch: int) -> DataFrame:
+        """The keys that a recent batch inserted, updated or deleted, and perhaps others; some may come twice."""
+        live = self._live_folders(batch + 1)
+        # A batch that stores the whole table keeps no marks of its deletions, so any earlier key may have gone.
+        return self._read(live[-1:] if len(live) > 1 else [*self._live_folders(batch), *live]).select(*self.keys)
+
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Insert the rows, replacing those with the same keys, and return them as stored."""
         return self._write(batch, rows.selectExpr(*self.columns, "false AS deleted")).select(*self.columns)
