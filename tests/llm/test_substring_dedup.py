@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, edited, frame, numbered, prose, with_clashes, words_of
 from tests.support.results import tuples
+from tests.support.traffic import rows_moved, without_broadcasts
 from wayfold.llm.packing import Buckets
 from wayfold.llm.substring_dedup import nonbranching_paths, remove_spans, repeated_spans
 
@@ -76,3 +77,12 @@ def test_paths_break_where_a_walk_enters_or_leaves(spark):
 def test_no_rows_and_no_windows(spark):
     assert cut(frame(spark, [])) == []
     assert cut(frame(spark, [(1, None), (2, "too  short")])) == [(1, "", 0, 0), (2, "too short", 2, 0)]
+
+
+def test_texts_without_a_span_are_not_shuffled(spark):
+    session = without_broadcasts(spark)
+    docs = session.range(500).selectExpr("id AS doc_id", "'one two three' AS text")
+    cleaned = remove_spans(docs, frame(session, [(7, 2, 2)], "doc_id INT, start INT, length INT"))
+    assert tuples(cleaned.where("n_removed > 0"), "doc_id", "text") == [(7, "one")]
+    moved = rows_moved(cleaned)
+    assert moved["written"] == 500 and moved["shuffled"] < 50

@@ -25,7 +25,7 @@ from wayfold.llm.arrays import ranges, run_offsets
 from wayfold.llm.frames import identified_texts, stored, unused_name, with_computed, words_in
 from wayfold.llm.packing import Buckets
 from wayfold.llm.words import Words, keep_words, split_words
-from wayfold.operators.narrowing import maybe_with_keys_in
+from wayfold.operators.narrowing import maybe_with_keys_in, split_by_keys
 from wayfold.sources.workspace import discard
 
 _EDGE = ["source_id", "source_start"]
@@ -48,7 +48,8 @@ def repeated_spans(
     blocks = buckets.pack_texts(texts, partial(_window_records, width, fingerprint_bits))
     traversals = stored(buckets.apply(blocks, _traversals, _TRAVERSALS, combine=_with_sources))
     paths = stored(nonbranching_paths(traversals).selectExpr(*_EDGE, f"edges + {width - 1} AS length"))
-    spans = stored(traversals.join(paths, _EDGE).select("doc_id", "start", "length", *_EDGE))
+    openings = maybe_with_keys_in(traversals, paths.select(*_EDGE))
+    spans = stored(openings.join(paths, _EDGE).select("doc_id", "start", "length", *_EDGE))
     discard(traversals)
 
     stretches = spans.union(paths.select(*_EDGE, "length", *_EDGE))
@@ -82,10 +83,15 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A null text becomes empty, and a row without an id loses nothing. Other columns are passed on, unless they have
     the name of a new one. No rows give no rows.
+
+    Only texts that may have a span are shuffled. Both inputs are read twice, so they should be stored or cheap.
     """
     cuts = unused_name(docs, "cuts")
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias(cuts))
-    marked = docs.join(by_document, "doc_id", "left")
+    key = F.col("doc_id").try_cast("bigint").alias("doc_id")
+    parts = split_by_keys(docs.select(key, F.struct("*").alias("document")), spans.select(key))
+    suspects, clear = (part.select("document.*") for part in parts)
+    marked = suspects.join(by_document, "doc_id", "left").unionByName(clear, allowMissingColumns=True)
     return with_computed(marked, "text STRING, n_words BIGINT, n_removed BIGINT", _cut, ["text", cuts]).drop(cuts)
 
 
