@@ -84,10 +84,13 @@ def _pair_with_crowds(
     """Meet the crowds in small cells and everyone else in large ones. Nobody visits a crowd that is all their own."""
     keys = small.keys
     crowds = _with_sole_owner(crowds, residents, keys, owner)
-    residents, visitors = (side.join(crowds, keys, "left") for side in (residents, visitors))
-    visitor, resident = (f"{side}.{owner}" if owner else "NULL" for side in "ab")
-    in_crowd = F.expr(f"key_rows IS NOT NULL AND ({resident} = sole_owner) IS NOT FALSE")
-    meets_crowd = F.expr(f"key_rows IS NOT NULL AND ({visitor} != sole_owner) IS NOT FALSE")
+    # The owner is taken out before the join: Spark's pruning of nested fields can lose one that is read above it.
+    visitors, residents = (
+        rows.withColumn("owner", F.col(side)[owner] if owner else F.lit(None)).join(crowds, keys, "left")
+        for side, rows in (("a", visitors), ("b", residents))
+    )
+    in_crowd = F.expr("key_rows IS NOT NULL AND (owner = sole_owner) IS NOT FALSE")
+    meets_crowd = F.expr("key_rows IS NOT NULL AND (owner != sole_owner) IS NOT FALSE")
     passing = visitors.where("key_rows IS NULL OR sole_owner IS NOT NULL").select(*keys, "a")
     apart = split_join(passing, residents.where(~in_crowd).select(*keys, "b"), keys)
 
