@@ -1,4 +1,4 @@
-"""Counting the rows that a job shuffles and writes."""
+"""Counting the rows that a job reads, shuffles and writes."""
 
 from __future__ import annotations
 
@@ -19,9 +19,14 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
 
 
 def rows_moved(frame: DataFrame) -> Counter:
-    """Run the frame, and count the rows `shuffled` on the way and those that would be `written`."""
+    """Run the frame, and count the rows `read` from files, those `shuffled` and those that would be `written`."""
     fresh = frame.select("*")
-    return Counter(written=len(fresh.collect()), shuffled=_shuffled(fresh._jdf.queryExecution().executedPlan()))
+    written, plan = len(fresh.collect()), fresh._jdf.queryExecution().executedPlan()
+    return Counter(
+        read=_total(plan, "FileSourceScanExec", "numOutputRows"),
+        shuffled=_total(plan, "ShuffleExchangeExec", "shuffleRecordsWritten"),
+        written=written,
+    )
 
 
 @contextmanager
@@ -38,11 +43,12 @@ def traffic() -> Iterator[Counter]:
         yield moved
 
 
-def _shuffled(step) -> int:
+def _total(step, counted_kind: str, metric: str) -> int:
     kind = step.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec":
-        return _shuffled(step.executedPlan())
+        return _total(step.executedPlan(), counted_kind, metric)
     if kind.endswith("QueryStageExec"):
-        return _shuffled(step.plan())
-    own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
-    return own + sum(_shuffled(step.children().apply(number)) for number in range(step.children().size()))
+        return _total(step.plan(), counted_kind, metric)
+    own = step.metrics().apply(metric).value() if kind == counted_kind else 0
+    children = (step.children().apply(number) for number in range(step.children().size()))
+    return own + sum(_total(child, counted_kind, metric) for child in children)

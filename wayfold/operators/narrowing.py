mart_publication: stop rereading stored tables for every delivery

Symptom: Publishing several waiting deliveries read the same stored rows again and again.
Evidence: Each delivery scanned the whole message and activity histories and the events of all other waiting deliveries, and read the stored contacts and pairs once per side.
Fix: Set aside what all waiting deliveries need in one pass per history, keep each delivery's events together on disk, and match both users of a pair in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3472 -> 3011 s, shuffle 5.87 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 15.21 -> 9.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 11374 -> 10311 s, shuffle 43.69 -> 41.71 GB, spill 0.00 -> 0.00 GB, read 102.89 -> 64.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 3528 -> 3974 s, shuffle 5.87 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 15.21 -> 9.29 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -7,6 +7,8 @@ where they are read, and only the rest go on to the exact join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,12 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, sorted_by: str | None = None)
     return maybe_with_keys_in(rows, keys).join(wanted, matches, "left_semi")
 
 
+def with_any_in(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+    """The rows, once for each of the columns that holds one of the distinct `values`, from a single pass over them."""
+    by_value = rows.withColumn("any_value", F.explode(F.array(*columns)))
+    return with_keys_in(by_value, values.toDF("any_value")).drop("any_value")
+
+
 def maybe_with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows `with_keys_in` the keys, and of the others the share of the bitmap that is set.
 

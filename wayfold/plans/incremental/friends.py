@@ -92,9 +92,8 @@ def _append_new(table: HistoryTable, batch: int, rows: DataFrame) -> DataFrame:
 
 
 def _pairs_of(users: DataFrame, table: HistoryTable | KeyedTable, batch: int) -> DataFrame:
-    """The pairs stored before the batch, once for each of their two users who is among those given."""
-    as_left, as_right = (table.read(before=batch, among=users.toDF(side)) for side in PAIR)
-    return as_left.union(as_right)
+    """The pairs stored before the batch that have one of the given users; a pair of two of them may come twice."""
+    return table.read_with_any(PAIR, users, before=batch)
 
 
 def update_recommendations(raw: RawLayer, output: str, radius_km: float = FRIEND_RADIUS_KM) -> DataFrame:

@@ -18,6 +18,7 @@ from wayfold.sources.workspace import materialize, scratch_space
 FIRST_LOAD = 0
 
 ApplyBatch = Callable[[int, DataFrame], None]
+ForBacklog = Callable[[int, DataFrame], ApplyBatch]
 
 
 class Ledger:
@@ -40,18 +41,19 @@ class Ledger:
         """Whether the batch is ticked off."""
         return files.exists(self._raw.spark, f"{self._ticks}/{batch}")
 
-    def catch_up(self, apply: ApplyBatch, at_once: bool = False) -> None:
+    def catch_up(self, apply: ApplyBatch, at_once: bool = False, for_backlog: ForBacklog | None = None) -> None:
         """Call `apply(batch, events)` for the log and then for each delivery, skipping what is applied.
 
-        With `at_once`, all waiting deliveries form one batch.
+        With `at_once`, all waiting deliveries form one batch. If several batches wait, `for_backlog(first, events)`
+        is shown the events of them all, and returns what to call for these batches in place of `apply`.
         """
         if not self.is_applied(FIRST_LOAD):
             events = self._raw.events()
             self._logged.append(FIRST_LOAD, events.select("event_id"))
             self._apply(apply, FIRST_LOAD, events)
-        self._apply_accepted(apply)
+        self._apply_accepted(apply, for_backlog)
         self._accept_waiting(at_once)
-        self._apply_accepted(apply)
+        self._apply_accepted(apply, for_backlog)
 
     def delivery_day(self, batch: int) -> date | None:
         """The latest day that a batch was delivered on; none for the log."""
@@ -59,10 +61,10 @@ class Ledger:
             return None
         return self._accepted_rows(batch).agg(F.max("delivered_on")).first()[0]
 
-    def _accepted_rows(self, batch: int) -> DataFrame:
+    def _accepted_rows(self, *batches: int) -> DataFrame:
         """Batches that were accepted together share a folder, which goes by the number of the last of them."""
-        last = min(stored for stored in self._accepted.batches() if stored >= batch)
-        return self._accepted.read_batches([last]).where(f"due_in = {batch}").drop("batch", "due_in")
+        last = min(stored for stored in self._accepted.batches() if stored >= max(batches))
+        return self._accepted.read_batches([last]).where(F.col("due_in").isin(*batches)).drop("batch", "due_in")
 
     def _accept_waiting(self, at_once: bool) -> None:
         """Store the new events of all waiting deliveries, after a single pass over the known ids.
@@ -79,12 +81,19 @@ class Ledger:
                 headers = self._raw.spark.range(1).select(F.explode(F.lit(waiting)).alias("delivered_on"))
                 turn = F.lit(1).cast("bigint") if at_once else F.array_position(F.lit(waiting), F.col("delivered_on"))
                 rows = fresh.unionByName(headers, allowMissingColumns=True).withColumn("due_in", last + turn)
-                self._accepted.append(last + (1 if at_once else len(waiting)), rows)
+                batches = 1 if at_once else len(waiting)
+                if batches > 1:
+                    # With each batch's rows together, Parquet skips those of the others whenever a batch is read.
+                    rows = rows.hint("rebalance", "due_in").sortWithinPartitions("due_in")
+                self._accepted.append(last + batches, rows)
 
-    def _apply_accepted(self, apply: ApplyBatch) -> None:
+    def _apply_accepted(self, apply: ApplyBatch, for_backlog: ForBacklog | None) -> None:
         before, last = [FIRST_LOAD, FIRST_LOAD, *self._accepted.batches()][-2:]
-        for batch in range(before + 1, last + 1):
-            if not self.is_applied(batch):
+        waiting = [batch for batch in range(before + 1, last + 1) if not self.is_applied(batch)]
+        with scratch_space(self._raw.spark):
+            if for_backlog and len(waiting) > 1:
+                apply = for_backlog(waiting[0], self._accepted_rows(*waiting).where("event_id IS NOT NULL"))
+            for batch in waiting:
                 self._apply(apply, batch, self._accepted_rows(batch).where("event_id IS NOT NULL"))
 
     def _apply(self, apply: ApplyBatch, batch: int, events: DataFrame) -> None:

@@ -12,7 +12,7 @@ from wayfold.operators.narrowing import maybe_with_keys_in
 from wayfold.operators.zones import Zones
 from wayfold.plans.concurrency import side_by_side
 from wayfold.plans.incremental.friends import RecommendationStore
-from wayfold.plans.incremental.ledger import Ledger
+from wayfold.plans.incremental.ledger import ApplyBatch, Ledger
 from wayfold.plans.incremental.users import UserMartStore
 from wayfold.plans.incremental.zones import ZoneMartStore
 from wayfold.sources.batches import AppendTable, KeyedTable
@@ -36,20 +36,25 @@ def publish_deliveries(raw: RawLayer, output: str) -> DataFrame:
     zones, ledger = Zones(raw.cities()), Ledger(raw, f"{output}/state")
     stores = {name: store(raw.spark, f"{output}/state/{name}", zones) for name, store in _STORES.items()}
     editions = AppendTable(raw.spark, f"{output}/editions", _EDITIONS)
+    single_updates = {name: store.apply for name, store in stores.items()}
 
-    def publish_one(name: str, edition: int, events: DataFrame) -> DataFrame:
-        stores[name].apply(edition, events)
+    def publish_one(name: str, update: ApplyBatch, edition: int, events: DataFrame) -> DataFrame:
+        update(edition, events)
         table = stores[name].table
         counts = edition_counts(table, edition, publish_mart(table.read(), output, name))
         return counts.withColumn("mart", F.lit(name))
 
-    def publish(edition: int, events: DataFrame) -> None:
-        marts = (partial(publish_one, name, edition, events) for name in stores)
+    def publish(updates: dict[str, ApplyBatch], edition: int, events: DataFrame) -> None:
+        marts = (partial(publish_one, name, update, edition, events) for name, update in updates.items())
         day, *reports = side_by_side(partial(ledger.delivery_day, edition), *marts)
         labels = {"edition": F.lit(edition), "delivered_on": F.lit(day).cast("date")}
         editions.append(edition, reduce(DataFrame.union, reports).withColumns(labels))
 
-    ledger.catch_up(publish)
+    def for_backlog(first: int, events: DataFrame) -> ApplyBatch:
+        shared = {name: stores[name].for_backlog(first, events) for name in ("user_mart", "zone_mart")}
+        return partial(publish, single_updates | shared)
+
+    ledger.catch_up(partial(publish, single_updates), for_backlog=for_backlog)
     return editions.read()
 
 

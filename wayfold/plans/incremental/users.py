@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.geo import is_located
 from wayfold.functions.times import time_slot
 from wayfold.operators import trails
-from wayfold.operators.narrowing import with_keys_in
+from wayfold.operators.narrowing import maybe_with_keys_in, with_keys_in
 from wayfold.operators.zones import Zones
-from wayfold.plans.incremental.ledger import Ledger
-from wayfold.sources.batches import HistoryTable, KeyedTable
+from wayfold.plans.incremental.ledger import ApplyBatch, Ledger
+from wayfold.sources.batches import HistoryTable, KeyedTable, ReadHistory
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize, work_folder
 
@@ -51,6 +53,10 @@ class MessageHistory:
         """The messages from before a recent batch."""
         return self._messages.read(before=before)
 
+    def since(self, first: int, before: int) -> DataFrame:
+        """The messages of the batches from `first` up to a recent one."""
+        return self._messages.since(first, before)
+
     def add(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store a batch, and return the `user_id` of its senders and all their stays as they now stand."""
         added = self.append(batch, events)
@@ -81,8 +87,20 @@ class UserMartStore:
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Insert or update the users who sent a located message in the batch."""
+        self._apply(self._history.read, batch, events)
+
+    def for_backlog(self, first: int, events: DataFrame) -> ApplyBatch:
+        """`apply` for the batches from `first` on that hold these events. They share one pass over the history."""
+        if not self._weeks.has_batch_before(first):
+            return self.apply
+        sent = events.where(is_located()).selectExpr("message_from AS user_id", "datetime")
+        stored, weeks = _with_week(self._history.read(before=first)), _with_week(sent).select(*_USER_WEEK)
+        needed = materialize(maybe_with_keys_in(stored, weeks).drop("week"))
+        return partial(self._apply, lambda before: needed.union(self._history.since(first, before)))
+
+    def _apply(self, history: ReadHistory, batch: int, events: DataFrame) -> None:
         added = _with_week(self._history.append(batch, events))
-        messages, senders = _with_week(self._history.read(before=batch + 1)), None
+        messages, senders = _with_week(history(batch + 1)), None
         if self._weeks.has_batch_before(batch):
             messages = materialize(with_keys_in(messages, added.select(*_USER_WEEK).distinct(), "user_id"))
             senders = added.select("user_id").distinct()

@@ -7,15 +7,18 @@ and once with the batch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators import activity
 from wayfold.operators.activity import WEEK_COUNTS, ZONE_MONTH, ZONE_WEEK
+from wayfold.operators.narrowing import maybe_with_keys_in, with_keys_in
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
-from wayfold.plans.incremental.ledger import Ledger
-from wayfold.sources.batches import HistoryTable, KeyedTable
+from wayfold.plans.incremental.ledger import ApplyBatch, Ledger
+from wayfold.sources.batches import HistoryTable, KeyedTable, ReadHistory
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.workspace import materialize, work_folder
 
@@ -46,8 +49,23 @@ class ZoneMartStore:
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Restate the months and zones that the batch's events change."""
+        self._apply(self._activity.read, batch, events)
+
+    def for_backlog(self, first: int, events: DataFrame) -> ApplyBatch:
+        """`apply` for the batches from `first` on that hold these events. They share one pass over the history.
+
+        Whenever one of them comes to an actor's first day, that is either the stored one or a day of these events.
+        """
+        days = activity.located_activity(events).select("actor", "date")
+        former = self._actors.read(before=first, among=days.select("actor").distinct()).select("actor", "first_day")
+        needed = materialize(maybe_with_keys_in(self._activity.read(before=first), days.union(former)))
+        return partial(self._apply, lambda before: needed.union(self._activity.since(first, before)))
+
+    def _apply(self, history: ReadHistory, batch: int, events: DataFrame) -> None:
         added = self._activity.append(batch, activity.located_activity(events))
-        affected = self._activity.read(before=batch, among=self._days_to_recount(batch, added))
+        affected, days = history(batch), self._days_to_recount(batch, added)
+        if self._activity.has_batch_before(batch):
+            affected = with_keys_in(affected, days, "date")
         difference = self._difference(affected, added).selectExpr("*", "1 AS corrections")
         stored = self.table.read(before=batch).selectExpr(*ZONE_WEEK, *WEEK_COUNTS)
         restated = (

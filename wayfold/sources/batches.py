@@ -6,15 +6,18 @@ marked batch is never applied again. A job can thus be stopped anywhere and simp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayfold.operators.narrowing import with_keys_in
+from wayfold.operators.narrowing import with_any_in, with_keys_in
 from wayfold.sources import files
 
+# Gives a history's rows from before a batch.
+ReadHistory = Callable[[int], DataFrame]
+
 _COMPLETE = "_COMPLETE"
 # A folder is reused only when neither of the last two states of its table needs it.
 _SPARE_SLOTS = 2
@@ -128,6 +131,14 @@ class HistoryTable(_CompactedTable):
         """All rows, or those from before a recent batch. `among` narrows them to distinct keys."""
         return self._read(self._live_folders(before), among).drop("batch")
 
+    def read_with_any(self, columns: Sequence[str], values: DataFrame, before: int) -> DataFrame:
+        """The rows from before a recent batch, once for each of the columns that holds one of the distinct values."""
+        return with_any_in(self.read(before), columns, values)
+
+    def since(self, first: int, before: int) -> DataFrame:
+        """The rows of the batches from `first` up to a recent one. Parquet skips the files that are older."""
+        return self._read(self._live_folders(before)).where(f"batch >= {first}").drop("batch")
+
 
 class KeyedTable(_CompactedTable):
     """A table with one row per key, whose rows are inserted, updated and deleted.
@@ -148,6 +159,11 @@ class KeyedTable(_CompactedTable):
         versions = self._read(folders, among)
         return (self._compact(versions) if len(folders) > 1 else versions.where("NOT deleted")).select(*self.columns)
 
+    def read_with_any(self, columns: Sequence[str], values: DataFrame, before: int) -> DataFrame:
+        """The rows, as before a recent batch, that hold one of the distinct values in any of some key columns."""
+        versions = with_any_in(self._read(self._live_folders(before)), columns, values)
+        return self._compact(versions).select(*self.columns)
+
     def keys_written(self, batch: int) -> DataFrame:
         """The keys that a recent batch inserted, updated or deleted, and perhaps others; some may come twice."""
         live = self._live_folders(batch + 1)
