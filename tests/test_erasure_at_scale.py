@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from tests.support.results import tuples
-from tests.support.tables import message, reaction
+from tests.support.tables import event, message, reaction
 from tests.support.traffic import traffic, without_broadcasts
 from wayfold.limits import Limit
 from wayfold.plans.lake.erasure import erase_users
@@ -29,3 +29,50 @@ def test_the_events_that_stay_are_written_once_and_never_shuffled(spark, folder_
         erase_users(raw, marts, session.range(1, 2).toDF("user_id"))
     assert tuples(raw.events(), "actor", "message_to") == [(2, None)] * len(staying) + [(3, None)]
     assert moved["written"] < 1.5 * len(staying) and moved["shuffled"] < 0.5 * len(staying)
+
+
+def stored_as_given(session, folder, output):
+    """The log by day, with any repeated and empty rows, and the folder of its marts."""
+    given = RawLayer.in_folder(session, folder)
+    given.log().write.parquet(f"{output}/events", partitionBy="date")
+    raw = replace(given, events_path=f"{output}/events")
+    write_marts(raw, f"{output}/marts")
+    return raw, f"{output}/marts"
+
+
+def test_the_events_to_erase_are_looked_for_only_once(spark, folder_of, output, monkeypatch):
+    session = without_broadcasts(spark)
+    session.conf.set(Limit.BROADCAST_KEYS.setting, 1)
+    staying = [reaction(2, "2022-03-01") for _ in range(500)]
+    folder = folder_of(*staying, message(1, "2022-03-01"), message(3, "2022-03-01", to=1))
+    raw, marts = stored_as_given(session, folder, output)
+    monkeypatch.setattr("wayfold.plans.lake.erasure.write_marts", lambda raw, output: None)
+
+    with traffic() as moved:
+        erase_users(raw, marts, session.range(1, 2).toDF("user_id"))
+    # One pass each finds, rewrites and compares the events, and two count the days.
+    assert moved["read"] < 5.5 * len(staying)
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_repeated_and_empty_rows_and_false_suspects_are_reported_and_kept_as_stored(spark, folder_of, output, limit):
+    session = without_broadcasts(spark)
+    for setting in (Limit.BROADCAST_KEYS.setting, Limit.BITMAP_WORDS.setting):
+        session.conf.set(setting, limit)
+    staying, owned = reaction(2, "2022-03-01"), message(1, "2022-03-02", to=1)
+    log = [staying, staying, event("2022-03-01"), {**event("2022-03-01"), "event": None}]
+    log += [event("2022-03-01", message_to=1), owned, owned, message(2, "2022-03-03", to=3)]
+    raw, marts = stored_as_given(session, folder_of(*log), output)
+    # So many users fill a bitmap of one word, which then suspects everyone.
+    users = session.createDataFrame([(user,) for user in (1, 1, None, *range(100, 900))], "user_id BIGINT")
+
+    assert tuples(erase_users(raw, marts, users).where("store = 'events'").drop("store")) == [
+        ("2022-03-01", 5, 5, 0, 0, 1),
+        ("2022-03-02", 2, 0, 2, 0, 0),
+        ("2022-03-03", 1, 1, 0, 0, 0),
+    ]
+    remaining = [(None, None)] * 3 + [(2, None), (2, None), (2, 3)]
+    assert tuples(raw.events(), "actor", "message_to") == remaining
+    for nobody_new in (users, users.limit(0)):
+        assert set(tuples(erase_users(raw, marts, nobody_new), "deleted", "inserted", "updated")) == {(0, 0, 0)}
+    assert tuples(raw.events(), "actor", "message_to") == remaining

@@ -63,6 +63,26 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def split_by_any(rows: DataFrame, columns: Sequence[str], values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like `split_by_keys`: the rows that may have one of the `values` in any of the columns, and the rest.
+
+    Each row is in exactly one of the two. Nulls match nothing, and the columns must have the type of the values.
+    """
+
+    def place(column: str) -> tuple[str, str]:
+        position = f"pmod(xxhash64({column}), {64 * Limit.BITMAP_WORDS.of(rows)})"
+        return f"{position} DIV 64", f"shiftleft(1L, CAST({position} % 64 AS INT))"
+
+    word_no, bit = place(*values.columns)
+    bitmap = F.broadcast(values.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bit}) AS word")))
+    marked = rows.withColumn("suspect", F.lit(False))
+    for column in columns:
+        word_no, bit = place(column)
+        is_set = F.expr(f"word_no = {word_no} AND (word & {bit}) != 0 AND {column} IS NOT NULL")
+        marked = marked.join(bitmap, is_set, "left").selectExpr(*rows.columns, "suspect OR word IS NOT NULL AS suspect")
+    return marked.where("suspect").drop("suspect"), marked.where("NOT suspect").drop("suspect")
+
+
 def _covering_ranges(wanted: pa.ChunkedArray, column: str) -> Column:
     """A few ranges that hold all the wanted values, and leave out the widest gaps between them."""
     values = np.unique(wanted.drop_null().to_numpy())

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wayfold.limits import Limit
 from wayfold.operators.changes import change_counts
-from wayfold.operators.narrowing import split_by_keys, with_keys_in
+from wayfold.operators.narrowing import maybe_with_keys_in, split_by_any, with_keys_in
 from wayfold.operators.skew import Salt
 from wayfold.operators.totals import add_up
 from wayfold.plans.marts.refresh import read_marts, write_marts
 from wayfold.sources import files
+from wayfold.sources.events import flatten
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.sinks import replace_days, replace_table
 from wayfold.sources.workspace import materialize, scratch_space, work_folder
 
 OWNERS = ("message_from", "reaction_from", "subscription_user", "registration_user")
+_ROLES = ("message_to", *OWNERS)
 
 
 def erase_users(raw: RawLayer, output: str, users: DataFrame) -> DataFrame:
@@ -48,42 +50,56 @@ def erase_listed_users(raw: RawLayer, output: str, user_list: str) -> DataFrame:
 
 
 def _erase_from_log(raw: RawLayer, users: DataFrame) -> DataFrame:
-    """Rewrite the log and report on each day. Events that name an erased user are compared, and the rest counted."""
-    roles = f"posexplode(array(message_to, {', '.join(OWNERS)})) AS (role, user_id)"
-    named = raw.events().selectExpr("event_id", "date", roles).where("user_id IS NOT NULL")
-    affected = materialize(with_keys_in(named, users).groupBy("event_id", "date").agg(F.expr("max(role) > 0 AS owned")))
-
-    def day_sizes(name: str) -> DataFrame:
-        return raw.log().groupBy("date").agg(F.count("*").alias(name))
+    """Rewrite the log and report on each day. Events that name an erased user are compared, and the rest counted.
 
-    def fingerprints() -> DataFrame:
-        events = raw.log().selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
-        return with_keys_in(events, affected.select("event_id"))
+    One pass sets aside the suspects, which may name such a user. All that precedes the rewrite reads only those.
+    """
+    log = raw.log()
+    suspects, others = split_by_any(log, [f"event.{role}" for role in _ROLES], users)
+    suspects = materialize(suspects)
+    roles = f"posexplode(array({', '.join(_ROLES)})) AS (role, user_id)"
+    named = flatten(suspects).selectExpr("event_id", "date", roles).where("user_id IS NOT NULL")
+    affected = materialize(with_keys_in(named, users).groupBy("event_id", "date").agg(F.expr("max(role) > 0 AS owned")))
 
-    sizes_before, before = materialize(day_sizes("rows_before")), materialize(fingerprints())
-    _rewrite_days(raw, affected)
-    changes = change_counts(before, fingerprints(), ["date", "event_id"], by=["date"])
-    days = add_up([sizes_before, day_sizes("rows_after"), changes.select("date", "deleted", "updated")], ["date"])
+    sizes_before = materialize(_day_sizes(log, "rows_before"))
+    sizes = add_up([sizes_before, _day_sizes(suspects, "suspects"), _day_sizes(affected, "affected")], ["date"])
+    touched = sizes.where("affected > 0").collect()
+    on_touched_days = F.col("date").isin([day.date for day in touched])
+    if touched:
+        _rewrite_days(raw, touched, affected, *(rows.where(on_touched_days) for rows in (log, suspects, others)))
+
+    rewritten = raw.log()
+    after = maybe_with_keys_in(rewritten.where(on_touched_days), suspects.select("event_id"))
+    before, after = _fingerprints(suspects.where(on_touched_days)), _fingerprints(after)
+    changes = change_counts(before, after, ["date", "event_id"], by=["date"]).select("date", "deleted", "updated")
+    days = add_up([sizes_before, _day_sizes(rewritten, "rows_after"), changes], ["date"])
     counts = "rows_before", "rows_after", "deleted", "rows_after - rows_before + deleted AS inserted", "updated"
     return days.selectExpr("'events' AS store", "string(date) AS part", *counts)
 
 
-def _rewrite_days(raw: RawLayer, affected: DataFrame) -> None:
+def _day_sizes(events: DataFrame, name: str) -> DataFrame:
+    return events.groupBy("date").agg(F.count("*").alias(name))
+
+
+def _fingerprints(log: DataFrame) -> DataFrame:
+    return log.selectExpr("date", "event_id", "xxhash64(lat, lon, event) AS content")
+
+
+def _rewrite_days(
+    raw: RawLayer, days: list[Row], affected: DataFrame, log: DataFrame, suspects: DataFrame, others: DataFrame
+) -> None:
     """The log lies by day already, so its rows are written by the tasks that read them.
 
     If the affected events are too many to broadcast, only their suspects are shuffled, and get files of their own.
     """
-    sizes = dict(affected.groupBy("date").count().collect())
-    if not sizes:
-        return
-    log, marks = raw.log().where(F.col("date").isin(*sizes)), affected.drop("date")
-    if sum(sizes.values()) <= Limit.BROADCAST_KEYS.of(log):
+    marks = affected.drop("date")
+    if sum(day.affected for day in days) <= Limit.BROADCAST_KEYS.of(log):
         kept = _cleared(log, F.broadcast(marks))
     else:
-        suspects, others = split_by_keys(log, marks.select("event_id"))
         cleared = materialize(_cleared(suspects, marks))
         kept = others.unionByName(Salt(cleared, ["date"], Limit.FILE_ROWS).deal_by_day(cleared))
-    replace_days(kept, raw.events_path, "date", sizes)
+    # A day that keeps a row is replaced anyway. Naming it would cost another pass, to look for days without any.
+    replace_days(kept, raw.events_path, "date", {day.date for day in days if day.suspects == day.rows_before})
 
 
 def _cleared(log: DataFrame, marks: DataFrame) -> DataFrame:
