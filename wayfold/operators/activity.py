@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
 from wayfold.functions.kinds import kind_flags
@@ -30,10 +29,8 @@ def once_per_place_and_day(activity: DataFrame, *apart: str) -> DataFrame:
 
     Here and below, rows that differ in the `apart` columns are treated as separate logs.
     """
-    keys = ["actor", "date", "lat", "lon", *apart]
-    # Taken column by column, the values fit a hash aggregation; a struct of them would have to be sorted.
-    kept = (F.min_by(name, "event_id").alias(name) for name in activity.columns if name not in keys)
-    return activity.groupBy(*keys).agg(*kept)
+    # The event is picked as a whole, so steps that need different columns of it still share one scan and shuffle.
+    return first_per_group(activity, ["actor", "date", "lat", "lon", *apart], ["event_id"])
 
 
 def first_events(activity: DataFrame, *apart: str) -> DataFrame:

@@ -21,10 +21,10 @@ def build_recommendations(events: DataFrame, zones: Zones, radius_km: float = FR
 
 
 def write_recommendations(
-    raw: RawLayer, output: str, days: Days = ALL_DAYS, radius_km: float = FRIEND_RADIUS_KM
+    raw: RawLayer, output: str, days: Days = ALL_DAYS, radius_km: float = FRIEND_RADIUS_KM, zones: Zones | None = None
 ) -> DataFrame:
     """Replace the stored recommendations, stamped with the run's time in `processed_dttm`, and return them."""
-    pairs = build_recommendations(raw.events(days), Zones(raw.cities()), radius_km)
+    pairs = build_recommendations(raw.events(days), zones or Zones(raw.cities()), radius_km)
     stamp = F.current_timestamp().alias("processed_dttm")
     return replace_table(pairs.select("user_left", "user_right", stamp, "zone_id", "local_time"), output)
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.activity import ZONE_WEEK
 from wayfold.operators.social import PAIR
+from wayfold.operators.zones import Zones
 from wayfold.plans.defaults import RUN_DAY
 from wayfold.plans.marts.friends import write_recommendations
 from wayfold.plans.marts.users import write_user_mart
@@ -53,9 +54,9 @@ def _recommendation_totals(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     return _totals(sides, by, "count_if(side = 0)", "count(DISTINCT user_id)")
 
 
-def _write_recommendations_of_all_days(raw: RawLayer, path: str, days: Days) -> DataFrame:
+def _write_recommendations_of_all_days(raw: RawLayer, path: str, days: Days, zones: Zones | None = None) -> DataFrame:
     """Subscriptions and contacts never expire, so no range of days may hide any."""
-    return write_recommendations(raw, path)
+    return write_recommendations(raw, path, zones=zones)
 
 
 MARTS = (
@@ -65,6 +66,11 @@ MARTS = (
 )
 
 
+def marts_in(zones: Zones) -> list[Mart]:
+    """The three marts, written with zones that the caller has prepared already."""
+    return [replace(mart, write=partial(mart.write, zones=zones)) for mart in MARTS]
+
+
 def write_marts(
     raw: RawLayer, output: str, days: Days = ALL_DAYS, marts: Sequence[Mart] = MARTS
 ) -> list[tuple[Mart, DataFrame]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.operators.totals import add_up
 from wayfold.operators.zones import Zones
-from wayfold.plans.marts.refresh import read_marts, write_marts
+from wayfold.plans.marts.refresh import marts_in, read_marts, write_marts
 from wayfold.plans.zones.attribution import zoned_events
 from wayfold.sources.raw import RawLayer
 from wayfold.sources.sinks import mart_folder, publish_mart
@@ -23,9 +23,10 @@ def store_zoned_tables(raw: RawLayer, output: str) -> DataFrame:
     """Store each event's zone, the three marts and the usable cities below the output, and return those cities."""
     raw.check_cities()
     raw = raw.with_frozen_cities()
-    publish_mart(zoned_events(raw.events(), Zones(raw.cities())), output, _ATTRIBUTION)
-    write_marts(raw, output)
-    return publish_mart(raw.cities(), output, _DIRECTORY)
+    zones = Zones(raw.cities())
+    publish_mart(zoned_events(raw.events(), zones), output, _ATTRIBUTION)
+    write_marts(raw, output, marts=marts_in(zones))
+    return publish_mart(zones.cities, output, _DIRECTORY)
 
 
 def restate_zones(raw: RawLayer, output: str) -> DataFrame:

@@ -24,10 +24,14 @@ def build_user_mart(events: DataFrame, zones: Zones, home_min_days: int = trails
 
 
 def write_user_mart(
-    raw: RawLayer, output: str, days: Days = ALL_DAYS, home_min_days: int = trails.HOME_MIN_DAYS
+    raw: RawLayer,
+    output: str,
+    days: Days = ALL_DAYS,
+    home_min_days: int = trails.HOME_MIN_DAYS,
+    zones: Zones | None = None,
 ) -> DataFrame:
     """Replace the stored user mart with one built from the given days, and return it."""
-    return replace_table(build_user_mart(raw.events(days), Zones(raw.cities()), home_min_days), output)
+    return replace_table(build_user_mart(raw.events(days), zones or Zones(raw.cities()), home_min_days), output)
 
 
 def user_mart(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:

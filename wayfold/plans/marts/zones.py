@@ -23,9 +23,11 @@ def build_zone_mart(events: DataFrame, zones: Zones, per_event: bool = False) ->
     return activity.with_month_totals(add_up([activity.contributions(counted, zones)], activity.ZONE_WEEK))
 
 
-def write_zone_mart(raw: RawLayer, output: str, days: Days = ALL_DAYS, per_event: bool = False) -> DataFrame:
+def write_zone_mart(
+    raw: RawLayer, output: str, days: Days = ALL_DAYS, per_event: bool = False, zones: Zones | None = None
+) -> DataFrame:
     """Replace the stored zone mart with one built from the given days, and return it."""
-    return replace_table(build_zone_mart(raw.events(days), Zones(raw.cities()), per_event), output)
+    return replace_table(build_zone_mart(raw.events(days), zones or Zones(raw.cities()), per_event), output)
 
 
 def zone_mart(spark: SparkSession, folder: str, days: Days = ALL_DAYS, per_event: bool = False) -> DataFrame:
